@@ -4,13 +4,16 @@ The input has one row per line: ``file_name``, ``line_no``, ``line_text`` and ``
 Each header is worked out once and joined to its file's lines, so a huge file needs no single task.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebook.operators.clean import clean_trips
 from farebook.operators.shape import report
 from farebook.schema import CLEAN_TRIP, DROPOFF, MONTH, PICKUP, REQUIRED_COLUMNS, ddl
-from farebook.sources.parquet import Shape, write_table
+from farebook.sources.months import replace_months
+from farebook.sources.parquet import Shape
 from farebook.sources.paths import require_apart
 from farebook.sources.scratch import stash
 
@@ -35,8 +38,10 @@ def validate_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def import_csv(lines: DataFrame, target: str, quarantine: str) -> dict[str, Shape]:
-    """Write the good lines of accepted files as cleaned trips, with a folder per month.
+def import_csv(
+    lines: DataFrame, target: str, quarantine: str, months: Collection[str]
+) -> dict[str, Shape]:
+    """Replace ``months`` in ``target`` by the good lines of their accepted files, as cleaned trips.
 
     A field that is no plain number or time becomes null, and its row stays. Every other line but
     the header of an accepted file goes to ``quarantine`` with its text and a ``reason``.
@@ -60,8 +65,8 @@ def import_csv(lines: DataFrame, target: str, quarantine: str) -> dict[str, Shap
     reason = F.when(~F.col("accepted"), "refused_file").otherwise(F.col("kind"))
     skipped = classified.select(*origin, "line_text", reason.alias("reason"))
     return report(
-        transformed=write_table(clean_trips(raw, keep=origin), target, MONTH),
-        quarantined=write_table(skipped.where(F.col("reason") != "good"), quarantine),
+        transformed=replace_months(clean_trips(raw, keep=origin), target, months),
+        quarantined=replace_months(skipped.where(F.col("reason") != "good"), quarantine, months),
     )
 
 

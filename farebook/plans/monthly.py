@@ -53,8 +53,7 @@ class MonthlyRun:
         deliveries = open_deliveries(self.spark, self.source, months)
         for delivery in deliveries:
             find_columns(delivery.trips, REQUIRED_COLUMNS)
-            require_apart(self.spark, delivery.path, self.lake.transform)
-            require_apart(self.spark, delivery.path, self.lake.compute)
+            require_apart(self.spark, delivery.path, *self.lake.zones, *self.table.folders)
         return land(self.spark, deliveries, self.lake)
 
     def _transform(self, months: Sequence[str]) -> Shape:

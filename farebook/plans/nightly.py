@@ -1,5 +1,6 @@
 """The midnight run, which loads only the monthly files that are new or were issued again."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from farebook.sources.parquet import read_as
 from farebook.sources.scratch import stash
 from farebook.sources.warehouse import WarehouseTable
 
+log = logging.getLogger(__name__)
+
 LOAD_LOG_SCHEMA = (
     f"{MONTH} string, {ISSUE} int, run_date date, n_trips bigint, n_days bigint, amount double"
 )
@@ -32,6 +35,7 @@ def run_nightly(
     Returns the issue loaded for each month.
     """
     due = _due_issues(run_date, issues.listing, load_log)
+    log.info("issues due on %s: %s", run_date, due or "none")
     if not due:
         return due
 

@@ -165,7 +165,7 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months delivered as CSV, typed into the cleaned trip table."""
     lake, lines = _new_lake(spark), dataset.table(spark, data_dir, "trip_csv_lines")
-    csv_import.import_csv(lines, lake.transform, f"{lake.root}/quarantine")
+    csv_import.import_csv(lines, lake.transform, f"{lake.root}/quarantine", months_of(lines))
     return read_as(spark, lake.transform, csv_import.CSV_TRIP_SCHEMA).drop(MONTH)
 
 

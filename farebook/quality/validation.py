@@ -41,9 +41,7 @@ def validate_trips(
     spark: SparkSession, source: str, accepted: str, quarantine: str
 ) -> dict[str, Shape]:
     """Split the raw trips at ``source`` into two tables, and check that they add up to it."""
-    require_apart(spark, source, accepted)
-    require_apart(spark, source, quarantine)
-    require_apart(spark, accepted, quarantine)
+    require_apart(spark, source, accepted, quarantine)
     trips = read_table(spark, source)
     checked, is_sound = with_reasons(trips), F.col("reasons") == ""
     written = report(

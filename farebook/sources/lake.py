@@ -33,6 +33,10 @@ class Lake:
         """Daily totals, ready for the warehouse."""
         return f"{self.root}/compute"
 
+    @property
+    def zones(self) -> tuple[str, ...]:
+        return self.raw, self.transform, self.compute
+
 
 @dataclass(frozen=True)
 class Delivery:

@@ -31,17 +31,21 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return False
 
 
-def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that is, contains or lies inside the source, which may be a glob.
+def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
+    """Refuse a target that is, contains or lies inside the source or another target.
 
-    Spark clears an overwritten folder before it reads, so an overlap would destroy the input.
+    Spark clears an overwritten folder before it reads, so an overlap would destroy the input. The
+    source may be a glob.
     """
     file_system, pattern = resolve(spark, source)
     matches = [status.getPath() for status in file_system.globStatus(pattern) or []]
-    written = _canonical(resolve(spark, target)[1])
-    for read in map(_canonical, [pattern, *matches]):
-        if read.startswith(written) or written.startswith(read):
-            raise ValueError(f"the target {target} overlaps {source}")
+    taken = {_canonical(location): source for location in [pattern, *matches]}
+    for target in targets:
+        written = _canonical(resolve(spark, target)[1])
+        for other, given in taken.items():
+            if other.startswith(written) or written.startswith(other):
+                raise ValueError(f"the target {target} overlaps {given}")
+        taken[written] = target
 
 
 def _canonical(location) -> str:

@@ -1,17 +1,19 @@
 """Warehouse tables, kept either in Spark's catalog or in a database reached over JDBC."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.schema import MONTH
-from farebook.sources.months import checked_months, in_months
+from farebook.sources.months import checked_months, in_months, replace_months
 from farebook.sources.paths import holds_data, resolve
-from farebook.sources.scratch import unique_name
+from farebook.sources.scratch import stash_and_measure, unique_name
 
 
 class WarehouseTable(ABC):
@@ -23,6 +25,11 @@ class WarehouseTable(ABC):
 
     name: str
 
+    @property
+    def folders(self) -> tuple[str, ...]:
+        """Where loads write files, which a job must keep apart from its other paths."""
+        return ()
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -62,6 +69,10 @@ class CatalogTable(WarehouseTable):
     name: str
     path: str
 
+    @property
+    def folders(self) -> tuple[str, ...]:
+        return (self.path,)
+
     def read(self) -> DataFrame:
         self._attach()
         self.spark.catalog.refreshTable(self.name)
@@ -81,18 +92,23 @@ class CatalogTable(WarehouseTable):
         if not self._attach():
             self._create(batch.where(in_months(months)))
             return
-        batch = self._fitted(batch)
-        for month in months:
-            self.spark.sql(
-                f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({MONTH} = :month) TABLE {{rows}}",
-                args={"name": self.name, "month": month},
-                rows=batch.where(F.col(MONTH) == month).drop(MONTH),
-            )
+        if months:
+            # INSERT OVERWRITE would clear a month first and lose it if the write then failed.
+            replace_months(self._fitted(batch), self._location(), months)
+            partitions = " ".join(f"PARTITION ({MONTH} = '{month}')" for month in months)
+            self._run(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}")
+
+    def _run(self, statement: str) -> DataFrame:
+        return self.spark.sql(statement, args={"name": self.name})
 
     def _attach(self) -> bool:
         """Whether the table exists, after registering any files that an earlier session left."""
         catalog = self.spark.catalog
         if catalog.tableExists(self.name):
+            described = self._run("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON").first()[0]
+            location = unquote(json.loads(described).get("location", "/"))
+            if resolve(self.spark, location)[1].toString() != self._location():
+                raise ValueError(f"{self.name} exists, but its files are not at {self.path}")
             return True
         if not holds_data(self.spark, self.path):
             return False
@@ -140,11 +156,11 @@ class JdbcTable(WarehouseTable):
     def _load(self, batch: DataFrame, superseded: str | None) -> None:
         """Insert ``batch`` in place of the rows that meet a condition with ``{column}`` fields."""
         self._write(batch.limit(0), self.name, "ignore")
-        batch = self._fitted(batch)
-        staging, sent = unique_name("staging"), Observation()
+        batch, sent = stash_and_measure(self._fitted(batch), n_rows=F.count("*"))
+        staging = unique_name("staging")
         self._write(batch.limit(0), staging, "error")
         try:
-            self._write(batch.observe(sent, F.count("*").alias("n_rows")), staging, "append")
+            self._write(batch, staging, "append")
             with self._transaction() as statement:
                 mark = statement.getConnection().getMetaData().getIdentifierQuoteString()
                 quoted = {name.lower(): f"{mark}{name}{mark}" for name in batch.columns}
@@ -155,8 +171,8 @@ class JdbcTable(WarehouseTable):
                 inserted = statement.executeLargeUpdate(
                     f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
                 )
-                if inserted != sent.get["n_rows"]:
-                    raise RuntimeError(f"sent {sent.get['n_rows']} rows, but {inserted} arrived")
+                if inserted != sent["n_rows"]:
+                    raise RuntimeError(f"sent {sent['n_rows']} rows, but {inserted} arrived")
         finally:
             with self._transaction() as statement:
                 statement.execute(f"DROP TABLE {staging}")

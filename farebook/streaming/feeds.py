@@ -19,12 +19,12 @@ _STATE_DEFAULTS = {
 }
 
 
-def trip_stream(spark: SparkSession, landing: str, max_bytes: str | None = None) -> DataFrame:
+def trip_stream(spark: SparkSession, landing: str, max_bytes: int | None = None) -> DataFrame:
     """Raw trips from the Parquet files below ``landing``, at most ``max_bytes`` per batch."""
     return _file_stream(spark, landing, ddl(RAW_TRIP), max_bytes)
 
 
-def amendment_stream(spark: SparkSession, landing: str, max_bytes: str | None = None) -> DataFrame:
+def amendment_stream(spark: SparkSession, landing: str, max_bytes: int | None = None) -> DataFrame:
     """Amendments from the Parquet files below ``landing``, at most ``max_bytes`` per batch."""
     return _file_stream(spark, landing, ddl(AMENDMENT), max_bytes)
 
@@ -69,7 +69,7 @@ def replay(
         drain(spark, make_job())
 
 
-def _file_stream(spark: SparkSession, landing: str, schema: str, max_bytes: str | None) -> DataFrame:
+def _file_stream(spark: SparkSession, landing: str, schema: str, max_bytes: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(landing)
 

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from farebook.schema import AMENDMENT, DROPOFF, PICKUP, RAW_TRIP
+from farebook.schema import AMENDMENT, DROPOFF, PICKUP, RAW_TRIP, ddl
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -67,7 +67,7 @@ def arrow_table(records, columns=RAW_TRIP):
 
 
 def frame(spark, records, columns=RAW_TRIP):
-    return spark.createDataFrame(arrow_table(records, columns))
+    return spark.createDataFrame(arrow_table(records, columns), ddl(columns))
 
 
 def write_file(path, records, columns=RAW_TRIP):

@@ -1,11 +1,11 @@
 """Every query that SQL can state must give what DuckDB gives for the statement beside it."""
 
-from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 import farebook
+from farebook.catalog import named_queries
 from tests.support import assert_equals_sql
 
 STATEMENTS = sorted(Path(farebook.__file__).parent.glob("*/sql/*.sql"))
@@ -13,6 +13,5 @@ STATEMENTS = sorted(Path(farebook.__file__).parent.glob("*/sql/*.sql"))
 
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
 def test_query_equals_its_sql(spark, data_dir, statement):
-    queries = import_module(f"farebook.{statement.parent.parent.name}.queries")
-    result = getattr(queries, statement.stem)(spark, data_dir)
+    result = named_queries()[statement.stem](spark, data_dir)
     assert_equals_sql(result, statement.read_text(), data_dir)
