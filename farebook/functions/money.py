@@ -3,20 +3,31 @@
 Cents are 64-bit integers: much faster to add than decimals, with room for 9e16 dollars.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.functions.numbers import ColumnOrName, as_column
 
+# Only amounts near half a cent, such as 1.005, need slow decimal arithmetic to come out right.
+_CENTS = """
+CASE WHEN abs({amount} * 100D - rint({amount} * 100D)) < 0.25D
+     THEN try_cast(rint({amount} * 100D) AS BIGINT)
+     ELSE CAST(try_cast({amount} AS DECIMAL(18, 2)) * 100 AS BIGINT)
+END
+"""
+
+
+def cents(amount: str) -> Column:
+    """A column of dollars as whole cents, half away from zero; null unless it is finite."""
+    return F.expr(_CENTS.format(amount="`" + amount.replace("`", "``") + "`"))
+
 
-def cents(amount: ColumnOrName) -> Column:
-    """Dollars as whole cents, half away from zero; null for null, NaN and the infinities."""
-    amount = as_column(amount)
-    scaled = amount * 100.0
-    nearest = F.rint(scaled)
-    # Only amounts near half a cent, such as 1.005, need slow decimal arithmetic to come out right.
-    by_decimal = (amount.try_cast("decimal(18,2)") * 100).cast("bigint")
-    return F.when(F.abs(scaled - nearest) < 0.25, nearest.try_cast("bigint")).otherwise(by_decimal)
+def define_cents(spark: SparkSession) -> None:
+    """Give the session's SQL the function ``cents(amount)``, which Spark inlines."""
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION cents(amount DOUBLE) RETURNS BIGINT "
+        f"RETURN {_CENTS.format(amount='amount')}"
+    )
 
 
 def dollars(amount_cents: ColumnOrName) -> Column:
@@ -27,11 +38,11 @@ def dollars_or_zero(amount_cents: ColumnOrName) -> Column:
     return dollars(F.coalesce(amount_cents, F.lit(0)))
 
 
-def sum_cents(amount: ColumnOrName, where: Column | None = None) -> Column:
+def sum_cents(amount: str, where: Column | None = None) -> Column:
     """Aggregate: the finite amounts added in cents, null if there are none."""
     return F.sum(cents(amount) if where is None else F.when(where, cents(amount)))
 
 
-def sum_dollars(amount: ColumnOrName, where: Column | None = None) -> Column:
+def sum_dollars(amount: str, where: Column | None = None) -> Column:
     """Aggregate: :func:`sum_cents` in dollars."""
     return dollars(sum_cents(amount, where))

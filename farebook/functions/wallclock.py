@@ -37,15 +37,15 @@ def month_start(month: ColumnOrName) -> Column:
     return as_column(month).try_cast("date")
 
 
-def earliest_utc(time: ColumnOrName, zone: str) -> Column:
-    """The first instant at which clocks in ``zone`` show ``time``, on the UTC clock.
+def earliest_utc(seconds: Column, zone: str) -> Column:
+    """The first instant, in epoch seconds, at which clocks in ``zone`` show wall-clock ``seconds``.
 
     A reading that the clocks skip takes the offset in force before the change.
     """
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
+    # Unlike convert_timezone, this looks the zone up once and not for every row.
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(seconds), zone))
 
 
-def latest_utc(time: ColumnOrName, zone: str) -> Column:
+def latest_utc(seconds: Column, zone: str) -> Column:
     """As :func:`earliest_utc`, but the second instant for a reading in a repeated hour."""
-    hour = F.expr("INTERVAL 1 HOUR")
-    return F.greatest(earliest_utc(time, zone), earliest_utc(as_column(time) + hour, zone) - hour)
+    return F.greatest(earliest_utc(seconds, zone), earliest_utc(seconds + HOUR, zone) - HOUR)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebook.operators.components import connected_components
-from farebook.operators.zones import route_counts, with_zone
+from farebook.operators.zones import route_counts, zone_lookup
 from farebook.schema import DESTINATION, ORIGIN
 from farebook.sources.scratch import stash, stash_and_measure
 
@@ -134,7 +134,8 @@ def _singletons(links: DataFrame) -> DataFrame:
 
 
 def _by_borough(division: DataFrame, zones: DataFrame) -> DataFrame:
-    located = with_zone(division.select("node", "degree"), zones, "node", borough="borough")
+    boroughs = zone_lookup(zones, "node", borough="borough")
+    located = division.select("node", "degree").join(boroughs, "node", "left")
     names = located.groupBy(F.col("borough").alias("area")).agg(F.min("node").alias("community"))
     return located.join(names, F.col("borough").eqNullSafe(F.col("area")))
 

@@ -17,7 +17,7 @@ def observed_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     """The lower median ``seconds`` between two zones that at least ``min_trips`` trips connect."""
     rides = trips.where((F.col(ORIGIN) != F.col(DESTINATION)) & has_plausible_duration())
     return (
-        exact_quantiles(rides, ROUTE, duration_seconds(), {"seconds": (1, 2)})
+        exact_quantiles(rides, ROUTE, duration_seconds(), {"seconds": (1, 2)}, few_values=True)
         .where(F.col("n_values") >= min_trips)
         .select(F.col(ORIGIN).alias("from_zone"), F.col(DESTINATION).alias("to_zone"), "seconds")
     )

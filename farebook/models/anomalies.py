@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from farebook.functions.numbers import finite_or_null
 from farebook.functions.trips import duration_seconds, has_route
+from farebook.operators.joins import join_summary
 from farebook.operators.running import exact_quantiles
 from farebook.operators.zones import with_zone
 from farebook.schema import DESTINATION, MONTH, ORIGIN, ROUTE, TOTAL, TRIP_KEY
-from farebook.sources.scratch import stash
 
 SIGNALS = ("distance", "duration", "fare", "speed", "fare_per_mile", "extras")
 
@@ -38,17 +38,17 @@ def anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
     The score is their root mean square: about 1 for an ordinary trip, and above 4 for one worth an
     audit. A refund scores like the charge that it reverses.
 
-    A norm starts from the median and quartiles of the area, which is the pair of boroughs, and moves
-    to the route's own clipped mean as the route gathers trips. So faults hardly shift it, and rare
-    routes have one. Norms are small stored tables; the trips themselves are never shuffled.
+    A norm starts from the median and quartiles of the area, which is the pair of boroughs, and
+    moves to the route's own clipped mean as the route gathers trips. So faults hardly shift it, and
+    rare routes have one. While the norms are small enough to broadcast, no trip is shuffled.
     """
     located = with_zone(trips, zones, ORIGIN, from_borough="borough")
     located = with_zone(located, zones, DESTINATION, to_borough="borough")
     area = F.to_json(F.array("from_borough", "to_borough"))
     measured = located.withColumns({"area": area, **_signals()})
 
-    with_area = measured.join(stash(_area_norms(measured)), "area", "left")
-    with_route = with_area.join(stash(_route_norms(with_area)), list(ROUTE), "left")
+    with_area = join_summary(measured, _area_norms(measured), ["area"], "left")
+    with_route = join_summary(with_area, _route_norms(with_area), ROUTE, "left")
     deviations = {}
     for name in SIGNALS:
         centre = F.coalesce(f"route_{name}_centre", f"{name}_centre")
@@ -56,6 +56,7 @@ def anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
         deviations[name] = F.coalesce(F.abs(F.col(name) - centre) / spread, F.lit(_MISSING))
     mean_square = sum(F.col(name) * F.col(name) for name in SIGNALS) / len(SIGNALS)
     largest = F.greatest(*SIGNALS)
+    main_signal = F.coalesce(*[F.when(F.col(name) == largest, name) for name in SIGNALS])
     return with_route.withColumns(deviations).select(
         MONTH,
         *TRIP_KEY,
@@ -63,7 +64,7 @@ def anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "fare_amount",
         TOTAL,
         F.sqrt(mean_square).alias("anomaly_score"),
-        F.coalesce(*[F.when(F.col(name) == largest, name) for name in SIGNALS]).alias("main_signal"),
+        main_signal.alias("main_signal"),
     )
 
 
@@ -84,7 +85,7 @@ def _area_norms(measured: DataFrame) -> DataFrame:
     fractions = {"q1": (1, 4), "q2": (1, 2), "q3": (3, 4)}
     spread = (F.col("q3") - F.col("q1")) / (_STEPS_PER_UNIT * _QUARTILE_RANGE)
     return (
-        exact_quantiles(values, ["area", "signal"], step, fractions)
+        exact_quantiles(values, ["area", "signal"], step, fractions, few_values=True)
         .groupBy("area")
         .pivot("signal", list(SIGNALS))
         .agg(

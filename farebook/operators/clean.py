@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, TimestampType
+from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
 from farebook.functions.wallclock import utc_reading
 from farebook.schema import CLEAN_TRIP, DROPOFF, PICKUP, REQUIRED_COLUMNS, VENDOR
@@ -32,7 +32,7 @@ def find_columns(df: DataFrame, names: Iterable[str]) -> dict[str, str]:
 
 def project(df: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Keep ``columns``, in that order and spelling."""
-    return df.select([F.col(own).alias(name) for name, own in find_columns(df, columns).items()])
+    return df.select(*find_columns(df, columns).values()).toDF(*columns)
 
 
 def rename(df: DataFrame, mapping: Mapping[str, str] = CLEAN_NAMES) -> DataFrame:
@@ -47,14 +47,7 @@ def cast_integers(
     df: DataFrame, columns: Iterable[str] = INTEGER_COLUMNS, to: str = "int"
 ) -> DataFrame:
     """Cut fractions toward zero; anything unreadable, non-finite or out of range becomes null."""
-
-    def whole(name: str) -> Column:
-        if isinstance(df.schema[name].dataType, StringType):
-            # Dropping the digits keeps what a detour through doubles would lose.
-            return F.regexp_replace(name, r"(?<=[0-9])\.[0-9]*\s*$", "").try_cast(to)
-        return F.col(name).try_cast(to)
-
-    return df.withColumns({name: whole(name) for name in find_columns(df, columns).values()})
+    return cast_columns(df, dict.fromkeys(columns, to))
 
 
 def cast_timestamps(df: DataFrame, columns: Iterable[str], to: str = "timestamp_ntz") -> DataFrame:
@@ -64,14 +57,28 @@ def cast_timestamps(df: DataFrame, columns: Iterable[str], to: str = "timestamp_
     UTC clock, as most writers intend when they lack a zoneless type. ``to="timestamp"`` gives
     instants in the session's zone instead.
     """
+    return cast_columns(df, dict.fromkeys(columns, to))
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Bring columns to ``types`` in place, with null for every value that can't be converted."""
+    stored = {field.name: field.dataType for field in df.schema}
+    return df.withColumns(
+        {
+            own: _converted(F.col(own), stored[own], types[name])
+            for name, own in find_columns(df, types).items()
+            if stored[own].simpleString() != types[name]
+        }
+    )
 
-    def time(name: str) -> Column:
-        is_instant = isinstance(df.schema[name].dataType, TimestampType | NumericType)
-        if to == "timestamp_ntz" and is_instant:
-            return utc_reading(F.col(name).try_cast("timestamp"))
-        return F.col(name).try_cast(to)
 
-    return df.withColumns({name: time(name) for name in find_columns(df, columns).values()})
+def _converted(value: Column, stored: DataType, to: str) -> Column:
+    if to in ("int", "bigint") and isinstance(stored, StringType):
+        # Dropping the fraction's digits keeps what a detour through doubles would lose.
+        return F.regexp_replace(value, r"(?<=[0-9])\.[0-9]*\s*$", "").try_cast(to)
+    if to == "timestamp_ntz" and isinstance(stored, TimestampType | NumericType):
+        return utc_reading(value.try_cast("timestamp"))
+    return value.try_cast(to)
 
 
 def add_day_of_month(df: DataFrame, mapping: Mapping[str, str] = DAY_COLUMNS) -> DataFrame:
@@ -86,10 +93,8 @@ def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     order and stored types of the raw columns.
     """
     trips = rename(project(raw, (*REQUIRED_COLUMNS, *keep)))
-    trips = cast_integers(cast_integers(trips), ["vendor_id"], "bigint")
-    trips = add_day_of_month(cast_timestamps(trips, DAY_COLUMNS.values()))
-    typed = [F.col(name).try_cast(kind).alias(name) for name, kind in CLEAN_TRIP.items()]
-    return trips.select(*typed, *keep)
+    types = {name: kind for name, kind in CLEAN_TRIP.items() if name not in DAY_COLUMNS}
+    return add_day_of_month(cast_columns(trips, types)).select(*CLEAN_TRIP, *keep)
 
 
 def filter_days(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebook.operators.joins import balanced_join, join_summary
 from farebook.sources.scratch import stash, stash_and_measure
 
 
@@ -14,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its least node. Chains
     shrink geometrically and the number of edges never grows. Each step is a minimum per node and
-    a join with that stored minimum, so even the hub of a huge star is spread over many tasks.
+    a balanced join with it, so even the hub of a huge star is spread over many tasks.
     """
     edges = stash(edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")))
     while True:
@@ -37,13 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Tie the higher neighbours of each node to the least node in its neighbourhood."""
-    hooked = edges.join(least.select(F.col("node").alias("low"), "component"), "low")
+    hooked = balanced_join(edges, least.select(F.col("node").alias("low"), "component"), ["low"])
     return stash(hooked.select("high", F.col("component").alias("low")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the least of those neighbours."""
-    lowest = stash(edges.groupBy("high").agg(F.min("low").alias("lowest")))
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    tied = edges.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low"))
+    tied = join_summary(edges, lowest, ["high"]).select(moved, "lowest").toDF("high", "low")
     return stash(tied.distinct())

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebook.functions.numbers import ceil_div
+from farebook.functions.numbers import ceil_div, magnitude_block
 
 
 def running_totals(
@@ -24,21 +24,17 @@ def running_totals(
     rows = df.withColumn("_block", block)
     earlier = Window.partitionBy(*group).orderBy("_block")
     whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = [(F.sum(name).over(earlier) - F.col(name)).alias(f"_carry_{name}") for name in counts]
+    totals = [F.sum(name).over(whole).alias(f"_total_{name}") for name in counts]
     carries = (
         rows.groupBy(*group, "_block")
         .agg(*[F.sum(name).alias(name) for name in counts])
-        .select(
-            *group,
-            "_block",
-            F.lit(True).alias("_is_carry"),
-            *[(F.sum(name).over(earlier) - F.col(name)).alias(f"_carried_{name}") for name in counts],
-            *[F.sum(name).over(whole).alias(f"_total_{name}") for name in counts],
-        )
+        .select(*group, "_block", F.lit(True).alias("_is_carry"), *carried, *totals)
     )
     piece = Window.partitionBy(*group, "_block").orderBy(F.desc("_is_carry"), *order)
     sums = {}
     for name in counts:
-        sums[f"{name}_through"] = F.sum(F.coalesce(f"_carried_{name}", name)).over(piece)
+        sums[f"{name}_through"] = F.sum(F.coalesce(f"_carry_{name}", name)).over(piece)
         sums[f"{name}_total"] = F.max(f"_total_{name}").over(piece)
     return (
         rows.unionByName(carries, allowMissingColumns=True)
@@ -54,29 +50,34 @@ def value_at(value: str, position: Column) -> Column:
 
 
 def exact_quantiles(
-    df: DataFrame, group: Sequence[str], value: Column, fractions: Mapping[str, tuple[int, int]]
+    df: DataFrame,
+    group: Sequence[str],
+    value: Column,
+    fractions: Mapping[str, tuple[int, int]],
+    few_values: bool = False,
 ) -> DataFrame:
     """Per group: ``n_values``, their ``mean``, and a quantile for each named fraction ``(a, b)``.
 
     The quantile is the value at position ``n * a / b``, rounded up; it is never interpolated.
 
-    This is for whole numbers on a coarse scale, such as cents or seconds. Equal values are counted
-    before the shuffle, so the window sees a group's distinct values, however many rows it has.
+    Equal values are counted before the shuffle, and the counts are ranked in blocks. Set
+    ``few_values`` if ``value`` is a whole number from a short range, such as the seconds of a ride:
+    all counts of a group then fit one task, which saves two shuffles.
     """
-    ascending = Window.partitionBy(*group).orderBy("value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = df.groupBy(*group, value.alias("value")).agg(F.count("*").alias("n"))
+    if few_values:
+        ascending = Window.partitionBy(*group).orderBy("value")
+        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {"n_through": F.sum("n").over(ascending), "n_total": F.sum("n").over(whole)}
+        ranked = counted.withColumns(sums)
+    else:
+        ranked = running_totals(counted, group, ["value"], magnitude_block("value"), ["n"])
     quantiles = [
         value_at("value", ceil_div(F.col("n_total") * above, below)).alias(name)
         for name, (above, below) in fractions.items()
     ]
-    return (
-        df.groupBy(*group, value.alias("value"))
-        .agg(F.count("*").alias("n"))
-        .withColumns({"n_through": F.sum("n").over(ascending), "n_total": F.sum("n").over(whole)})
-        .groupBy(*group)
-        .agg(
-            F.sum("n").alias("n_values"),
-            (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
-            *quantiles,
-        )
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("n_values"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+        *quantiles,
     )

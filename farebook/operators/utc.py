@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebook.functions.wallclock import earliest_utc, latest_utc, to_seconds
+from farebook.functions.wallclock import earliest_utc, from_seconds, latest_utc, to_seconds
 from farebook.schema import DROPOFF, PICKUP
 
 CITY_TIME_ZONE = "America/New_York"
@@ -15,9 +15,16 @@ def add_utc_times(trips: DataFrame, zone: str = CITY_TIME_ZONE) -> DataFrame:
     A reading in the hour repeated in autumn means the earlier instant, except for a drop-off that
     would then precede its pickup: that ride was under way when the clocks went back.
     """
-    pickup, dropoff = earliest_utc(PICKUP, zone), earliest_utc(DROPOFF, zone)
-    timed = trips.withColumns({"pickup_utc": pickup, "dropoff_utc": dropoff})
-    backward = F.col("dropoff_utc") < F.col("pickup_utc")
-    resolved = F.when(backward, latest_utc(DROPOFF, zone)).otherwise(F.col("dropoff_utc"))
-    elapsed = (to_seconds("dropoff_utc") - to_seconds("pickup_utc")).cast("double")
-    return timed.withColumn("dropoff_utc", resolved).withColumn("elapsed_seconds", elapsed)
+    start, end = F.col("_start"), F.col("_end")
+    resolved = F.when(end < start, latest_utc(to_seconds(DROPOFF), zone)).otherwise(end)
+    return (
+        trips.withColumn("_start", earliest_utc(to_seconds(PICKUP), zone))
+        .withColumn("_end", earliest_utc(to_seconds(DROPOFF), zone))
+        .withColumn("_end", resolved)
+        .select(
+            *trips.columns,
+            from_seconds(start).alias("pickup_utc"),
+            from_seconds(end).alias("dropoff_utc"),
+            (end - start).cast("double").alias("elapsed_seconds"),
+        )
+    )

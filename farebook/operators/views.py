@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebook.functions.money import define_cents
 from farebook.operators.clean import FIRST_DAY, LAST_DAY
 from farebook.schema import TOTAL
 
@@ -13,20 +14,18 @@ TRIPS_VIEW = "trips"
 # Totals per vendor and day, then per day. The view and both columns are bound like the limits.
 VENDOR_THEN_DAY_TOTALS = """
 WITH vendor_days AS (
-    SELECT vendor_id, day, SUM(amount) AS amount
+    SELECT vendor_id, day, SUM(cents) AS cents
     FROM (
-        SELECT vendor_id,
-               IDENTIFIER(:day) AS day,
-               TRY_CAST(IDENTIFIER(:amount) AS DECIMAL(18, 2)) AS amount
+        SELECT vendor_id, IDENTIFIER(:day) AS day, cents(IDENTIFIER(:amount)) AS cents
         FROM IDENTIFIER(:view)
     )
     GROUP BY vendor_id, day
 ),
 days AS (
     SELECT day,
-           CAST(SUM(amount) AS DOUBLE) AS sum_amount_by_day,
+           SUM(cents) / 100D AS sum_amount_by_day,
            COUNT(*) AS n_vendors,
-           CAST(MAX(amount) AS DOUBLE) AS top_vendor_amount
+           MAX(cents) / 100D AS top_vendor_amount
     FROM vendor_days
     WHERE day BETWEEN :lo AND :hi
     GROUP BY day
@@ -43,8 +42,10 @@ def run_sql(
 ) -> DataFrame:
     """Register ``views`` for the session, replacing any of the same name, and run ``statement``.
 
-    ``parameters`` fill its ``:name`` markers as values; they are never read as SQL.
+    ``parameters`` fill its ``:name`` markers as values; they are never read as SQL. The statement
+    may call ``cents(amount)`` to add money exactly, as the jobs do.
     """
+    define_cents(spark)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return spark.sql(statement, args=dict(parameters or {}))

@@ -4,18 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.trips import has_route, in_file_month, pickup_date
+from farebook.operators.joins import balanced_join
 from farebook.schema import ORIGIN, ROUTE
 
 
-def with_zone(df: DataFrame, zones: DataFrame, zone_id: str, **attributes: str) -> DataFrame:
-    """Add attributes of the zone in column ``zone_id``, given as ``new_name="column of zones"``.
+def zone_lookup(zones: DataFrame, zone_id: str, **attributes: str) -> DataFrame:
+    """The zone list keyed by ``zone_id``, with attributes given as ``new_name="column of zones"``.
 
-    They are null for a null or unlisted id, and no row is lost or multiplied. The join has no
-    hint: Spark broadcasts the list after checking the size of its files.
+    Totals per zone or route have no hot keys, so they can join it directly.
     """
     wanted = [F.col(source).alias(name) for name, source in attributes.items()]
-    lookup = zones.select(F.col("locationid").alias(zone_id), *wanted)
-    return df.join(lookup, zone_id, "left").select(*df.columns, *attributes)
+    return zones.select(F.col("locationid").alias(zone_id), *wanted)
+
+
+def with_zone(trips: DataFrame, zones: DataFrame, zone_id: str, **attributes: str) -> DataFrame:
+    """Add attributes, as in :func:`zone_lookup`, to single trips, however busy their zone is.
+
+    They are null for a null or unlisted id, and no row is lost or multiplied.
+    """
+    located = balanced_join(trips, zone_lookup(zones, zone_id, **attributes), [zone_id], "left")
+    return located.select(*trips.columns, *attributes)
 
 
 def daily_pickups(trips: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.numbers import all_present
+from farebook.operators.joins import balanced_join
 from farebook.schema import MONTH, RAW_TRIP, TOTAL, TRIP_KEY, ddl
 from farebook.sources.months import in_months, replace_months
 from farebook.sources.parquet import read_as, write_table
@@ -48,7 +49,7 @@ def merge_amendments(amendments: DataFrame, table: str, quarantine: str) -> Data
     held = stored.select(*TRIP_KEY, MONTH, "amendment_id", F.lit(True).alias("held"))
     is_applied = F.col("amendment_id").eqNullSafe(F.col("change.amendment_id"))
     due, found = stash_and_measure(
-        held.join(latest.select(*TRIP_KEY), list(TRIP_KEY), "left_semi")
+        balanced_join(held, latest.select(*TRIP_KEY), TRIP_KEY, "left_semi")
         .distinct()
         .join(latest, list(TRIP_KEY), "right")
         .where(F.when(F.col("held"), ~is_applied).otherwise(~is_void)),
@@ -61,8 +62,7 @@ def merge_amendments(amendments: DataFrame, table: str, quarantine: str) -> Data
     }
     unknown = due.where(F.col("held").isNull()).select(*TRIP_KEY, "change")
     merged = (
-        stored.where(in_months(months))
-        .join(latest, list(TRIP_KEY), "left")
+        balanced_join(stored.where(in_months(months)), latest, TRIP_KEY, "left")
         .where(~is_void)
         .unionByName(unknown, allowMissingColumns=True)
         .withColumns(new_values)

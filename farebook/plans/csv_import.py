@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebook.operators.clean import clean_trips
+from farebook.operators.joins import join_summary
 from farebook.operators.shape import report
 from farebook.schema import CLEAN_TRIP, DROPOFF, MONTH, PICKUP, REQUIRED_COLUMNS, ddl
 from farebook.sources.months import replace_months
 from farebook.sources.parquet import Shape
 from farebook.sources.paths import require_apart
-from farebook.sources.scratch import stash
 
 CSV_TRIP_SCHEMA = ddl({"file_name": "string", "line_no": "bigint"} | CLEAN_TRIP | {MONTH: "string"})
 
@@ -103,7 +103,7 @@ def _classified(lines: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     missing = F.coalesce("missing_columns", F.lit(",".join(REQUIRED_COLUMNS)))
-    return lines.join(stash(_headers(lines)), "file_name", "left").withColumns(
+    return join_summary(lines, _headers(lines), ["file_name"], "left").withColumns(
         {"kind": kind, "missing_columns": missing, "accepted": missing == ""}
     )
 

@@ -15,7 +15,7 @@ from farebook.operators.totals import amount_by_day
 from farebook.plans.stages import land
 from farebook.schema import CLEAN_TRIP, DAILY_TOTAL, MONTH, REQUIRED_COLUMNS, ddl
 from farebook.sources.lake import Lake, open_deliveries
-from farebook.sources.months import checked_months, in_months, read_month, replace_months
+from farebook.sources.months import checked_months, in_months, read_layouts, replace_months
 from farebook.sources.parquet import Shape, empty_table, read_as
 from farebook.sources.paths import require_apart
 from farebook.sources.warehouse import WarehouseTable
@@ -39,7 +39,7 @@ class MonthlyRun:
     def output(self, stage: str, months: Sequence[str]) -> DataFrame:
         """What ``stage`` has stored for ``months``; raw trips come in the cleaned schema."""
         if stage == "ingest":
-            landed = [read_month(self.spark, self.lake.raw, month) for month in months]
+            landed = read_layouts(self.spark, self.lake.raw, months)
             return reduce(DataFrame.unionByName, [clean_trips(raw, [MONTH]) for raw in landed])
         if stage == "transform":
             stored = read_as(self.spark, self.lake.transform, ddl(CLEAN_TRIP | {MONTH: "string"}))

@@ -6,8 +6,7 @@ from pyspark.sql import SparkSession
 
 from farebook.operators.clean import clean_trips, project
 from farebook.operators.shape import report
-from farebook.operators.totals import amount_by_day
-from farebook.operators.views import TRIPS_VIEW
+from farebook.operators.views import TRIPS_VIEW, vendor_then_day_totals
 from farebook.sources.lake import Delivery, Lake, open_deliveries
 from farebook.sources.months import checked_months, read_month, replace_months
 from farebook.sources.parquet import Shape, read_table, write_table
@@ -46,14 +45,14 @@ def run_transform(spark: SparkSession, source: str, target: str) -> dict[str, Sh
 def run_compute(
     spark: SparkSession, source: str, target: str, view: str = TRIPS_VIEW
 ) -> dict[str, Shape]:
-    """Total the cleaned trips at ``source`` by day of month, and store that at ``target``.
+    """Total the cleaned trips at ``source`` by vendor and then by day of month into ``target``.
 
-    The trips stay available to SQL under the name ``view``.
+    The totals come from SQL over the trips as ``view``, which stays available to the session.
     """
     require_apart(spark, source, target)
     trips = read_table(spark, source)
-    trips.createOrReplaceTempView(view)
-    written = write_table(amount_by_day(trips), target)
+    days = vendor_then_day_totals(trips, view=view).select("day", "sum_amount_by_day")
+    written = write_table(days, target)
     return report(transformed=Shape(trips.count(), len(trips.columns)), computed=written)
 
 

@@ -6,26 +6,26 @@ from pyspark.sql import functions as F
 from farebook.functions.money import cents, dollars
 from farebook.functions.numbers import is_positive
 from farebook.functions.trips import has_route
+from farebook.operators.joins import join_summary
 from farebook.operators.running import exact_quantiles
 from farebook.schema import ROUTE, TRIP_KEY
-from farebook.sources.scratch import stash
 
 
 def fare_outliers(trips: DataFrame, spreads: int = 3, min_trips: int = 10) -> DataFrame:
     """Trips whose fare lies more than ``spreads`` quartile ranges beyond their route's quartiles.
 
-    Routes with fewer than ``min_trips`` positive fares are not judged. The quartiles are stored
-    first, so the trips are checked against them without being shuffled.
+    Routes with fewer than ``min_trips`` positive fares are not judged. The trips are read twice:
+    once to count each route's fares, and once to be checked against its quartiles.
     """
     fares = trips.where(has_route() & is_positive("fare_amount"))
     fare = cents("fare_amount")
     quartiles = exact_quantiles(fares, ROUTE, fare, {"q1": (1, 4), "q3": (3, 4)})
-    judged = stash(quartiles.where(F.col("n_values") >= min_trips).select(*ROUTE, "q1", "q3"))
+    judged = quartiles.where(F.col("n_values") >= min_trips).select(*ROUTE, "q1", "q3")
     q1, q3 = F.col("q1"), F.col("q3")
     margin = spreads * (q3 - q1)
     side = F.when(fare > q3 + margin, "high").when(fare < q1 - margin, "low")
     return (
-        fares.join(judged, list(ROUTE))
+        join_summary(fares, judged, ROUTE)
         .where(side.isNotNull())
         .select(
             *TRIP_KEY,

@@ -1,16 +1,18 @@
 """What each monthly file holds, column by column, and how that moves from month to month."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField, TimestampNTZType
 
-from farebook.functions.numbers import is_finite, magnitude_block
+from farebook.functions.numbers import finite_or_null, is_finite, magnitude_block
 from farebook.functions.wallclock import to_seconds
 from farebook.operators.running import running_totals
 from farebook.schema import MONTH, TOTAL
-from farebook.sources.months import months_of
+from farebook.sources.scratch import stash_and_measure
 
 DRIFT_COLUMNS = ("trip_distance", "fare_amount", "tip_amount", TOTAL)
 
@@ -18,61 +20,66 @@ DRIFT_COLUMNS = ("trip_distance", "fare_amount", "tip_amount", TOTAL)
 def column_profile(trips: DataFrame) -> DataFrame:
     """Per month and column: nulls, non-finite values, the exact distinct count and the range.
 
-    All columns are counted by value in one scan. Times give their range in wall-clock seconds
-    since 1970, and text has none.
+    Times give their range in wall-clock seconds since 1970, and text has none. Columns of one kind
+    are counted by value together, so each is read once.
     """
-    fields = [field for field in trips.schema if field.name != MONTH]
-    cells = [part for index, field in enumerate(fields) for part in (F.lit(index), *_typed(field))]
-    slots = ("column_no", "whole", "real", "text")
-    n = F.col("n")
-    is_null = F.col("whole").isNull() & F.col("real").isNull() & F.col("text").isNull()
-    is_nonfinite = is_finite("real").eqNullSafe(False)
-    number = F.when(~is_nonfinite, F.coalesce("real", F.col("whole").cast("double")))
-    names = F.lit([field.name.lower() for field in fields])
+    columns_by_kind = defaultdict(list)
+    for field in trips.schema:
+        if field.name != MONTH:
+            kind, value = _comparable(field)
+            columns_by_kind[kind].append(value.cast(kind).alias(field.name.lower()))
+    profiles = [
+        _profile(trips.select(MONTH, *columns), is_number=kind != "string")
+        for kind, columns in columns_by_kind.items()
+    ]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def _comparable(field: StructField) -> tuple[str, Column]:
+    """The type to count a column in, and its value. Doubles would blur large whole numbers."""
+    if isinstance(field.dataType, TimestampNTZType):
+        return "bigint", to_seconds(field.name)
+    if isinstance(field.dataType, IntegralType):
+        return "bigint", F.col(field.name)
+    return "double" if isinstance(field.dataType, FractionalType) else "string", F.col(field.name)
+
+
+def _profile(columns: DataFrame, is_number: bool) -> DataFrame:
+    value, n = F.col("value"), F.col("n")
+    number = (value if is_number else F.lit(None)).cast("double")
+    is_nonfinite = is_finite(number).eqNullSafe(False)
     return (
-        trips.select(MONTH, F.stack(F.lit(len(fields)), *cells).alias(*slots))
-        .groupBy(MONTH, *slots)
+        columns.unpivot(MONTH, None, "column_name", "value")
+        .groupBy(MONTH, "column_name", value)
         .agg(F.count("*").alias("n"))
-        .groupBy(MONTH, names[F.col("column_no")].alias("column_name"))
+        .groupBy(MONTH, "column_name")
         .agg(
             F.sum(n).alias("n_rows"),
-            F.sum(F.when(is_null, n).otherwise(0)).alias("n_null"),
+            F.sum(F.when(value.isNull(), n).otherwise(0)).alias("n_null"),
             F.sum(F.when(is_nonfinite, n).otherwise(0)).alias("n_nonfinite"),
-            F.count_if(~is_null & ~is_nonfinite).alias("n_distinct"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
+            F.count_if(value.isNotNull() & ~is_nonfinite).alias("n_distinct"),
+            F.min(finite_or_null(number)).alias("min_value"),
+            F.max(finite_or_null(number)).alias("max_value"),
         )
     )
 
 
-def _typed(field: StructField) -> list[Column]:
-    """The column in one of three slots. Whole numbers have their own, as doubles would blur them."""
-    value, slot = F.col(field.name), "string"
-    if isinstance(field.dataType, TimestampNTZType):
-        value, slot = to_seconds(value), "bigint"
-    elif isinstance(field.dataType, IntegralType):
-        slot = "bigint"
-    elif isinstance(field.dataType, FractionalType):
-        slot = "double"
-    kinds = ("bigint", "double", "string")
-    return [(value if kind == slot else F.lit(None)).cast(kind) for kind in kinds]
-
-
 def month_drift(trips: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each column between a month and the month before.
 
-    Only finite values count. They are counted by value first, and each count then serves in two
+    Only finite values count. One pass counts them by value, and each count then serves in two
     comparisons: its own month's, and the next month's.
     """
-    months = months_of(trips)
-    calendar = F.lit(months).cast("array<string>")
     usable = is_finite("value")
     # Unusable values stay as a zero count, so that a month without any still gets its rows.
-    counted = (
+    counted, seen = stash_and_measure(
         trips.unpivot(MONTH, list(columns), "column_name", "value")
         .groupBy(MONTH, "column_name", F.when(usable, F.col("value")).otherwise(0.0).alias("at"))
-        .agg(F.count_if(usable).alias("n"))
+        .agg(F.count_if(usable).alias("n")),
+        months=F.collect_set(MONTH),
     )
+    months = sorted(seen["months"])
+    calendar = F.lit(months).cast("array<string>")
     place, n, zero = F.array_position(calendar, F.col(MONTH)) - 1, F.col("n"), F.lit(0).cast("long")
     roles = F.stack(F.lit(2), place, n, zero, place + 1, zero, n).alias("place", "now", "before")
     compared = counted.select("column_name", "at", roles).where(

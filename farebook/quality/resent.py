@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farebook.functions.numbers import all_present, floor_div
 from farebook.functions.wallclock import HOUR, from_seconds, to_seconds
 from farebook.operators.components import connected_components
+from farebook.operators.joins import join_summary
 from farebook.schema import DROPOFF, PICKUP, ROUTE, TRIP_KEY, VENDOR
 from farebook.sources.scratch import stash
 
@@ -44,13 +45,11 @@ def resent_clusters(trips: DataFrame, max_shift: int = 5) -> DataFrame:
         .where(F.col("component").isNotNull() | (F.size("times") > 1))
         .select(F.coalesce("component", "node").alias("cluster"), "times")
     )
-    clusters = stash(
-        members.groupBy("cluster").agg(
-            F.min(F.array_min("times")).alias("kept"), F.sum(F.size("times")).alias("cluster_size")
-        )
+    clusters = members.groupBy("cluster").agg(
+        F.min(F.array_min("times")).alias("kept"), F.sum(F.size("times")).alias("cluster_size")
     )
     return (
-        members.join(clusters, "cluster")
+        join_summary(members, clusters, ["cluster"])
         .select("cluster.*", "kept", "cluster_size", F.inline("times"))
         .select(
             VENDOR,

@@ -6,48 +6,63 @@ from pyspark.sql import functions as F
 from farebook.functions.numbers import floor_div
 from farebook.functions.trips import in_file_month
 from farebook.functions.wallclock import DAY, HOUR, from_seconds, to_seconds
+from farebook.operators.joins import balanced_join
 from farebook.operators.running import running_totals
 from farebook.operators.zones import daily_pickups
 from farebook.schema import ORIGIN, PICKUP, VENDOR
-from farebook.sources.scratch import stash_and_measure
+from farebook.sources.scratch import stash, stash_and_measure
 
 
 def reporting_gaps(trips: DataFrame, longer_than: int = 2 * HOUR) -> DataFrame:
     """Silences of more than ``longer_than`` seconds per vendor, with the others' trips meanwhile.
 
-    Only trips in the month of their file count. The others' trips are the difference of a running
-    count of all pickups at both ends of the gap, so no gap is joined to the trips inside it. Time
-    is cut into slots too short to hide a gap, which leaves one row per slot to sort for a vendor.
+    Only trips in the month of their file count. Time is cut into slots too short to hide a gap, so
+    a first pass finds the gaps from one row per vendor and slot. The others' trips are the
+    difference of a running count of all pickups at both ends of a gap. A second pass takes that
+    count by the second where a gap begins or ends, and by the slot everywhere else.
     """
+    second, slot_length = F.col("second"), longer_than + 1
+    slot = floor_div(second, slot_length)
     pickups = (
         trips.where(in_file_month() & F.col(VENDOR).isNotNull())
-        .groupBy(VENDOR, to_seconds(PICKUP).alias("second"))
+        .select(VENDOR, to_seconds(PICKUP).alias("second"))
+        .withColumn("slot", slot)
+    )
+    gaps = stash(_silences(pickups).where(F.col("end") - F.col("start") > longer_than))
+
+    both_ends = F.stack(F.lit(2), "start", F.lit(-1), F.col("end") - 1, F.lit(1))
+    ends = gaps.select("*", both_ends.alias("second", "sign"), F.lit(0).alias("n"))
+    cut_slots = ends.select(slot.alias("slot"), F.lit(True).alias("is_cut")).distinct()
+    counted_at = F.when(F.col("is_cut"), second).otherwise(F.col("slot") * slot_length)
+    timeline = (
+        balanced_join(pickups, cut_slots, ["slot"], "left")
+        .groupBy(counted_at.alias("second"))
         .agg(F.count("*").alias("n"))
+        .unionByName(ends, allowMissingColumns=True)
     )
-    # Each count is entered once at its second and once just after, for "up to" and "before".
-    second, n, zero = F.col("second"), F.col("n"), F.lit(0).cast("bigint")
-    entries = F.stack(F.lit(2), second, n, zero, second + 1, zero, n)
-    timeline = pickups.select(VENDOR, entries.alias("second", "begun", "past"))
-    slots = (
-        running_totals(timeline, [], ["second"], floor_div(second, DAY), ["begun", "past"])
-        .where(F.col("begun") > 0)
-        .groupBy(VENDOR, floor_div(second, longer_than + 1).alias("slot"))
-        .agg(
-            F.min(second).alias("first"),
-            F.max(second).alias("last"),
-            F.min("past_through").alias("n_before_first"),
-            F.max("begun_through").alias("n_up_to_last"),
+    return (
+        running_totals(timeline, [], ["second"], floor_div(second, DAY), ["n"])
+        .where(F.col("sign").isNotNull())
+        .groupBy(VENDOR, "start", "end")
+        .agg(F.sum(F.col("sign") * F.col("n_through")).alias("n_other_trips"))
+        .select(
+            VENDOR,
+            from_seconds("start").alias("gap_start"),
+            from_seconds("end").alias("gap_end"),
+            (F.col("end") - F.col("start")).cast("double").alias("gap_seconds"),
+            "n_other_trips",
         )
     )
-    in_order = Window.partitionBy(VENDOR).orderBy("slot")
-    resumed = F.lead("first").over(in_order)
-    return slots.select(
-        VENDOR,
-        from_seconds("last").alias("gap_start"),
-        from_seconds(resumed).alias("gap_end"),
-        (resumed - F.col("last")).cast("double").alias("gap_seconds"),
-        (F.lead("n_before_first").over(in_order) - F.col("n_up_to_last")).alias("n_other_trips"),
-    ).where(F.col("gap_seconds") > longer_than)
+
+
+def _silences(pickups: DataFrame) -> DataFrame:
+    """From a vendor's last pickup in a slot (``start``) to its first in a later one (``end``)."""
+    resumed = F.lead("first").over(Window.partitionBy(VENDOR).orderBy("slot"))
+    return (
+        pickups.groupBy(VENDOR, "slot")
+        .agg(F.min("second").alias("first"), F.max("second").alias("start"))
+        .select(VENDOR, "start", resumed.alias("end"))
+    )
 
 
 def volume_anomalies(trips: DataFrame, weeks: int = 4, threshold: float = 3.0) -> DataFrame:

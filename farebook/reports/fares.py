@@ -48,11 +48,14 @@ def tip_rates(trips: DataFrame) -> DataFrame:
         above = F.coalesce(value_at("rate", position + 1), below)
         return below + (above - below) * F.max(hundredths % 100) / 100
 
+    # Neither sum ever falls. Taking them from the running totals makes both uses of the counts
+    # need the same columns, so that Spark scans the trips once.
+    pooled_rate = F.try_divide(F.max("tips_through"), F.max("fares_through"))
     n_tipped = F.sum(F.when(F.col("rate") > 0, F.col("n")).otherwise(0))
     return ranked.groupBy("pickup_hour").agg(
         F.sum("n").alias("n_trips"),
         (n_tipped / F.sum("n")).alias("tipped_share"),
-        F.try_divide(F.max("tips_total"), F.max("fares_total")).alias("pooled_rate"),
+        pooled_rate.alias("pooled_rate"),
         percentile(50).alias("median_rate"),
         percentile(90).alias("p90_rate"),
     )

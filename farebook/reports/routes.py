@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farebook.functions.money import dollars, sum_cents, sum_dollars
 from farebook.functions.trips import duration_seconds, has_plausible_duration, has_route
 from farebook.operators.running import exact_quantiles
-from farebook.operators.zones import with_zone
+from farebook.operators.zones import zone_lookup
 from farebook.schema import DESTINATION, MONTH, ORIGIN, PICKUP, ROUTE, TOTAL
 
 
@@ -15,10 +15,11 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     Null ids, unlisted ids and zones without a borough form one null borough.
     """
-    routes = with_zone(_route_totals(trips), zones, ORIGIN, pickup_borough="borough")
     from_origin = F.sum("n_trips").over(Window.partitionBy("pickup_borough"))
     return (
-        with_zone(routes, zones, DESTINATION, dropoff_borough="borough")
+        _route_totals(trips)
+        .join(zone_lookup(zones, ORIGIN, pickup_borough="borough"), ORIGIN, "left")
+        .join(zone_lookup(zones, DESTINATION, dropoff_borough="borough"), DESTINATION, "left")
         .groupBy("pickup_borough", "dropoff_borough")
         .agg(F.sum("n_trips").alias("n_trips"), dollars(F.sum("cents")).alias("amount"))
         .withColumn("share_of_origin", F.col("n_trips") / from_origin)
@@ -33,10 +34,12 @@ def top_routes(trips: DataFrame, zones: DataFrame, places: int = 3) -> DataFrame
         "share_of_zone": F.col("n_trips") / F.sum("n_trips").over(origin),
         "amount": dollars("cents"),
     }
-    ranked = _route_totals(trips.where(has_route())).withColumns(ranking)
-    best = ranked.where(F.col("place") <= places)
-    return with_zone(best, zones, DESTINATION, dropoff_zone="zone_name").select(
-        ORIGIN, "place", DESTINATION, "dropoff_zone", "n_trips", "share_of_zone", "amount"
+    return (
+        _route_totals(trips.where(has_route()))
+        .withColumns(ranking)
+        .where(F.col("place") <= places)
+        .join(zone_lookup(zones, DESTINATION, dropoff_zone="zone_name"), DESTINATION, "left")
+        .select(ORIGIN, "place", DESTINATION, "dropoff_zone", "n_trips", "share_of_zone", "amount")
     )
 
 
@@ -46,9 +49,9 @@ def travel_times(trips: DataFrame, hours_per_period: int = 6) -> DataFrame:
     timed = trips.where(has_route() & has_plausible_duration())
     timed = timed.withColumn("from_hour", hour - hour % hours_per_period)
     fractions = {"median_seconds": (1, 2), "p90_seconds": (9, 10)}
-    return exact_quantiles(timed, [*ROUTE, "from_hour"], duration_seconds(), fractions).select(
-        *ROUTE,
-        "from_hour",
+    group = [*ROUTE, "from_hour"]
+    return exact_quantiles(timed, group, duration_seconds(), fractions, few_values=True).select(
+        *group,
         F.col("n_values").alias("n_trips"),
         *[F.col(name).cast("double") for name in fractions],
         F.col("mean").alias("mean_seconds"),
@@ -56,7 +59,7 @@ def travel_times(trips: DataFrame, hours_per_period: int = 6) -> DataFrame:
 
 
 def fleet_shares(yellow: DataFrame, green: DataFrame, zones: DataFrame) -> DataFrame:
-    """Both fleets' pickups and revenue side by side, for every month and zone that either serves."""
+    """Both fleets' pickups and revenue side by side, per month and zone that either serves."""
 
     def pickups(trips: DataFrame, is_green: bool) -> DataFrame:
         return trips.select(MONTH, ORIGIN, TOTAL, F.lit(is_green).alias("is_green"))
@@ -75,7 +78,7 @@ def fleet_shares(yellow: DataFrame, green: DataFrame, zones: DataFrame) -> DataF
         .groupBy(MONTH, ORIGIN)
         .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
-    located = with_zone(compared, zones, ORIGIN, borough="borough")
+    located = compared.join(zone_lookup(zones, ORIGIN, borough="borough"), ORIGIN, "left")
     return located.select(MONTH, ORIGIN, "borough", *figures)
 
 

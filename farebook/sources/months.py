@@ -4,10 +4,12 @@ A month is the label of a delivered file. It never filters trips by their dates.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from farebook.schema import MONTH
 from farebook.sources.parquet import Shape, read_table, replace_partitions
@@ -47,6 +49,19 @@ def read_month(spark: SparkSession, table: str, month: str) -> DataFrame:
     return read_table(spark, month_folder(table, month)).withColumn(MONTH, F.lit(month))
 
 
+def read_layouts(spark: SparkSession, table: str, months: Iterable[str]) -> list[DataFrame]:
+    """Months whose schemas may differ: one DataFrame for all months that share a schema."""
+    folders_by_schema = defaultdict(list)
+    for month in months:
+        folder = month_folder(table, month)
+        schema = StructType([*read_table(spark, folder).schema, StructField(MONTH, StringType())])
+        folders_by_schema[schema].append(folder)
+    return [
+        spark.read.schema(schema).option("basePath", table).parquet(*folders)
+        for schema, folders in folders_by_schema.items()
+    ]
+
+
 def replace_months(df: DataFrame, table: str, months: Collection[str | None]) -> Shape:
     """Make each of ``months`` hold exactly its rows of ``df``; other months stay untouched.
 

@@ -50,8 +50,8 @@ class WarehouseTable(ABC):
         """Make sure that the table exists with the columns of ``like``, adding no rows."""
         self.replace_months(like, [])
 
-    def _fitted(self, batch: DataFrame) -> DataFrame:
-        stored = self.read()
+    def _fitted(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+        """``batch`` with the column order and spelling of ``stored``, if its columns fit."""
         if _column_types(stored) != _column_types(batch):
             raise ValueError(f"{self.name} holds {stored.dtypes}, but the batch has {batch.dtypes}")
         spelling = {name.lower(): name for name in batch.columns}
@@ -80,12 +80,14 @@ class CatalogTable(WarehouseTable):
 
     def append(self, batch: DataFrame) -> None:
         if self._attach():
-            self._fitted(batch).write.insertInto(self.name)
+            self._fitted(batch, self.spark.table(self.name)).write.insertInto(self.name)
         else:
             self._create(batch)
 
     def replace(self, batch: DataFrame) -> None:
-        self._create(self._fitted(batch) if self._attach() else batch)
+        if self._attach():
+            batch = self._fitted(batch, self.spark.table(self.name))
+        self._create(batch)
 
     def replace_months(self, batch: DataFrame, months: Collection[str]) -> None:
         months = checked_months(months)
@@ -93,8 +95,9 @@ class CatalogTable(WarehouseTable):
             self._create(batch.where(in_months(months)))
             return
         if months:
+            batch = self._fitted(batch, self.spark.table(self.name))
             # INSERT OVERWRITE would clear a month first and lose it if the write then failed.
-            replace_months(self._fitted(batch), self._location(), months)
+            replace_months(batch, self._location(), months)
             partitions = " ".join(f"PARTITION ({MONTH} = '{month}')" for month in months)
             self._run(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}")
 
@@ -156,7 +159,7 @@ class JdbcTable(WarehouseTable):
     def _load(self, batch: DataFrame, superseded: str | None) -> None:
         """Insert ``batch`` in place of the rows that meet a condition with ``{column}`` fields."""
         self._write(batch.limit(0), self.name, "ignore")
-        batch, sent = stash_and_measure(self._fitted(batch), n_rows=F.count("*"))
+        batch, sent = stash_and_measure(self._fitted(batch, self.read()), n_rows=F.count("*"))
         staging = unique_name("staging")
         self._write(batch.limit(0), staging, "error")
         try:

@@ -6,16 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farebook.functions.numbers import all_present
 from farebook.functions.wallclock import DAY, to_seconds
+from farebook.operators.joins import balanced_join
 from farebook.plans.amendments import latest_of
 from farebook.schema import AMENDMENT, DROPOFF, MONTH, PICKUP, RAW_TRIP, TOTAL, TRIP_KEY, ddl
 from farebook.sources.parquet import read_as, replace_partitions, write_table
 from farebook.streaming.state import (
     BATCH,
+    CALENDAR_MONTH,
     WEEK,
     MergingSink,
     first_arrivals,
     for_each_batch,
-    week_of,
+    period_of,
 )
 
 _CURRENT = ("amendment_id", "amended_at", "change_kind", TOTAL, "note")
@@ -53,13 +55,14 @@ def keep_current_amendments(amendments: DataFrame, table: str, checkpoint: str)
         )
 
     new = first_arrivals(amendments.where(all_present(TRIP_KEY)).select(*TRIP_KEY, *_CURRENT))
-    counted = new.withColumns({"n_amendments": F.lit(1).cast("bigint"), WEEK: week_of(PICKUP)})
+    counted = new.withColumn("n_amendments", F.lit(1).cast("bigint"))
     spark = amendments.sparkSession
     sink = MergingSink.for_folder(spark, checkpoint, WEEK, keep_latest, table, _CURRENT_SCHEMA)
-    return for_each_batch(counted, checkpoint, sink)
+    return for_each_batch(counted.withColumn(WEEK, period_of(PICKUP, WEEK)), checkpoint, sink)
 
 
 def read_current_amendments(spark: SparkSession, table: str) -> DataFrame:
+    """The latest amendment so far of every amended trip, voided ones included."""
     return read_as(spark, table, _CURRENT_SCHEMA).drop(WEEK)
 
 
@@ -73,15 +76,18 @@ def pair_amendments(
 
     Without a watermark, a stream-to-stream join would hold every trip in the state store, with all
     copies of one in a single task. Waiting rows are kept in Parquet below ``root`` instead, where a
-    batch reads only the weeks that it touches and Spark can split a hot key.
+    batch reads only the drop-off months that it touches, and hot keys are spread over tasks.
     """
     spark = trips.sparkSession
+    month = period_of(DROPOFF, CALENDAR_MONTH)
     delay = to_seconds("received_at") - to_seconds(DROPOFF)
-    # An amendment that can never match has no week, and is kept only to be reported.
-    week = F.when(all_present(TRIP_KEY) & delay.between(0, within), week_of(DROPOFF))
-    new_amendments = first_arrivals(amendments.select(*_WAITING["amendments"], week.alias(WEEK)))
+    # An amendment that can never match has no month, and is kept only to be reported.
+    open_month = F.when(all_present(TRIP_KEY) & delay.between(0, within), month)
+    new_amendments = first_arrivals(
+        amendments.select(*_WAITING["amendments"], open_month.alias(CALENDAR_MONTH))
+    )
     new_trips = trips.where(all_present(TRIP_KEY)).select(
-        *_WAITING["trips"], week_of(DROPOFF).alias(WEEK), F.lit("trips").alias("feed")
+        *_WAITING["trips"], month.alias(CALENDAR_MONTH), F.lit("trips").alias("feed")
     )
     both = new_trips.unionByName(
         new_amendments.withColumn("feed", F.lit("amendments")), allowMissingColumns=True
@@ -89,18 +95,21 @@ def pair_amendments(
 
     def pair(arrived: DataFrame, batch_id: int) -> None:
         seen = Observation()
-        weeks = [F.collect_set(F.when(F.col("feed") == f, F.col(WEEK))).alias(f) for f in _WAITING]
-        labelled = arrived.withColumn(BATCH, F.lit(batch_id)).observe(seen, *weeks)
-        replace_partitions(labelled, f"{root}/waiting", "feed", BATCH, WEEK)
-
-        is_new = F.col(BATCH) == batch_id
-        rides = _waiting(spark, root, "trips").where(F.col(WEEK).isin(seen.get["amendments"]))
-        changes = _waiting(spark, root, "amendments")
-        older_changes = changes.where(~is_new & F.col(WEEK).isin(seen.get["trips"]))
-        pairs = _pairs(rides, changes.where(is_new)).unionByName(
-            _pairs(_waiting(spark, root, "trips").where(is_new), older_changes)
-        )
-        write_table(pairs, f"{root}/pairs/{BATCH}={batch_id}")
+        months = [
+            F.collect_set(F.when(F.col("feed") == feed, F.col(CALENDAR_MONTH))).alias(feed)
+            for feed in _WAITING
+        ]
+        labelled = arrived.withColumn(BATCH, F.lit(batch_id)).observe(seen, *months)
+        replace_partitions(labelled, f"{root}/waiting", "feed", BATCH, CALENDAR_MONTH)
+
+        def candidates(feed: str, other_feed: str) -> DataFrame:
+            is_new = F.col(BATCH) == batch_id
+            may_meet_new = F.col(CALENDAR_MONTH).isin(seen.get[other_feed])
+            return _waiting(spark, root, feed).where(is_new | may_meet_new)
+
+        pairs = _pairs(candidates("trips", "amendments"), candidates("amendments", "trips"))
+        completed = pairs.where(F.col(BATCH) == batch_id).drop(BATCH)
+        write_table(completed, f"{root}/pairs/{BATCH}={batch_id}")
 
     return for_each_batch(both, checkpoint, pair)
 
@@ -118,14 +127,20 @@ def read_amendment_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _waiting(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    schema = ddl(_WAITING[feed] | {BATCH: "bigint", WEEK: "date"})
+    schema = ddl(_WAITING[feed] | {BATCH: "bigint", CALENDAR_MONTH: "date"})
     return read_as(spark, f"{root}/waiting/feed={feed}", schema)
 
 
 def _pairs(trips: DataFrame, amendments: DataFrame) -> DataFrame:
-    return (
-        trips.withColumnRenamed(TOTAL, "old_total")
-        .join(amendments.withColumnRenamed(TOTAL, "new_total"), [*TRIP_KEY, WEEK])
-        .select("amendment_id", "change_kind", MONTH, "old_total", "new_total")
-        .withColumn("matched", F.lit(True))
+    """The matching rows, each with the batch that brought its second half."""
+    trips = trips.withColumnsRenamed({TOTAL: "old_total", BATCH: "trip_batch"})
+    amendments = amendments.withColumnRenamed(TOTAL, "new_total")
+    return balanced_join(trips, amendments, [*TRIP_KEY, CALENDAR_MONTH]).select(
+        "amendment_id",
+        "change_kind",
+        F.lit(True).alias("matched"),
+        MONTH,
+        "old_total",
+        "new_total",
+        F.greatest(BATCH, "trip_batch").alias(BATCH),
     )

@@ -1,21 +1,23 @@
 """Streams that keep totals current: per day, per sliding hour and per spell of pickups."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farebook.functions.money import cents, dollars, sum_cents, sum_dollars
+from farebook.functions.money import dollars, sum_cents, sum_dollars
 from farebook.functions.numbers import all_present, floor_div
-from farebook.functions.wallclock import MINUTE, from_seconds, to_seconds
-from farebook.operators.zones import with_zone
+from farebook.functions.wallclock import HOUR, MINUTE, from_seconds, to_seconds
+from farebook.operators.zones import zone_lookup
 from farebook.schema import MONTH, ORIGIN, PICKUP, TOTAL
 from farebook.sources.parquet import empty_table, read_as
 from farebook.sources.warehouse import WarehouseTable
-from farebook.streaming.state import WEEK, MergingSink, for_each_batch, overwrite_by, week_of
+from farebook.streaming.state import CALENDAR_MONTH, MergingSink, for_each_batch, period_of
 
 _WINDOW_SCHEMA = (
     "borough string, window_start timestamp_ntz, window_end timestamp_ntz, "
-    f"n_trips bigint, amount double, {WEEK} date"
+    f"n_trips bigint, amount double, {CALENDAR_MONTH} date"
 )
 
 _SPELL_SCHEMA = (
@@ -28,6 +30,10 @@ _ZONE_GROUPS = 16
 
 def keep_daily_totals(trips: DataFrame, table: WarehouseTable, checkpoint: str) -> DataStreamWriter:
     """Upsert the trips and amount of every month and day that a batch adds to."""
+
+    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.join(changed, [MONTH, "day"], "left_anti").unionByName(changed)
+
     spark = trips.sparkSession
     totals = (
         trips.where(F.col(PICKUP).isNotNull())
@@ -35,7 +41,6 @@ def keep_daily_totals(trips: DataFrame, table: WarehouseTable, checkpoint: str)
         .agg(F.count("*").alias("n_trips"), sum_dollars(TOTAL).alias("sum_amount_by_day"))
     )
     table.create_if_missing(empty_table(spark, totals.schema))
-    upsert = overwrite_by([MONTH, "day"])
     sink = MergingSink(spark, checkpoint, MONTH, upsert, table.read, table.replace_months)
     return for_each_batch(totals, checkpoint, sink)
 
@@ -45,26 +50,47 @@ def keep_borough_windows(
     zones: DataFrame,
     table: str,
     checkpoint: str,
-    length: str = "60 minutes",
-    slide: str = "15 minutes",
+    length: int = HOUR,
+    slide: int = 15 * MINUTE,
 ) -> DataStreamWriter:
-    """Upsert the pickups and revenue of each borough in sliding windows of wall-clock time."""
-    pickups = trips.where(F.col(PICKUP).isNotNull()).withColumn("cents", cents(TOTAL))
-    figures = (
-        with_zone(pickups, zones, ORIGIN, borough="borough")
-        .groupBy("borough", F.window(PICKUP, length, slide))
-        .agg(F.count("*").alias("n_trips"), dollars(F.sum("cents")).alias("amount"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .withColumn(WEEK, week_of("window_start"))
-        .drop("window")
-    )
-    spark, upsert = trips.sparkSession, overwrite_by(["borough", "window_start"])
-    sink = MergingSink.for_folder(spark, checkpoint, WEEK, upsert, table, _WINDOW_SCHEMA)
-    return for_each_batch(figures, checkpoint, sink)
+    """Keep each borough's pickups and revenue in windows of ``length`` wall-clock seconds.
+
+    A window starts every ``slide`` seconds and never closes, so the table is the state and each
+    batch is added to it. Pickups are totalled per zone and step first; only those totals are looked
+    up and copied into the overlapping windows.
+    """
+    step = math.gcd(length, slide)
+
+    def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(arrived)
+            .groupBy("borough", "window_start", "window_end", CALENDAR_MONTH)
+            .agg(F.sum("n_trips").alias("n_trips"), sum_dollars("amount").alias("amount"))
+        )
+
+    spark = trips.sparkSession
+    sink = MergingSink.for_folder(spark, checkpoint, CALENDAR_MONTH, add_up, table, _WINDOW_SCHEMA)
+
+    def merge(pickups: DataFrame, batch_id: int) -> None:
+        figures = (
+            pickups.groupBy(ORIGIN, floor_div(to_seconds(PICKUP), step).alias("step"))
+            .agg(F.count("*").alias("n_trips"), sum_cents(TOTAL).alias("cents"))
+            .join(zone_lookup(zones, ORIGIN, borough="borough"), ORIGIN, "left")
+            .withColumn("time", from_seconds(F.col("step") * step))
+            .groupBy("borough", F.window("time", f"{length} seconds", f"{slide} seconds"))
+            .agg(F.sum("n_trips").alias("n_trips"), dollars(F.sum("cents")).alias("amount"))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .withColumn(CALENDAR_MONTH, period_of("window_start", CALENDAR_MONTH))
+        )
+        sink(figures.drop("window"), batch_id)
+
+    timed = trips.where(F.col(PICKUP).isNotNull()).select(ORIGIN, PICKUP, TOTAL)
+    return for_each_batch(timed, checkpoint, merge)
 
 
 def read_borough_windows(spark: SparkSession, table: str) -> DataFrame:
-    return read_as(spark, table, _WINDOW_SCHEMA).drop(WEEK)
+    """The figures so far, one row per borough and window that holds a pickup."""
+    return read_as(spark, table, _WINDOW_SCHEMA).drop(CALENDAR_MONTH)
 
 
 def keep_zone_spells(
@@ -112,6 +138,7 @@ def keep_zone_spells(
 
 
 def read_zone_spells(spark: SparkSession, table: str) -> DataFrame:
+    """The spells so far, including those that a later pickup may still extend."""
     return read_as(spark, table, _SPELL_SCHEMA).select(
         ORIGIN,
         from_seconds("first").alias("first_pickup"),

@@ -1,6 +1,6 @@
 """Remembering rows across batches, and changing Parquet tables exactly once per batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,14 +11,17 @@ from farebook.sources.parquet import read_as, replace_partitions, write_table
 from farebook.sources.paths import resolve
 
 BATCH = "batch"
-WEEK = "week"
+
+# Folder columns, named as ``trunc`` names the period whose first date they hold.
+WEEK, CALENDAR_MONTH = "week", "month"
 
 # Gives the new content of some partitions from their stored rows and a batch's changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def week_of(time: str) -> Column:
-    return F.trunc(F.col(time).cast("date"), "week")
+def period_of(time: str, period: str) -> Column:
+    """The first date of the :data:`WEEK` or :data:`CALENDAR_MONTH` in which ``time`` lies."""
+    return F.trunc(F.col(time).cast("date"), period)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -44,16 +47,6 @@ def for_each_batch(
     return writer.foreachBatch(sink)
 
 
-def overwrite_by(key: Sequence[str]) -> Combine:
-    """Changed rows take the place of the stored rows with the same key; null matches null."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [stored[name].eqNullSafe(changes[name]) for name in key]
-        return stored.join(changes, same_key, "left_anti").unionByName(changes)
-
-    return combine
-
-
 @dataclass(frozen=True)
 class MergingSink:
     """Merges each batch into the partitions of a table that it touches, exactly once.

@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from farebook.operators.joins import BROADCAST_LIMIT_SETTING
 from farebook.schema import AMENDMENT, DROPOFF, PICKUP, RAW_TRIP, ddl
 
 ARROW_TYPES = {
@@ -20,6 +22,8 @@ ARROW_TYPES = {
 }
 DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 NOON = datetime(2024, 1, 15, 12)
 NAN = math.nan
 
@@ -86,6 +90,12 @@ def rows(df, *columns):
     return sorted(map(tuple, df.select(*columns or "*").collect()), key=_sort_key)
 
 
+def physical_plan(df):
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def duck(data_dir):
     """A DuckDB connection with every table of ``data_dir`` as a view."""
     connection = duckdb.connect()
