@@ -7,16 +7,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from farebook.catalog import named_queries
 from farebook.operators.views import TRIPS_VIEW, run_sql
-from farebook.plans import amendments, backfill, csv_import, layout, monthly, nightly, restart, stages
+from farebook.plans import backfill, csv_import, layout, monthly, nightly, restart, stages
+from farebook.plans.amendments import merge_amendments
+from farebook.plans.curation import curate_trips
 from farebook.quality.validation import validate_trips
 from farebook.session import open_session
 from farebook.sources.csv_lines import read_csv_lines
-from farebook.sources.dataset import yellow_issues
+from farebook.sources.dataset import trip_amendments, yellow_issues
 from farebook.sources.lake import MONTH_PLACEHOLDER
 from farebook.sources.parquet import read_table, write_table
 from farebook.sources.paths import require_apart
@@ -52,10 +55,16 @@ _OPTIONS = {
     "max-bytes": {"type": int, "help": "most bytes of input per batch"},
 }
 
+# The options that name what a command reads, and those that name what it writes.
+_INPUTS = ("source", "amendments", "zones", "data")
+_OUTPUTS = ("target", "quarantine", "output", "checkpoint", "journal", "load_log", "warehouse")
+
 _COMMANDS: dict[str, tuple[Command, list[str], list[str]]] = {}
 
 
 def _command(name: str, required: str, optional: str = "") -> Callable[[Command], Command]:
+    """Offer a function as a command, given the names of its options separated by spaces."""
+
     def register(command: Command) -> Command:
         _COMMANDS[name] = (command, required.split(), optional.split())
         return command
@@ -119,7 +128,6 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 @_command("import-csv", "source month target quarantine")
 def _import_csv(spark: SparkSession, args: Arguments) -> None:
     """Type one month of CSV files into the trip table."""
-    require_apart(spark, args.source, args.target, args.quarantine)
     lines = read_csv_lines(spark, args.source, args.month)
     csv_import.import_csv(lines, args.target, args.quarantine, [args.month])
 
@@ -139,15 +147,20 @@ def _relayout(spark: SparkSession, args: Arguments) -> None:
 @_command("amend", "amendments target quarantine")
 def _amend(spark: SparkSession, args: Arguments) -> None:
     """Merge amendments into a table of raw trips that has a folder per month."""
-    require_apart(spark, args.amendments, args.target, args.quarantine)
-    amendments.merge_amendments(read_table(spark, args.amendments), args.target, args.quarantine)
+    merge_amendments(read_table(spark, args.amendments), args.target, args.quarantine)
+
+
+@_command("curate", "data target")
+def _curate(spark: SparkSession, args: Arguments) -> None:
+    """Build the audited trip table, with a ledger of how it differs from the published files."""
+    curate_trips(yellow_issues(spark, args.data), trip_amendments(spark, args.data), args.target)
 
 
 @_command("sql", "source statement", "parameters output")
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Answer SQL over a cleaned trip table."""
     views = {TRIPS_VIEW: read_table(spark, args.source)}
-    _present(run_sql(spark, args.statement, views, args.parameters), args.source, args.output)
+    _present(run_sql(spark, args.statement, views, args.parameters), args.output)
 
 
 @_command("query", "name data", "output")
@@ -156,62 +169,63 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     query = named_queries().get(args.name)
     if query is None:
         raise ValueError(f"there is no query named {args.name}; the list command shows them all")
-    _present(query(spark, args.data), args.data, args.output)
+    _present(query(spark, args.data), args.output)
 
 
 @_command("stream-transform", "source target checkpoint", "every max-bytes")
 def _stream_transform(spark: SparkSession, args: Arguments) -> None:
     """Clean trip files as they land."""
-    _follow(spark, args, intake.clean_continuously(_trips(spark, args), args.target, args.checkpoint))
+    _follow(args, intake.clean_continuously(_trips(spark, args), args.target, args.checkpoint))
 
 
 @_command("stream-dedupe", "source target checkpoint", "every max-bytes")
 def _stream_dedupe(spark: SparkSession, args: Arguments) -> None:
     """Pass each arriving bill on once."""
-    _follow(spark, args, intake.dedupe_bills(_trips(spark, args), args.target, args.checkpoint))
+    _follow(args, intake.dedupe_bills(_trips(spark, args), args.target, args.checkpoint))
 
 
 @_command("stream-route", "source target checkpoint", "every max-bytes")
 def _stream_route(spark: SparkSession, args: Arguments) -> None:
     """Sort arriving trips into on-time, late and quarantined."""
-    _follow(spark, args, intake.route_by_lateness(_trips(spark, args), args.target, args.checkpoint))
+    _follow(args, intake.route_by_lateness(_trips(spark, args), args.target, args.checkpoint))
 
 
 @_command("stream-totals", "source table warehouse checkpoint", "every max-bytes jdbc-properties")
 def _stream_totals(spark: SparkSession, args: Arguments) -> None:
     """Keep a warehouse table of daily totals current."""
     job = rollups.keep_daily_totals(_trips(spark, args), _table(spark, args), args.checkpoint)
-    _follow(spark, args, job)
+    _follow(args, job)
 
 
 @_command("stream-windows", "source zones target checkpoint", "every max-bytes")
 def _stream_windows(spark: SparkSession, args: Arguments) -> None:
     """Keep each borough's figures for the past hour current."""
     trips, zones = _trips(spark, args), read_table(spark, args.zones)
-    _follow(spark, args, rollups.keep_borough_windows(trips, zones, args.target, args.checkpoint))
+    _follow(args, rollups.keep_borough_windows(trips, zones, args.target, args.checkpoint))
 
 
 @_command("stream-spells", "source target checkpoint", "every max-bytes")
 def _stream_spells(spark: SparkSession, args: Arguments) -> None:
     """Keep each zone's spells of pickups current."""
-    _follow(spark, args, rollups.keep_zone_spells(_trips(spark, args), args.target, args.checkpoint))
+    _follow(args, rollups.keep_zone_spells(_trips(spark, args), args.target, args.checkpoint))
 
 
 @_command("stream-amendments", "amendments target checkpoint", "every max-bytes")
 def _stream_amendments(spark: SparkSession, args: Arguments) -> None:
     """Keep each trip's latest amendment current."""
     changes = feeds.amendment_stream(spark, args.amendments, args.max_bytes)
-    _follow(spark, args, keep_current_amendments(changes, args.target, args.checkpoint))
+    _follow(args, keep_current_amendments(changes, args.target, args.checkpoint))
 
 
 @_command("stream-pairs", "source amendments target checkpoint", "every max-bytes")
 def _stream_pairs(spark: SparkSession, args: Arguments) -> None:
     """Pair arriving amendments with arriving trips."""
     changes = feeds.amendment_stream(spark, args.amendments, args.max_bytes)
-    _follow(spark, args, pair_amendments(_trips(spark, args), changes, args.target, args.checkpoint))
+    _follow(args, pair_amendments(_trips(spark, args), changes, args.target, args.checkpoint))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``. Wrong arguments or input end with a message and status 2."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -221,8 +235,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farebook").setLevel(logging.INFO)
     try:
-        args.run(open_session(f"farebook {args.command}"), args)
-    except ValueError as error:
+        spark = open_session(f"farebook {args.command}")
+        _check_paths(spark, args)
+        args.run(spark, args)
+    except (ValueError, AnalysisException) as error:
         parser.exit(2, f"farebook {args.command}: {error}\n")
 
 
@@ -238,6 +254,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check_paths(spark: SparkSession, args: Arguments) -> None:
+    """Refuse a command that would write into what it reads, or two of its outputs to one place."""
+
+    def folders(options: Sequence[str]) -> list[str]:
+        given = [vars(args).get(option) for option in options]
+        return [path for path in given if path and not path.startswith("jdbc:")]
+
+    for source in folders(_INPUTS):
+        require_apart(spark, source, *folders(_OUTPUTS))
+
+
 def _table(spark: SparkSession, args: Arguments) -> WarehouseTable:
     if not args.warehouse.startswith("jdbc:"):
         return CatalogTable(spark, args.table, args.warehouse)
@@ -245,11 +272,10 @@ def _table(spark: SparkSession, args: Arguments) -> WarehouseTable:
     return JdbcTable(spark, args.table, args.warehouse, properties)
 
 
-def _present(result: DataFrame, source: str, output: str | None) -> None:
+def _present(result: DataFrame, output: str | None) -> None:
     if output is None:
         result.show(50, truncate=False)
     else:
-        require_apart(result.sparkSession, source, output)
         write_table(result, output)
 
 
@@ -257,8 +283,8 @@ def _trips(spark: SparkSession, args: Arguments) -> DataFrame:
     return feeds.trip_stream(spark, args.source, args.max_bytes)
 
 
-def _follow(spark: SparkSession, args: Arguments, job: DataStreamWriter) -> None:
+def _follow(args: Arguments, job: DataStreamWriter) -> None:
     if args.every is None:
-        feeds.drain(spark, job)
+        feeds.drain(job)
     else:
-        feeds.start(spark, job.trigger(processingTime=args.every)).awaitTermination()
+        job.trigger(processingTime=args.every).start().awaitTermination()

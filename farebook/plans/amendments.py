@@ -1,24 +1,23 @@
 """Applying vendors' corrections and voids to stored trips."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebook.functions.numbers import all_present
 from farebook.operators.joins import balanced_join
 from farebook.schema import MONTH, RAW_TRIP, TOTAL, TRIP_KEY, ddl
 from farebook.sources.months import in_months, replace_months
-from farebook.sources.parquet import read_as, write_table
-from farebook.sources.paths import require_apart
+from farebook.sources.parquet import read_as, store, write_table
+from farebook.sources.paths import holds_data, require_apart
 from farebook.sources.scratch import stash, stash_and_measure
 
 AMENDABLE_COLUMNS = ("payment_type", "tip_amount", TOTAL)
 
-AMENDED_TRIP_SCHEMA = ddl(RAW_TRIP | {"amendment_id": "bigint"})
 
-
-def store_trips(trips: DataFrame, table: str) -> None:
-    """Start the table that amendments are merged into, with a folder per month."""
-    write_table(trips.withColumn("amendment_id", F.lit(None).cast("bigint")), table, MONTH)
+def store_trips(trips: DataFrame, table: str) -> DataFrame:
+    """Start the table that amendments are merged into, with a folder per month, and return it."""
+    return store(trips.withColumn("amendment_id", F.lit(None).cast("bigint")), table, MONTH)
 
 
 def latest_of(*columns: str) -> Column:
@@ -36,39 +35,56 @@ def merge_amendments(amendments: DataFrame, table: str, quarantine: str) -> Data
     """
     spark = amendments.sparkSession
     require_apart(spark, table, quarantine)
+    schema = _stored_schema(spark, table)
+    stored = read_as(spark, table, schema)
+
     write_table(amendments.where(~all_present(TRIP_KEY)), quarantine)
     latest = stash(
         amendments.where(all_present(TRIP_KEY))
         .groupBy(*TRIP_KEY)
         .agg(latest_of("amendment_id", "change_kind", *AMENDABLE_COLUMNS).alias("change"))
     )
-    stored = read_as(spark, table, AMENDED_TRIP_SCHEMA)
-    is_void = F.col("change.change_kind").eqNullSafe("void")
+    months, unknown = _outstanding(stored, latest)
+    if months:
+        amended = ("amendment_id", *AMENDABLE_COLUMNS)
+        merged = (
+            balanced_join(stored.where(in_months(months)), latest, TRIP_KEY, "left")
+            .where(~_is_void())
+            .unionByName(unknown, allowMissingColumns=True)
+            .withColumns({name: F.coalesce(f"change.{name}", name) for name in amended})
+            # The rewritten months must stay readable together with the others.
+            .select([F.col(field.name).cast(field.dataType) for field in schema])
+        )
+        # Spark swaps the month folders only after every task has finished reading them.
+        replace_months(merged, table, months)
+    return read_as(spark, table, schema)
+
+
+def _stored_schema(spark: SparkSession, table: str) -> StructType:
+    """Every column that any month holds, so that a rewrite loses none, and ``amendment_id``."""
+    if holds_data(spark, table):
+        found = spark.read.option("mergeSchema", "true").parquet(table).schema
+    else:
+        found = StructType.fromDDL(ddl(RAW_TRIP))
+    labels = StructType.fromDDL(f"{MONTH} string, amendment_id bigint")
+    return StructType([field for field in found if field.name not in labels.names] + labels.fields)
+
 
-    # A first pass over the keys alone finds the months to rewrite and the trips to insert.
+def _outstanding(stored: DataFrame, latest: DataFrame) -> tuple[list[str | None], DataFrame]:
+    """The months to rewrite and the trips to insert, found by a pass over the keys alone."""
     held = stored.select(*TRIP_KEY, MONTH, "amendment_id", F.lit(True).alias("held"))
     is_applied = F.col("amendment_id").eqNullSafe(F.col("change.amendment_id"))
     due, found = stash_and_measure(
         balanced_join(held, latest.select(*TRIP_KEY), TRIP_KEY, "left_semi")
         .distinct()
         .join(latest, list(TRIP_KEY), "right")
-        .where(F.when(F.col("held"), ~is_applied).otherwise(~is_void)),
+        .where(F.when(F.col("held"), ~is_applied).otherwise(~_is_void())),
+        # The array keeps the null month of inserted trips, which a set would skip.
         months=F.collect_set(F.array(MONTH)),
     )
-    months = [month for (month,) in found["months"]]
-
-    new_values = {
-        name: F.coalesce(f"change.{name}", name) for name in ("amendment_id", *AMENDABLE_COLUMNS)
-    }
     unknown = due.where(F.col("held").isNull()).select(*TRIP_KEY, "change")
-    merged = (
-        balanced_join(stored.where(in_months(months)), latest, TRIP_KEY, "left")
-        .where(~is_void)
-        .unionByName(unknown, allowMissingColumns=True)
-        .withColumns(new_values)
-        .select(*stored.columns)
-    )
-    if months:
-        # Spark swaps the month folders only after every task has finished reading them.
-        replace_months(merged, table, months)
-    return read_as(spark, table, AMENDED_TRIP_SCHEMA)
+    return [month for (month,) in found["months"]], unknown
+
+
+def _is_void() -> Column:
+    return F.col("change.change_kind").eqNullSafe("void")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebook.operators.clean import clean_trips
 from farebook.operators.totals import amount_by_day, daily_totals
 from farebook.plans import amendments, backfill, csv_import, layout, nightly, reissues, restart
+from farebook.plans.curation import curate_trips
 from farebook.plans.monthly import run_months
 from farebook.plans.stages import run_compute, run_ingest, run_load, run_transform
 from farebook.schema import CLEAN_TRIP, DAILY_TOTAL, MONTH, TRIP_KEY, ddl
@@ -159,12 +160,12 @@ def daily_totals_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing columns and faulty lines of each delivered CSV file."""
-    return csv_import.validate_files(dataset.table(spark, data_dir, "trip_csv_lines"))
+    return csv_import.validate_files(dataset.trip_csv_lines(spark, data_dir))
 
 
 def csv_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months delivered as CSV, typed into the cleaned trip table."""
-    lake, lines = _new_lake(spark), dataset.table(spark, data_dir, "trip_csv_lines")
+    lake, lines = _new_lake(spark), dataset.trip_csv_lines(spark, data_dir)
     csv_import.import_csv(lines, lake.transform, f"{lake.root}/quarantine", months_of(lines))
     return read_as(spark, lake.transform, csv_import.CSV_TRIP_SCHEMA).drop(MONTH)
 
@@ -194,7 +195,13 @@ def trip_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amendments_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips after the vendors' corrections and voids."""
-    root, changes = _new_lake(spark).root, dataset.table(spark, data_dir, "trip_amendments")
+    root, changes = _new_lake(spark).root, dataset.trip_amendments(spark, data_dir)
     amendments.store_trips(dataset.yellow_trips(spark, data_dir), f"{root}/trips")
     merged = amendments.merge_amendments(changes, f"{root}/trips", f"{root}/quarantine")
     return merged.select(*TRIP_KEY, *amendments.AMENDABLE_COLUMNS, MONTH, "amendment_id")
+
+
+def curated_trips_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reissues, repeats, amendments and validation each change a month's trips and revenue."""
+    changes = dataset.trip_amendments(spark, data_dir)
+    return curate_trips(dataset.yellow_issues(spark, data_dir), changes, _new_lake(spark).root)

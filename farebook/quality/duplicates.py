@@ -14,8 +14,13 @@ from farebook.sources.months import months_of
 _MONTHS_PER_MASK = 64
 
 
+def first_deliveries(trips: DataFrame) -> DataFrame:
+    """One row per set of records that are equal but for their file, kept in the earliest month."""
+    return dedupe_trips(trips).select(*trips.columns)
+
+
 def dedupe_trips(trips: DataFrame) -> DataFrame:
-    """One row per set of records that are equal but for their file, kept in the earliest month.
+    """:func:`first_deliveries`, with how often each record was sent.
 
     ``n_copies`` counts the records and ``n_file_months`` the files that delivered them. The months
     seen are tracked as bits, which keeps this to one hash aggregation where a distinct count would
@@ -27,7 +32,8 @@ def dedupe_trips(trips: DataFrame) -> DataFrame:
 
     def n_months_among(numbers: tuple[int, ...]) -> Column:
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number - numbers[0])
-        return F.bit_count(F.bit_or(F.when(number.between(numbers[0], numbers[-1]), bit).otherwise(0)))
+        is_among = number.between(numbers[0], numbers[-1])
+        return F.bit_count(F.bit_or(F.when(is_among, bit).otherwise(0)))
 
     masks = batched(range(1, len(months) + 1), _MONTHS_PER_MASK)
     n_months = reduce(add, map(n_months_among, masks), F.lit(0).cast("bigint"))

@@ -2,9 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebook.quality import consistency, duplicates, outliers, profile, resent, validation, volume
+from farebook.quality import (
+    consistency,
+    duplicates,
+    outliers,
+    profile,
+    resent,
+    validation,
+    vendors,
+    volume,
+)
 from farebook.schema import DROPOFF, MONTH, PICKUP, TOTAL, VENDOR
-from farebook.sources.dataset import table_path, taxi_zones, yellow_trips
+from farebook.sources.dataset import table_path, taxi_zones, trip_amendments, yellow_trips
 from farebook.sources.parquet import read_table, store
 from farebook.sources.scratch import new_folder
 
@@ -72,3 +81,13 @@ def zone_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips to audit because their fare is far from what their route usually costs."""
     return outliers.fare_outliers(yellow_trips(spark, data_dir))
+
+
+def vendor_fault_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each vendor's records break each validation rule, month by month."""
+    return vendors.fault_scorecard(yellow_trips(spark, data_dir))
+
+
+def vendor_amendment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a trip each vendor still amends it, which says when a month can be closed."""
+    return vendors.amendment_delays(trip_amendments(spark, data_dir))

@@ -16,6 +16,7 @@ from farebook.schema import DROPOFF, PICKUP, ROUTE, TRIP_KEY, VENDOR
 from farebook.sources.scratch import stash
 
 _PLANE = (VENDOR, *ROUTE)
+_CELL = ("x", "y", *_PLANE)
 
 # Of a cell's eight neighbours, these four reach every pair of adjacent cells once.
 _FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -37,13 +38,12 @@ def resent_clusters(trips: DataFrame, max_shift: int = 5) -> DataFrame:
         _without_loners(keys, max_shift)
         .groupBy(*_PLANE, floor_div("start", side).alias("x"), floor_div("end", side).alias("y"))
         .agg(F.collect_list(F.struct("start", "end")).alias("times"))
-        .select(F.struct(*_PLANE, "x", "y").alias("node"), "times")
     )
     labels = connected_components(_linked_cells(cells, max_shift))
     members = stash(
-        cells.join(labels, "node", "left")
+        cells.join(labels.select("node.*", "component"), list(_CELL), "left")
         .where(F.col("component").isNotNull() | (F.size("times") > 1))
-        .select(F.coalesce("component", "node").alias("cluster"), "times")
+        .select(F.coalesce("component", F.struct(*_CELL)).alias("cluster"), "times")
     )
     clusters = members.groupBy("cluster").agg(
         F.min(F.array_min("times")).alias("kept"), F.sum(F.size("times")).alias("cluster_size")
@@ -84,22 +84,20 @@ def _without_loners(keys: DataFrame, max_shift: int) -> DataFrame:
 
 
 def _linked_cells(cells: DataFrame, max_shift: int) -> DataFrame:
-    cell = F.col("node")
-    neighbours = [
-        cell.withField("x", cell["x"] + right).withField("y", cell["y"] + up)
-        for right, up in _FORWARD_STEPS
-    ]
+    """The pairs ``(a, b)`` of adjacent cells in which some keys are linked."""
+    x, y = F.col("x"), F.col("y")
+    neighbours = [F.struct((x + dx).alias("x"), (y + dy).alias("y")) for dx, dy in _FORWARD_STEPS]
+
+    def is_linked(own: Column, other: Column) -> Column:
+        shifts = [F.abs(own[time] - other[time]) for time in ("start", "end")]
+        return F.greatest(*shifts) <= max_shift
 
     def reaches_other_cell(own: Column) -> Column:
-        return F.exists(
-            "other_times",
-            lambda other: (F.abs(own["start"] - other["start"]) <= max_shift)
-            & (F.abs(own["end"] - other["end"]) <= max_shift),
-        )
+        return F.exists("other_times", lambda other: is_linked(own, other))
 
     return (
-        cells.select(cell.alias("a"), "times", F.explode(F.array(*neighbours)).alias("b"))
-        .join(cells.toDF("b", "other_times"), "b")
+        cells.select(F.struct(*_CELL).alias("a"), "times", *_PLANE, F.inline(F.array(*neighbours)))
+        .join(cells.withColumnRenamed("times", "other_times"), list(_CELL))
         .where(F.exists("times", reaches_other_cell))
-        .select("a", "b")
+        .select("a", F.struct(*_CELL).alias("b"))
     )

@@ -40,9 +40,13 @@ def with_reasons(trips: DataFrame) -> DataFrame:
 def validate_trips(
     spark: SparkSession, source: str, accepted: str, quarantine: str
 ) -> dict[str, Shape]:
-    """Split the raw trips at ``source`` into two tables, and check that they add up to it."""
+    """Apply :func:`split_trips` to the raw trips at ``source``."""
     require_apart(spark, source, accepted, quarantine)
-    trips = read_table(spark, source)
+    return split_trips(read_table(spark, source), accepted, quarantine)
+
+
+def split_trips(trips: DataFrame, accepted: str, quarantine: str) -> dict[str, Shape]:
+    """Replace two tables by the sound and the faulty trips, and check that none went missing."""
     checked, is_sound = with_reasons(trips), F.col("reasons") == ""
     written = report(
         accepted=write_table(checked.where(is_sound).drop("reasons"), accepted),
@@ -50,5 +54,5 @@ def validate_trips(
     )
     n_read, n_written = trips.count(), sum(shape.n_rows for shape in written.values())
     if n_written != n_read:
-        raise RuntimeError(f"read {n_read} trips from {source}, but wrote {n_written}")
+        raise RuntimeError(f"validation read {n_read} trips, but wrote {n_written}")
     return written

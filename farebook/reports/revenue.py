@@ -3,10 +3,10 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebook.functions.money import cents, dollars, dollars_or_zero, sum_cents
+from farebook.functions.money import cents, dollars, sum_cents
 from farebook.functions.numbers import ceil_div, magnitude_block, quotient
 from farebook.functions.wallclock import month_start
 from farebook.operators.running import running_totals
@@ -74,20 +74,21 @@ def charge_breakdown(trips: DataFrame) -> DataFrame:
         .withColumns(parts)
         .withColumn("other", cents(TOTAL) - reduce(add, map(F.col, parts)))
     )
-    # The components are totalled side by side, and become rows only afterwards.
-    summaries = [
-        F.struct(
+
+    def summary(part: str) -> Column:
+        charged, refunded = F.sum(F.greatest(part, F.lit(0))), F.sum(F.least(part, F.lit(0)))
+        return F.struct(
             F.lit(part).alias("component"),
             F.count_if(F.col(part) > 0).alias("n_charged"),
-            dollars_or_zero(F.sum(F.greatest(part, F.lit(0)))).alias("charged"),
-            dollars_or_zero(F.sum(F.least(part, F.lit(0)))).alias("refunded"),
-            dollars_or_zero(F.sum(part)).alias("net"),
+            dollars(charged).alias("charged"),
+            dollars(refunded).alias("refunded"),
+            dollars(charged + refunded).alias("net"),
         )
-        for part in (*parts, "other")
-    ]
+
+    # The components are totalled side by side, and become rows only afterwards.
     return (
         bills.groupBy(MONTH, VENDOR)
-        .agg(F.array(*summaries).alias("components"))
+        .agg(F.array(*map(summary, (*parts, "other"))).alias("components"))
         .select(MONTH, VENDOR, F.inline("components"))
     )
 

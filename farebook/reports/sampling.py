@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from farebook.functions.numbers import ceil_div, quotient, row_hash
 from farebook.operators.running import running_totals
 
-# The shuffled order of a stratum is cut into 2**12 pieces that are ranked in parallel.
-_BLOCK_BITS = 12
+# The shuffled order of a stratum is cut into at least this many pieces for each task that ranks it.
+_BLOCKS_PER_TASK = 16
 
 # The most copies of one row that are unfolded at once.
 _COPIES_PER_CHUNK = 10_000
@@ -30,7 +30,8 @@ def stratified_sample(
         .agg(F.count("*").alias("n"))
         .withColumn("shuffled", row_hash(rows.columns, seed))
     )
-    block = F.shiftright("shuffled", 64 - _BLOCK_BITS)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.shiftright("shuffled", 64 - (_BLOCKS_PER_TASK * n_tasks).bit_length())
     ranked = running_totals(counted, strata, ["shuffled", *rows.columns], block, ["n"])
 
     size = F.col("n_total")

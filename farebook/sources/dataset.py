@@ -7,28 +7,43 @@ from farebook.sources.parquet import read_table
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The file or folder that holds the table ``name``."""
     return f"{data_dir}/{name}.parquet"
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, name))
-
-
 def yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "yellow_trips")
+    """The yellow fleet's meter records, as first published."""
+    return _table(spark, data_dir, "yellow_trips")
 
 
 def green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "green_trips")
+    """The green fleet's meter records, whose column names and types differ a little."""
+    return _table(spark, data_dir, "green_trips")
 
 
 def taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "taxi_zones")
+    """One row per zone, with its borough, name and kind of service."""
+    return _table(spark, data_dir, "taxi_zones")
+
+
+def trip_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendors' corrections and voids of yellow trips; a message may come more than once."""
+    return _table(spark, data_dir, "trip_amendments")
+
+
+def trip_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older months that came as CSV, one row per line."""
+    return _table(spark, data_dir, "trip_csv_lines")
 
 
 def yellow_issues(spark: SparkSession, data_dir: str) -> Issues:
+    """All issues of the yellow fleet's monthly files."""
     return Issues(
-        listing=table(spark, data_dir, "trip_files"),
+        listing=_table(spark, data_dir, "trip_files"),
         first=yellow_trips(spark, data_dir),
-        later=table(spark, data_dir, "yellow_reissues"),
+        later=_table(spark, data_dir, "yellow_reissues"),
     )
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, name))

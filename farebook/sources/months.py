@@ -41,6 +41,7 @@ def in_months(months: Collection[str | None]) -> Column:
 
 
 def month_folder(table: str, month: str | None) -> str:
+    """Where ``table`` keeps one month, or the rows without a month."""
     return f"{table}/{MONTH}={_NO_MONTH if month is None else checked_months(month)[0]}"
 
 
@@ -68,10 +69,11 @@ def replace_months(df: DataFrame, table: str, months: Collection[str | None]) ->
     All months are written in one pass without a shuffle. Spark would keep the old files of a month
     that gets no rows, so such a month is then emptied explicitly.
     """
-    folders = {month: month_folder(table, month) for month in months}
+    folders = {month or _NO_MONTH: month_folder(table, month) for month in months}
     written = Observation()
-    metrics = F.count("*").alias("n_rows"), F.collect_set(F.array(MONTH)).alias("months")
+    filled = F.collect_set(F.coalesce(MONTH, F.lit(_NO_MONTH)))
+    metrics = F.count("*").alias("n_rows"), filled.alias("months")
     replace_partitions(df.where(in_months(months)).observe(written, *metrics), table, MONTH)
-    for month in folders.keys() - {month for (month,) in written.get["months"]}:
+    for month in folders.keys() - written.get["months"]:
         df.drop(MONTH).limit(0).write.mode("overwrite").parquet(folders[month])
     return Shape(written.get["n_rows"], len(df.columns))

@@ -13,10 +13,17 @@ def resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path`` unless there is one."""
+    file_system, location = resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` has a committed file, not counting markers and unfinished attempts."""
     file_system, location = resolve(spark, folder)

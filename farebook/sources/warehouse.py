@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farebook.schema import MONTH
 from farebook.sources.months import checked_months, in_months, replace_months
 from farebook.sources.paths import holds_data, resolve
-from farebook.sources.scratch import stash_and_measure, unique_name
+from farebook.sources.scratch import unique_name
 
 
 class WarehouseTable(ABC):
@@ -159,8 +159,8 @@ class JdbcTable(WarehouseTable):
     def _load(self, batch: DataFrame, superseded: str | None) -> None:
         """Insert ``batch`` in place of the rows that meet a condition with ``{column}`` fields."""
         self._write(batch.limit(0), self.name, "ignore")
-        batch, sent = stash_and_measure(self._fitted(batch, self.read()), n_rows=F.count("*"))
-        staging = unique_name("staging")
+        batch = self._fitted(batch, self.read())
+        n_rows, staging = batch.count(), unique_name("staging")
         self._write(batch.limit(0), staging, "error")
         try:
             self._write(batch, staging, "append")
@@ -174,8 +174,8 @@ class JdbcTable(WarehouseTable):
                 inserted = statement.executeLargeUpdate(
                     f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
                 )
-                if inserted != sent["n_rows"]:
-                    raise RuntimeError(f"sent {sent['n_rows']} rows, but {inserted} arrived")
+                if inserted != n_rows:
+                    raise RuntimeError(f"sent {n_rows} rows, but {inserted} arrived")
         finally:
             with self._transaction() as statement:
                 statement.execute(f"DROP TABLE {staging}")

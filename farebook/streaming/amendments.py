@@ -1,6 +1,6 @@
 """Streams over the vendors' amendments, which come at least once and in any order."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,25 +12,23 @@ from farebook.schema import AMENDMENT, DROPOFF, MONTH, PICKUP, RAW_TRIP, TOTAL,
 from farebook.sources.parquet import read_as, replace_partitions, write_table
 from farebook.streaming.state import (
     BATCH,
-    CALENDAR_MONTH,
-    WEEK,
-    MergingSink,
-    first_arrivals,
+    BATCH_FOLDERS,
+    TRIP_MONTH,
+    append_batch,
     for_each_batch,
-    period_of,
+    with_trip_month,
 )
 
+# What is kept of a trip's latest amendment.
 _CURRENT = ("amendment_id", "amended_at", "change_kind", TOTAL, "note")
-_CURRENT_SCHEMA = ddl(
-    {name: AMENDMENT[name] for name in (*TRIP_KEY, *_CURRENT)}
-    | {"n_amendments": "bigint", WEEK: "date"}
-)
+_MESSAGE = {name: AMENDMENT[name] for name in (*TRIP_KEY, *_CURRENT)}
 
 # The columns that each feed keeps while its rows wait for a partner.
 _WAITING = {
     "trips": {name: RAW_TRIP[name] for name in (*TRIP_KEY, MONTH, TOTAL)},
     "amendments": {
-        name: AMENDMENT[name] for name in (*TRIP_KEY, "amendment_id", "change_kind", TOTAL)
+        name: AMENDMENT[name]
+        for name in (*TRIP_KEY, "amendment_id", "received_at", "change_kind", TOTAL)
     },
 }
 
@@ -43,27 +41,32 @@ _PAIR_SCHEMA = (
 def keep_current_amendments(amendments: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
     """Upsert each trip's latest amendment, with the number of distinct ones that it has had.
 
-    Repeated messages are dropped first, so that number is a plain sum rather than a set of ids.
+    Messages are logged in the checkpoint folder by their trip's pickup month. Each month that a
+    batch touches is then worked out from its log, so neither repeats nor order can matter.
     """
-
-    def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(arrived)
-            .groupBy(*TRIP_KEY, WEEK)
-            .agg(latest_of(*_CURRENT).alias("latest"), F.sum("n_amendments").alias("n_amendments"))
-            .select(*TRIP_KEY, "latest.*", "n_amendments", WEEK)
+    spark, log = amendments.sparkSession, f"{checkpoint}/messages"
+
+    def upsert(arrived: DataFrame, batch_id: int) -> None:
+        months = [month for (month,) in append_batch(arrived, log, batch_id, TRIP_MONTH)]
+        current = (
+            read_as(spark, log, ddl(_MESSAGE | BATCH_FOLDERS))
+            .where(F.col(TRIP_MONTH).isin(months))
+            .groupBy(*TRIP_KEY, TRIP_MONTH)
+            .agg(
+                latest_of(*_CURRENT).alias("latest"),
+                F.count_distinct("amendment_id").alias("n_amendments"),
+            )
+            .select(*TRIP_KEY, "latest.*", "n_amendments", TRIP_MONTH)
         )
+        replace_partitions(current, table, TRIP_MONTH)
 
-    new = first_arrivals(amendments.where(all_present(TRIP_KEY)).select(*TRIP_KEY, *_CURRENT))
-    counted = new.withColumn("n_amendments", F.lit(1).cast("bigint"))
-    spark = amendments.sparkSession
-    sink = MergingSink.for_folder(spark, checkpoint, WEEK, keep_latest, table, _CURRENT_SCHEMA)
-    return for_each_batch(counted.withColumn(WEEK, period_of(PICKUP, WEEK)), checkpoint, sink)
+    messages = amendments.where(all_present(TRIP_KEY)).select(*_MESSAGE)
+    return for_each_batch(with_trip_month(messages, PICKUP), checkpoint, upsert)
 
 
 def read_current_amendments(spark: SparkSession, table: str) -> DataFrame:
     """The latest amendment so far of every amended trip, voided ones included."""
-    return read_as(spark, table, _CURRENT_SCHEMA).drop(WEEK)
+    return read_as(spark, table, ddl(_MESSAGE | {"n_amendments": "bigint"}))
 
 
 def pair_amendments(
@@ -79,39 +82,24 @@ def pair_amendments(
     batch reads only the drop-off months that it touches, and hot keys are spread over tasks.
     """
     spark = trips.sparkSession
-    month = period_of(DROPOFF, CALENDAR_MONTH)
-    delay = to_seconds("received_at") - to_seconds(DROPOFF)
-    # An amendment that can never match has no month, and is kept only to be reported.
-    open_month = F.when(all_present(TRIP_KEY) & delay.between(0, within), month)
-    new_amendments = first_arrivals(
-        amendments.select(*_WAITING["amendments"], open_month.alias(CALENDAR_MONTH))
-    )
-    new_trips = trips.where(all_present(TRIP_KEY)).select(
-        *_WAITING["trips"], month.alias(CALENDAR_MONTH), F.lit("trips").alias("feed")
-    )
-    both = new_trips.unionByName(
-        new_amendments.withColumn("feed", F.lit("amendments")), allowMissingColumns=True
-    )
+    is_timely = (to_seconds("received_at") - to_seconds(DROPOFF)).between(0, within)
 
     def pair(arrived: DataFrame, batch_id: int) -> None:
-        seen = Observation()
-        months = [
-            F.collect_set(F.when(F.col("feed") == feed, F.col(CALENDAR_MONTH))).alias(feed)
-            for feed in _WAITING
-        ]
-        labelled = arrived.withColumn(BATCH, F.lit(batch_id)).observe(seen, *months)
-        replace_partitions(labelled, f"{root}/waiting", "feed", BATCH, CALENDAR_MONTH)
-
-        def candidates(feed: str, other_feed: str) -> DataFrame:
-            is_new = F.col(BATCH) == batch_id
-            may_meet_new = F.col(CALENDAR_MONTH).isin(seen.get[other_feed])
-            return _waiting(spark, root, feed).where(is_new | may_meet_new)
-
-        pairs = _pairs(candidates("trips", "amendments"), candidates("amendments", "trips"))
-        completed = pairs.where(F.col(BATCH) == batch_id).drop(BATCH)
-        write_table(completed, f"{root}/pairs/{BATCH}={batch_id}")
+        touched = append_batch(arrived, f"{root}/waiting", batch_id, "feed", TRIP_MONTH)
+        is_new = F.col(BATCH) == batch_id
+        is_touched = F.col(TRIP_MONTH).isin([month for _, month in touched])
+        is_amended = F.col(TRIP_MONTH).isin([month for feed, month in touched if feed != "trips"])
+        # Older trips can only meet new amendments. Older amendments also expose repeated messages.
+        pairs = _pairs(
+            _waiting(spark, root, "trips").where(is_new | is_amended),
+            _waiting(spark, root, "amendments").where(is_touched & is_timely),
+        )
+        write_table(pairs.where(is_new).drop(BATCH), f"{root}/pairs/{BATCH}={batch_id}")
 
-    return for_each_batch(both, checkpoint, pair)
+    both = _as_feed(trips.where(all_present(TRIP_KEY)), "trips").unionByName(
+        _as_feed(amendments, "amendments"), allowMissingColumns=True
+    )
+    return for_each_batch(with_trip_month(both, DROPOFF), checkpoint, pair)
 
 
 def read_amendment_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -119,28 +107,35 @@ def read_amendment_pairs(spark: SparkSession, root: str) -> DataFrame:
     pairs = read_as(spark, f"{root}/pairs", _PAIR_SCHEMA)
     unmatched = (
         _waiting(spark, root, "amendments")
-        .join(pairs.select("amendment_id").distinct(), "amendment_id", "left_anti")
         .select("amendment_id", "change_kind", F.col(TOTAL).alias("new_total"))
         .withColumn("matched", F.lit(False))
+        .unionByName(pairs.drop(MONTH, "old_total"))
+        .groupBy("amendment_id", "change_kind", "new_total")
+        .agg(F.bool_or("matched").alias("matched"))
+        .where(~F.col("matched"))
     )
     return pairs.unionByName(unmatched, allowMissingColumns=True)
 
 
+def _as_feed(rows: DataFrame, feed: str) -> DataFrame:
+    return rows.select(*_WAITING[feed], F.lit(feed).alias("feed"))
+
+
 def _waiting(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    schema = ddl(_WAITING[feed] | {BATCH: "bigint", CALENDAR_MONTH: "date"})
-    return read_as(spark, f"{root}/waiting/feed={feed}", schema)
+    schema = ddl(_WAITING[feed] | BATCH_FOLDERS | {"feed": "string"})
+    return read_as(spark, f"{root}/waiting", schema).where(F.col("feed") == feed).drop("feed")
 
 
-def _pairs(trips: DataFrame, amendments: DataFrame) -> DataFrame:
+def _pairs(trips: DataFrame, messages: DataFrame) -> DataFrame:
     """The matching rows, each with the batch that brought its second half."""
     trips = trips.withColumnsRenamed({TOTAL: "old_total", BATCH: "trip_batch"})
-    amendments = amendments.withColumnRenamed(TOTAL, "new_total")
-    return balanced_join(trips, amendments, [*TRIP_KEY, CALENDAR_MONTH]).select(
+    amendments = messages.groupBy(*_WAITING["amendments"]).agg(F.min(BATCH).alias("first_batch"))
+    return balanced_join(trips, amendments, TRIP_KEY).select(
         "amendment_id",
         "change_kind",
         F.lit(True).alias("matched"),
         MONTH,
         "old_total",
-        "new_total",
-        F.greatest(BATCH, "trip_batch").alias(BATCH),
+        F.col(TOTAL).alias("new_total"),
+        F.greatest("first_batch", "trip_batch").alias(BATCH),
     )

@@ -4,24 +4,30 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from farebook.schema import AMENDMENT, RAW_TRIP, ddl
+from farebook.schema import AMENDMENT, MONTH, RAW_TRIP, ddl
 from farebook.sources.paths import resolve
 from farebook.sources.scratch import new_folder
 
-# State that never expires belongs on disk rather than on the executors' heaps.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# The last YYYY-MM in a path, as in yellow_2024-01.parquet or file_month=2024-01/part-0.parquet.
+# Digits within the random names of Spark's part files don't count.
+_MONTH_IN_PATH = r"^.*[/=_]([0-9]{4}-(?:0[1-9]|1[0-2]))[/._]"
 
 
 def trip_stream(spark: SparkSession, landing: str, max_bytes: int | None = None) -> DataFrame:
-    """Raw trips from the Parquet files below ``landing``, at most ``max_bytes`` per batch."""
-    return _file_stream(spark, landing, ddl(RAW_TRIP), max_bytes)
+    """Raw trips from the Parquet files below ``landing``, at most ``max_bytes`` per batch.
+
+    A file without a ``file_month`` column takes the month from its path. If that names none either,
+    a job that needs the month fails instead of misfiling the trips.
+    """
+    path = F.col("_metadata.file_path")
+    month = F.coalesce(
+        MONTH,
+        F.nullif(F.regexp_extract(path, _MONTH_IN_PATH, 1), F.lit("")),
+        F.raise_error(F.concat(F.lit(f"no {MONTH} in the rows or the path of "), path)),
+    )
+    return _file_stream(spark, landing, ddl(RAW_TRIP), max_bytes).withColumn(MONTH, month)
 
 
 def amendment_stream(spark: SparkSession, landing: str, max_bytes: int | None = None) -> DataFrame:
@@ -29,22 +35,9 @@ def amendment_stream(spark: SparkSession, landing: str, max_bytes: int | None =
     return _file_stream(spark, landing, ddl(AMENDMENT), max_bytes)
 
 
-def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
-    """Start ``job``, keeping its state in RocksDB unless the session says otherwise."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
-        # The query takes its own copy of the settings here.
-        return job.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def drain(spark: SparkSession, job: DataStreamWriter) -> None:
+def drain(job: DataStreamWriter) -> None:
     """Run ``job`` on everything that has landed since it last ran, then stop it."""
-    start(spark, job.trigger(availableNow=True)).awaitTermination()
+    job.trigger(availableNow=True).start().awaitTermination()
 
 
 def replay(
@@ -66,12 +59,18 @@ def replay(
     for delivery in range(deliveries):
         for landing, folder in waiting.items():
             _deliver(spark, f"{folder}/delivery={delivery}", f"{landing}/delivery_{delivery}")
-        drain(spark, make_job())
+        drain(make_job())
 
 
-def _file_stream(spark: SparkSession, landing: str, schema: str, max_bytes: int | None) -> DataFrame:
+def _file_stream(
+    spark: SparkSession, landing: str, schema: str, max_bytes: int | None
+) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(landing)
+    # By default Spark ignores a file that is dated a week before the newest that it has seen.
+    reader = reader.option("maxFileAge", "36500d")
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return reader.parquet(landing)
 
 
 def _deliver(spark: SparkSession, part: str, destination: str) -> None:

@@ -8,12 +8,19 @@ from farebook.functions.money import dollars_or_zero, sum_cents
 from farebook.functions.trips import pickup_date, pickup_month
 from farebook.functions.wallclock import month_start
 from farebook.operators.clean import clean_trips
-from farebook.schema import CLEAN_TRIP, MONTH, RAW_TRIP, TOTAL, TRIP_KEY, ddl
-from farebook.sources.parquet import read_as, replace_partitions, write_table
-from farebook.streaming.state import BATCH, first_arrivals, for_each_batch
+from farebook.schema import CLEAN_TRIP, MONTH, PICKUP, RAW_TRIP, TOTAL, TRIP_KEY, ddl
+from farebook.sources.parquet import read_as, replace_partitions
+from farebook.streaming.state import (
+    BATCH,
+    BATCH_FOLDERS,
+    TRIP_MONTH,
+    append_batch,
+    for_each_batch,
+    with_trip_month,
+)
 
 # Records that agree in these columns are the same bill.
-BILL = (*TRIP_KEY, "payment_type", TOTAL)
+BILL = {name: RAW_TRIP[name] for name in (*TRIP_KEY, "payment_type", TOTAL)}
 
 ON_TIME, LATE, QUARANTINED = "trips", "adjustments", "quarantine"
 
@@ -25,24 +32,41 @@ def clean_continuously(trips: DataFrame, zone: str, checkpoint: str) -> DataStre
 
 
 def read_cleaned(spark: SparkSession, zone: str) -> DataFrame:
+    """The cleaned trips of all committed batches."""
     return read_as(spark, zone, ddl(CLEAN_TRIP | {MONTH: "string"}))
 
 
 def dedupe_bills(trips: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
-    """Append each bill to ``table`` when it is first seen, however long before its next copy."""
+    """Append each bill to ``table`` when it is first seen, however long before its next copy.
 
-    def append(bills: DataFrame, batch_id: int) -> None:
-        write_table(bills, f"{table}/{BATCH}={batch_id}")
+    The table is its own memory. Copies share their pickup time, so a batch is compared only with
+    the stored bills of its pickup months. One aggregation does that; unlike a join, it treats nulls
+    as equal and folds a burst of one record before the shuffle.
+    """
+    spark = trips.sparkSession
+
+    def append_unseen(arrived: DataFrame, batch_id: int) -> None:
+        months = [month for (month,) in arrived.select(TRIP_MONTH).distinct().collect()]
+        unseen = (
+            read_as(spark, table, ddl(BILL | BATCH_FOLDERS))
+            .where((F.col(BATCH) < batch_id) & F.col(TRIP_MONTH).isin(months))
+            .unionByName(arrived.withColumn(BATCH, F.lit(batch_id)))
+            .groupBy(*BILL, TRIP_MONTH)
+            .agg(F.min(BATCH).alias(BATCH))
+            .where(F.col(BATCH) == batch_id)
+        )
+        append_batch(unseen.drop(BATCH), table, batch_id, TRIP_MONTH)
 
-    return for_each_batch(first_arrivals(trips.select(*BILL)), checkpoint, append)
+    return for_each_batch(with_trip_month(trips.select(*BILL), PICKUP), checkpoint, append_unseen)
 
 
 def read_bills(spark: SparkSession, table: str) -> DataFrame:
-    return read_as(spark, table, ddl({name: RAW_TRIP[name] for name in BILL}))
+    """Every bill that has been passed on so far."""
+    return read_as(spark, table, ddl(BILL))
 
 
 def route_by_lateness(trips: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
-    """Append each trip to one of three tables below ``root``, so that closed months stay as they are.
+    """Append each trip to one of three tables below ``root``, to keep closed months stable.
 
     Trips in the month of their file are on time, and earlier ones are adjustments. Undated trips
     and those dated after their file are quarantined. One write feeds all three, into folders named

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from farebook.schema import MONTH, ORIGIN, PICKUP, TOTAL, TRIP_KEY
+from farebook.schema import MONTH, ORIGIN, PICKUP, REQUIRED_COLUMNS, TOTAL, TRIP_KEY
 from farebook.sources import dataset
 from farebook.sources.scratch import new_folder, unique_name
 from farebook.sources.warehouse import CatalogTable
@@ -32,7 +32,7 @@ def _replay_trips(
 
 def stream_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transform zone, filled by cleaning trip files as they land."""
-    zone = _replay_trips(spark, data_dir, intake.clean_continuously, "*")
+    zone = _replay_trips(spark, data_dir, intake.clean_continuously, *REQUIRED_COLUMNS, MONTH)
     return intake.read_cleaned(spark, zone)
 
 
@@ -85,7 +85,7 @@ def stream_amendment_state(spark: SparkSession, data_dir: str) -> DataFrame:
         changes = amendment_stream(spark, landing)
         return amendments.keep_current_amendments(changes, table, f"{root}/checkpoint")
 
-    replay(spark, {landing: dataset.table(spark, data_dir, "trip_amendments")}, job)
+    replay(spark, {landing: dataset.trip_amendments(spark, data_dir)}, job)
     return amendments.read_current_amendments(spark, table)
 
 
@@ -100,7 +100,7 @@ def stream_amendment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feeds = {
         trip_landing: dataset.yellow_trips(spark, data_dir).select(*TRIP_KEY, MONTH, TOTAL),
-        change_landing: dataset.table(spark, data_dir, "trip_amendments"),
+        change_landing: dataset.trip_amendments(spark, data_dir),
     }
     replay(spark, feeds, job)
     return amendments.read_amendment_pairs(spark, output)

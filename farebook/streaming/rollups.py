@@ -13,11 +13,11 @@ from farebook.operators.zones import zone_lookup
 from farebook.schema import MONTH, ORIGIN, PICKUP, TOTAL
 from farebook.sources.parquet import empty_table, read_as
 from farebook.sources.warehouse import WarehouseTable
-from farebook.streaming.state import CALENDAR_MONTH, MergingSink, for_each_batch, period_of
+from farebook.streaming.state import TRIP_MONTH, MergingSink, for_each_batch, with_trip_month
 
 _WINDOW_SCHEMA = (
     "borough string, window_start timestamp_ntz, window_end timestamp_ntz, "
-    f"n_trips bigint, amount double, {CALENDAR_MONTH} date"
+    f"n_trips bigint, amount double, {TRIP_MONTH} int"
 )
 
 _SPELL_SCHEMA = (
@@ -29,7 +29,10 @@ _ZONE_GROUPS = 16
 
 
 def keep_daily_totals(trips: DataFrame, table: WarehouseTable, checkpoint: str) -> DataStreamWriter:
-    """Upsert the trips and amount of every month and day that a batch adds to."""
+    """Upsert the trips and amount of every month and day that a batch adds to.
+
+    These running totals are small enough for Spark's state store: 31 rows per month at most.
+    """
 
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, [MONTH, "day"], "left_anti").unionByName(changed)
@@ -64,12 +67,12 @@ def keep_borough_windows(
     def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return (
             stored.unionByName(arrived)
-            .groupBy("borough", "window_start", "window_end", CALENDAR_MONTH)
+            .groupBy("borough", "window_start", "window_end", TRIP_MONTH)
             .agg(F.sum("n_trips").alias("n_trips"), sum_dollars("amount").alias("amount"))
         )
 
     spark = trips.sparkSession
-    sink = MergingSink.for_folder(spark, checkpoint, CALENDAR_MONTH, add_up, table, _WINDOW_SCHEMA)
+    sink = MergingSink.for_folder(spark, checkpoint, TRIP_MONTH, add_up, table, _WINDOW_SCHEMA)
 
     def merge(pickups: DataFrame, batch_id: int) -> None:
         figures = (
@@ -80,9 +83,9 @@ def keep_borough_windows(
             .groupBy("borough", F.window("time", f"{length} seconds", f"{slide} seconds"))
             .agg(F.sum("n_trips").alias("n_trips"), dollars(F.sum("cents")).alias("amount"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .withColumn(CALENDAR_MONTH, period_of("window_start", CALENDAR_MONTH))
+            .drop("window")
         )
-        sink(figures.drop("window"), batch_id)
+        sink(with_trip_month(figures, "window_start"), batch_id)
 
     timed = trips.where(F.col(PICKUP).isNotNull()).select(ORIGIN, PICKUP, TOTAL)
     return for_each_batch(timed, checkpoint, merge)
@@ -90,7 +93,7 @@ def keep_borough_windows(
 
 def read_borough_windows(spark: SparkSession, table: str) -> DataFrame:
     """The figures so far, one row per borough and window that holds a pickup."""
-    return read_as(spark, table, _WINDOW_SCHEMA).drop(CALENDAR_MONTH)
+    return read_as(spark, table, _WINDOW_SCHEMA).drop(TRIP_MONTH)
 
 
 def keep_zone_spells(

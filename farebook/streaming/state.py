@@ -1,42 +1,33 @@
-"""Remembering rows across batches, and changing Parquet tables exactly once per batch."""
+"""What the streams remember: Parquet tables that change exactly once per batch.
+
+No row is ever too late, so nothing may be forgotten. Spark's state store would then keep the whole
+history on the executors, and load it again whenever one is lost. A table costs nothing while it
+rests, and a batch reads only the folders that its own rows point to.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farebook.sources.parquet import read_as, replace_partitions, write_table
-from farebook.sources.paths import resolve
+from farebook.sources.parquet import read_as, replace_partitions, store, write_table
+from farebook.sources.paths import exists, touch
 
 BATCH = "batch"
+TRIP_MONTH = "trip_month"
 
-# Folder columns, named as ``trunc`` names the period whose first date they hold.
-WEEK, CALENDAR_MONTH = "week", "month"
+# The folder columns of a table that grows by batch and is searched by month.
+BATCH_FOLDERS = {BATCH: "bigint", TRIP_MONTH: "int"}
 
 # Gives the new content of some partitions from their stored rows and a batch's changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def period_of(time: str, period: str) -> Column:
-    """The first date of the :data:`WEEK` or :data:`CALENDAR_MONTH` in which ``time`` lies."""
-    return F.trunc(F.col(time).cast("date"), period)
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs the update output mode.
-
-    ``dropDuplicates`` would shuffle every copy, sending a burst of one record to a single task. An
-    aggregation folds copies beforehand. Its clock is the batch's own, which a replay repeats.
-    """
-    return (
-        stream.withColumn("arrived", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+def with_trip_month(df: DataFrame, time: str) -> DataFrame:
+    """Add the calendar month of ``time`` as a number such as 202401, or 0 for a null time."""
+    return df.withColumn(TRIP_MONTH, F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0)))
 
 
 def for_each_batch(
@@ -47,6 +38,15 @@ def for_each_batch(
     return writer.foreachBatch(sink)
 
 
+def append_batch(rows: DataFrame, table: str, batch_id: int, *partition_by: str) -> list[Row]:
+    """Add ``rows`` to ``table`` in a folder of their batch, which a repeat of the batch replaces.
+
+    Returns one row for each of the folders below it.
+    """
+    stored = store(rows, f"{table}/{BATCH}={batch_id}", *partition_by)
+    return stored.select(*partition_by).distinct().collect()
+
+
 @dataclass(frozen=True)
 class MergingSink:
     """Merges each batch into the partitions of a table that it touches, exactly once.
@@ -89,10 +89,10 @@ class MergingSink:
         write_table(batch.observe(seen, F.collect_set(self.partition).alias("touched")), incoming)
         if not (touched := seen.get["touched"]):
             return
-        file_system, marker = resolve(self.spark, f"{staged}/_BATCH_{batch_id}")
-        if not file_system.exists(marker):
+        marker = f"{staged}/_BATCH_{batch_id}"
+        if not exists(self.spark, marker):
             stored = self.read().where(F.col(self.partition).isin(touched))
             merged = self.combine(stored, read_as(self.spark, incoming, batch.schema))
             write_table(merged.hint("rebalance", self.partition), staged)
-            file_system.createNewFile(marker)
+            touch(self.spark, marker)
         self.publish(read_as(self.spark, staged, batch.schema), touched)

@@ -5,10 +5,12 @@ import pytest
 from farebook.session import open_session
 from tests.awkward import write_awkward_tables, write_empty_tables
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any reliance on the zone shows."""
+    """A session that retries a failed task once, in a time zone with daylight saving."""
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -16,9 +18,12 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        # Thousands of tiny jobs spend most of their time compiling code, unless told otherwise.
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_COMPILER}",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
-    session = open_session("farebook-tests", "local[*]", settings)
+    session = open_session("farebook-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

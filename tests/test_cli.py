@@ -101,7 +101,17 @@ def test_commands_on_a_data_folder(run, stored, awkward_dir):
     assert stored("log", "file_month", "issue_no") == [("2023-11", 1)]
 
 
-def test_a_wrong_argument_ends_with_a_message_and_an_error_status(run, capsys):
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("ingest --source ~/in --root ~/lake --months 2024-1", "YYYY-MM"),
+        ("transform --source ~/nowhere --target ~/out", "does not exist"),
+        ("stream-transform --source ~/in --target ~/in/out --checkpoint ~/at", "overlaps"),
+        ("stream-dedupe --source ~/in --target ~/out --checkpoint ~/out", "overlaps"),
+        ("curate --data ~/in --target ~", "overlaps"),
+    ],
+)
+def test_a_wrong_argument_ends_with_a_message_and_an_error_status(run, capsys, command, message):
     with pytest.raises(SystemExit) as stopped:
-        run("ingest --source ~/in --root ~/lake --months 2024-1")
-    assert stopped.value.code == 2 and "YYYY-MM" in capsys.readouterr().err
+        run(command)
+    assert stopped.value.code == 2 and message in capsys.readouterr().err

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from farebook.operators.totals import daily_totals
 from farebook.plans import amendments, backfill, csv_import, nightly, reissues, restart, stages
+from farebook.plans.curation import curate_trips
 from farebook.plans.layout import store_by_pickup_date
 from farebook.plans.monthly import STAGES, MonthlyRun, run_months
 from farebook.quality.validation import validate_trips
 from farebook.schema import AMENDMENT, DAILY_TOTAL, PICKUP, RAW_TRIP
 from farebook.sources import dataset
+from farebook.sources.issues import Issues
 from farebook.sources.parquet import read_table, write_table
 from farebook.sources.scratch import unique_name
 from farebook.sources.warehouse import CatalogTable
+from tests.awkward import COLUMNS
 from tests.support import amendment, assert_same_rows, at, data_files, frame, rows, trip, write_file
 
 MONTHS = ["2024-01", "2024-02"]
@@ -113,7 +116,7 @@ def test_months_with_different_schemas_run_together(spark, tmp_path, root, table
     ]
 
 
-def test_a_withdrawn_month_leaves_every_zone_and_the_warehouse(spark, tmp_path, source, root, table):
+def test_a_withdrawn_month_leaves_the_zones_and_warehouse(spark, tmp_path, source, root, table):
     run_months(spark, source, root, MONTHS, table)
     run_months(spark, write_file(tmp_path / "none.parquet", []), root, "2024-01", table)
     assert rows(table.read(), *DAILY_TOTAL) == TOTALS[1:]
@@ -236,8 +239,42 @@ def test_amendments_rewrite_only_months_that_change_and_only_once(spark, root):
     assert merge([*feed, amendment(6, TRIPS[1], change_kind="void")]) == expected[1:]
 
 
+def test_amendments_keep_the_columns_and_types_that_are_stored(spark, root):
+    older = without("file_month") | {"vendorid": "int"}
+    write_file(f"{root}/trips/file_month=2024-01/1.parquet", TRIPS[:1], older)
+    newer, columns = TRIPS[3] | {"new_fee": 0.75}, older | {"new_fee": "double"}
+    write_file(f"{root}/trips/file_month=2024-02/1.parquet", [newer], columns)
+    feed = frame(spark, [amendment(1, newer, total_amount=11.0)], AMENDMENT)
+    merged = amendments.merge_amendments(feed, f"{root}/trips", f"{root}/quarantine")
+    assert rows(merged, "vendorid", "total_amount", "new_fee") == [(1, 10.0, None), (1, 11.0, 0.75)]
+
+
+def test_the_ledger_accounts_for_every_step_to_the_audited_trips(spark, root):
+    voided, unbilled, added = trip(60), trip(120, total_amount=None), trip(180, total_amount=5.0)
+    first = [trip(), trip(), voided, unbilled, trip(240, trip_distance=900.0)]
+    second = [record | {"issue_no": 2} for record in [*first, added]]
+    issues = Issues(
+        listing=frame(spark, [{"file_month": "2024-01", "issue_no": 2}], COLUMNS["trip_files"]),
+        first=frame(spark, first),
+        later=frame(spark, second, COLUMNS["yellow_reissues"]),
+    )
+    feed = [amendment(1, voided, change_kind="void"), amendment(2, unbilled, total_amount=7.0)]
+    for _ in range(2):
+        ledger = curate_trips(issues, frame(spark, feed, AMENDMENT), root)
+    assert [row[2:] for row in rows(ledger)] == [
+        ("published", 5, 40.0, None, None),
+        ("reissued", 6, 45.0, 1, 5.0),
+        ("deduplicated", 5, 35.0, -1, -10.0),
+        ("amended", 4, 32.0, -1, -3.0),
+        ("validated", 3, 22.0, -1, -10.0),
+    ]
+    audited = rows(read_table(spark, f"{root}/trips"), "total_amount", "amendment_id")
+    assert audited == [(5.0, None), (7.0, 2), (10.0, None)]
+    assert rows(read_table(spark, f"{root}/quarantine/trips"), "reasons") == [("distance",)]
+
+
 def test_every_csv_line_is_a_trip_a_header_or_quarantined(spark, awkward_dir, root):
-    lines = dataset.table(spark, awkward_dir, "trip_csv_lines")
+    lines = dataset.trip_csv_lines(spark, awkward_dir)
     csv_import.import_csv(lines, f"{root}/trips", f"{root}/quarantine", ["2023-09"])
     skipped, key = read_table(spark, f"{root}/quarantine"), ("file_name", "line_no")
     headers = csv_import.validate_files(lines).where("accepted").select("file_name", F.lit(1))

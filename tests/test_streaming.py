@@ -1,5 +1,6 @@
 """The streaming jobs batch by batch, across restarts and crashes."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,7 @@ class Landing:
         self.path, self.columns = str(folder), columns
 
     def deliver(self, *records):
-        write_file(f"{self.path}/{unique_name('part')}.parquet", records, self.columns)
+        return write_file(f"{self.path}/{unique_name('part')}.parquet", records, self.columns)
 
 
 @pytest.fixture
@@ -47,19 +48,35 @@ def checkpoint(tmp_path):
 
 def test_a_restart_cleans_only_new_files(spark, trips, output, checkpoint):
     def run():
-        drain(spark, intake.clean_continuously(trip_stream(spark, trips.path), output, checkpoint))
+        drain(intake.clean_continuously(trip_stream(spark, trips.path), output, checkpoint))
         return intake.read_cleaned(spark, output).count()
 
     trips.deliver(trip(), trip())
     assert run() == run() == 2
     trips.deliver(trip())
     assert run() == 3
+    # A file that is copied in from an archive keeps its old date.
+    os.utime(trips.deliver(trip()), (10**9, 10**9))
+    assert run() == 4
+
+
+def test_a_file_without_a_month_column_needs_one_in_its_path(spark, trips, output, checkpoint):
+    def deliver(*names):
+        columns = {name: kind for name, kind in RAW_TRIP.items() if name != "file_month"}
+        for name in names:
+            write_file(f"{trips.path}/{name}.parquet", [trip()], columns)
+        drain(intake.clean_continuously(trip_stream(spark, trips.path), output, checkpoint))
+
+    deliver("2023-01/yellow_2024-02", "file_month=2024-03/part-00000-1234-05ab-c000")
+    assert rows(intake.read_cleaned(spark, output), "file_month") == [("2024-02",), ("2024-03",)]
+    with pytest.raises(StreamingQueryException, match="no file_month .*undated"):
+        deliver("undated")
 
 
 def test_a_bill_is_passed_on_when_first_seen_and_never_again(spark, trips, output, checkpoint):
     def run():
         stream = trip_stream(spark, trips.path, max_bytes=1)
-        drain(spark, intake.dedupe_bills(stream, output, checkpoint))
+        drain(intake.dedupe_bills(stream, output, checkpoint))
         return intake.read_bills(spark, output).count()
 
     trips.deliver(trip(), trip(None, total_amount=NAN), trip("2081-06-01"), trip(total_amount=0.0))
@@ -73,7 +90,7 @@ def test_late_rows_update_their_day_and_leave_other_months(spark, trips, output,
     table = CatalogTable(spark, unique_name("totals"), output)
 
     def run():
-        drain(spark, rollups.keep_daily_totals(trip_stream(spark, trips.path), table, checkpoint))
+        drain(rollups.keep_daily_totals(trip_stream(spark, trips.path), table, checkpoint))
         return rows(table.read(), "file_month", "day", "n_trips", "sum_amount_by_day")
 
     trips.deliver(trip(total_amount=None), trip("2024-01-16"), trip(file_month="2024-02"))
@@ -87,7 +104,7 @@ def test_late_rows_update_their_day_and_leave_other_months(spark, trips, output,
 
 def test_a_late_pickup_unites_two_spells(spark, trips, output, checkpoint):
     def run():
-        drain(spark, rollups.keep_zone_spells(trip_stream(spark, trips.path), output, checkpoint))
+        drain(rollups.keep_zone_spells(trip_stream(spark, trips.path), output, checkpoint))
         return [row[3] for row in rows(rollups.read_zone_spells(spark, output))]
 
     trips.deliver(trip(0), trip(1800), trip(2701))
@@ -101,7 +118,7 @@ def test_a_late_pickup_unites_two_spells(spark, trips, output, checkpoint):
 def test_an_older_amendment_is_counted_but_does_not_win(spark, changes, output, checkpoint):
     def run():
         stream = amendment_stream(spark, changes.path)
-        drain(spark, amendments.keep_current_amendments(stream, output, checkpoint))
+        drain(amendments.keep_current_amendments(stream, output, checkpoint))
         current = amendments.read_current_amendments(spark, output)
         return rows(current, "amendment_id", "n_amendments")
 
@@ -114,7 +131,7 @@ def test_an_older_amendment_is_counted_but_does_not_win(spark, changes, output,
 def test_either_half_of_a_pair_may_come_first(spark, trips, changes, output, checkpoint):
     def run():
         streams = trip_stream(spark, trips.path), amendment_stream(spark, changes.path)
-        drain(spark, amendments.pair_amendments(*streams, output, checkpoint))
+        drain(amendments.pair_amendments(*streams, output, checkpoint))
         return rows(amendments.read_amendment_pairs(spark, output), "amendment_id", "matched")
 
     changes.deliver(amendment(1, trip()))
@@ -139,12 +156,12 @@ def crash_before_commit(monkeypatch):
 
         return register(writer, faulty)
 
-    def drain_with_restart(spark, job):
+    def drain_with_restart(job):
         try:
-            drain(spark, job)
+            drain(job)
         except StreamingQueryException as error:
             assert "power cut" in str(error)
-            drain(spark, job)
+            drain(job)
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", register_faulty)
     monkeypatch.setattr(feeds, "drain", drain_with_restart)
