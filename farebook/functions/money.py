@@ -31,10 +31,12 @@ def define_cents(spark: SparkSession) -> None:
 
 
 def dollars(amount_cents: ColumnOrName) -> Column:
+    """Cents as dollars. Convert last, after all adding is done."""
     return as_column(amount_cents) / 100.0
 
 
 def dollars_or_zero(amount_cents: ColumnOrName) -> Column:
+    """As :func:`dollars`, for reports that show a sum of nothing as zero."""
     return dollars(F.coalesce(amount_cents, F.lit(0)))
 
 

@@ -12,6 +12,7 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """A column given either by its name or as an expression."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -21,6 +22,7 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def finite_or_null(value: ColumnOrName) -> Column:
+    """The value, with null in place of NaN and the infinities."""
     return F.when(is_finite(value), as_column(value))
 
 
@@ -31,6 +33,7 @@ def is_positive(value: ColumnOrName, at_most: float | None = None) -> Column:
 
 
 def all_present(names: Iterable[str]) -> Column:
+    """None of the named columns is null."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 

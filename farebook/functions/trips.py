@@ -23,18 +23,22 @@ def duration_seconds() -> Column:
 
 
 def has_plausible_duration() -> Column:
+    """The trip lasted as long as a real ride can."""
     return duration_seconds().between(SHORTEST_RIDE, LONGEST_RIDE)
 
 
 def has_route() -> Column:
+    """Both zones are known."""
     return all_present(ROUTE)
 
 
 def pickup_date() -> Column:
+    """The date on the meter's clock at the pickup."""
     return F.col(PICKUP).cast("date")
 
 
 def pickup_month() -> Column:
+    """The first day of the month of the pickup."""
     return F.trunc(pickup_date(), "month")
 
 

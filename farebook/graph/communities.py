@@ -15,12 +15,56 @@ from farebook.operators.zones import route_counts, zone_lookup
 from farebook.schema import DESTINATION, ORIGIN
 from farebook.sources.scratch import stash, stash_and_measure
 
+# Gains in modularity below this are rounding noise.
+_NOISE = 1e-12
+
+# Per node: the best other community, what moving there gains, and the node's part of modularity.
+# A community's pull is the node's trips to its other members, beyond those that chance would give.
+_BEST_MOVES = """
+WITH ties AS (
+    SELECT link.node, peer, weight, member.community AS target
+    FROM {links} AS link JOIN {members} AS member ON member.node = link.peer
+    UNION ALL
+    -- An empty tie to its own community makes sure that each node weighs staying there.
+    SELECT node, node, 0, community FROM {members}
+),
+options AS (
+    SELECT node, target,
+           sum(if(node = peer, 0, weight)) AS to_members,
+           sum(if(node = peer, weight, 0)) AS to_itself
+    FROM ties
+    GROUP BY node, target
+),
+sizes AS (
+    SELECT community AS target, sum(degree) AS size FROM {members} GROUP BY community
+),
+pulls AS (
+    SELECT node, degree, community, target, to_itself,
+           target = community AS is_home,
+           (to_members - degree / :volume * (size - if(is_home, degree, 0))) / :volume AS pull
+    FROM options JOIN sizes USING (target) JOIN {members} USING (node)
+),
+choices AS (
+    SELECT node, degree, community,
+           sum(to_itself) AS to_itself,
+           sum(pull) FILTER (WHERE is_home) AS home_pull,
+           max(struct(pull, target)) FILTER (WHERE NOT is_home) AS offer
+    FROM pulls
+    GROUP BY node, degree, community
+)
+SELECT node, degree, community, offer.target,
+       greatest(2 * (offer.pull - home_pull), 0) AS gain,
+       home_pull + to_itself / :volume - pow(degree / :volume, 2) AS part
+FROM choices
+"""
+
 
 @dataclass(frozen=True)
 class _Assessment:
     """A stored division, with each node's best other community as ``target`` and its ``gain``."""
 
     division: DataFrame
+    n_nodes: int
     modularity: float
     open_gain: float
     best_mover: int | None
@@ -61,16 +105,21 @@ class _Search:
     tolerance: float
 
     def climb(self, links: DataFrame, division: DataFrame) -> tuple[DataFrame, float]:
-        """Move nodes, split what fell apart, and unite communities, until none of them helps."""
+        """Move nodes, unite communities, and split what fell apart, until none of them helps."""
         while True:
             moved = self.settle(links, division)
-            pieces = stash(_connected_pieces(links, moved.division))
-            between = stash(_contracted(links, pieces))
+            between = stash(_contracted(links, moved.division))
             united = self.settle(between, _singletons(between))
-            if united.modularity <= moved.modularity + 1e-12:
-                return pieces, moved.modularity
-            renamed = united.division.select(F.col("node").alias("piece"), "community")
-            division = pieces.withColumnRenamed("community", "piece").join(renamed, "piece")
+            if united.modularity > moved.modularity + _NOISE:
+                renamed = united.division.select(F.col("node").alias("old"), "community")
+                division = moved.division.withColumnRenamed("community", "old").join(renamed, "old")
+                continue
+            division, found = stash_and_measure(
+                _connected_pieces(links, moved.division),
+                n_pieces=F.count_if(F.col("node") == F.col("community")),
+            )
+            if found["n_pieces"] == united.n_nodes:
+                return division, moved.modularity
 
     def settle(self, links: DataFrame, division: DataFrame) -> _Assessment:
         """Move nodes to their best communities while that raises modularity.
@@ -84,43 +133,20 @@ class _Search:
             downward = everyone & (F.col("target") < F.col("community"))
             for movers in (everyone, downward, F.col("node") == current.best_mover):
                 trial = self.assess(links, _after_moving(current.division, movers))
-                if trial.modularity > current.modularity + 1e-12:
+                if trial.modularity > current.modularity + _NOISE:
                     break
             current = trial
         return current
 
     def assess(self, links: DataFrame, division: DataFrame) -> _Assessment:
-        """Measure the modularity of ``division`` and find every node's best move, in one job."""
-        division = division.select("node", "degree", "community")
-        sizes = division.groupBy(F.col("community").alias("target")).agg(
-            F.sum("degree").alias("size")
+        """Measure the modularity of ``division`` and find every node's best move, in one write."""
+        members = division.select("node", "degree", "community")
+        best_moves = links.sparkSession.sql(
+            _BEST_MOVES, {"volume": self.volume}, links=links, members=members
         )
-        peers = division.select(F.col("node").alias("peer"), F.col("community").alias("target"))
-        # An empty tie to its own community makes sure that each node weighs staying there.
-        ties = links.join(peers, "peer").unionByName(
-            peers.withColumns({"node": F.col("peer"), "weight": F.lit(0)})
-        )
-        is_loop, is_home = F.col("node") == F.col("peer"), F.col("target") == F.col("community")
-        share = F.col("degree") / self.volume
-        others = F.col("size") - F.when(is_home, F.col("degree")).otherwise(0)
-        # Trips to a community's other members, beyond those that chance would give.
-        pull = (F.col("weight") - share * others) / self.volume
-        home_pull = F.sum(F.when(is_home, pull))
-        offer = F.max(F.when(~is_home, F.struct(pull.alias("pull"), "target")))
         assessed, totals = stash_and_measure(
-            ties.groupBy("node", "target")
-            .agg(
-                F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("weight"),
-                F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
-            )
-            .join(sizes, "target")
-            .join(division, "node")
-            .groupBy("node", "degree", "community")
-            .agg(
-                offer["target"].alias("target"),
-                F.greatest(2 * (offer["pull"] - home_pull), F.lit(0.0)).alias("gain"),
-                (home_pull + F.sum("loop") / self.volume - share * share).alias("part"),
-            ),
+            best_moves,
+            n_nodes=F.count("*"),
             modularity=F.coalesce(F.sum("part"), F.lit(0.0)),
             open_gain=F.coalesce(F.sum("gain"), F.lit(0.0)),
             best_mover=F.max(F.struct("gain", "node"))["node"],

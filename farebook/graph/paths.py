@@ -7,6 +7,7 @@ from farebook.functions.numbers import quotient
 from farebook.functions.trips import duration_seconds, has_plausible_duration
 from farebook.operators.running import exact_quantiles
 from farebook.schema import DESTINATION, ORIGIN, ROUTE
+from farebook.session import task_count
 from farebook.sources.scratch import stash_and_measure
 
 # A chain costs this much per second plus 1 per leg, so one minimum settles time and then legs.
@@ -36,9 +37,10 @@ def shortest_times(legs: DataFrame) -> DataFrame:
         best, found = stash_and_measure(best, n_longest=F.count_if(n_legs == reach))
         if not found["n_longest"]:
             break
+        # Few chains yield many longer ones, so their size says little about the tasks they need.
+        heads = best.where(n_legs == reach).repartition(task_count(legs), "from_zone")
         longer = (
-            best.where(n_legs == reach)
-            .toDF("from_zone", "via", "head")
+            heads.toDF("from_zone", "via", "head")
             .join(best.toDF("via", "to_zone", "tail"), "via")
             .where(F.col("from_zone") != F.col("to_zone"))
             .select("from_zone", "to_zone", (F.col("head") + F.col("tail")).alias("cost"))

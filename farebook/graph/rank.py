@@ -38,10 +38,8 @@ def zone_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-6) -
     visits = zones.select("locationid", F.lit(1 / n_zones).alias("share"))
     share, in_hub = F.col("share"), F.col("locationid").isNull()
     while True:
-        for _ in range(_STEPS_PER_CHECK):
-            visits = _step(visits, moves)
         visits, walk = stash_and_measure(
-            visits,
+            _walk(visits, moves, _STEPS_PER_CHECK),
             change=F.max(F.abs(share - F.col("previous"))),
             hub=F.sum(F.when(in_hub, share)),
             zones=F.sum(F.when(~in_hub, share)),
@@ -73,13 +71,12 @@ def _moves(routes: DataFrame, zones: DataFrame, n_zones: int, follow: float) ->
     return rides.toDF(*columns).union(jumps).union(linger)
 
 
-def _step(visits: DataFrame, moves: DataFrame) -> DataFrame:
-    share = F.col("share")
-    return (
-        visits.join(moves, F.col("locationid").eqNullSafe(F.col("source")))
-        .groupBy(F.col("target").alias("locationid"))
-        .agg(
-            F.sum(share * F.col("chance")).alias("share"),
-            F.sum(F.when(F.col("is_own"), share)).alias("previous"),
-        )
-    )
+def _walk(visits: DataFrame, moves: DataFrame, n_steps: int) -> DataFrame:
+    """Each node's ``share`` of the visits after ``n_steps``, and its ``previous`` one."""
+    leaves_from = F.col("locationid").eqNullSafe(F.col("source"))
+    arrives_at = F.col("target").alias("locationid")
+    share = F.sum(F.col("share") * F.col("chance")).alias("share")
+    previous = F.sum(F.when(F.col("is_own"), F.col("share"))).alias("previous")
+    for _ in range(n_steps):
+        visits = visits.join(moves, leaves_from).groupBy(arrives_at).agg(share, previous)
+    return visits

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebook.functions.numbers import finite_or_null
+from farebook.functions.numbers import finite_or_null, row_hash
 from farebook.functions.trips import duration_seconds, has_route
 from farebook.operators.joins import join_summary
 from farebook.operators.running import exact_quantiles
@@ -44,7 +44,7 @@ def anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     located = with_zone(trips, zones, ORIGIN, from_borough="borough")
     located = with_zone(located, zones, DESTINATION, to_borough="borough")
-    area = F.to_json(F.array("from_borough", "to_borough"))
+    area = row_hash(["from_borough", "to_borough"])
     measured = located.withColumns({"area": area, **_signals()})
 
     with_area = join_summary(measured, _area_norms(measured), ["area"], "left")

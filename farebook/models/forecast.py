@@ -18,6 +18,10 @@ _HALF_LIFE_DAYS = 56
 # A zone's own weekday pattern counts half once it rests on this many expected pickups.
 _PRIOR_PICKUPS = 100
 
+# A day counts for at most this many of the zone's median days. More is a burst of repeated records
+# or an event, and neither says what next week will bring.
+_MOST_MEDIAN_DAYS = 10
+
 
 def forecast_pickups(history: DataFrame, start: date, days: int = 14) -> DataFrame:
     """``forecast_trips`` for each zone of ``history`` on the ``days`` dates from ``start``.
@@ -28,6 +32,8 @@ def forecast_pickups(history: DataFrame, start: date, days: int = 14) -> DataFra
     """
     day = F.col("pickup_date")
     weighted = F.col("n_trips") * F.pow(0.5, F.datediff(F.lit(start), day) / _HALF_LIFE_DAYS)
+    ceiling = F.median("n_trips").over(Window.partitionBy(ORIGIN)) * _MOST_MEDIAN_DAYS
+    history = history.withColumn("n_trips", F.least("n_trips", ceiling))
     history = history.withColumns({"weekday": F.weekday(day), "weighted": weighted})
 
     recency = F.row_number().over(Window.partitionBy("weekday").orderBy(day.desc()))

@@ -41,8 +41,8 @@ def fit_tariffs(
 
     xx, xz, zz, xy, zy, yy = map(F.col, pairs)
     spread = xx * zz - xz * xz
-    solvable = (F.col("n_trips") >= min_trips) & F.col("both_vary") & (spread > _COLLINEAR * xx * zz)
-    determinant = F.when(solvable, spread)
+    is_unique = F.col("both_vary") & (spread > _COLLINEAR * xx * zz)
+    determinant = F.when((F.col("n_trips") >= min_trips) & is_unique, spread)
     per_mile, per_minute = (xy * zz - zy * xz) / determinant, (zy * xx - xy * xz) / determinant
     base_fare = F.col("fare") - per_mile * F.col("miles") - per_minute * F.col("minutes")
     unexplained = yy - per_mile * xy - per_minute * zy

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from farebook.functions.numbers import row_hash
+from farebook.session import task_count
 from farebook.sources.scratch import stash_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.farebook.maxBroadcastBytes"
@@ -103,8 +104,7 @@ def _with_salt(
     df: DataFrame, key: Column, dealt: Collection[int], repeated: Collection[int]
 ) -> DataFrame:
     """Give rows of ``dealt`` keys one salt, and copy rows of ``repeated`` keys for every salt."""
-    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = max(_SALTS_PER_TASK * n_tasks, _FEWEST_SALTS)
+    n_salts = max(_SALTS_PER_TASK * task_count(df), _FEWEST_SALTS)
     is_dealt = key.isin(list(dealt))
     if dealt:
         # Positions separate exact copies, which a hash can't. Ordering the rows first makes a lost

@@ -76,7 +76,8 @@ def amount_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_cte_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount per day of month, by SQL that totals the vendors first."""
-    return vendor_then_day_totals(_cleaned_trips(spark, data_dir)).select("day", "sum_amount_by_day")
+    trips = _cleaned_trips(spark, data_dir)
+    return vendor_then_day_totals(trips).select("day", "sum_amount_by_day")
 
 
 def sql_over_view(spark: SparkSession, data_dir: str, lo: int = 5, hi: int = 25) -> DataFrame:

@@ -59,7 +59,7 @@ def trip_facts(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def load_trip_facts(trips: DataFrame, zones: DataFrame, table: WarehouseTable) -> int:
-    """Replace ``table`` by the facts of ``trips``; fail if it doesn't then hold one row per trip."""
+    """Replace ``table`` by the facts of ``trips``; fail unless it then holds one row per trip."""
     table.replace(trip_facts(trips, zones))
     expected, loaded = trips.count(), table.read().count()
     if loaded != expected:

@@ -33,6 +33,7 @@ class MonthlyRun:
     table: WarehouseTable
 
     def run_stage(self, stage: str, months: Sequence[str]) -> Shape:
+        """Run one of :data:`STAGES` for ``months``, and log how much it stored."""
         steps = dict(zip(STAGES, (self._ingest, self._transform, self._compute, self._load)))
         return report(**{stage: steps[stage](months)})[stage]
 

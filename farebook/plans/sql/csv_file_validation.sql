@@ -6,7 +6,8 @@ WITH headers AS (
 files AS (
     SELECT file_name, header,
            translate(header, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
-           coalesce([trim(part, ' ' || chr(13)) FOR part IN string_split(lowered, ',')], []) AS names
+           coalesce([trim(part, ' ' || chr(13)) FOR part IN string_split(lowered, ',')], [])
+               AS names
     FROM headers
 ),
 checked AS (

@@ -6,6 +6,7 @@ GROUP BY file_month
 UNION ALL
 SELECT file_month, unnest(['compute', 'load']), 2,
        count(DISTINCT day(tpep_pickup_datetime)),
-       (sum(TRY_CAST(total_amount AS DECIMAL(18, 2))) FILTER (tpep_pickup_datetime IS NOT NULL))::DOUBLE
+       (sum(TRY_CAST(total_amount AS DECIMAL(18, 2)))
+           FILTER (tpep_pickup_datetime IS NOT NULL))::DOUBLE
 FROM yellow_trips
 GROUP BY file_month

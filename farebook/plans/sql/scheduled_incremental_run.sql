@@ -14,7 +14,8 @@ loads AS (
 )
 SELECT loads.*, count(issued.file_month) AS n_trips,
        count(DISTINCT day(tpep_pickup_datetime)) AS n_days,
-       (sum(TRY_CAST(total_amount AS DECIMAL(18, 2))) FILTER (tpep_pickup_datetime IS NOT NULL))::DOUBLE
+       (sum(TRY_CAST(total_amount AS DECIMAL(18, 2)))
+           FILTER (tpep_pickup_datetime IS NOT NULL))::DOUBLE
            AS amount
 FROM loads LEFT JOIN issued USING (file_month, issue_no)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH timed AS (
-    SELECT *, epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime) AS seconds FROM yellow_trips
+    SELECT *, epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime) AS seconds
+    FROM yellow_trips
 )
 SELECT file_month, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
        passenger_count, trip_distance, total_amount,

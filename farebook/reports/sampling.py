@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farebook.functions.numbers import ceil_div, quotient, row_hash
 from farebook.operators.running import running_totals
+from farebook.session import task_count
 
 # The shuffled order of a stratum is cut into at least this many pieces for each task that ranks it.
 _BLOCKS_PER_TASK = 16
@@ -30,8 +31,7 @@ def stratified_sample(
         .agg(F.count("*").alias("n"))
         .withColumn("shuffled", row_hash(rows.columns, seed))
     )
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.shiftright("shuffled", 64 - (_BLOCKS_PER_TASK * n_tasks).bit_length())
+    block = F.shiftright("shuffled", 64 - (_BLOCKS_PER_TASK * task_count(rows)).bit_length())
     ranked = running_totals(counted, strata, ["shuffled", *rows.columns], block, ["n"])
 
     size = F.col("n_total")

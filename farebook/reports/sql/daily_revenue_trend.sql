@@ -1,5 +1,6 @@
 WITH trips AS (
-    SELECT tpep_pickup_datetime::DATE AS pickup_date, TRY_CAST(total_amount AS DECIMAL(18, 2)) AS bill
+    SELECT tpep_pickup_datetime::DATE AS pickup_date,
+           TRY_CAST(total_amount AS DECIMAL(18, 2)) AS bill
     FROM yellow_trips
     WHERE strftime(tpep_pickup_datetime, '%Y-%m') = file_month
 ),
@@ -9,7 +10,8 @@ calendar AS (
     FROM trips
 ),
 daily AS (
-    SELECT calendar.pickup_date, count(trips.pickup_date) AS n_trips, coalesce(sum(bill), 0) AS earned
+    SELECT calendar.pickup_date, count(trips.pickup_date) AS n_trips,
+           coalesce(sum(bill), 0) AS earned
     FROM calendar LEFT JOIN trips USING (pickup_date)
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH timed AS (
-    SELECT *, epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime) AS seconds FROM yellow_trips
+    SELECT *, epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime) AS seconds
+    FROM yellow_trips
 )
 SELECT list_max([miles FOR miles IN [0, 1, 2, 5, 10, 20] IF miles <= trip_distance]) AS band_from,
        CASE WHEN trunc(passenger_count) = 1 THEN 'solo'

@@ -5,7 +5,8 @@ placed AS (
     WHERE bill > 0
 )
 SELECT place::INT AS bucket, count(*) AS n_trips,
-       min(bill)::DOUBLE AS min_amount, max(bill)::DOUBLE AS max_amount, sum(bill)::DOUBLE AS amount,
+       min(bill)::DOUBLE AS min_amount, max(bill)::DOUBLE AS max_amount,
+       sum(bill)::DOUBLE AS amount,
        sum(sum(bill)) OVER (ORDER BY place) / sum(sum(bill)) OVER () AS cumulative_share
 FROM placed
 GROUP BY place

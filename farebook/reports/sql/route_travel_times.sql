@@ -1,5 +1,6 @@
 WITH timed AS (
-    SELECT *, epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime) AS seconds FROM yellow_trips
+    SELECT *, epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime) AS seconds
+    FROM yellow_trips
 )
 SELECT pulocationid, dolocationid, (hour(tpep_pickup_datetime) // 6 * 6)::INT AS from_hour,
        count(*) AS n_trips,

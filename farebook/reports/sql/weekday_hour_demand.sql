@@ -11,7 +11,8 @@ calendar AS (
 weekdays AS (SELECT isodow(day) AS weekday, count(*) AS n_dates FROM calendar GROUP BY ALL),
 week AS (SELECT (range // 24 + 1)::INT AS weekday, (range % 24)::INT AS pickup_hour FROM range(168))
 SELECT week.*, count(pickup_date) AS n_trips,
-       coalesce(sum(trunc(passenger_count)) FILTER (trunc(passenger_count) BETWEEN 1 AND 9), 0)::BIGINT
+       coalesce(sum(trunc(passenger_count))
+           FILTER (trunc(passenger_count) BETWEEN 1 AND 9), 0)::BIGINT
            AS n_riders,
        coalesce(sum(TRY_CAST(total_amount AS DECIMAL(18, 2))), 0)::DOUBLE AS amount,
        count(pickup_date) / any_value(n_dates) AS trips_per_date

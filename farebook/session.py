@@ -1,8 +1,8 @@
-"""A Spark session for the command line. Library functions use whichever session they are given."""
+"""The Spark session. Only the command line opens one; the library uses whichever it is given."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def open_session(
@@ -15,3 +15,8 @@ def open_session(
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def task_count(df: DataFrame) -> int:
+    """The number of tasks that the session of ``df`` shares a shuffle among."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

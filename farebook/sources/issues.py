@@ -32,9 +32,11 @@ class Issues:
     later: DataFrame
 
     def first_trips(self) -> DataFrame:
+        """The trips as first published, labelled as issue 1."""
         return self.first.withColumn(ISSUE, F.lit(1))
 
     def all_trips(self) -> DataFrame:
+        """The trips of every issue, each with its ``issue_no``."""
         return self.first_trips().unionByName(self.later.where(F.col(ISSUE) > 1))
 
     def trips_of(self, issue_by_month: Mapping[str, int]) -> DataFrame:

@@ -35,6 +35,7 @@ class Lake:
 
     @property
     def zones(self) -> tuple[str, ...]:
+        """The folders of all three zones."""
         return self.raw, self.transform, self.compute
 
 

@@ -22,6 +22,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan that uses it."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _parsed(schema)]
     return spark.range(0).select(*nulls).limit(0)
 

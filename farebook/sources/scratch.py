@@ -12,6 +12,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def unique_name(label: str) -> str:
+    """A name for a folder or table that no other run will choose."""
     return f"{label}_{uuid.uuid4().hex}"
 
 

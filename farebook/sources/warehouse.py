@@ -121,7 +121,8 @@ class CatalogTable(WarehouseTable):
 
     def _create(self, rows: DataFrame) -> None:
         folders = [MONTH] if MONTH in rows.columns else None
-        rows.write.saveAsTable(self.name, "parquet", "overwrite", folders, path=self._location())
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.saveAsTable(self.name, "parquet", "overwrite", folders, path=self._location())
 
     def _location(self) -> str:
         # The catalog would resolve a relative path against its own warehouse folder.

@@ -1,6 +1,7 @@
 WITH pickups AS (
     SELECT pulocationid, tpep_pickup_datetime AS pickup, total_amount,
-           epoch(pickup) - epoch(lag(pickup) OVER (PARTITION BY pulocationid ORDER BY pickup)) AS pause
+           epoch(pickup) - epoch(lag(pickup) OVER (PARTITION BY pulocationid ORDER BY pickup))
+               AS pause
     FROM yellow_trips
     WHERE pulocationid IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
 ),

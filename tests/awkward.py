@@ -53,6 +53,7 @@ _MOMENTS = [
 _OFFSETS = [0, 0, 1, 5, 6, 10, 300, 301, 900, 901, 1800, 3600, 3601, 10801, 18002]
 _DURATIONS = [-1800, 0, 1, 59, 60, 300, 600, 600, 605, 606, 3600, 21600, 21601, 86400, 86401]
 _ODD_DOUBLES = [None, NAN, math.inf, -math.inf, 0.0, -0.0]
+_ODD_DISTANCES = [*_ODD_DOUBLES, 20.0, 100.0, 500.0, 500.01]
 
 
 def write_empty_tables(folder):
@@ -98,7 +99,7 @@ def _trips(chance, count):
             (zone(), zone()),
             vendorid=mostly([1, 2, 2, 2], [None, 6, 2**40]),
             passenger_count=mostly([1.0, 2.0], [*_ODD_DOUBLES, 1.9, 9.0, 9.5, 10.0, -0.5, 3e9]),
-            trip_distance=mostly([0.5, 1.0, 2.0, 4.99], [*_ODD_DOUBLES, 20.0, 100.0, 500.0, 500.01]),
+            trip_distance=mostly([0.5, 1.0, 2.0, 4.99], _ODD_DISTANCES),
             store_and_fwd_flag=mostly(["N"], [None, "", "n", "Y "]),
             payment_type=mostly([1, 1, 2], [None, 0, 3, 4, 2**32 + 1]),
             fare_amount=fare,
@@ -200,7 +201,8 @@ def _csv_lines(chance):
         "short.csv": required[:-2],
     }
     lines = [("lonely.csv", 1, ",".join(required)), ("headless.csv", 2, "1,2")]
-    lines += [("null.csv", 1, None), ("null.csv", 2, "1"), ("bare.csv", 1, ""), ("bare.csv", 3, "1")]
+    lines += [("null.csv", 1, None), ("null.csv", 2, "1")]
+    lines += [("bare.csv", 1, ""), ("bare.csv", 3, "1")]
     for name, columns in layouts.items():
         header = ",".join(columns)
         body = [

@@ -5,8 +5,6 @@ import pytest
 from farebook.session import open_session
 from tests.awkward import write_awkward_tables, write_empty_tables
 
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs spend most of their time compiling code, unless told otherwise.
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_COMPILER}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        # These two let the many tiny jobs reuse each other's generated code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "4000",
     }

@@ -42,7 +42,8 @@ def test_the_stages_one_by_one(spark, run, stored):
     assert rows(spark.table(table)) == [(15, 25.0)]
 
     statement = "'SELECT count(*) AS n FROM trips WHERE pickup_day = :day'"
-    run(f"""sql --source ~/trips --statement {statement} --parameters '{{"day": 15}}' --output ~/n""")
+    parameters = shlex.quote('{"day": 15}')
+    run(f"sql --source ~/trips --statement {statement} --parameters {parameters} --output ~/n")
     assert stored("n") == [(2,)]
     run("amend --amendments ~/changes --target ~/lake/raw --quarantine ~/incomplete")
     assert stored("lake/raw", "total_amount") == [(10.0,)]

@@ -57,7 +57,8 @@ def test_tariff_is_null_without_a_unique_fit(spark):
             for n in range(1, count + 1)
         ]
 
-    trips = month("2024-01", 30, lambda n: 1.0 + n % 7) + month("2024-02", 29, lambda n: 1.0 + n % 7)
+    trips = month("2024-01", 30, lambda n: 1.0 + n % 7)
+    trips += month("2024-02", 29, lambda n: 1.0 + n % 7)
     trips += month("2024-03", 90, lambda n: 0.1) + month("2024-04", 90, lambda n: 0.3 * n + 0.1)
     exact, *others = rows(fit_tariffs(frame(spark, trips).repartition(7)))
     assert exact == pytest.approx(("2024-01", 30, 3, 2, 0.5, 0), abs=1e-6)
@@ -83,7 +84,8 @@ def test_scored_durations_do_not_reach_the_model(spark, sample_dir):
     delayed = F.when(is_later(), F.col(DROPOFF) + F.expr("INTERVAL 1 HOUR"))
     changed = trips.withColumn(DROPOFF, delayed.otherwise(F.col(DROPOFF)))
     before, after = (
-        backtest_durations(each, TRAINING_CUTOFF).drop("actual_seconds") for each in (trips, changed)
+        backtest_durations(each, TRAINING_CUTOFF).drop("actual_seconds")
+        for each in (trips, changed)
     )
     assert_same_rows(after.collect(), before.collect())
 
@@ -152,10 +154,11 @@ def test_forecast_reports_true_counts(spark, data_dir):
         GROUP BY ALL
     """)
     pickups = {(zone, day): n for zone, day, n in counts.fetchall()}
+    days = [(date(2024, 3, 18 + n), date(2024, 3, 11 + n % 7)) for n in range(14)]
     expected = [
         (zone, day, pickups.get((zone, day), 0), pickups.get((zone, week_before), 0))
         for zone in {zone for zone, day in pickups if day < FORECAST_START}
-        for day, week_before in [(date(2024, 3, 18 + n), date(2024, 3, 11 + n % 7)) for n in range(14)]
+        for day, week_before in days
     ]
     found = rows(queries.zone_demand_forecast(spark, data_dir))
     assert [row[:4] for row in found] == sorted(expected)
@@ -171,6 +174,22 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, sample_dir):
     assert [row[4] for row in blind] == pytest.approx([row[4] for row in found])
 
 
+def test_a_burst_of_one_record_hardly_moves_the_models(spark, sample_dir):
+    trips, zones = yellow_trips(spark, sample_dir), taxi_zones(spark, sample_dir)
+    busiest = trips.groupBy("pulocationid").count().orderBy(F.desc("count")).first()[0]
+    burst = trips.unionByName(frame(spark, [trip(route=(busiest, busiest))] * 16_000))
+
+    def mean_forecast(df):
+        forecast = backtest_forecast(df, FORECAST_START).where(F.col("pulocationid") == busiest)
+        return forecast.agg(F.avg("forecast_trips")).first()[0]
+
+    def mean_chance(df):
+        return backtest_tipping(df, zones, TRAINING_CUTOFF).agg(F.avg("tip_probability")).first()[0]
+
+    assert mean_forecast(burst) == pytest.approx(mean_forecast(trips), rel=0.1)
+    assert mean_chance(burst) == pytest.approx(mean_chance(trips), abs=0.005)
+
+
 def test_profile_clusters_have_settled(spark, data_dir):
     zones = duck(data_dir).sql("""
         SELECT pulocationid, list(hour(tpep_pickup_datetime)) FROM yellow_trips
@@ -222,7 +241,8 @@ def test_planted_faults_outscore_all_honest_trips(spark, awkward_dir):
         ride(3, (1, 2), 15, pace=20),
         ride(4, (1, 2), 15, markup=5),
     ]
-    scored = anomaly_scores(frame(spark, [*honest, refund, *faults]), taxi_zones(spark, awkward_dir))
+    trips = frame(spark, [*honest, refund, *faults])
+    scored = anomaly_scores(trips, taxi_zones(spark, awkward_dir))
     found = rows(scored, "vendorid", "anomaly_score", "main_signal")
     assert max(score for vendor, score, _ in found if vendor == 0) < 2
     assert min(score for vendor, score, _ in found if vendor > 0) > 4

@@ -46,7 +46,8 @@ def test_cleaning_keeps_every_row(raw):
 
 
 def test_cleaning_ignores_the_case_order_and_types_of_columns(raw):
-    texts = raw.select([F.col(name).cast("string").alias(name.upper()) for name in raw.columns[::-1]])
+    backward = raw.columns[::-1]
+    texts = raw.select([F.col(name).cast("string").alias(name.upper()) for name in backward])
     assert clean.clean_trips(texts).dtypes == list(CLEAN_TRIP.items())
     assert_same_rows(clean.clean_trips(texts).collect(), clean.clean_trips(raw).collect())
 

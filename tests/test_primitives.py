@@ -47,7 +47,8 @@ def _graphs():
     yield pytest.param([], id="empty")
     yield pytest.param([(9, leaf) for leaf in range(9)] * 2, id="star with a high hub")
     yield pytest.param(list(itertools.pairwise(range(200))), id="ordered chain")
-    yield pytest.param(list(itertools.pairwise(chance.sample(range(200), 200))), id="shuffled chain")
+    shuffled = chance.sample(range(200), 200)
+    yield pytest.param(list(itertools.pairwise(shuffled)), id="shuffled chain")
     yield pytest.param([tuple(chance.sample(range(300), 2)) for _ in range(200)], id="sparse")
 
 

@@ -68,7 +68,8 @@ def test_stashed_rows_lie_in_the_shared_folder(spark):
 
 
 def test_csv_lines_are_numbered_across_splits(spark, tmp_path):
-    files = {"long.csv": [f"{n},é\r" if n % 9 else "" for n in range(1, 3000)], "short.csv": ["a,b"]}
+    numbered = [f"{n},é\r" if n % 9 else "" for n in range(1, 3000)]
+    files = {"long.csv": numbered, "short.csv": ["a,b"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
@@ -112,7 +113,8 @@ def test_warehouse_months_are_replaced_or_emptied(spark, table):
     assert rows(table.read(), *DAILY_TOTAL) == [("2024-01", 5, 5.0), *FEBRUARY]
     table.replace_months(totals(spark, []), ["2024-01"])
     assert rows(table.read(), *DAILY_TOTAL) == FEBRUARY
-    table.replace(totals(spark, JANUARY))
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        table.replace(totals(spark, JANUARY))
     assert rows(table.read(), *DAILY_TOTAL) == JANUARY
 
 
@@ -134,7 +136,8 @@ def test_a_catalog_table_that_lives_elsewhere_is_not_taken_over(spark, tmp_path)
     CatalogTable(spark, name, f"{tmp_path}/their 100%").append(totals(spark, JANUARY))
     with pytest.raises(ValueError, match="not at"):
         CatalogTable(spark, name, f"{tmp_path}/ours").replace(totals(spark, FEBRUARY))
-    assert rows(CatalogTable(spark, name, f"{tmp_path}/their 100%/").read(), *DAILY_TOTAL) == JANUARY
+    theirs = CatalogTable(spark, name, f"{tmp_path}/their 100%/")
+    assert rows(theirs.read(), *DAILY_TOTAL) == JANUARY
 
 
 @pytest.mark.parametrize("earlier", [JANUARY, []])
