@@ -1,34 +1,33 @@
 WITH months AS (
     SELECT file_month, lag(file_month) OVER (ORDER BY file_month) AS previous_month
     FROM (SELECT DISTINCT file_month FROM yellow_trips)
+    QUALIFY previous_month IS NOT NULL
 ),
-comparisons AS (
-    SELECT file_month,
+cells AS (
+    SELECT file_month AS filed,
            unnest(['trip_distance', 'fare_amount', 'tip_amount', 'total_amount']) AS column_name,
-           previous_month
-    FROM months
-    WHERE previous_month IS NOT NULL
-),
-readings AS (
-    SELECT file_month AS month, column_name, value
+           unnest([trip_distance, fare_amount, tip_amount, total_amount]) AS x
     FROM yellow_trips
-    UNPIVOT (value FOR column_name IN (trip_distance, fare_amount, tip_amount, total_amount))
-    WHERE isfinite(value)
 ),
-shares AS (
-    SELECT file_month, column_name,
-           count(*) FILTER (month = file_month) OVER up_to AS now,
-           count(*) FILTER (month = previous_month) OVER up_to AS earlier,
-           count(*) FILTER (month = file_month) OVER whole AS n_now,
-           count(*) FILTER (month = previous_month) OVER whole AS n_earlier
-    FROM comparisons JOIN readings USING (column_name)
-    WHERE month IN (file_month, previous_month)
-    WINDOW whole AS (PARTITION BY file_month, column_name),
-           up_to AS (PARTITION BY file_month, column_name ORDER BY value)
+counted AS (
+    SELECT file_month, column_name, previous_month, x,
+           count(*) FILTER (isfinite(x) AND filed = file_month) AS n_now,
+           count(*) FILTER (isfinite(x) AND filed = previous_month) AS n_before
+    FROM (SELECT *, unnest([file_month, previous_month]) AS filed FROM months)
+    JOIN cells USING (filed)
+    GROUP BY file_month, column_name, previous_month, x
+),
+compared AS (
+    SELECT file_month, column_name, previous_month,
+           (sum(n_now) OVER all_values)::BIGINT AS n_values,
+           (sum(n_before) OVER all_values)::BIGINT AS n_previous,
+           sum(n_now) OVER up_to_x / nullif(n_values, 0) AS share_now,
+           sum(n_before) OVER up_to_x / nullif(n_previous, 0) AS share_before
+    FROM counted
+    WINDOW all_values AS (PARTITION BY file_month, column_name),
+           up_to_x AS (PARTITION BY file_month, column_name ORDER BY x)
 )
-SELECT comparisons.*,
-       coalesce(max(n_now), 0) AS n_values,
-       coalesce(max(n_earlier), 0) AS n_previous,
-       max(abs(now / nullif(n_now, 0) - earlier / nullif(n_earlier, 0))) AS distance
-FROM comparisons LEFT JOIN shares USING (file_month, column_name)
-GROUP BY ALL
+SELECT file_month, column_name, previous_month, n_values, n_previous,
+       max(abs(share_now - share_before)) AS distance
+FROM compared
+GROUP BY file_month, column_name, previous_month, n_values, n_previous

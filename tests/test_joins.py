@@ -57,6 +57,17 @@ def test_an_inner_join_spreads_the_hot_keys_of_both_sides(spark, shuffled):
     assert largest_share(balanced) < 0.15
 
 
+def test_rows_go_to_the_same_tasks_in_whatever_order_they_are_read(spark, shuffled):
+    def placed(numbers):
+        left = numbers.selectExpr("IF(id % 3 = 0, 7, id) AS key", "id")
+        joined = balanced_join(left, labels(spark), ["key"])
+        return joined.withColumn("task", F.spark_partition_id())
+
+    upward = spark.range(1, N_ROWS + 1, numPartitions=1)
+    downward = spark.range(N_ROWS, 0, step=-1, numPartitions=1)
+    assert_same_result(placed(downward), placed(upward))
+
+
 @pytest.mark.parametrize("join", [balanced_join, join_summary])
 @pytest.mark.parametrize(("text_length", "is_broadcast"), [(1, True), (1000, False)])
 def test_only_a_side_measured_as_small_is_broadcast(spark, join, text_length, is_broadcast):
