@@ -16,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark reads literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
     return F.abs(value) < math.inf

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebook.operators.joins import balanced_join, join_summary
-from farebook.sources.scratch import stash, stash_and_measure
+from farebook.operators.joins import balanced_join
+from farebook.sources.scratch import release, stash, stash_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,8 +32,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # In a star, a node with a lower neighbour has no other neighbour.
         least, seen = stash_and_measure(neighbourhoods, n_open=F.count_if("is_open"))
         if not seen["n_open"]:
+            release(edges)
             return least.select("node", "component")
-        edges = _small_star(_large_star(edges, least))
+        hooked = _large_star(edges, least)
+        release(edges, least)
+        edges = _small_star(hooked)
+        release(hooked)
 
 
 def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
@@ -44,7 +48,9 @@ def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the least of those neighbours."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    lowest = stash(edges.groupBy("high").agg(F.min("low").alias("lowest")))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    tied = join_summary(edges, lowest, ["high"]).select(moved, "lowest").toDF("high", "low")
-    return stash(tied.distinct())
+    joined = balanced_join(edges, lowest, ["high"])
+    tied = stash(joined.select(moved, "lowest").toDF("high", "low").distinct())
+    release(lowest)
+    return tied

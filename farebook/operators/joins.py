@@ -5,31 +5,33 @@ above a size threshold and only where no later step needs the partitioning, so t
 trips or lines don't rely on it.
 """
 
-from collections.abc import Collection, Sequence
+import math
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from farebook.functions.numbers import row_hash
+from farebook.functions.numbers import quoted, row_hash
 from farebook.session import task_count
-from farebook.sources.scratch import stash_and_measure
+from farebook.sources.scratch import stash_and_measure, unique_name
 
 BROADCAST_LIMIT_SETTING = "spark.farebook.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 
-# A key is hot if this sample shows it often enough, which takes about 10,000 rows.
-_SAMPLED_SHARE = 0.001
-_HOT_IN_SAMPLE = 10
+# A key is hot if it holds this part of one task's rows. Tiny keys are never worth splitting.
+_HOT_SHARE_OF_TASK = 0.5
+_FEWEST_HOT_ROWS = 100
 
-# Only the busiest keys are split. Any other has less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+# The sample is sized so that it shows a key of just that many rows this often.
+_HOT_IN_SAMPLE = 20
 
-# Salts reach tasks by hashing, which is even only with many more salts than tasks.
-_SALTS_PER_TASK = 8
-_FEWEST_SALTS = 1024
+# Salts reach tasks by hashing, which is even only if each salt holds a small part of a task.
+_SALTS_PER_HOT_SHARE = 32
 
 _JOIN_TYPES = ("inner", "left", "left_semi")
 
@@ -54,10 +56,33 @@ def join_summary(
     return _join(rows, stored, keys, how, measured["n_bytes"])
 
 
+def hot_keys(df: DataFrame, key: Column) -> dict[int, int]:
+    """The values of the 64-bit ``key`` that would overload a task, each with the salts it needs.
+
+    A key is hot if it holds half of the rows that a task should get, so there are at most about
+    twice as many hot keys as tasks. They are found in a sample of some dozen rows per task.
+    """
+    hot_rows = max(_HOT_SHARE_OF_TASK * df.count() / task_count(df), _FEWEST_HOT_ROWS)
+    sampled = df.sample(_HOT_IN_SAMPLE / hot_rows, seed=0).select(key.alias("key"))
+    counts = sampled.groupBy("key").count().where(F.col("count") >= _HOT_IN_SAMPLE)
+    return {
+        value: 4 ** math.ceil(math.log(_SALTS_PER_HOT_SHARE * count / _HOT_IN_SAMPLE, 4))
+        for value, count in counts.collect()
+    }
+
+
+def salt_count(key: Column, hot: Mapping[int, int]) -> Column:
+    """The number of salts that :func:`hot_keys` gave to ``key``, or 1 if it isn't hot."""
+    by_count = defaultdict(list)
+    for value, n_salts in hot.items():
+        by_count[n_salts].append(value)
+    return F.coalesce(*[F.when(key.isin(values), n) for n, values in by_count.items()], F.lit(1))
+
+
 def _total_bytes(df: DataFrame) -> Column:
     """Aggregate: about the size of the rows in memory, which compressed files understate."""
     lengths = [
-        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0))
         for field in df.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
@@ -82,38 +107,28 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     common = left.select(*keys).union(right.select(*keys)).schema
     key = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common])
 
-    left_counts = _hot_keys(left, key)
+    hot_left = hot_keys(left, key)
     # Only an inner join can repeat its left rows without changing the result.
-    right_counts = _hot_keys(right, key) if how == "inner" else {}
-    hot_right = {hot for hot, count in right_counts.items() if count > left_counts.get(hot, 0)}
-    hot_left = left_counts.keys() - hot_right
-
-    left = _with_salt(left, key, dealt=hot_left, repeated=hot_right)
-    right = _with_salt(right, key, dealt=hot_right, repeated=hot_left)
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
+    hot_right = hot_keys(right, key) if how == "inner" else {}
+    hot_right = {value: n for value, n in hot_right.items() if n > hot_left.get(value, 0)}
+    hot_left = {value: n for value, n in hot_left.items() if value not in hot_right}
 
-def _hot_keys(df: DataFrame, key: Column) -> dict[int, int]:
-    """How often a sample holds each hot key. A key that it misses is still joined, unsalted."""
-    counts = df.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
-    busiest = counts.where(F.col("count") >= _HOT_IN_SAMPLE).orderBy(F.desc("count"))
-    return dict(busiest.take(_MOST_HOT_KEYS))
+    salt = unique_name("salt")
+    left = _with_salt(left, salt, key, dealt=hot_left, repeated=hot_right)
+    right = _with_salt(right, salt, key, dealt=hot_right, repeated=hot_left)
+    return left.join(right.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def _with_salt(
-    df: DataFrame, key: Column, dealt: Collection[int], repeated: Collection[int]
+    df: DataFrame, salt: str, key: Column, dealt: Mapping[int, int], repeated: Mapping[int, int]
 ) -> DataFrame:
     """Give rows of ``dealt`` keys one salt, and copy rows of ``repeated`` keys for every salt."""
-    n_salts = max(_SALTS_PER_TASK * task_count(df), _FEWEST_SALTS)
     is_dealt = key.isin(list(dealt))
     if dealt:
         # Positions separate exact copies, which a hash can't. Ordering the rows first makes a lost
         # task deal them the same way when it runs again, which random salts wouldn't.
-        df = df.sortWithinPartitions(F.when(is_dealt, row_hash(df.columns)))
-    salts = (
-        F.when(is_dealt, F.array(F.pmod(F.hash("_salt"), F.lit(n_salts))))
-        .when(key.isin(list(repeated)), F.sequence(F.lit(0), F.lit(n_salts - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
-    numbered = df.withColumn("_salt", F.monotonically_increasing_id())
-    return numbered.withColumn("_salt", F.explode(salts))
+        hashable = [quoted(name) for name, kind in df.dtypes if not re.search("map<|variant", kind)]
+        df = df.sortWithinPartitions(F.when(is_dealt, row_hash(hashable)))
+    own_salt = F.array(F.pmod(F.hash(salt), salt_count(key, dealt)))
+    salts = F.when(is_dealt, own_salt).otherwise(F.sequence(F.lit(0), salt_count(key, repeated) - 1))
+    return df.withColumn(salt, F.monotonically_increasing_id()).withColumn(salt, F.explode(salts))

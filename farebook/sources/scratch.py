@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,6 +11,8 @@ from farebook.sources.paths import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_stashed_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def unique_name(label: str) -> str:
     """A name for a folder or table that no other run will choose."""
@@ -35,7 +38,9 @@ def stash(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = new_folder(spark, "stash")
     df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _stashed_in[table] = folder
+    return table
 
 
 def stash_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -45,6 +50,14 @@ def stash_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict
     return stash(df.observe(observation, *named)), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`stash` returned. No plan may read them afterwards."""
+    for table in tables:
+        file_system, location = resolve(table.sparkSession, _stashed_in.pop(table))
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
