@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farebook.functions.numbers import quoted
 from farebook.sources.paths import exists
 
 
@@ -32,7 +33,7 @@ def read_as(spark: SparkSession, path: str, schema: StructType | str) -> DataFra
     if not exists(spark, path):
         return empty_table(spark, schema)
     schema = _parsed(schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
 def write_table(df: DataFrame, path: str, *partition_by: str) -> Shape:
