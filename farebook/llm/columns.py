@@ -9,6 +9,8 @@ from pyspark.sql.types import IntegralType
 
 from farebook.sources.scratch import stash, unique_name
 
+_DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source")
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating ``value`` once however often the body uses it."""
@@ -46,6 +48,13 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return held.withColumns(fields).drop(holder)
 
 
+def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``choose`` keeps, unchanged even where it adds a column they have."""
+    aside = {name: unique_name("aside") for name in docs.columns if name not in _DOCUMENT_COLUMNS}
+    held = [aside.get(name, name) for name in docs.columns]
+    return choose(docs.toDF(*held)).select(*held).toDF(*docs.columns)
+
+
 def with_row_key(df: DataFrame, id_column: str, *content: str) -> tuple[DataFrame, str]:
     """``df`` with a new column of unique longs that rise with the id, and that column's name.
 

@@ -1,16 +1,23 @@
 """Each corpus operator applied to a folder of tables, with the settings used in production."""
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.llm.columns import text_or_empty
+from farebook.llm.embeddings import mark_similar_vectors
 from farebook.llm.exact_duplicates import mark_exact_duplicates, normalized_text
 from farebook.llm.language import fit_language_model, identify_language
+from farebook.llm.mixing import Tempered, fit_mixture, sample_mixture
 from farebook.llm.packing import pack_documents
+from farebook.llm.personal_data import replace_personal_data
 from farebook.llm.simhash import mark_near_duplicates
+from farebook.llm.substrings import remove_repeats
 from farebook.llm.token_counts import count_tokens
+from farebook.llm.topics import with_topic_and_words
+from farebook.llm.toxicity import fit_toxicity_model, score_toxicity
 from farebook.sources.dataset import table_path
 from farebook.sources.parquet import read_table
 
@@ -19,6 +26,13 @@ TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 SEQUENCE_TOKENS = 4096
 
+# Half of the tokens are drawn, with large sources, languages and topics damped.
+MIX_SHARE = 0.5
+MIX_TARGETS = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.9)}
+
+SURROGATE_KEY_SETTING = "spark.farebook.surrogateSecret"
+_TRIAL_KEY = "a public key, for trials only"
+
 EXACT_DUPLICATES_SQL = """
 WITH normalized AS (
     SELECT doc_id,
@@ -54,6 +68,51 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def training_mix(docs: DataFrame) -> DataFrame:
+    """``docs`` with their draws for the production mix, in which a word weighs one token."""
+    described = with_topic_and_words(docs)
+    return sample_mixture(described, fit_mixture(described, MIX_TARGETS, "n_words", MIX_SHARE))
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """``docs`` packed with the production tokenizer and sequence length."""
+    tokenizer = tokenizer_path(TRAINING_TOKENIZER)
+    return pack_documents(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with its personal data replaced, under the key in ``spark.farebook.surrogateSecret``."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+    if key == _TRIAL_KEY:
+        warnings.warn(f"set {SURROGATE_KEY_SETTING}: the default key is public", stacklevel=2)
+    replaced = replace_personal_data(documents(spark, data_dir), key)
+    n_entities = F.size("surrogates").cast("long").alias("n_entities")
+    kinds = F.array_join(F.sort_array(F.array_distinct("surrogates.kind")), ",").alias("kinds")
+    return replaced.select("doc_id", "text", n_entities, kinds)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier 20-word windows, and a digest of the rest."""
+    trimmed = remove_repeats(documents(spark, data_dir), window_words=20)
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return trimmed.select("doc_id", "n_words", "n_removed", digest)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links within its label at a cosine of 0.93, and the smallest id they reach."""
+    marked = mark_similar_vectors(read_table(spark, table_path(data_dir, "embeddings")), 0.93)
+    return marked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that learned no label of a held-out document."""
+    docs = documents(spark, data_dir)
+    labels = read_table(spark, table_path(data_dir, "labels")).where(~is_held_out())
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id that links of two bits reach."""
     marked = mark_near_duplicates(documents(spark, data_dir), shingle_words=3, max_bits=2)
@@ -61,11 +120,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", in_hex, "component_id", "kept")
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's calibrated probability in the training mix, and whether it was drawn."""
+    mixed = training_mix(documents(spark, data_dir))
+    kept = (F.col("n_copies") > 0).alias("kept")
+    return mixed.select("doc_id", *MIX_TARGETS, "n_words", "sampling_rate", kept)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum."""
-    tokenizer = tokenizer_path(TRAINING_TOKENIZER)
-    docs = documents(spark, data_dir)
-    pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
+    pieces = training_pieces(documents(spark, data_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
