@@ -21,9 +21,6 @@ _QUARTILE_RANGE = 1.349
 # Peers may agree exactly, as on flat fares. A difference of 8% still counts as just one deviation.
 _LEAST_SPREAD = 0.08
 
-# When a route's norm is learned, values are clipped this many deviations from the area's centre.
-_CLIP = 4
-
 # A route's own norm counts as much as that of its area once it has this many trips.
 _PRIOR_TRIPS = 10
 
@@ -31,7 +28,7 @@ _PRIOR_TRIPS = 10
 _MISSING = 3.0
 
 
-def anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def anomaly_scores(trips: DataFrame, zones: DataFrame, clip: float = 4) -> DataFrame:
     """Every trip with an ``anomaly_score`` and the ``main_signal`` behind it.
 
     Each of :data:`SIGNALS` is compared with the norm of the trip's route, in standard deviations.
@@ -41,6 +38,9 @@ def anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
     A norm starts from the median and quartiles of the area, which is the pair of boroughs, and
     moves to the route's own clipped mean as the route gathers trips. So faults hardly shift it, and
     rare routes have one. While the norms are small enough to broadcast, no trip is shuffled.
+
+    ``clip`` is how many deviations from the area's centre a value may count for in a route's norm;
+    pass infinity for plain means. The scores themselves are never clipped.
     """
     located = with_zone(trips, zones, ORIGIN, from_borough="borough")
     located = with_zone(located, zones, DESTINATION, to_borough="borough")
@@ -48,7 +48,7 @@ def anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
     measured = located.withColumns({"area": area, **_signals()})
 
     with_area = join_summary(measured, _area_norms(measured), ["area"], "left")
-    with_route = join_summary(with_area, _route_norms(with_area), ROUTE, "left")
+    with_route = join_summary(with_area, _route_norms(with_area, clip), ROUTE, "left")
     deviations = {}
     for name in SIGNALS:
         centre = F.coalesce(f"route_{name}_centre", f"{name}_centre")
@@ -95,12 +95,12 @@ def _area_norms(measured: DataFrame) -> DataFrame:
     )
 
 
-def _route_norms(with_area: DataFrame) -> DataFrame:
+def _route_norms(with_area: DataFrame, clip: float) -> DataFrame:
     norms = []
     for name in SIGNALS:
         centre, spread = F.col(f"{name}_centre"), F.col(f"{name}_spread")
         offset = F.col(name) - centre
-        clipped = F.signum(offset) * F.least(F.abs(offset), _CLIP * spread)
+        clipped = F.signum(offset) * F.least(F.abs(offset), clip * spread)
         weight = F.count(offset) + _PRIOR_TRIPS
         shift = F.sum(clipped) / weight
         squares = F.sum(clipped * clipped) + _PRIOR_TRIPS * F.max(spread * spread)

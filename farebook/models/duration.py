@@ -27,7 +27,7 @@ def fit_durations(trips: DataFrame) -> PipelineModel | None:
     cells = trips.groupBy(*[value.alias(name) for name, value in categories.items()]).agg(
         F.avg(F.log(duration_seconds() / _miles())).alias("label"), F.count("*").alias("weight")
     )
-    learner = LinearRegression(weightCol="weight", solver="l-bfgs", regParam=0.01, maxIter=20)
+    learner = LinearRegression(weightCol="weight", solver="l-bfgs", regParam=0.01)
     return fit_on_cells(cells, list(categories), learner)
 
 

@@ -9,56 +9,52 @@ from farebook.operators.zones import daily_pickups
 from farebook.schema import ORIGIN
 from farebook.sources.scratch import stash
 
-# The city's level on a weekday is the median of this many recent ones, so a holiday can't drag it.
+# A zone's usual day is taken from this many weeks, and its present one from the last few of them.
+_USUAL_WEEKS = 16
 _RECENT_WEEKS = 5
 
-# A day's weight in a zone's share of the city halves after this many days.
-_HALF_LIFE_DAYS = 56
-
-# A zone's own weekday pattern counts half once it rests on this many expected pickups.
-_PRIOR_PICKUPS = 100
-
-# A day counts for at most this many of the zone's median days. More is a burst of repeated records
-# or an event, and neither says what next week will bring.
-_MOST_MEDIAN_DAYS = 10
+# A finer estimate has no say until it differs from the coarser one by this many standard errors.
+_CHANCE_ERRORS = 2
 
 
 def forecast_pickups(history: DataFrame, start: date, days: int = 14) -> DataFrame:
     """``forecast_trips`` for each zone of ``history`` on the ``days`` dates from ``start``.
 
-    ``history`` has ``n_trips`` per zone and ``pickup_date``. The forecast is the city's level for
-    the weekday, times the zone's share of the city, times the zone's own lift on that weekday.
-    Pooling this way gives quiet zones a stable forecast too.
+    ``history`` has ``n_trips`` per zone and ``pickup_date``; dates without a row count as zero. Three
+    estimates refine each other: the zone's level times the city's weekly pattern, the zone's own
+    trimmed mean on that weekday, and its median there in recent weeks. Each overrules the one before
+    only as far as their difference is too large to be chance. So a quiet zone borrows the city's
+    pattern, a stadium keeps its Saturdays, and a single burst moves nothing.
     """
-    day = F.col("pickup_date")
-    weighted = F.col("n_trips") * F.pow(0.5, F.datediff(F.lit(start), day) / _HALF_LIFE_DAYS)
-    ceiling = F.median("n_trips").over(Window.partitionBy(ORIGIN)) * _MOST_MEDIAN_DAYS
-    history = history.withColumn("n_trips", F.least("n_trips", ceiling))
-    history = history.withColumns({"weekday": F.weekday(day), "weighted": weighted})
-
-    recency = F.row_number().over(Window.partitionBy("weekday").orderBy(day.desc()))
-    # Seven rows at most.
-    whole_week = Window.partitionBy()
-    city = (
-        history.groupBy("weekday", day)
-        .agg(F.sum("n_trips").alias("n_trips"), F.sum("weighted").alias("weighted"))
-        .withColumn("recent", F.when(recency <= _RECENT_WEEKS, F.col("n_trips")))
-        .groupBy("weekday")
-        .agg(F.median("recent").alias("level"), F.sum("weighted").alias("city_weekday"))
-        .withColumn("city_total", F.sum("city_weekday").over(whole_week))
-    )
-    weekdays = [_sum_where(F.col("weekday") == weekday, "weighted") for weekday in range(7)]
-    dates = F.transform(F.lit(list(range(days))), lambda ahead: F.date_add(F.lit(start), ahead))
-    share = F.try_divide("zone_total", "city_total")
-    observed, expected = F.col("weekdays")[F.col("weekday")], share * F.col("city_weekday")
-    forecast = F.col("level") * share * (observed + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS)
-    return (
+    days_back = F.datediff(F.lit(start), "pickup_date")
+    n_days = min(max(history.agg(F.max(days_back)).first()[0] or 0, 7), 7 * _USUAL_WEEKS)
+    entry = F.when(days_back <= n_days, F.struct(days_back, "n_trips"))
+    # A weekday is named by how many days after the start's own weekday it comes.
+    same_weekday = F.sequence(7 - F.col("weekday"), F.lit(n_days), F.lit(7))
+    counts = F.transform(same_weekday, lambda back: F.coalesce(F.col("by_day")[back], F.lit(0)))
+    zone, weekday = Window.partitionBy(ORIGIN), Window.partitionBy("weekday")
+    lift = F.try_divide("usual", "typical")
+    pattern = F.percentile(lift, 0.5, F.ceil("typical")).over(weekday)
+    level = F.median(F.try_divide("usual", "pattern")).over(zone)
+    weekly = (
         history.groupBy(ORIGIN)
-        .agg(F.array(*weekdays).alias("weekdays"), F.sum("weighted").alias("zone_total"))
-        .withColumn("forecast_date", F.explode(dates))
-        .withColumn("weekday", F.weekday("forecast_date"))
-        .join(city, "weekday", "left")
-        .select(ORIGIN, "forecast_date", F.coalesce(forecast, F.lit(0.0)).alias("forecast_trips"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_day"))
+        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .select(ORIGIN, "weekday", counts.alias("counts"))
+        .withColumn("usual", _trimmed_mean(F.col("counts"), 1))
+        .withColumn("recent", _trimmed_mean(F.slice("counts", 1, _RECENT_WEEKS), _RECENT_WEEKS))
+        .withColumn("typical", F.median("usual").over(zone))
+        .withColumn("pattern", F.coalesce(pattern, F.lit(1.0)))
+        .withColumn("estimate", F.coalesce(level * F.col("pattern"), "usual"))
+        .withColumn("estimate", _refined("estimate", "usual", n_days / 7))
+        # A median is about as exact as a mean of two thirds as many values.
+        .withColumn("estimate", _refined("estimate", "recent", _RECENT_WEEKS * 2 / 3))
+    )
+    ahead = F.filter(F.lit(list(range(days))), lambda day: day % 7 == F.col("weekday"))
+    return weekly.withColumn("ahead", F.explode(ahead)).select(
+        ORIGIN,
+        F.date_add(F.lit(start), "ahead").alias("forecast_date"),
+        F.col("estimate").alias("forecast_trips"),
     )
 
 
@@ -84,5 +80,15 @@ def backtest_forecast(trips: DataFrame, start: date, days: int = 14) -> DataFram
     )
 
 
-def _sum_where(condition: Column, column: str) -> Column:
-    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+def _trimmed_mean(values: Column, n_trimmed: int) -> Column:
+    """The mean without the ``n_trimmed`` lowest and highest values, or the median if none is left."""
+    cut = F.least(F.lit(n_trimmed), F.floor((F.size(values) - 1) / 2)).cast("int")
+    middle = F.slice(F.sort_array(values), cut + 1, F.size(values) - 2 * cut)
+    return F.aggregate(middle, F.lit(0.0), lambda total, value: total + value) / F.size(middle)
+
+
+def _refined(coarse: str, fine: str, n_days: float) -> Column:
+    """``coarse`` moved toward ``fine``, an average of ``n_days`` counts, by what chance can't explain."""
+    gap = F.col(fine) - F.col(coarse)
+    chance = _CHANCE_ERRORS**2 * F.greatest(coarse, fine) / n_days
+    return F.col(coarse) + F.when(gap * gap > chance, gap - chance / gap).otherwise(0)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebook.functions.money import dollars, sum_cents
-from farebook.functions.numbers import row_hash
 from farebook.functions.trips import CARD, CASH, has_usable_tip
 from farebook.models.training import fit_on_cells, picked_up_before
 from farebook.operators.zones import with_zone
@@ -33,15 +32,11 @@ _PRIOR_TRIPS = 30
 
 
 def fit_tipping(trips: DataFrame, zones: DataFrame) -> PipelineModel | None:
-    """A logistic model of whether a card trip is tipped, by vendor, hour, fare and kind of zone.
-
-    Trips weigh at most twice their estimated distinct number, so that a meter which sends one
-    record a million times doesn't decide the model.
-    """
+    """A logistic model of whether a card trip is tipped, by vendor, hour, fare and kind of zone."""
     label = (F.col("tip_amount") > 0).cast("double").alias("label")
-    weight = F.least(F.count("*"), 2 * F.approx_count_distinct(row_hash(TRIP_KEY), rsd=0.1))
-    cells = _categorised(trips, zones).groupBy(*_CATEGORIES, label).agg(weight.alias("weight"))
-    learner = LogisticRegression(family="binomial", weightCol="weight", regParam=0.001, maxIter=20)
+    weight = F.count("*").alias("weight")
+    cells = _categorised(trips, zones).groupBy(*_CATEGORIES, label).agg(weight)
+    learner = LogisticRegression(family="binomial", weightCol="weight", regParam=0.001)
     return fit_on_cells(cells, _CATEGORIES, learner)
 
 

@@ -9,11 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.trips import pickup_date
-from farebook.sources.scratch import new_folder, stash_and_measure
+from farebook.sources.scratch import new_folder, release, stash_and_measure
 
 # Far more slots than there are categories, so that few of them share a coefficient.
 _HASHED_SLOTS = 1 << 14
 
+# A fit ends when its loss or gradient has settled to this share. One that hasn't by the last
+# iteration is an error.
+_TOLERANCE = 1e-4
+_MOST_ITERATIONS = 1000
+
 
 def picked_up_before(cutoff: date) -> Column:
     """Whether a trip belongs to the training period; false, not null, without a pickup time."""
@@ -42,7 +47,10 @@ def fit_on_cells(
         categoricalCols=list(categories),
         outputCol="features",
     )
-    fitted = learner.fit(hasher.transform(cells))
+    fitted = learner.setTol(_TOLERANCE).setMaxIter(_MOST_ITERATIONS).fit(hasher.transform(cells))
+    if fitted.summary.totalIterations >= _MOST_ITERATIONS:
+        raise RuntimeError(f"the fit has not converged after {_MOST_ITERATIONS} iterations")
+    release(cells)
     # A fresh model drags its training summary, and so the session, into every scoring task.
     path = f"{new_folder(cells.sparkSession, 'model')}/fitted"
     fitted.save(path)

@@ -2,13 +2,13 @@
 
 import math
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farebook.models import queries
+from farebook.models import queries, training
 from farebook.models.anomalies import anomaly_scores
 from farebook.models.duration import backtest_durations
 from farebook.models.forecast import backtest_forecast
@@ -174,20 +174,46 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, sample_dir):
     assert [row[4] for row in blind] == pytest.approx([row[4] for row in found])
 
 
-def test_a_burst_of_one_record_hardly_moves_the_models(spark, sample_dir):
-    trips, zones = yellow_trips(spark, sample_dir), taxi_zones(spark, sample_dir)
+def test_a_burst_of_one_record_hardly_moves_the_forecast(spark, sample_dir):
+    trips = yellow_trips(spark, sample_dir)
     busiest = trips.groupBy("pulocationid").count().orderBy(F.desc("count")).first()[0]
-    burst = trips.unionByName(frame(spark, [trip(route=(busiest, busiest))] * 16_000))
 
     def mean_forecast(df):
         forecast = backtest_forecast(df, FORECAST_START).where(F.col("pulocationid") == busiest)
         return forecast.agg(F.avg("forecast_trips")).first()[0]
 
-    def mean_chance(df):
-        return backtest_tipping(df, zones, TRAINING_CUTOFF).agg(F.avg("tip_probability")).first()[0]
+    calm = mean_forecast(trips)
+    for day in ("2024-01-15", "2024-03-16"):
+        burst = frame(spark, [trip(day, route=(busiest, busiest), file_month=day[:7])] * 16_000)
+        assert mean_forecast(trips.unionByName(burst)) == pytest.approx(calm, rel=0.1)
+
+
+def on_saturdays(n_weeks, n_trips, **changes):
+    """So many trips on each of the last Saturdays up to the end of March."""
+    days = [str(date(2024, 3, 30) - timedelta(weeks=back)) for back in range(n_weeks)]
+    return [trip(day, file_month=day[:7], **changes) for day in days] * n_trips
+
+
+@pytest.mark.parametrize("n_weeks", [22, 6])
+def test_a_weekly_crowd_in_a_quiet_zone_is_forecast(spark, sample_dir, n_weeks):
+    trips = yellow_trips(spark, sample_dir)
+    quiet = trips.groupBy("pulocationid").count().where("count > 20").orderBy("count").first()[0]
+    crowds = frame(spark, on_saturdays(n_weeks, 1000, route=(quiet, 1)))
+    found = rows(backtest_forecast(trips.unionByName(crowds), FORECAST_START))
+    error = sum(abs(forecast - actual) for *_, actual, _, forecast in found)
+    assert error < 0.95 * sum(abs(naive - actual) for *_, actual, naive, _ in found)
+
+
+def test_repeated_trips_count_toward_the_chance_of_a_tip(spark, sample_dir):
+    trips = yellow_trips(spark, sample_dir).unionByName(frame(spark, on_saturdays(22, 100)))
+    scored = backtest_tipping(trips, taxi_zones(spark, sample_dir), TRAINING_CUTOFF).toPandas()
+    assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.015)
+
 
-    assert mean_forecast(burst) == pytest.approx(mean_forecast(trips), rel=0.1)
-    assert mean_chance(burst) == pytest.approx(mean_chance(trips), abs=0.005)
+def test_a_fit_that_has_not_converged_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(training, "_MOST_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        queries.trip_duration_model(spark, sample_dir)
 
 
 def test_profile_clusters_have_settled(spark, data_dir):
