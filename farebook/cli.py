@@ -144,10 +144,10 @@ def _relayout(spark: SparkSession, args: Arguments) -> None:
     layout.store_by_pickup_date(spark, args.source, args.target)
 
 
-@_command("amend", "amendments target quarantine")
+@_command("amend", "source amendments target quarantine")
 def _amend(spark: SparkSession, args: Arguments) -> None:
-    """Merge amendments into a table of raw trips that has a folder per month."""
-    merge_amendments(read_table(spark, args.amendments), args.target, args.quarantine)
+    """Keep an amended copy of a table of raw trips that has a folder per month."""
+    merge_amendments(read_table(spark, args.amendments), args.source, args.target, args.quarantine)
 
 
 @_command("curate", "data target")

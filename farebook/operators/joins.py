@@ -33,7 +33,7 @@ _HOT_IN_SAMPLE = 20
 # Salts reach tasks by hashing, which is even only if each salt holds a small part of a task.
 _SALTS_PER_HOT_SHARE = 32
 
-_JOIN_TYPES = ("inner", "left", "left_semi")
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def balanced_join(
@@ -43,7 +43,7 @@ def balanced_join(
 
     ``stored`` is measured, and broadcast if it is within ``spark.farebook.maxBroadcastBytes``.
     Beyond that both sides are shuffled, with their hot keys salted. Either side may be read more
-    than once, so pass tables or projections of them. ``how`` is inner, left or left_semi.
+    than once, so pass tables or projections of them. ``how`` is inner or a kind of left join.
     """
     return _join(rows, stored, keys, how, stored.agg(_total_bytes(stored)).first()[0])
 

@@ -1,23 +1,35 @@
-"""Applying vendors' corrections and voids to stored trips."""
+"""Applying vendors' corrections and voids to stored trips.
+
+The amended table is always worked out from the trips as published and a log of all amendments, never
+from its own earlier content. So it doesn't matter how amendments are split over merges, nor in which
+order they come, and a merge that stopped midway only needs to be run again.
+"""
+
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebook.functions.numbers import all_present
+from farebook.operators.clean import cast_columns, project
 from farebook.operators.joins import balanced_join
-from farebook.schema import MONTH, RAW_TRIP, TOTAL, TRIP_KEY, ddl
-from farebook.sources.months import in_months, replace_months
-from farebook.sources.parquet import read_as, store, write_table
-from farebook.sources.paths import holds_data, require_apart
-from farebook.sources.scratch import stash, stash_and_measure
+from farebook.schema import AMENDMENT, MONTH, PICKUP, RAW_TRIP, TOTAL, TRIP_KEY, ddl
+from farebook.sources.months import (
+    in_months,
+    month_folder,
+    month_versions,
+    months_of,
+    replace_months,
+)
+from farebook.sources.parquet import read_as, write_table
+from farebook.sources.paths import holds_data, read_text, require_apart, write_text
+from farebook.sources.scratch import release, stash_and_measure
 
 AMENDABLE_COLUMNS = ("payment_type", "tip_amount", TOTAL)
 
-
-def store_trips(trips: DataFrame, table: str) -> DataFrame:
-    """Start the table that amendments are merged into, with a folder per month, and return it."""
-    return store(trips.withColumn("amendment_id", F.lit(None).cast("bigint")), table, MONTH)
+_CHANGE = ("amendment_id", "amended_at", "change_kind", *AMENDABLE_COLUMNS)
+_LOGGED = {name: AMENDMENT[name] for name in (*TRIP_KEY, *_CHANGE)}
 
 
 def latest_of(*columns: str) -> Column:
@@ -25,66 +37,80 @@ def latest_of(*columns: str) -> Column:
     return F.max_by(F.struct(*columns), F.struct("amended_at", "amendment_id"))
 
 
-def merge_amendments(amendments: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Apply each trip's latest amendment to the trips stored at ``table``, and return the table.
+def merge_amendments(amendments: DataFrame, source: str, table: str, quarantine: str) -> DataFrame:
+    """Keep ``table`` as the trips at ``source`` with each one's latest amendment, and return it.
 
-    A void deletes all rows of the trip. Anything else updates them where it has a value, or
-    inserts the trip without a month if it is unknown. Amendments that don't name a whole trip go
-    to ``quarantine``. Pass all amendments to date: those applied before change nothing, and only
-    the months in which a row changes are rewritten.
-    """
-    spark = amendments.sparkSession
-    require_apart(spark, table, quarantine)
-    schema = _stored_schema(spark, table)
-    stored = read_as(spark, table, schema)
+    Both have a folder per month, and ``source`` is never changed. A void deletes all rows of the
+    trip. Anything else updates them where it has a value, or inserts the trip without a month if it
+    is unknown. The amendments of this call that don't name a whole trip replace ``quarantine``.
 
+    Earlier amendments are remembered, and passing them again changes nothing. A month is rewritten
+    only if one of its trips has a new latest amendment, or its files in ``source`` have changed.
+    """
+    spark, log, record = amendments.sparkSession, f"{table}/_amendments/log", f"{table}/_SOURCES"
+    require_apart(spark, source, table, quarantine)
+    trips = read_as(spark, source, _stored_schema(spark, source))
+    schema = trips.withColumn("amendment_id", F.lit(None).cast("bigint")).schema
+    arrived = cast_columns(project(amendments, list(_LOGGED)), _LOGGED).where(all_present(TRIP_KEY))
     write_table(amendments.where(~all_present(TRIP_KEY)), quarantine)
-    latest = stash(
-        amendments.where(all_present(TRIP_KEY))
-        .groupBy(*TRIP_KEY)
-        .agg(latest_of("amendment_id", "change_kind", *AMENDABLE_COLUMNS).alias("change"))
+
+    new_pickup = F.when(F.col("is_new"), F.col(PICKUP))
+    latest, news = stash_and_measure(
+        _latest(read_as(spark, log, ddl(_LOGGED)), arrived),
+        first=F.min(new_pickup).cast("string"),
+        last=F.max(new_pickup).cast("string"),
     )
-    months, unknown = _outstanding(stored, latest)
-    if months:
-        amended = ("amendment_id", *AMENDABLE_COLUMNS)
-        merged = (
-            balanced_join(stored.where(in_months(months)), latest, TRIP_KEY, "left")
-            .where(~_is_void())
-            .unionByName(unknown, allowMissingColumns=True)
-            .withColumns({name: F.coalesce(f"change.{name}", name) for name in amended})
-            # The rewritten months must stay readable together with the others.
-            .select([F.col(field.name).cast(field.dataType) for field in schema])
-        )
-        # Spark swaps the month folders only after every task has finished reading them.
-        replace_months(merged, table, months)
+    versions, built = month_versions(spark, source), json.loads(read_text(spark, record) or "{}")
+    due = {month for month in versions | built if versions.get(month) != built.get(month)}
+    if news["first"] and (others := versions.keys() - due):
+        nearby = trips.where(in_months(others) & F.col(PICKUP).between(news["first"], news["last"]))
+        keys = latest.where("is_new").select(*TRIP_KEY)
+        due.update(months_of(balanced_join(nearby, keys, TRIP_KEY, "left_semi")))
+
+    if due or news["first"]:
+        # The months stay on record as unfinished until everything is written.
+        write_text(spark, record, json.dumps(built | dict.fromkeys(due, "unfinished")))
+        if due:
+            changed = balanced_join(trips.where(in_months(due)), latest, TRIP_KEY, "left")
+            replace_months(_amended(changed, schema), table, due)
+        _insert_unknown(latest, table, schema)
+        latest.where("is_new").select(*TRIP_KEY, "change.*").write.mode("append").parquet(log)
+        write_text(spark, record, json.dumps(versions))
+    release(latest)
     return read_as(spark, table, schema)
 
 
-def _stored_schema(spark: SparkSession, table: str) -> StructType:
-    """Every column that any month holds, so that a rewrite loses none, and ``amendment_id``."""
-    if holds_data(spark, table):
-        found = spark.read.option("mergeSchema", "true").parquet(table).schema
-    else:
-        found = StructType.fromDDL(ddl(RAW_TRIP))
-    labels = StructType.fromDDL(f"{MONTH} string, amendment_id bigint")
-    return StructType([field for field in found if field.name not in labels.names] + labels.fields)
-
-
-def _outstanding(stored: DataFrame, latest: DataFrame) -> tuple[list[str | None], DataFrame]:
-    """The months to rewrite and the trips to insert, found by a pass over the keys alone."""
-    held = stored.select(*TRIP_KEY, MONTH, "amendment_id", F.lit(True).alias("held"))
-    is_applied = F.col("amendment_id").eqNullSafe(F.col("change.amendment_id"))
-    due, found = stash_and_measure(
-        balanced_join(held, latest.select(*TRIP_KEY), TRIP_KEY, "left_semi")
-        .distinct()
-        .join(latest, list(TRIP_KEY), "right")
-        .where(F.when(F.col("held"), ~is_applied).otherwise(~_is_void())),
-        # The array keeps the null month of inserted trips, which a set would skip.
-        months=F.collect_set(F.array(MONTH)),
-    )
-    unknown = due.where(F.col("held").isNull()).select(*TRIP_KEY, "change")
-    return [month for (month,) in found["months"]], unknown
+def _stored_schema(spark: SparkSession, source: str) -> StructType:
+    """Every column that any month holds, so that the amended table loses none."""
+    if not holds_data(spark, source):
+        return StructType.fromDDL(ddl(RAW_TRIP))
+    found = spark.read.option("mergeSchema", "true").parquet(source)
+    return found.withColumn(MONTH, F.col(MONTH).cast("string")).schema
+
+
+def _latest(logged: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each trip's latest ``change``, and whether it ``is_new`` rather than already in the log."""
+    both = logged.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True)))
+    precedence = F.struct("amended_at", "amendment_id", ~F.col("is_new"))
+    winner = F.max_by(F.struct(F.struct(*_CHANGE).alias("change"), "is_new"), precedence)
+    return both.groupBy(*TRIP_KEY).agg(winner.alias("winner")).select(*TRIP_KEY, "winner.*")
+
+
+def _amended(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows that their ``change`` doesn't void, with its values, in the table's schema."""
+
+    def value(name: str) -> Column:
+        own = F.col(name) if name.lower() in map(str.lower, rows.columns) else F.lit(None)
+        is_amendable = name.lower() in ("amendment_id", *AMENDABLE_COLUMNS)
+        return F.coalesce(f"change.{name}", own) if is_amendable else own
+
+    kept = rows.where(~F.col("change.change_kind").eqNullSafe("void"))
+    return kept.select([value(field.name).cast(field.dataType).alias(field.name) for field in schema])
 
 
-def _is_void() -> Column:
-    return F.col("change.change_kind").eqNullSafe("void")
+def _insert_unknown(latest: DataFrame, table: str, schema: StructType) -> None:
+    """Store as trips without a month the corrections that no month of the table has applied."""
+    stored = read_as(latest.sparkSession, table, schema).dropna(subset=[MONTH, "amendment_id"])
+    applied = stored.select(F.col("amendment_id").alias("applied")).distinct()
+    unknown = latest.join(applied, F.col("change.amendment_id") == F.col("applied"), "left_anti")
+    write_table(_amended(unknown, schema).drop(MONTH), month_folder(table, None))

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebook.functions.money import dollars, sum_cents
-from farebook.plans.amendments import merge_amendments, store_trips
+from farebook.plans.amendments import merge_amendments
 from farebook.quality.duplicates import first_deliveries
 from farebook.quality.validation import split_trips
 from farebook.schema import MONTH, TOTAL
 from farebook.sources.issues import Issues
 from farebook.sources.parquet import read_table, store
-from farebook.sources.scratch import stash
+from farebook.sources.scratch import new_folder
 
 
 def curate_trips(issues: Issues, amendments: DataFrame, root: str) -> DataFrame:
@@ -27,17 +27,16 @@ def curate_trips(issues: Issues, amendments: DataFrame, root: str) -> DataFrame:
     correction can rescue a faulty record. Whatever is set aside lies below ``root/quarantine``.
     That includes trips known only from an amendment, since they lack a distance.
     """
-    spark, working = amendments.sparkSession, f"{root}/amended"
+    spark = amendments.sparkSession
+    working, quarantine = new_folder(spark, "curation"), f"{root}/quarantine/amendments"
     latest = issues.current_trips().select(*issues.first.columns)
-    unique = store_trips(first_deliveries(latest), working)
-    # Taken now, because the merge changes the table in place.
-    deduplicated = stash(_month_totals(unique))
-    amended = merge_amendments(amendments, working, f"{root}/quarantine/amendments")
+    unique = store(first_deliveries(latest), f"{working}/unique", MONTH)
+    amended = merge_amendments(amendments, f"{working}/unique", f"{working}/amended", quarantine)
     split_trips(amended, f"{root}/trips", f"{root}/quarantine/trips")
     totals = {
         "published": _month_totals(issues.first),
         "reissued": _month_totals(latest),
-        "deduplicated": deduplicated,
+        "deduplicated": _month_totals(unique),
         "amended": _month_totals(amended),
         "validated": _month_totals(read_table(spark, f"{root}/trips")),
     }

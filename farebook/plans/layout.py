@@ -59,9 +59,12 @@ def trip_facts(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def load_trip_facts(trips: DataFrame, zones: DataFrame, table: WarehouseTable) -> int:
-    """Replace ``table`` by the facts of ``trips``; fail unless it then holds one row per trip."""
-    table.replace(trip_facts(trips, zones))
-    expected, loaded = trips.count(), table.read().count()
-    if loaded != expected:
-        raise RuntimeError(f"{table.name} holds {loaded} rows for {expected} trips")
-    return loaded
+    """Replace ``table`` by the facts of ``trips``, but only if there is exactly one row per trip."""
+    n_trips = trips.count()
+
+    def has_every_trip(staged: DataFrame) -> None:
+        if (n_rows := staged.count()) != n_trips:
+            raise RuntimeError(f"{table.name} would hold {n_rows} rows for {n_trips} trips")
+
+    table.replace(trip_facts(trips, zones), has_every_trip)
+    return n_trips

@@ -195,9 +195,10 @@ def trip_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amendments_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips after the vendors' corrections and voids."""
-    root, changes = _new_lake(spark).root, dataset.trip_amendments(spark, data_dir)
-    amendments.store_trips(dataset.yellow_trips(spark, data_dir), f"{root}/trips")
-    merged = amendments.merge_amendments(changes, f"{root}/trips", f"{root}/quarantine")
+    lake, changes = _new_lake(spark), dataset.trip_amendments(spark, data_dir)
+    write_table(dataset.yellow_trips(spark, data_dir), lake.raw, MONTH)
+    table, quarantine = f"{lake.root}/amended", f"{lake.root}/quarantine"
+    merged = amendments.merge_amendments(changes, lake.raw, table, quarantine)
     return merged.select(*TRIP_KEY, *amendments.AMENDABLE_COLUMNS, MONTH, "amendment_id")
 
 

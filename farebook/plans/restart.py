@@ -68,8 +68,9 @@ def _with_retries(stage: str, attempt: Callable[[], object], pause: float) -> No
         try:
             attempt()
             return
-        except Exception:
-            if not retries_left:
+        except Exception as error:
+            # Wrong arguments and unfit files stay wrong however long one waits.
+            if isinstance(error, ValueError) or not retries_left:
                 raise
             log.warning("%s failed; trying again in %s seconds", stage, pause, exc_info=True)
             time.sleep(pause)

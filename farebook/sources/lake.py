@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.schema import MONTH
+from farebook.sources.months import in_months
 from farebook.sources.parquet import read_table
 
 MONTH_PLACEHOLDER = "{month}"
@@ -49,10 +50,13 @@ class Delivery:
 
 
 def open_deliveries(spark: SparkSession, source: str, months: Sequence[str]) -> list[Delivery]:
-    """Find the files of ``months``, reading only their schemas.
+    """Find the files of ``months``, reading only their schemas and month labels.
 
     ``source`` is a path with a ``{month}`` placeholder, a table whose ``file_month`` column says
     which month delivered each row, or the file of a single month.
+
+    Only a source without any rows withdraws a month. One that has rows, but none of a month that
+    is asked of it, is taken for the wrong file and refused.
     """
     if MONTH_PLACEHOLDER not in source:
         return [_open(spark, source, months)]
@@ -63,7 +67,12 @@ def _open(spark: SparkSession, path: str, months: Sequence[str]) -> Delivery:
     trips = read_table(spark, path)
     label = next((name for name in trips.columns if name.lower() == MONTH), None)
     if label:
-        return Delivery(path, months, trips.withColumnRenamed(label, MONTH))
+        trips = trips.withColumnRenamed(label, MONTH)
+        wanted = F.when(in_months(months), F.col(MONTH))
+        found = {month for (month,) in trips.select(wanted).distinct().collect()}
+        if found and (missing := sorted(set(months) - found)):
+            raise ValueError(f"{path} has trips, but none of {', '.join(missing)}")
+        return Delivery(path, months, trips)
     if len(months) != 1:
         raise ValueError(f"{path} has no {MONTH} column, so it can only deliver one month")
     return Delivery(path, months, trips.withColumn(MONTH, F.lit(months[0])))

@@ -3,6 +3,7 @@
 A month is the label of a delivered file. It never filters trips by their dates.
 """
 
+import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable
@@ -13,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from farebook.schema import MONTH
 from farebook.sources.parquet import Shape, read_table, replace_partitions
+from farebook.sources.paths import partition_entries
 
 _MONTH_FORM = re.compile(r"[0-9]{4}-(0[1-9]|1[0-2])")
 
@@ -45,6 +47,15 @@ def month_folder(table: str, month: str | None) -> str:
     return f"{table}/{MONTH}={_NO_MONTH if month is None else checked_months(month)[0]}"
 
 
+def month_versions(spark: SparkSession, table: str) -> dict[str, str]:
+    """For each stored month, a digest of its listing that changes whenever a file of it does."""
+    versions = {}
+    for month, files in partition_entries(spark, table, MONTH).items():
+        listing = sorted((file.getPath().getName(), file.getModificationTime()) for file in files)
+        versions[month] = hashlib.sha256(repr(listing).encode()).hexdigest()
+    return versions
+
+
 def read_month(spark: SparkSession, table: str, month: str) -> DataFrame:
     """One month with the schema of its own files, which other months need not share."""
     return read_table(spark, month_folder(table, month)).withColumn(MONTH, F.lit(month))

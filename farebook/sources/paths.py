@@ -1,6 +1,8 @@
 """Questions about paths, asked of Hadoop's file system so that any URI Spark reads will do."""
 
 import os
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,38 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, or the empty text if there is none."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def partition_entries(
+    spark: SparkSession, table: str, column: str, values: Iterable | None = None
+) -> dict:
+    """What lies in each existing folder ``column=value`` of a table, as Hadoop file statuses.
+
+    Given ``values``, only their folders are listed, however many others the table has.
+    """
+    file_system, root = resolve(spark, table)
+    if values is None:
+        folders = file_system.listStatus(root) if file_system.exists(root) else []
+        parts = [folder.getPath().getName().partition("=") for folder in folders]
+        values = [value for name, _, value in parts if name == column]
+    places = {value: root.suffix(f"/{column}={value}") for value in values}
+    return {value: file_system.listStatus(at) for value, at in places.items() if file_system.exists(at)}
+
+
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` has a committed file, not counting markers and unfinished attempts."""
     file_system, location = resolve(spark, folder)

@@ -1,8 +1,9 @@
 """Warehouse tables, kept either in Spark's catalog or in a database reached over JDBC."""
 
 import json
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -12,15 +13,19 @@ from pyspark.sql import functions as F
 
 from farebook.schema import MONTH
 from farebook.sources.months import checked_months, in_months, replace_months
+from farebook.sources.parquet import store
 from farebook.sources.paths import holds_data, resolve
 from farebook.sources.scratch import unique_name
 
+# Looks at the staged rows of a load, and raises to keep them from being published.
+Check = Callable[[DataFrame], None]
+
 
 class WarehouseTable(ABC):
     """A table that batches are loaded into. Each load creates it if it is missing.
 
     Columns match by name, in any case and order. A batch with other columns or types is rejected
-    before anything is written.
+    before anything is written. A load that fails, or whose ``check`` does, leaves the table as it was.
     """
 
     name: str
@@ -39,11 +44,13 @@ class WarehouseTable(ABC):
         """Add the rows of ``batch``, replacing and merging nothing."""
 
     @abstractmethod
-    def replace(self, batch: DataFrame) -> None:
+    def replace(self, batch: DataFrame, check: Check | None = None) -> None:
         """Make the table hold exactly the rows of ``batch``."""
 
     @abstractmethod
-    def replace_months(self, batch: DataFrame, months: Collection[str]) -> None:
+    def replace_months(
+        self, batch: DataFrame, months: Collection[str], check: Check | None = None
+    ) -> None:
         """Make each of ``months`` hold exactly its rows of ``batch``, possibly none."""
 
     def create_if_missing(self, like: DataFrame) -> None:
@@ -84,23 +91,50 @@ class CatalogTable(WarehouseTable):
         else:
             self._create(batch)
 
-    def replace(self, batch: DataFrame) -> None:
+    def replace(self, batch: DataFrame, check: Check | None = None) -> None:
         if self._attach():
             batch = self._fitted(batch, self.spark.table(self.name))
-        self._create(batch)
-
-    def replace_months(self, batch: DataFrame, months: Collection[str]) -> None:
+        with self._staged(batch, check) as (_, staging):
+            # All rows are written and checked by now. What is left only moves their files.
+            self._create(batch.limit(0))
+            file_system, folder = resolve(self.spark, self.path)
+            for entry in file_system.listStatus(staging):
+                name = entry.getPath().getName()
+                target = folder.suffix(f"/{name}")
+                if name != "_SUCCESS" and not file_system.rename(entry.getPath(), target):
+                    raise OSError(f"could not move {name} into {self.path}")
+        if MONTH in self.read().columns:
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def replace_months(
+        self, batch: DataFrame, months: Collection[str], check: Check | None = None
+    ) -> None:
         months = checked_months(months)
-        if not self._attach():
+        if check:
+            with self._staged(batch.where(in_months(months)), check) as (staged, _):
+                self.replace_months(staged, months)
+        elif not self._attach():
             self._create(batch.where(in_months(months)))
-            return
-        if months:
+        elif months:
             batch = self._fitted(batch, self.spark.table(self.name))
             # INSERT OVERWRITE would clear a month first and lose it if the write then failed.
             replace_months(batch, self._location(), months)
             partitions = " ".join(f"PARTITION ({MONTH} = '{month}')" for month in months)
             self._run(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}")
 
+    @contextmanager
+    def _staged(self, batch: DataFrame, check: Check | None) -> Iterator[tuple]:
+        """The checked rows of ``batch`` and their new folder beside the table's, for a while."""
+        file_system, folder = resolve(self.spark, self.path)
+        staging = folder.getParent().suffix(f"/{unique_name('staging')}")
+        try:
+            staged = store(batch, staging.toString(), *{MONTH}.intersection(batch.columns))
+            if check:
+                check(staged)
+            yield staged, staging
+        finally:
+            file_system.delete(staging, True)
+
     def _run(self, statement: str) -> DataFrame:
         return self.spark.sql(statement, args={"name": self.name})
 
@@ -134,7 +168,8 @@ class JdbcTable(WarehouseTable):
     """A database table. Executors fill a staging table, and one transaction then publishes it.
 
     Spark's JDBC writer commits task by task, so writing to the table directly could leave part of
-    a batch behind, or a part twice, when an executor is lost.
+    a batch behind, or a part twice, when an executor is lost. The staging table lies in the same
+    schema as the table, so a load needs no rights elsewhere.
     """
 
     spark: SparkSession
@@ -149,22 +184,28 @@ class JdbcTable(WarehouseTable):
     def append(self, batch: DataFrame) -> None:
         self._load(batch, superseded=None)
 
-    def replace(self, batch: DataFrame) -> None:
-        self._load(batch, superseded="1 = 1")
+    def replace(self, batch: DataFrame, check: Check | None = None) -> None:
+        self._load(batch, "1 = 1", check)
 
-    def replace_months(self, batch: DataFrame, months: Collection[str]) -> None:
+    def replace_months(
+        self, batch: DataFrame, months: Collection[str], check: Check | None = None
+    ) -> None:
         months = checked_months(months)
         listed = ", ".join(f"'{month}'" for month in months)
-        self._load(batch.where(in_months(months)), f"{{{MONTH}}} IN ({listed})" if months else None)
+        superseded = f"{{{MONTH}}} IN ({listed})" if months else None
+        self._load(batch.where(in_months(months)), superseded, check)
 
-    def _load(self, batch: DataFrame, superseded: str | None) -> None:
+    def _load(self, batch: DataFrame, superseded: str | None, check: Check | None = None) -> None:
         """Insert ``batch`` in place of the rows that meet a condition with ``{column}`` fields."""
         self._write(batch.limit(0), self.name, "ignore")
         batch = self._fitted(batch, self.read())
-        n_rows, staging = batch.count(), unique_name("staging")
+        schema = re.fullmatch(r'(.*?)("[^"]*"|`[^`]*`|[^."`]*)', self.name)[1]
+        n_rows, staging = batch.count(), schema + unique_name("staging")
         self._write(batch.limit(0), staging, "error")
         try:
             self._write(batch, staging, "append")
+            if check:
+                check(self.spark.read.jdbc(self.url, staging, properties=dict(self.properties)))
             with self._transaction() as statement:
                 mark = statement.getConnection().getMetaData().getIdentifierQuoteString()
                 quoted = {name.lower(): f"{mark}{name}{mark}" for name in batch.columns}

@@ -45,8 +45,8 @@ def test_the_stages_one_by_one(spark, run, stored):
     parameters = shlex.quote('{"day": 15}')
     run(f"sql --source ~/trips --statement {statement} --parameters {parameters} --output ~/n")
     assert stored("n") == [(2,)]
-    run("amend --amendments ~/changes --target ~/lake/raw --quarantine ~/incomplete")
-    assert stored("lake/raw", "total_amount") == [(10.0,)]
+    run("amend --source ~/lake/raw --amendments ~/changes --target ~/amended --quarantine ~/rest")
+    assert stored("amended", "total_amount") == [(10.0,)]
 
 
 @pytest.mark.parametrize(

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebook.operators.totals import daily_totals
-from farebook.plans import amendments, backfill, csv_import, nightly, reissues, restart, stages
+from farebook.plans import backfill, csv_import, nightly, reissues, restart, stages
+from farebook.plans.amendments import merge_amendments
 from farebook.plans.curation import curate_trips
-from farebook.plans.layout import store_by_pickup_date
+from farebook.plans.layout import load_trip_facts, store_by_pickup_date
 from farebook.plans.monthly import STAGES, MonthlyRun, run_months
 from farebook.quality.validation import validate_trips
 from farebook.schema import AMENDMENT, DAILY_TOTAL, PICKUP, RAW_TRIP
@@ -124,6 +125,20 @@ def test_a_withdrawn_month_leaves_the_zones_and_warehouse(spark, tmp_path, sourc
         assert rows(read_table(spark, f"{root}/{zone}"), "file_month") == [("2024-02",)]
 
 
+def test_a_file_of_another_month_is_refused_at_once(spark, tmp_path, source, root, table):
+    run_months(spark, source, root, "2024-01", table)
+    files, february = data_files(root), write_file(tmp_path / "february.parquet", TRIPS[3:])
+    attempts = [
+        lambda: stages.run_ingest(spark, february, root, MONTHS),
+        lambda: run_months(spark, february, root, "2024-01", table),
+        lambda: restart.resume_months(spark, february, root, "2024-01", table, f"{root}/journal"),
+    ]
+    for attempt in attempts:
+        with pytest.raises(ValueError, match="none of 2024-01"):
+            attempt()
+    assert data_files(root) == files
+
+
 @pytest.fixture
 def failing_compute(monkeypatch):
     """Records the stages tried. Compute fails while ``failures`` lasts, leaving junk behind."""
@@ -150,7 +165,7 @@ def test_no_stage_runs_after_a_failed_one(spark, source, root, table, failing_co
 
 
 def test_a_run_retries_then_stops_then_resumes(spark, source, root, table, failing_compute):
-    def resume(months=MONTHS):
+    def resume(months=MONTHS, source=source):
         journal = f"{root}/journal"
         return restart.resume_months(spark, source, root, months, table, journal, retry_pause=0)
 
@@ -166,7 +181,8 @@ def test_a_run_retries_then_stops_then_resumes(spark, source, root, table, faili
     assert finished <= everything
     assert resume() == {} and data_files(root) == everything
 
-    assert resume([*MONTHS, "2024-03"]) == dict.fromkeys(STAGES, ["2024-03"])
+    withdrawn = write_file(f"{source}.withdrawn", [])
+    assert resume([*MONTHS, "2024-03"], withdrawn) == dict.fromkeys(STAGES, ["2024-03"])
     march = restart.read_journal(spark, f"{root}/journal").where("file_month = '2024-03'")
     assert rows(march, "finished_in_run", "n_rows", "amount") == [(3, 0, None)] * 4
 
@@ -214,10 +230,9 @@ def test_reissues_leave_other_months_files_alone(spark, awkward_dir, root):
 
 
 def test_amendments_rewrite_only_months_that_change_and_only_once(spark, root):
-    stored, quarantine = f"{root}/trips", f"{root}/quarantine"
+    raw, stored, quarantine = f"{root}/raw", f"{root}/trips", f"{root}/quarantine"
     untouched = trip("2024-03-03 03:00", file_month="2024-03")
-    amendments.store_trips(frame(spark, [TRIPS[0], TRIPS[0], TRIPS[3], untouched]), stored)
-    march = data_files(f"{stored}/file_month=2024-03")
+    write_table(frame(spark, [TRIPS[0], TRIPS[0], TRIPS[3], untouched]), raw, "file_month")
     feed = [
         amendment(1, TRIPS[0], total_amount=11.0),
         amendment(2, TRIPS[0], change_kind="void", amended_at=None),
@@ -227,9 +242,11 @@ def test_amendments_rewrite_only_months_that_change_and_only_once(spark, root):
     ]
 
     def merge(messages):
-        merged = amendments.merge_amendments(frame(spark, messages, AMENDMENT), stored, quarantine)
+        merged = merge_amendments(frame(spark, messages, AMENDMENT), raw, stored, quarantine)
         return rows(merged, "file_month", "total_amount", "amendment_id")
 
+    assert len(merge([])) == 4
+    march = data_files(f"{stored}/file_month=2024-03")
     expected = [(None, 4.0, 4), ("2024-01", 11.0, 1), ("2024-01", 11.0, 1), ("2024-03", 10.0, None)]
     assert merge(feed) == expected
     assert rows(read_table(spark, quarantine), "amendment_id") == [(5,)]
@@ -239,13 +256,55 @@ def test_amendments_rewrite_only_months_that_change_and_only_once(spark, root):
     assert merge([*feed, amendment(6, TRIPS[1], change_kind="void")]) == expected[1:]
 
 
+@pytest.mark.parametrize("calls", [["123456"], ["135", "246"], ["246", "135"], ["14", "1236", "5"]])
+def test_amendments_give_one_table_however_they_are_split_over_merges(spark, root, calls):
+    tipped, twice, unknown = trip(0, tip_amount=1.0), trip(60), trip(120)
+    write_table(frame(spark, [tipped, twice, twice]), f"{root}/raw", "file_month")
+    feed = {
+        "1": amendment(1, tipped, tip_amount=5.0),
+        "2": amendment(2, tipped, total_amount=12.0),
+        "3": amendment(3, twice, change_kind="void"),
+        "4": amendment(4, twice, tip_amount=2.0),
+        "5": amendment(5, unknown, tip_amount=3.0),
+        "6": amendment(6, unknown, total_amount=7.0),
+    }
+    for call in calls:
+        messages = frame(spark, [feed[number] for number in call], AMENDMENT)
+        merged = merge_amendments(messages, f"{root}/raw", f"{root}/trips", f"{root}/quarantine")
+    assert rows(merged, "amendment_id", "file_month", "tip_amount", "total_amount") == [
+        (2, "2024-01", 1.0, 12.0),
+        *[(4, "2024-01", 2.0, 10.0)] * 2,
+        (6, None, None, 7.0),
+    ]
+
+
+def test_an_amendment_finds_a_trip_that_is_delivered_after_it(spark, root):
+    def merge(trips, messages):
+        write_table(frame(spark, trips), f"{root}/raw", "file_month")
+        feed = frame(spark, messages, AMENDMENT)
+        merged = merge_amendments(feed, f"{root}/raw", f"{root}/trips", f"{root}/quarantine")
+        return rows(merged, "file_month", "total_amount")
+
+    early = amendment(1, TRIPS[3], total_amount=4.0)
+    assert merge(TRIPS[:1], [early]) == [(None, 4.0), ("2024-01", 10.0)]
+    assert merge(TRIPS[3:], []) == [("2024-02", 4.0)]
+
+
+def test_facts_with_a_wrong_row_count_leave_the_earlier_load(spark, awkward_dir, table):
+    zones = dataset.taxi_zones(spark, awkward_dir)
+    assert load_trip_facts(frame(spark, TRIPS), zones, table) == 4
+    with pytest.raises(RuntimeError, match="rows for 1 trips"):
+        load_trip_facts(frame(spark, TRIPS[:1]), zones.union(zones), table)
+    assert table.read().count() == 4
+
+
 def test_amendments_keep_the_columns_and_types_that_are_stored(spark, root):
     older = without("file_month") | {"vendorid": "int"}
     write_file(f"{root}/trips/file_month=2024-01/1.parquet", TRIPS[:1], older)
     newer, columns = TRIPS[3] | {"new_fee": 0.75}, older | {"new_fee": "double"}
     write_file(f"{root}/trips/file_month=2024-02/1.parquet", [newer], columns)
     feed = frame(spark, [amendment(1, newer, total_amount=11.0)], AMENDMENT)
-    merged = amendments.merge_amendments(feed, f"{root}/trips", f"{root}/quarantine")
+    merged = merge_amendments(feed, f"{root}/trips", f"{root}/amended", f"{root}/quarantine")
     assert rows(merged, "vendorid", "total_amount", "new_fee") == [(1, 10.0, None), (1, 11.0, 0.75)]
 
 

@@ -125,12 +125,39 @@ def test_a_load_that_fails_midway_keeps_the_old_month(spark, table):
         "CAST(id AS INT) AS day",
         "IF(id < 39, 1D, raise_error('disk full')) AS sum_amount_by_day",
     )
-    for load in (table.append, lambda df: table.replace_months(df, ["2024-01"])):
+    for load in (table.append, table.replace, lambda df: table.replace_months(df, ["2024-01"])):
         with pytest.raises(Exception, match="disk full"):
             load(failing)
         assert rows(table.read(), *DAILY_TOTAL) == JANUARY
 
 
+def test_a_load_whose_check_fails_is_not_published(spark, table):
+    def refuse(staged):
+        raise RuntimeError(f"saw {staged.count()}")
+
+    table.append(totals(spark, FEBRUARY))
+    with pytest.raises(RuntimeError, match="saw 2"):
+        table.replace(totals(spark, JANUARY), refuse)
+    with pytest.raises(RuntimeError, match="saw 0"):
+        table.replace_months(totals(spark, JANUARY), ["2024-02"], refuse)
+    assert rows(table.read(), *DAILY_TOTAL) == FEBRUARY
+
+
+def test_a_table_without_months_is_replaced_whole(spark, table):
+    for n_rows in (3, 0, 2):
+        table.replace(spark.range(n_rows))
+        assert rows(table.read()) == [(number,) for number in range(n_rows)]
+
+
+def test_a_database_load_is_staged_in_the_schema_of_its_table(spark):
+    url, schemas = "jdbc:derby:memory:warehouse;create=true", []
+    listing = """(SELECT schemaname FROM sys.systables NATURAL JOIN sys.sysschemas
+                  WHERE tablename LIKE 'STAGING%') AS staged"""
+    table = JdbcTable(spark, f"accounts.{unique_name('totals')}", url)
+    table.replace(totals(spark, JANUARY), lambda _: schemas.extend(rows(spark.read.jdbc(url, listing))))
+    assert schemas == [("ACCOUNTS",)] and rows(table.read(), *DAILY_TOTAL) == JANUARY
+
+
 def test_a_catalog_table_that_lives_elsewhere_is_not_taken_over(spark, tmp_path):
     name = unique_name("totals")
     CatalogTable(spark, name, f"{tmp_path}/their 100%").append(totals(spark, JANUARY))
