@@ -17,6 +17,7 @@ from farebook.plans import backfill, csv_import, layout, monthly, nightly, resta
 from farebook.plans.amendments import merge_amendments
 from farebook.plans.curation import curate_trips
 from farebook.quality.validation import validate_trips
+from farebook.schema import FLEET_TIMES
 from farebook.session import open_session
 from farebook.sources.csv_lines import read_csv_lines
 from farebook.sources.dataset import trip_amendments, yellow_issues
@@ -53,8 +54,13 @@ _OPTIONS = {
     "checkpoint": {"help": "shared folder for the stream's progress and state"},
     "every": {"help": "keep running at this interval, such as '5 minutes', instead of catching up"},
     "max-bytes": {"type": int, "help": "most bytes of input per batch"},
+    "schema": {"help": "the columns that the landing files store, as 'name type, name type'"},
+    "fleet": {"choices": list(FLEET_TIMES), "default": "yellow", "help": "whose files are landing"},
 }
 
+# The options of every command that reads trip files as they land.
+_TRIP_STREAM = "every max-bytes schema fleet"
+
 # The options that name what a command reads, and those that name what it writes.
 _INPUTS = ("source", "amendments", "zones", "data")
 _OUTPUTS = ("target", "quarantine", "output", "checkpoint", "journal", "load_log", "warehouse")
@@ -172,39 +178,39 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _present(query(spark, args.data), args.output)
 
 
-@_command("stream-transform", "source target checkpoint", "every max-bytes")
+@_command("stream-transform", "source target checkpoint", _TRIP_STREAM)
 def _stream_transform(spark: SparkSession, args: Arguments) -> None:
     """Clean trip files as they land."""
     _follow(args, intake.clean_continuously(_trips(spark, args), args.target, args.checkpoint))
 
 
-@_command("stream-dedupe", "source target checkpoint", "every max-bytes")
+@_command("stream-dedupe", "source target checkpoint", _TRIP_STREAM)
 def _stream_dedupe(spark: SparkSession, args: Arguments) -> None:
     """Pass each arriving bill on once."""
     _follow(args, intake.dedupe_bills(_trips(spark, args), args.target, args.checkpoint))
 
 
-@_command("stream-route", "source target checkpoint", "every max-bytes")
+@_command("stream-route", "source target checkpoint", _TRIP_STREAM)
 def _stream_route(spark: SparkSession, args: Arguments) -> None:
     """Sort arriving trips into on-time, late and quarantined."""
     _follow(args, intake.route_by_lateness(_trips(spark, args), args.target, args.checkpoint))
 
 
-@_command("stream-totals", "source table warehouse checkpoint", "every max-bytes jdbc-properties")
+@_command("stream-totals", "source table warehouse checkpoint", f"{_TRIP_STREAM} jdbc-properties")
 def _stream_totals(spark: SparkSession, args: Arguments) -> None:
     """Keep a warehouse table of daily totals current."""
     job = rollups.keep_daily_totals(_trips(spark, args), _table(spark, args), args.checkpoint)
     _follow(args, job)
 
 
-@_command("stream-windows", "source zones target checkpoint", "every max-bytes")
+@_command("stream-windows", "source zones target checkpoint", _TRIP_STREAM)
 def _stream_windows(spark: SparkSession, args: Arguments) -> None:
     """Keep each borough's figures for the past hour current."""
     trips, zones = _trips(spark, args), read_table(spark, args.zones)
     _follow(args, rollups.keep_borough_windows(trips, zones, args.target, args.checkpoint))
 
 
-@_command("stream-spells", "source target checkpoint", "every max-bytes")
+@_command("stream-spells", "source target checkpoint", _TRIP_STREAM)
 def _stream_spells(spark: SparkSession, args: Arguments) -> None:
     """Keep each zone's spells of pickups current."""
     _follow(args, rollups.keep_zone_spells(_trips(spark, args), args.target, args.checkpoint))
@@ -217,7 +223,7 @@ def _stream_amendments(spark: SparkSession, args: Arguments) -> None:
     _follow(args, keep_current_amendments(changes, args.target, args.checkpoint))
 
 
-@_command("stream-pairs", "source amendments target checkpoint", "every max-bytes")
+@_command("stream-pairs", "source amendments target checkpoint", _TRIP_STREAM)
 def _stream_pairs(spark: SparkSession, args: Arguments) -> None:
     """Pair arriving amendments with arriving trips."""
     changes = feeds.amendment_stream(spark, args.amendments, args.max_bytes)
@@ -280,7 +286,7 @@ def _present(result: DataFrame, output: str | None) -> None:
 
 
 def _trips(spark: SparkSession, args: Arguments) -> DataFrame:
-    return feeds.trip_stream(spark, args.source, args.max_bytes)
+    return feeds.trip_stream(spark, args.source, args.max_bytes, args.schema, args.fleet)
 
 
 def _follow(args: Arguments, job: DataStreamWriter) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
 from farebook.functions.wallclock import utc_reading
-from farebook.schema import CLEAN_TRIP, DROPOFF, PICKUP, REQUIRED_COLUMNS, VENDOR
+from farebook.schema import CLEAN_TRIP, DROPOFF, FLEET_TIMES, PICKUP, REQUIRED_COLUMNS, VENDOR
 
 # Raw names that change in the cleaned table.
 CLEAN_NAMES = {VENDOR: "vendor_id", PICKUP: "pickup_datetime", DROPOFF: "dropoff_datetime"}
@@ -43,6 +43,11 @@ def rename(df: DataFrame, mapping: Mapping[str, str] = CLEAN_NAMES) -> DataFrame
     return renamed
 
 
+def with_common_times(raw: DataFrame, fleet: str) -> DataFrame:
+    """Give a fleet's pickup and drop-off time the names that all jobs use."""
+    return rename(raw, dict(zip(FLEET_TIMES[fleet], (PICKUP, DROPOFF))))
+
+
 def cast_integers(
     df: DataFrame, columns: Iterable[str] = INTEGER_COLUMNS, to: str = "int"
 ) -> DataFrame:

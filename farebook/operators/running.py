@@ -44,6 +44,18 @@ def running_totals(
     )
 
 
+def with_run_start(spans: DataFrame, group: Sequence[str], max_pause: int) -> DataFrame:
+    """Add to spans from ``first`` to ``last`` the ``run_start``: where their unbroken run begins.
+
+    A run goes on while each span begins at most ``max_pause`` after all earlier ones have ended.
+    Each group is sorted in one task, so fold its rows until time, not traffic, bounds their number.
+    """
+    in_order = Window.partitionBy(*group).orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("first") - reached <= max_pause, None).otherwise(F.col("first"))
+    return spans.withColumn("run_start", opens).withColumn("run_start", F.max("run_start").over(in_order))
+
+
 def value_at(value: str, position: Column) -> Column:
     """Aggregate over counted values with ``n_through``: the value at ``position``, from 1."""
     return F.min(F.when(F.col("n_through") >= position, F.col(value)))

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.operators.clean import clean_trips, rename
-from farebook.schema import DROPOFF, MONTH, PICKUP, RAW_TRIP
+from farebook.operators.clean import clean_trips, with_common_times
+from farebook.schema import MONTH, RAW_TRIP
 from farebook.sources.months import checked_months, replace_months
 from farebook.sources.parquet import Shape, read_table, write_table
 from farebook.sources.paths import require_apart
@@ -15,12 +15,6 @@ from farebook.sources.paths import require_apart
 # Columns that the publisher added over time. They are null for the months before.
 OPTIONAL_COLUMNS = {"airport_fee": RAW_TRIP["airport_fee"]}
 
-# What each fleet calls its pickup and drop-off time.
-FLEET_TIMES = {
-    "yellow": (PICKUP, DROPOFF),
-    "green": ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
-}
-
 
 def backfill_months(spark: SparkSession, sources: Mapping[str, str], target: str) -> Shape:
     """Clean the Parquet source of each month into that month's folder of ``target``.
@@ -44,7 +38,7 @@ def unite_fleets(spark: SparkSession, sources: Mapping[str, str], target: str) -
     cleaned = []
     for fleet, source in sources.items():
         require_apart(spark, source, target)
-        raw = rename(read_table(spark, source), dict(zip(FLEET_TIMES[fleet], (PICKUP, DROPOFF))))
+        raw = with_common_times(read_table(spark, source), fleet)
         cleaned.append(clean_trips(raw, [MONTH]).withColumn("fleet", F.lit(fleet)))
     return write_table(reduce(DataFrame.unionByName, cleaned), target, "fleet", MONTH)
 

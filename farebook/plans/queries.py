@@ -11,7 +11,7 @@ from farebook.plans import amendments, backfill, csv_import, layout, nightly, re
 from farebook.plans.curation import curate_trips
 from farebook.plans.monthly import run_months
 from farebook.plans.stages import run_compute, run_ingest, run_load, run_transform
-from farebook.schema import CLEAN_TRIP, DAILY_TOTAL, MONTH, TRIP_KEY, ddl
+from farebook.schema import CLEAN_TRIP, DAILY_TOTAL, FLEET_TIMES, MONTH, TRIP_KEY, ddl
 from farebook.sources import dataset
 from farebook.sources.lake import Lake
 from farebook.sources.months import months_of, replace_months
@@ -173,7 +173,7 @@ def csv_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_union_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both fleets cleaned into one trip table."""
     zone = _new_lake(spark).transform
-    sources = {each: dataset.table_path(data_dir, f"{each}_trips") for each in backfill.FLEET_TIMES}
+    sources = {each: dataset.table_path(data_dir, f"{each}_trips") for each in FLEET_TIMES}
     backfill.unite_fleets(spark, sources, zone)
     return read_as(spark, zone, ddl({"fleet": "string"} | CLEAN_TRIP | _WITH_MONTH))
 

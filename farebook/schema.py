@@ -10,9 +10,16 @@ DROPOFF = "tpep_dropoff_datetime"
 ORIGIN = "pulocationid"
 DESTINATION = "dolocationid"
 TOTAL = "total_amount"
+METER = "meter_id"
 
 ROUTE = (ORIGIN, DESTINATION)
 
+# What each fleet calls its pickup and drop-off time.
+FLEET_TIMES = {
+    "yellow": (PICKUP, DROPOFF),
+    "green": ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
+}
+
 # Meter records carry no id. These columns are what refunds and amendments quote to name a trip.
 TRIP_KEY = (VENDOR, PICKUP, DROPOFF, *ROUTE)
 

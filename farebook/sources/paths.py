@@ -20,12 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file at ``path`` unless there is one."""
-    file_system, location = resolve(spark, path)
-    file_system.createNewFile(location)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file, or the empty text if there is none."""
     file_system, location = resolve(spark, path)

@@ -9,19 +9,22 @@ from farebook.functions.wallclock import DAY, to_seconds
 from farebook.operators.joins import balanced_join
 from farebook.plans.amendments import latest_of
 from farebook.schema import AMENDMENT, DROPOFF, MONTH, PICKUP, RAW_TRIP, TOTAL, TRIP_KEY, ddl
-from farebook.sources.parquet import read_as, replace_partitions, write_table
+from farebook.sources.parquet import read_as, write_table
 from farebook.streaming.state import (
     BATCH,
-    BATCH_FOLDERS,
-    TRIP_MONTH,
-    append_batch,
+    TRIP_DATE,
+    History,
+    MergingSink,
+    claim_folder,
     for_each_batch,
-    with_trip_month,
+    take_in,
+    with_trip_date,
 )
 
 # What is kept of a trip's latest amendment.
-_CURRENT = ("amendment_id", "amended_at", "change_kind", TOTAL, "note")
-_MESSAGE = {name: AMENDMENT[name] for name in (*TRIP_KEY, *_CURRENT)}
+_LATEST = ("amendment_id", "amended_at", "change_kind", TOTAL, "note")
+_MESSAGE = {name: AMENDMENT[name] for name in (*TRIP_KEY, *_LATEST)}
+_CURRENT = _MESSAGE | {"n_amendments": "bigint"}
 
 # The columns that each feed keeps while its rows wait for a partner.
 _WAITING = {
@@ -41,32 +44,39 @@ _PAIR_SCHEMA = (
 def keep_current_amendments(amendments: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
     """Upsert each trip's latest amendment, with the number of distinct ones that it has had.
 
-    Messages are logged in the checkpoint folder by their trip's pickup month. Each month that a
-    batch touches is then worked out from its log, so neither repeats nor order can matter.
+    Messages are logged in the checkpoint folder by their trip's pickup date. Only the trips that a
+    batch names are worked out again from the log, so neither repeats nor order can matter.
     """
-    spark, log = amendments.sparkSession, f"{checkpoint}/messages"
 
-    def upsert(arrived: DataFrame, batch_id: int) -> None:
-        months = [month for (month,) in append_batch(arrived, log, batch_id, TRIP_MONTH)]
+    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        others = balanced_join(stored, changed.select(*TRIP_KEY), TRIP_KEY, "left_anti")
+        return others.unionByName(changed.hint("rebalance", TRIP_DATE))
+
+    spark = amendments.sparkSession
+    sink = MergingSink.by_date(spark, checkpoint, upsert, table, _CURRENT)
+    log = History(spark, f"{checkpoint}/messages", _MESSAGE)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        arrived, dates = take_in(spark, batch, f"{checkpoint}/incoming")
         current = (
-            read_as(spark, log, ddl(_MESSAGE | BATCH_FOLDERS))
-            .where(F.col(TRIP_MONTH).isin(months))
-            .groupBy(*TRIP_KEY, TRIP_MONTH)
+            balanced_join(log.before(batch_id, dates), arrived.select(*TRIP_KEY), TRIP_KEY, "left_semi")
+            .unionByName(arrived)
+            .groupBy(*TRIP_KEY, TRIP_DATE)
             .agg(
-                latest_of(*_CURRENT).alias("latest"),
+                latest_of(*_LATEST).alias("latest"),
                 F.count_distinct("amendment_id").alias("n_amendments"),
             )
-            .select(*TRIP_KEY, "latest.*", "n_amendments", TRIP_MONTH)
         )
-        replace_partitions(current, table, TRIP_MONTH)
+        sink(current.select(*TRIP_KEY, "latest.*", "n_amendments", TRIP_DATE), batch_id)
+        log.append(arrived, batch_id)
 
     messages = amendments.where(all_present(TRIP_KEY)).select(*_MESSAGE)
-    return for_each_batch(with_trip_month(messages, PICKUP), checkpoint, upsert)
+    return for_each_batch(with_trip_date(messages, PICKUP), checkpoint, merge)
 
 
 def read_current_amendments(spark: SparkSession, table: str) -> DataFrame:
     """The latest amendment so far of every amended trip, voided ones included."""
-    return read_as(spark, table, ddl(_MESSAGE | {"n_amendments": "bigint"}))
+    return read_as(spark, table, ddl(_CURRENT))
 
 
 def pair_amendments(
@@ -78,41 +88,51 @@ def pair_amendments(
     is written by the batch that brings its second half.
 
     Without a watermark, a stream-to-stream join would hold every trip in the state store, with all
-    copies of one in a single task. Waiting rows are kept in Parquet below ``root`` instead, where a
-    batch reads only the drop-off months that it touches, and hot keys are spread over tasks.
+    copies of one in a single task. Waiting rows are kept in Parquet below ``root`` instead. A batch
+    reads only its own drop-off dates, and is one side of each join, so old rows never meet again.
     """
     spark = trips.sparkSession
+    claim_folder(spark, checkpoint, root)
+    trip_log, message_log = (History(spark, f"{root}/{feed}", own) for feed, own in _WAITING.items())
     is_timely = (to_seconds("received_at") - to_seconds(DROPOFF)).between(0, within)
 
-    def pair(arrived: DataFrame, batch_id: int) -> None:
-        touched = append_batch(arrived, f"{root}/waiting", batch_id, "feed", TRIP_MONTH)
-        is_new = F.col(BATCH) == batch_id
-        is_touched = F.col(TRIP_MONTH).isin([month for _, month in touched])
-        is_amended = F.col(TRIP_MONTH).isin([month for feed, month in touched if feed != "trips"])
-        # Older trips can only meet new amendments. Older amendments also expose repeated messages.
-        pairs = _pairs(
-            _waiting(spark, root, "trips").where(is_new | is_amended),
-            _waiting(spark, root, "amendments").where(is_touched & is_timely),
+    def as_change(messages: DataFrame) -> DataFrame:
+        new_total = F.col(TOTAL).alias("new_total")
+        return messages.where(is_timely).select(*TRIP_KEY, "amendment_id", "change_kind", new_total)
+
+    def as_original(rides: DataFrame) -> DataFrame:
+        return rides.select(*TRIP_KEY, MONTH, F.col(TOTAL).alias("old_total"))
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        arrived, dates = take_in(spark, batch, f"{checkpoint}/incoming")
+        new_trips, messages = (arrived.where(F.col("feed") == feed) for feed in _WAITING)
+        old_messages = message_log.before(batch_id, dates)
+        unseen = _unseen(messages.select(old_messages.columns), old_messages)
+        new_messages, amended_dates = take_in(spark, unseen, f"{checkpoint}/unseen")
+        all_trips = as_original(trip_log.before(batch_id, amended_dates)).union(as_original(new_trips))
+
+        pairs = balanced_join(all_trips, as_change(new_messages), TRIP_KEY).unionByName(
+            balanced_join(as_change(old_messages), as_original(new_trips), TRIP_KEY)
         )
-        write_table(pairs.where(is_new).drop(BATCH), f"{root}/pairs/{BATCH}={batch_id}")
+        matched = pairs.drop(*TRIP_KEY).withColumn("matched", F.lit(True))
+        write_table(matched, f"{root}/pairs/{BATCH}={batch_id}")
+        trip_log.append(new_trips, batch_id)
+        message_log.append(new_messages, batch_id)
 
     both = _as_feed(trips.where(all_present(TRIP_KEY)), "trips").unionByName(
         _as_feed(amendments, "amendments"), allowMissingColumns=True
     )
-    return for_each_batch(with_trip_month(both, DROPOFF), checkpoint, pair)
+    return for_each_batch(with_trip_date(both, DROPOFF), checkpoint, pair)
 
 
 def read_amendment_pairs(spark: SparkSession, root: str) -> DataFrame:
     """All pairs so far, and one unmatched row for each amendment that has found no trip yet."""
     pairs = read_as(spark, f"{root}/pairs", _PAIR_SCHEMA)
     unmatched = (
-        _waiting(spark, root, "amendments")
+        read_as(spark, f"{root}/amendments", ddl(_WAITING["amendments"]))
+        .join(pairs.select("amendment_id").distinct(), "amendment_id", "left_anti")
         .select("amendment_id", "change_kind", F.col(TOTAL).alias("new_total"))
         .withColumn("matched", F.lit(False))
-        .unionByName(pairs.drop(MONTH, "old_total"))
-        .groupBy("amendment_id", "change_kind", "new_total")
-        .agg(F.bool_or("matched").alias("matched"))
-        .where(~F.col("matched"))
     )
     return pairs.unionByName(unmatched, allowMissingColumns=True)
 
@@ -121,21 +141,8 @@ def _as_feed(rows: DataFrame, feed: str) -> DataFrame:
     return rows.select(*_WAITING[feed], F.lit(feed).alias("feed"))
 
 
-def _waiting(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    schema = ddl(_WAITING[feed] | BATCH_FOLDERS | {"feed": "string"})
-    return read_as(spark, f"{root}/waiting", schema).where(F.col("feed") == feed).drop("feed")
-
-
-def _pairs(trips: DataFrame, messages: DataFrame) -> DataFrame:
-    """The matching rows, each with the batch that brought its second half."""
-    trips = trips.withColumnsRenamed({TOTAL: "old_total", BATCH: "trip_batch"})
-    amendments = messages.groupBy(*_WAITING["amendments"]).agg(F.min(BATCH).alias("first_batch"))
-    return balanced_join(trips, amendments, TRIP_KEY).select(
-        "amendment_id",
-        "change_kind",
-        F.lit(True).alias("matched"),
-        MONTH,
-        "old_total",
-        F.col(TOTAL).alias("new_total"),
-        F.greatest("first_batch", "trip_batch").alias(BATCH),
-    )
+def _unseen(messages: DataFrame, old_messages: DataFrame) -> DataFrame:
+    """Each of ``messages`` once, unless it has come before."""
+    key = ["amendment_id"]
+    repeated = balanced_join(old_messages.select(key), messages.select(key), key, "left_semi")
+    return messages.distinct().join(repeated, key, "left_anti")

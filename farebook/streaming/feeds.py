@@ -5,8 +5,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from farebook.schema import AMENDMENT, MONTH, RAW_TRIP, ddl
+from farebook.operators.clean import cast_columns, find_columns, project, with_common_times
+from farebook.schema import AMENDMENT, MONTH, RAW_TRIP, REQUIRED_COLUMNS, ddl
 from farebook.sources.paths import resolve
 from farebook.sources.scratch import new_folder
 
@@ -15,19 +17,33 @@ from farebook.sources.scratch import new_folder
 _MONTH_IN_PATH = r"^.*[/=_]([0-9]{4}-(?:0[1-9]|1[0-2]))[/._]"
 
 
-def trip_stream(spark: SparkSession, landing: str, max_bytes: int | None = None) -> DataFrame:
+def trip_stream(
+    spark: SparkSession,
+    landing: str,
+    max_bytes: int | None = None,
+    schema: StructType | str | None = None,
+    fleet: str = "yellow",
+) -> DataFrame:
     """Raw trips from the Parquet files below ``landing``, at most ``max_bytes`` per batch.
 
+    ``schema`` declares the names and types that the ``fleet``'s files store, by default those of
+    :data:`farebook.schema.RAW_TRIP`. The rows are converted to that default after they are read. A
+    schema without a required column is refused, and other missing columns are null.
+
     A file without a ``file_month`` column takes the month from its path. If that names none either,
     a job that needs the month fails instead of misfiling the trips.
     """
+    stored = with_common_times(_file_stream(spark, landing, schema or ddl(RAW_TRIP), max_bytes), fleet)
+    find_columns(stored, REQUIRED_COLUMNS)
+    missing = RAW_TRIP.keys() - map(str.lower, stored.columns)
+    filled = stored.withColumns({name: F.lit(None).cast(RAW_TRIP[name]) for name in missing})
     path = F.col("_metadata.file_path")
     month = F.coalesce(
         MONTH,
         F.nullif(F.regexp_extract(path, _MONTH_IN_PATH, 1), F.lit("")),
         F.raise_error(F.concat(F.lit(f"no {MONTH} in the rows or the path of "), path)),
     )
-    return _file_stream(spark, landing, ddl(RAW_TRIP), max_bytes).withColumn(MONTH, month)
+    return cast_columns(project(filled.withColumn(MONTH, month), list(RAW_TRIP)), RAW_TRIP)
 
 
 def amendment_stream(spark: SparkSession, landing: str, max_bytes: int | None = None) -> DataFrame:
@@ -63,7 +79,7 @@ def replay(
 
 
 def _file_stream(
-    spark: SparkSession, landing: str, schema: str, max_bytes: int | None
+    spark: SparkSession, landing: str, schema: StructType | str, max_bytes: int | None
 ) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     # By default Spark ignores a file that is dated a week before the newest that it has seen.

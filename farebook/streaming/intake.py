@@ -1,5 +1,8 @@
 """Streams that pass trips on: cleaned, without repeats, or sorted by lateness."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,15 +11,17 @@ from farebook.functions.money import dollars_or_zero, sum_cents
 from farebook.functions.trips import pickup_date, pickup_month
 from farebook.functions.wallclock import month_start
 from farebook.operators.clean import clean_trips
+from farebook.operators.joins import balanced_join
 from farebook.schema import CLEAN_TRIP, MONTH, PICKUP, RAW_TRIP, TOTAL, TRIP_KEY, ddl
 from farebook.sources.parquet import read_as, replace_partitions
 from farebook.streaming.state import (
     BATCH,
-    BATCH_FOLDERS,
-    TRIP_MONTH,
-    append_batch,
+    TRIP_DATE,
+    History,
+    claim_folder,
     for_each_batch,
-    with_trip_month,
+    take_in,
+    with_trip_date,
 )
 
 # Records that agree in these columns are the same bill.
@@ -27,8 +32,7 @@ ON_TIME, LATE, QUARANTINED = "trips", "adjustments", "quarantine"
 
 def clean_continuously(trips: DataFrame, zone: str, checkpoint: str) -> DataStreamWriter:
     """Append cleaned trips to ``zone``, by month. Spark's file sink commits each batch once."""
-    writer = clean_trips(trips, [MONTH]).writeStream.format("parquet").partitionBy(MONTH)
-    return writer.options(path=zone, checkpointLocation=checkpoint)
+    return _append_files(clean_trips(trips, [MONTH]), zone, checkpoint, MONTH)
 
 
 def read_cleaned(spark: SparkSession, zone: str) -> DataFrame:
@@ -36,28 +40,53 @@ def read_cleaned(spark: SparkSession, zone: str) -> DataFrame:
     return read_as(spark, zone, ddl(CLEAN_TRIP | {MONTH: "string"}))
 
 
+def clean_fleets(fleets: Mapping[str, DataFrame], zone: str, checkpoint: str) -> DataStreamWriter:
+    """Append the cleaned trips of each fleet's stream to one table, by fleet and month.
+
+    The checkpoint belongs to this set of fleets, in whatever order they are given.
+    """
+    cleaned = [
+        clean_trips(fleets[name], [MONTH]).withColumn("fleet", F.lit(name)) for name in sorted(fleets)
+    ]
+    return _append_files(reduce(DataFrame.union, cleaned), zone, checkpoint, "fleet", MONTH)
+
+
+def read_fleets(spark: SparkSession, zone: str) -> DataFrame:
+    """The trips of all batches that :func:`clean_fleets` has committed."""
+    return read_as(spark, zone, ddl({"fleet": "string"} | CLEAN_TRIP | {MONTH: "string"}))
+
+
+def _append_files(rows: DataFrame, table: str, checkpoint: str, *folders: str) -> DataStreamWriter:
+    claim_folder(rows.sparkSession, checkpoint, table)
+    writer = rows.writeStream.format("parquet").partitionBy(*folders)
+    return writer.options(path=table, checkpointLocation=checkpoint)
+
+
 def dedupe_bills(trips: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
     """Append each bill to ``table`` when it is first seen, however long before its next copy.
 
-    The table is its own memory. Copies share their pickup time, so a batch is compared only with
-    the stored bills of its pickup months. One aggregation does that; unlike a join, it treats nulls
-    as equal and folds a burst of one record before the shuffle.
+    The table is its own memory. Copies share their pickup time, so a batch reads only the stored
+    bills of its pickup dates, and keeps only those of its own trips. One aggregation then compares
+    them; unlike a join, it treats nulls as equal and folds a burst of one record before the shuffle.
     """
     spark = trips.sparkSession
+    claim_folder(spark, checkpoint, table)
+    passed_on = History(spark, table, BILL)
+    trip_hash = F.xxhash64(*TRIP_KEY).alias("trip_hash")
 
-    def append_unseen(arrived: DataFrame, batch_id: int) -> None:
-        months = [month for (month,) in arrived.select(TRIP_MONTH).distinct().collect()]
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        arrived, dates = take_in(spark, batch, f"{checkpoint}/incoming")
+        stored = passed_on.before(batch_id, dates).select("*", trip_hash)
         unseen = (
-            read_as(spark, table, ddl(BILL | BATCH_FOLDERS))
-            .where((F.col(BATCH) < batch_id) & F.col(TRIP_MONTH).isin(months))
-            .unionByName(arrived.withColumn(BATCH, F.lit(batch_id)))
-            .groupBy(*BILL, TRIP_MONTH)
-            .agg(F.min(BATCH).alias(BATCH))
-            .where(F.col(BATCH) == batch_id)
+            balanced_join(stored, arrived.select(trip_hash), ["trip_hash"], "left_semi")
+            .unionByName(arrived, allowMissingColumns=True)
+            .groupBy(*BILL, TRIP_DATE)
+            .agg(F.count("trip_hash").alias("n_stored"))
+            .where(F.col("n_stored") == 0)
         )
-        append_batch(unseen.drop(BATCH), table, batch_id, TRIP_MONTH)
+        passed_on.append(unseen, batch_id)
 
-    return for_each_batch(with_trip_month(trips.select(*BILL), PICKUP), checkpoint, append_unseen)
+    return for_each_batch(with_trip_date(trips.select(*BILL), PICKUP), checkpoint, append_unseen)
 
 
 def read_bills(spark: SparkSession, table: str) -> DataFrame:
@@ -72,6 +101,7 @@ def route_by_lateness(trips: DataFrame, root: str, checkpoint: str) -> DataStrea
     and those dated after their file are quarantined. One write feeds all three, into folders named
     after the batch, so a repeated batch replaces its own rows.
     """
+    claim_folder(trips.sparkSession, checkpoint, root)
     driven, filed = pickup_month(), month_start(MONTH)
     output = F.when(driven == filed, ON_TIME).when(driven < filed, LATE).otherwise(QUARANTINED)
 

@@ -36,6 +36,22 @@ def stream_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.read_cleaned(spark, zone)
 
 
+def stream_mixed_schema_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trip table, filled from two fleets whose arriving files differ in names and types."""
+    root = new_folder(spark, "stream")
+    tables = {"yellow": dataset.yellow_trips(spark, data_dir), "green": dataset.green_trips(spark, data_dir)}
+
+    def job() -> DataStreamWriter:
+        fleets = {
+            fleet: trip_stream(spark, f"{root}/{fleet}", schema=table.schema, fleet=fleet)
+            for fleet, table in tables.items()
+        }
+        return intake.clean_fleets(fleets, f"{root}/output", f"{root}/checkpoint")
+
+    replay(spark, {f"{root}/{fleet}": table for fleet, table in tables.items()}, job)
+    return intake.read_fleets(spark, f"{root}/output")
+
+
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bill once, however often and in whichever files it was sent."""
     table = _replay_trips(spark, data_dir, intake.dedupe_bills, *intake.BILL)

@@ -1,31 +1,40 @@
 """Streams that keep totals current: per day, per sliding hour and per spell of pickups."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farebook.functions.money import dollars, sum_cents, sum_dollars
 from farebook.functions.numbers import all_present, floor_div
 from farebook.functions.wallclock import HOUR, MINUTE, from_seconds, to_seconds
+from farebook.operators.running import with_run_start
 from farebook.operators.zones import zone_lookup
-from farebook.schema import MONTH, ORIGIN, PICKUP, TOTAL
+from farebook.schema import MONTH, ORIGIN, PICKUP, TOTAL, ddl
+from farebook.sources.months import in_months
 from farebook.sources.parquet import empty_table, read_as
 from farebook.sources.warehouse import WarehouseTable
-from farebook.streaming.state import TRIP_MONTH, MergingSink, for_each_batch, with_trip_month
-
-_WINDOW_SCHEMA = (
-    "borough string, window_start timestamp_ntz, window_end timestamp_ntz, "
-    f"n_trips bigint, amount double, {TRIP_MONTH} int"
+from farebook.streaming.state import (
+    TRIP_DATE,
+    MergingSink,
+    claim_table,
+    for_each_batch,
+    with_trip_date,
 )
 
-_SPELL_SCHEMA = (
-    f"{ORIGIN} bigint, first bigint, last bigint, n_trips bigint, cents bigint, zone_group int"
-)
+MAX_PAUSE = 15 * MINUTE
+
+_WINDOW = {
+    "borough": "string",
+    "window_start": "timestamp_ntz",
+    "window_end": "timestamp_ntz",
+    "n_trips": "bigint",
+    "amount": "double",
+}
 
-# A spell may last for months, so spells are stored by groups of zones rather than by time.
-_ZONE_GROUPS = 16
+_SPELL = dict.fromkeys((ORIGIN, "first", "last", "n_trips", "cents"), "bigint")
 
 
 def keep_daily_totals(trips: DataFrame, table: WarehouseTable, checkpoint: str) -> DataStreamWriter:
@@ -44,7 +53,15 @@ def keep_daily_totals(trips: DataFrame, table: WarehouseTable, checkpoint: str)
         .agg(F.count("*").alias("n_trips"), sum_dollars(TOTAL).alias("sum_amount_by_day"))
     )
     table.create_if_missing(empty_table(spark, totals.schema))
-    sink = MergingSink(spark, checkpoint, MONTH, upsert, table.read, table.replace_months)
+    claim_table(spark, checkpoint, table)
+    sink = MergingSink(
+        spark,
+        checkpoint,
+        MONTH,
+        upsert,
+        read=lambda months: table.read().where(in_months(months)),
+        publish=table.replace_months,
+    )
     return for_each_batch(totals, checkpoint, sink)
 
 
@@ -67,12 +84,13 @@ def keep_borough_windows(
     def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return (
             stored.unionByName(arrived)
-            .groupBy("borough", "window_start", "window_end", TRIP_MONTH)
+            .groupBy("borough", "window_start", "window_end", TRIP_DATE)
             .agg(F.sum("n_trips").alias("n_trips"), sum_dollars("amount").alias("amount"))
+            .hint("rebalance", TRIP_DATE)
         )
 
     spark = trips.sparkSession
-    sink = MergingSink.for_folder(spark, checkpoint, TRIP_MONTH, add_up, table, _WINDOW_SCHEMA)
+    sink = MergingSink.by_date(spark, checkpoint, add_up, table, _WINDOW)
 
     def merge(pickups: DataFrame, batch_id: int) -> None:
         figures = (
@@ -85,7 +103,7 @@ def keep_borough_windows(
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
             .drop("window")
         )
-        sink(with_trip_month(figures, "window_start"), batch_id)
+        sink(with_trip_date(figures, "window_start"), batch_id)
 
     timed = trips.where(F.col(PICKUP).isNotNull()).select(ORIGIN, PICKUP, TOTAL)
     return for_each_batch(timed, checkpoint, merge)
@@ -93,59 +111,60 @@ def keep_borough_windows(
 
 def read_borough_windows(spark: SparkSession, table: str) -> DataFrame:
     """The figures so far, one row per borough and window that holds a pickup."""
-    return read_as(spark, table, _WINDOW_SCHEMA).drop(TRIP_MONTH)
+    return read_as(spark, table, ddl(_WINDOW))
 
 
 def keep_zone_spells(
-    trips: DataFrame, table: str, checkpoint: str, max_pause: int = 15 * MINUTE
+    trips: DataFrame, table: str, checkpoint: str, max_pause: int = MAX_PAUSE
 ) -> DataStreamWriter:
     """Maintain each zone's spells: runs of pickups at most ``max_pause`` seconds apart.
 
     Spark's session windows need a watermark, after which a late pickup can no longer unite two
     spells. Here the table is the state. A batch is first folded into slots too short to hold a
     pause, so a zone's work depends on the time covered and not on how busy it is.
+
+    A spell may last for months, so it is stored in one part per date, and a batch rewrites only the
+    dates that it has pickups on. :func:`read_zone_spells` puts the parts together.
     """
 
     def unite(stored: DataFrame, fragments: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(ORIGIN).orderBy("first", "last")
-        reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.col("first") - reached <= max_pause
-        return (
-            stored.unionByName(fragments)
-            .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
-            .withColumn("first", F.max("opens").over(in_order))
-            .groupBy("zone_group", ORIGIN, "first")
-            .agg(
-                F.max("last").alias("last"),
-                F.sum("n_trips").alias("n_trips"),
-                F.sum("cents").alias("cents"),
-            )
-        )
+        parts = _united(stored.unionByName(fragments), [TRIP_DATE, ORIGIN], max_pause)
+        return parts.hint("rebalance", TRIP_DATE)
 
-    spark = trips.sparkSession
-    sink = MergingSink.for_folder(spark, checkpoint, "zone_group", unite, table, _SPELL_SCHEMA)
+    sink = MergingSink.by_date(trips.sparkSession, checkpoint, unite, table, _SPELL)
 
     def merge(pickups: DataFrame, batch_id: int) -> None:
-        fragments = pickups.groupBy(ORIGIN, floor_div("second", max_pause + 1).alias("slot")).agg(
-            F.min("second").alias("first"),
-            F.max("second").alias("last"),
+        slot = floor_div(to_seconds(PICKUP), max_pause + 1).alias("slot")
+        fragments = pickups.groupBy(TRIP_DATE, ORIGIN, slot).agg(
+            to_seconds(F.min(PICKUP)).alias("first"),
+            to_seconds(F.max(PICKUP)).alias("last"),
             F.count("*").alias("n_trips"),
             sum_cents(TOTAL).alias("cents"),
         )
-        zone_group = F.pmod(F.hash(ORIGIN), F.lit(_ZONE_GROUPS))
-        sink(fragments.drop("slot").withColumn("zone_group", zone_group), batch_id)
+        sink(fragments.drop("slot"), batch_id)
 
-    located = trips.where(all_present([ORIGIN, PICKUP]))
-    pickups = located.select(ORIGIN, to_seconds(PICKUP).alias("second"), TOTAL)
-    return for_each_batch(pickups, checkpoint, merge)
+    located = trips.where(all_present([ORIGIN, PICKUP])).select(ORIGIN, PICKUP, TOTAL)
+    return for_each_batch(with_trip_date(located, PICKUP), checkpoint, merge)
 
 
-def read_zone_spells(spark: SparkSession, table: str) -> DataFrame:
-    """The spells so far, including those that a later pickup may still extend."""
-    return read_as(spark, table, _SPELL_SCHEMA).select(
+def read_zone_spells(spark: SparkSession, table: str, max_pause: int = MAX_PAUSE) -> DataFrame:
+    """The spells so far, also those that may still grow. Give the stream's own ``max_pause``."""
+    return _united(read_as(spark, table, ddl(_SPELL)), [ORIGIN], max_pause).select(
         ORIGIN,
         from_seconds("first").alias("first_pickup"),
         from_seconds("last").alias("last_pickup"),
         "n_trips",
         dollars("cents").alias("amount"),
     )
+
+
+def _united(parts: DataFrame, group: Sequence[str], max_pause: int) -> DataFrame:
+    return (
+        with_run_start(parts, group, max_pause)
+        .groupBy(*group, F.col("run_start").alias("first"))
+        .agg(
+            F.max("last").alias("last"),
+            F.sum("n_trips").alias("n_trips"),
+            F.sum("cents").alias("cents"),
+        )
+    )

@@ -2,32 +2,59 @@
 
 No row is ever too late, so nothing may be forgotten. Spark's state store would then keep the whole
 history on the executors, and load it again whenever one is lost. A table costs nothing while it
-rests, and a batch reads only the folders that its own rows point to.
+rests, and a batch lists and reads only the folders of the dates that its own rows point to.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farebook.sources.parquet import read_as, replace_partitions, store, write_table
-from farebook.sources.paths import exists, touch
+from farebook.schema import ddl
+from farebook.sources.parquet import empty_table, read_as, replace_partitions, write_table
+from farebook.sources.paths import exists, holds_data, partition_entries, read_text, write_text
+from farebook.sources.scratch import unique_name
+from farebook.sources.warehouse import WarehouseTable
 
 BATCH = "batch"
-TRIP_MONTH = "trip_month"
+TRIP_DATE = "trip_date"
 
-# The folder columns of a table that grows by batch and is searched by month.
-BATCH_FOLDERS = {BATCH: "bigint", TRIP_MONTH: "int"}
+# A date that this many batches have added to is rewritten as one folder.
+MOST_BATCH_FOLDERS = 32
 
-# Gives the new content of some partitions from their stored rows and a batch's changes.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+def with_trip_date(df: DataFrame, time: Column | str) -> DataFrame:
+    """Add the date of ``time`` as a number such as 20240131, or 0 for a null time."""
+    number = F.year(time) * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
+    return df.withColumn(TRIP_DATE, F.coalesce(number, F.lit(0)))
 
-def with_trip_month(df: DataFrame, time: str) -> DataFrame:
-    """Add the calendar month of ``time`` as a number such as 202401, or 0 for a null time."""
-    return df.withColumn(TRIP_MONTH, F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0)))
+
+def claim_folder(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Tie ``output`` to the stream of ``checkpoint``, or refuse if it holds another's rows.
+
+    A new checkpoint numbers its batches from 0 again, and so would replace or skip stored ones.
+    """
+    stream_id, owner = _stream_id(spark, checkpoint), read_text(spark, f"{output}/_STREAM")
+    if owner != stream_id:
+        if owner or holds_data(spark, output):
+            raise ValueError(f"{output} is not the output of the stream at {checkpoint}")
+        write_text(spark, f"{output}/_STREAM", stream_id)
+
+
+def claim_table(spark: SparkSession, checkpoint: str, table: WarehouseTable) -> None:
+    """As :func:`claim_folder`. A database has no place for the owner, so the checkpoint keeps it."""
+    if read_text(spark, f"{checkpoint}/table") != table.name:
+        if not table.read().isEmpty():
+            raise ValueError(f"{table.name} is not the output of the stream at {checkpoint}")
+        write_text(spark, f"{checkpoint}/table", table.name)
+
+
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    if not read_text(spark, f"{checkpoint}/stream"):
+        write_text(spark, f"{checkpoint}/stream", unique_name("stream"))
+    return read_text(spark, f"{checkpoint}/stream")
 
 
 def for_each_batch(
@@ -38,61 +65,112 @@ def for_each_batch(
     return writer.foreachBatch(sink)
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int, *partition_by: str) -> list[Row]:
-    """Add ``rows`` to ``table`` in a folder of their batch, which a repeat of the batch replaces.
+def take_in(
+    spark: SparkSession, batch: DataFrame, folder: str, partition: str = TRIP_DATE
+) -> tuple[DataFrame, list]:
+    """``batch`` as stored in ``folder``, and the values of ``partition`` that it touches.
+
+    Storing a batch evaluates it once, and lets the steps after it run with adaptive execution.
+    """
+    seen = Observation()
+    write_table(batch.observe(seen, F.collect_set(partition).alias("touched")), folder)
+    return read_as(spark, folder, batch.schema), seen.get["touched"]
+
+
+def read_dates(
+    spark: SparkSession, table: str, columns: Mapping[str, str], dates: Collection[int]
+) -> DataFrame:
+    """The ``columns`` and ``trip_date`` of some dates of a table, without listing the others."""
+    schema = columns | {TRIP_DATE: "int"}
+    stored = partition_entries(spark, table, TRIP_DATE, dates)
+    if not stored:
+        return empty_table(spark, ddl(schema))
+    reader = spark.read.schema(ddl(schema)).option("basePath", table)
+    return reader.parquet(*[f"{table}/{TRIP_DATE}={date}" for date in stored]).select(*schema)
+
 
-    Returns one row for each of the folders below it.
+@dataclass(frozen=True)
+class History:
+    """A table that only grows: a folder per date, and in it one per batch that added rows.
+
+    A batch that is repeated after a crash replaces its own folders, and never sees them.
     """
-    stored = store(rows, f"{table}/{BATCH}={batch_id}", *partition_by)
-    return stored.select(*partition_by).distinct().collect()
+
+    spark: SparkSession
+    table: str
+    columns: Mapping[str, str]
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch."""
+        dated = rows.select(*self.columns, TRIP_DATE).hint("rebalance", TRIP_DATE)
+        replace_partitions(dated.withColumn(BATCH, F.lit(batch_id)), self.table, TRIP_DATE, BATCH)
+
+    def before(self, batch_id: int, dates: Collection[int]) -> DataFrame:
+        """The rows that earlier batches added on ``dates``, after compacting the crowded ones."""
+        self._finish_compaction()
+        for date, folders in partition_entries(self.spark, self.table, TRIP_DATE, dates).items():
+            if len(folders) > MOST_BATCH_FOLDERS:
+                rows = self._read(batch_id, [date]).withColumn(BATCH, F.lit(batch_id - 1))
+                write_table(rows.hint("rebalance"), f"{self.table}/_compaction/rows")
+                write_text(self.spark, f"{self.table}/_compaction/date", str(date))
+                self._finish_compaction()
+        return self._read(batch_id, dates)
+
+    def _read(self, batch_id: int, dates: Collection[int]) -> DataFrame:
+        stored = read_dates(self.spark, self.table, self.columns | {BATCH: "bigint"}, dates)
+        return stored.where(F.col(BATCH) < batch_id).drop(BATCH)
+
+    def _finish_compaction(self) -> None:
+        """Put a date's staged copy in place. Until that is noted as done, it can be done again."""
+        staged = f"{self.table}/_compaction"
+        if date := read_text(self.spark, f"{staged}/date"):
+            rows = read_as(self.spark, f"{staged}/rows", ddl(self.columns | {BATCH: "bigint"}))
+            write_table(rows, f"{self.table}/{TRIP_DATE}={int(date)}", BATCH)
+            write_text(self.spark, f"{staged}/date", "")
 
 
 @dataclass(frozen=True)
 class MergingSink:
     """Merges each batch into the partitions of a table that it touches, exactly once.
 
-    The merged partitions are staged in the checkpoint folder before any is replaced. A batch that
-    is repeated after a crash publishes the staged rows again instead of merging a second time.
+    ``combine`` gives the new content of those partitions from their stored rows and the batch. It is
+    staged in the checkpoint folder before any partition is replaced. A batch that is repeated after
+    a crash publishes the staged rows again instead of merging a second time.
     """
 
     spark: SparkSession
     checkpoint: str
     partition: str
-    combine: Combine
-    read: Callable[[], DataFrame]
+    combine: Callable[[DataFrame, DataFrame], DataFrame]
+    read: Callable[[list], DataFrame]
     publish: Callable[[DataFrame, list], None]
 
     @classmethod
-    def for_folder(
+    def by_date(
         cls,
         spark: SparkSession,
         checkpoint: str,
-        partition: str,
-        combine: Combine,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
         table: str,
-        schema: str,
+        columns: Mapping[str, str],
     ) -> "MergingSink":
-        """A sink for the Parquet table at ``table``."""
+        """A sink for the Parquet table at ``table``, which has a folder per date."""
+        claim_folder(spark, checkpoint, table)
         return cls(
             spark,
             checkpoint,
-            partition,
+            TRIP_DATE,
             combine,
-            read=lambda: read_as(spark, table, schema),
-            publish=lambda rows, _: replace_partitions(rows, table, partition),
+            read=lambda dates: read_dates(spark, table, columns, dates),
+            publish=lambda rows, _: replace_partitions(rows, table, TRIP_DATE),
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        incoming, staged = f"{self.checkpoint}/incoming", f"{self.checkpoint}/staged"
-        # Storing the batch evaluates it once, and lets the merge run with adaptive execution.
-        seen = Observation()
-        write_table(batch.observe(seen, F.collect_set(self.partition).alias("touched")), incoming)
-        if not (touched := seen.get["touched"]):
+        arrived, touched = take_in(self.spark, batch, f"{self.checkpoint}/changes", self.partition)
+        if not touched:
             return
-        marker = f"{staged}/_BATCH_{batch_id}"
-        if not exists(self.spark, marker):
-            stored = self.read().where(F.col(self.partition).isin(touched))
-            merged = self.combine(stored, read_as(self.spark, incoming, batch.schema))
-            write_table(merged.hint("rebalance", self.partition), staged)
-            touch(self.spark, marker)
+        staged = f"{self.checkpoint}/staged"
+        if not exists(self.spark, marker := f"{staged}/_BATCH_{batch_id}"):
+            write_table(self.combine(self.read(touched), arrived), staged)
+            write_text(self.spark, marker, "")
         self.publish(read_as(self.spark, staged, batch.schema), touched)

@@ -1,16 +1,19 @@
 """The streaming jobs batch by batch, across restarts and crashes."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from farebook.schema import AMENDMENT, RAW_TRIP
+from farebook.schema import AMENDMENT, RAW_TRIP, REQUIRED_COLUMNS, ddl
+from farebook.sources.dataset import taxi_zones
+from farebook.sources.parquet import write_table
 from farebook.sources.scratch import unique_name
 from farebook.sources.warehouse import CatalogTable
-from farebook.streaming import amendments, feeds, intake, queries, rollups
+from farebook.streaming import amendments, feeds, intake, queries, rollups, state
 from farebook.streaming.feeds import amendment_stream, drain, trip_stream
 from tests.support import NAN, amendment, assert_equals_sql, data_files, rows, trip, write_file
 
@@ -142,6 +145,89 @@ def test_either_half_of_a_pair_may_come_first(spark, trips, changes, output, che
     assert run() == [(1, True), (2, True)]
 
 
+def test_files_are_read_in_their_declared_types_and_then_converted(spark, trips, output, checkpoint):
+    stored = {name: RAW_TRIP[name] for name in REQUIRED_COLUMNS} | {"passenger_count": "bigint"}
+    write_file(f"{trips.path}/2024-02.parquet", [trip(passenger_count=3)], stored)
+    drain(intake.clean_continuously(trip_stream(spark, trips.path, None, ddl(stored)), output, checkpoint))
+    assert rows(intake.read_cleaned(spark, output), "passenger_count", "file_month") == [(3, "2024-02")]
+    with pytest.raises(ValueError, match="missing required columns: mta_tax"):
+        trip_stream(spark, trips.path, None, ddl(stored).replace("mta_tax", "other"))
+
+
+@pytest.fixture
+def jobs(spark, awkward_dir, trips, changes, output):
+    """Each job as a function of its checkpoint. It takes one file of each feed per batch."""
+    rides, messages = trip_stream(spark, trips.path, 1), amendment_stream(spark, changes.path, 1)
+    table, zones = CatalogTable(spark, unique_name("totals"), output), taxi_zones(spark, awkward_dir)
+    return {
+        "clean": partial(intake.clean_continuously, rides, output),
+        "dedupe": partial(intake.dedupe_bills, rides, output),
+        "route": partial(intake.route_by_lateness, rides, output),
+        "totals": partial(rollups.keep_daily_totals, rides, table),
+        "windows": partial(rollups.keep_borough_windows, rides, zones, output),
+        "spells": partial(rollups.keep_zone_spells, rides, output),
+        "current": partial(amendments.keep_current_amendments, messages, output),
+        "pairs": partial(amendments.pair_amendments, rides, messages, output),
+    }
+
+
+@pytest.mark.parametrize("name", "clean dedupe route totals windows spells current pairs".split())
+def test_a_second_stream_may_not_write_to_a_used_output(jobs, trips, changes, output, checkpoint, name):
+    trips.deliver(trip())
+    changes.deliver(amendment(1, trip()))
+    drain(jobs[name](checkpoint))
+    files = data_files(output)
+    with pytest.raises(ValueError, match="not the output of the stream"):
+        drain(jobs[name](f"{checkpoint}_new"))
+    assert files and data_files(output) == files
+
+
+def shuffled_rows(spark, job):
+    """Run ``job``, and count the rows that its tasks wrote to shuffles."""
+    query = job.trigger(availableNow=True).start()
+    query.awaitTermination()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = [tracker.getJobInfo(number) for number in tracker.getJobIdsForGroup(query.runId)]
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("name", ["dedupe", "spells", "current", "pairs"])
+def test_a_batch_shuffles_no_more_after_twenty_days_than_after_two(
+    spark, jobs, trips, changes, checkpoint, name
+):
+    def run(days, zones):
+        rides = {100 * day + zone: trip(f"2024-01-{day:02}", route=(zone, 1)) for day in days for zone in zones}
+        trips.deliver(*rides.values())
+        changes.deliver(*[amendment(number, ride) for number, ride in rides.items()])
+        return shuffled_rows(spark, jobs[name](checkpoint))
+
+    run([1, 2], range(30))
+    early = run([2], [29, 30])
+    run(range(3, 21), range(30))
+    assert 0 < run([20], [29, 30]) <= early < 150
+
+
+def test_a_crowded_date_is_compacted_even_if_that_stops_midway(spark, output, monkeypatch):
+    history = state.History(spark, output, {"id": "bigint"})
+    for batch_id in range(4):
+        history.append(spark.range(batch_id, batch_id + 1).selectExpr("*", "7 AS trip_date"), batch_id)
+
+    def stop_after_clearing(df, path, *folders):
+        write_table(df.limit(0) if folders else df, path, *folders)
+        if folders:
+            raise OSError("power cut")
+
+    with monkeypatch.context() as changed, pytest.raises(OSError):
+        changed.setattr(state, "MOST_BATCH_FOLDERS", 3)
+        changed.setattr(state, "write_table", stop_after_clearing)
+        history.before(4, [7])
+    assert rows(history.before(4, [7, 8]), "id") == [(0,), (1,), (2,), (3,)]
+    assert len(data_files(f"{output}/trip_date=7")) == 1
+    assert spark.read.parquet(output).count() == 4
+
+
 @pytest.fixture
 def crash_before_commit(monkeypatch):
     """Makes the second batch fail after all its output is written, so that it has to run again."""
