@@ -15,7 +15,9 @@ from farebook.catalog import named_queries
 from farebook.operators.views import TRIPS_VIEW, run_sql
 from farebook.plans import backfill, csv_import, layout, monthly, nightly, restart, stages
 from farebook.plans.amendments import merge_amendments
+from farebook.plans.compaction import compact_months
 from farebook.plans.curation import curate_trips
+from farebook.plans.publishing import publish_issues
 from farebook.quality.validation import validate_trips
 from farebook.schema import FLEET_TIMES
 from farebook.session import open_session
@@ -43,6 +45,8 @@ _OPTIONS = {
     "jdbc-properties": {"help": "JSON file with connection properties such as user and password"},
     "journal": {"help": "folder that records the finished stages"},
     "load-log": {"help": "folder that records the loaded issues"},
+    "audit-log": {"help": "folder that records the outcome of each offered issue"},
+    "rows-per-file": {"type": int, "default": 1_000_000, "help": "most rows in one file"},
     "run-date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "quarantine": {"help": "folder for the rows that are set aside"},
     "amendments": {"help": "Parquet amendments"},
@@ -63,7 +67,7 @@ _TRIP_STREAM = "every max-bytes schema fleet"
 
 # The options that name what a command reads, and those that name what it writes.
 _INPUTS = ("source", "amendments", "zones", "data")
-_OUTPUTS = ("target", "quarantine", "output", "checkpoint", "journal", "load_log", "warehouse")
+_OUTPUTS = "target quarantine output checkpoint journal load_log audit_log warehouse".split()
 
 _COMMANDS: dict[str, tuple[Command, list[str], list[str]]] = {}
 
@@ -122,6 +126,18 @@ def _nightly(spark: SparkSession, args: Arguments) -> None:
     nightly.run_nightly(args.run_date, issues, _table(spark, args), args.load_log)
 
 
+@_command("publish", "data table warehouse audit-log", "jdbc-properties")
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Audit the issues that are new, and load the daily totals of those that pass."""
+    publish_issues(yellow_issues(spark, args.data), _table(spark, args), args.audit_log)
+
+
+@_command("compact", "target months", "rows-per-file")
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the small files of closed months as a few, in order of pickup time."""
+    compact_months(spark, args.target, args.months, args.rows_per_file)
+
+
 @_command("backfill", "source months target")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Clean months with differing schemas into one table; the source holds {month}."""

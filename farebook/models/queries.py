@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebook.models import anomalies, duration, forecast, profiles, tariff, tips
-from farebook.sources.dataset import taxi_zones, yellow_trips
+from farebook.models import anomalies, duration, forecast, meters, profiles, tariff, tips
+from farebook.sources.dataset import meter_inspections, meter_trips, taxi_zones, yellow_trips
 
 TRAINING_CUTOFF = date(2024, 3, 1)
 FORECAST_START = date(2024, 3, 18)
+INSPECTION_CUTOFF = date(2024, 5, 1)
 
 
 def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +51,11 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip's distance, duration and charges are for its route."""
     return anomalies.anomaly_scores(yellow_trips(spark, data_dir), taxi_zones(spark, data_dir))
+
+
+def meter_failure_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = INSPECTION_CUTOFF
+) -> DataFrame:
+    """Every meter's chance of failing an inspection, so that inspectors know which to call in."""
+    log, inspections = meter_trips(spark, data_dir), meter_inspections(spark, data_dir)
+    return meters.rate_meters(log, yellow_trips(spark, data_dir), inspections, cutoff)

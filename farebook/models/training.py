@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,14 @@ def hour_of_day_type(time: str) -> Column:
     return F.hour(time) + F.when(F.weekday(time) >= 5, 24).otherwise(0)
 
 
+def fit_to_convergence(learner: Estimator, examples: DataFrame) -> Model:
+    """Fit an iterative linear ``learner`` until it has settled, or fail."""
+    fitted = learner.setTol(_TOLERANCE).setMaxIter(_MOST_ITERATIONS).fit(examples)
+    if fitted.summary.totalIterations >= _MOST_ITERATIONS:
+        raise RuntimeError(f"the fit has not converged after {_MOST_ITERATIONS} iterations")
+    return fitted
+
+
 def fit_on_cells(
     cells: DataFrame, categories: Sequence[str], learner: Estimator
 ) -> PipelineModel | None:
@@ -47,9 +55,7 @@ def fit_on_cells(
         categoricalCols=list(categories),
         outputCol="features",
     )
-    fitted = learner.setTol(_TOLERANCE).setMaxIter(_MOST_ITERATIONS).fit(hasher.transform(cells))
-    if fitted.summary.totalIterations >= _MOST_ITERATIONS:
-        raise RuntimeError(f"the fit has not converged after {_MOST_ITERATIONS} iterations")
+    fitted = fit_to_convergence(learner, hasher.transform(cells))
     release(cells)
     # A fresh model drags its training summary, and so the session, into every scoring task.
     path = f"{new_folder(cells.sparkSession, 'model')}/fitted"

@@ -10,6 +10,7 @@ from farebook.operators.totals import amount_by_day, daily_totals
 from farebook.plans import amendments, backfill, csv_import, layout, nightly, reissues, restart
 from farebook.plans.curation import curate_trips
 from farebook.plans.monthly import run_months
+from farebook.plans.publishing import publish_issues
 from farebook.plans.stages import run_compute, run_ingest, run_load, run_transform
 from farebook.schema import CLEAN_TRIP, DAILY_TOTAL, FLEET_TIMES, MONTH, TRIP_KEY, ddl
 from farebook.sources import dataset
@@ -147,6 +148,17 @@ def warehouse_upsert_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reissues.merge_reissued_totals(issues, table)
 
 
+def warehouse_audited_publish(
+    spark: SparkSession, data_dir: str, schema: str = "PUBLIC"
+) -> DataFrame:
+    """The audit log of offering every published issue to a new warehouse table in ``schema``."""
+    root = _new_lake(spark).root
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", args={"name": schema})
+    name = f"{schema}.{unique_name('daily_totals')}"
+    table = CatalogTable(spark, name, f"{root}/warehouse/{schema}/daily_totals")
+    return publish_issues(dataset.yellow_issues(spark, data_dir), table, f"{root}/audit_log")
+
+
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the latest issue of a month added or removed."""
     return reissues.reissue_diff(dataset.yellow_issues(spark, data_dir))

@@ -2,9 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebook.reports import daily, demand, estimates, fares, revenue, routes, sampling, timeline
+from farebook.reports import (
+    cabs,
+    daily,
+    demand,
+    estimates,
+    fares,
+    revenue,
+    routes,
+    sampling,
+    timeline,
+)
 from farebook.schema import MONTH, TOTAL, TRIP_KEY, VENDOR
-from farebook.sources.dataset import green_trips, taxi_zones, yellow_trips
+from farebook.sources.dataset import green_trips, meter_trips, taxi_zones, yellow_trips
 from farebook.sources.parquet import store
 from farebook.sources.scratch import new_folder
 
@@ -126,3 +136,13 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 0) ->
     """A weighted audit sample of one trip in a hundred that covers every month and vendor."""
     trips = yellow_trips(spark, data_dir).select(MONTH, *TRIP_KEY, "payment_type", TOTAL)
     return sampling.stratified_sample(trips, [MONTH, VENDOR], seed=seed)
+
+
+def cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cab's working shifts, with hired time, idle time and takings."""
+    return cabs.shifts(meter_trips(spark, data_dir), yellow_trips(spark, data_dir))
+
+
+def cab_empty_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cabs go without a passenger, and how much time that costs."""
+    return cabs.empty_moves(meter_trips(spark, data_dir))

@@ -31,6 +31,16 @@ def trip_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "trip_amendments")
 
 
+def meter_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regulator's log of which meter recorded each yellow trip."""
+    return _table(spark, data_dir, "meter_trips")
+
+
+def meter_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per bench test of a meter."""
+    return _table(spark, data_dir, "meter_inspections")
+
+
 def trip_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older months that came as CSV, one row per line."""
     return _table(spark, data_dir, "trip_csv_lines")

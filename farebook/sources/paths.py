@@ -36,6 +36,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def move_data(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files and partitions of a folder into another on the same file system."""
+    file_system, folder = resolve(spark, target)
+    for entry in file_system.listStatus(resolve(spark, source)[1]):
+        name = entry.getPath().getName()
+        if not name.startswith("_") and not file_system.rename(entry.getPath(), folder.suffix(f"/{name}")):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
 def partition_entries(
     spark: SparkSession, table: str, column: str, values: Iterable | None = None
 ) -> dict:

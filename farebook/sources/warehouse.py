@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farebook.schema import MONTH
 from farebook.sources.months import checked_months, in_months, replace_months
 from farebook.sources.parquet import store
-from farebook.sources.paths import holds_data, resolve
+from farebook.sources.paths import holds_data, move_data, resolve
 from farebook.sources.scratch import unique_name
 
 # Looks at the staged rows of a load, and raises to keep them from being published.
@@ -94,15 +94,11 @@ class CatalogTable(WarehouseTable):
     def replace(self, batch: DataFrame, check: Check | None = None) -> None:
         if self._attach():
             batch = self._fitted(batch, self.spark.table(self.name))
-        with self._staged(batch, check) as (_, staging):
-            # All rows are written and checked by now. What is left only moves their files.
-            self._create(batch.limit(0))
-            file_system, folder = resolve(self.spark, self.path)
-            for entry in file_system.listStatus(staging):
-                name = entry.getPath().getName()
-                target = folder.suffix(f"/{name}")
-                if name != "_SUCCESS" and not file_system.rename(entry.getPath(), target):
-                    raise OSError(f"could not move {name} into {self.path}")
+        _, staging = self._stage(batch, check)
+        # What is left only moves files. Should that fail, the new rows stay in the staging folder.
+        self._create(batch.limit(0))
+        move_data(self.spark, staging, self.path)
+        _discard(self.spark, staging)
         if MONTH in self.read().columns:
             self.spark.catalog.recoverPartitions(self.name)
 
@@ -111,8 +107,9 @@ class CatalogTable(WarehouseTable):
     ) -> None:
         months = checked_months(months)
         if check:
-            with self._staged(batch.where(in_months(months)), check) as (staged, _):
-                self.replace_months(staged, months)
+            staged, staging = self._stage(batch.where(in_months(months)), check)
+            self.replace_months(staged, months)
+            _discard(self.spark, staging)
         elif not self._attach():
             self._create(batch.where(in_months(months)))
         elif months:
@@ -122,18 +119,17 @@ class CatalogTable(WarehouseTable):
             partitions = " ".join(f"PARTITION ({MONTH} = '{month}')" for month in months)
             self._run(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}")
 
-    @contextmanager
-    def _staged(self, batch: DataFrame, check: Check | None) -> Iterator[tuple]:
-        """The checked rows of ``batch`` and their new folder beside the table's, for a while."""
-        file_system, folder = resolve(self.spark, self.path)
-        staging = folder.getParent().suffix(f"/{unique_name('staging')}")
+    def _stage(self, batch: DataFrame, check: Check | None) -> tuple[DataFrame, str]:
+        """Write ``batch`` to a new folder beside the table's and check it. Returns rows and folder."""
+        staging = f"{self._location().rpartition('/')[0]}/{unique_name('staging')}"
         try:
-            staged = store(batch, staging.toString(), *{MONTH}.intersection(batch.columns))
+            staged = store(batch, staging, *{MONTH}.intersection(batch.columns))
             if check:
                 check(staged)
-            yield staged, staging
-        finally:
-            file_system.delete(staging, True)
+        except BaseException:
+            _discard(self.spark, staging)
+            raise
+        return staged, staging
 
     def _run(self, statement: str) -> DataFrame:
         return self.spark.sql(statement, args={"name": self.name})
@@ -246,5 +242,11 @@ class JdbcTable(WarehouseTable):
                 raise
 
 
+def _discard(spark: SparkSession, staging: str) -> None:
+    """Remove the staging folder that this load made."""
+    file_system, folder = resolve(spark, staging)
+    file_system.delete(folder, True)
+
+
 def _column_types(df: DataFrame) -> list[tuple[str, str]]:
     return sorted((name.lower(), kind) for name, kind in df.dtypes)

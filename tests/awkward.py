@@ -4,7 +4,7 @@ import math
 import random
 from datetime import timedelta
 
-from farebook.schema import AMENDMENT, DROPOFF, PICKUP, RAW_TRIP, REQUIRED_COLUMNS
+from farebook.schema import AMENDMENT, DROPOFF, PICKUP, RAW_TRIP, REQUIRED_COLUMNS, TRIP_KEY
 from tests.support import NAN, amendment, at, trip, write_file
 
 _GREEN_NAMES = {PICKUP: "lpep_pickup_datetime", DROPOFF: "lpep_dropoff_datetime"}
@@ -26,6 +26,7 @@ COLUMNS = {
         "file_month": "string",
     },
     "trip_amendments": AMENDMENT,
+    "meter_trips": {"meter_id": "bigint"} | {name: RAW_TRIP[name] for name in TRIP_KEY},
     "taxi_zones": {
         "locationid": "bigint",
         "borough": "string",
@@ -77,6 +78,9 @@ def write_awkward_tables(folder, seed=0):
     for name, records in tables.items():
         chance.shuffle(records)
         write_file(folder / f"{name}.parquet", records, COLUMNS[name])
+    # Meter 0 stands for the factory id that many meters share.
+    logged = [record | {"meter_id": chance.choice([0] * 20 + [*range(40)])} for record in yellow + yellow[::3]]
+    write_file(folder / "meter_trips.parquet", logged, COLUMNS["meter_trips"])
     return str(folder)
 
 
