@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from farebook.functions.numbers import quoted
 from farebook.llm.arrays import MIB, offsets_of, ranges, run_starts, struct_of, text_slices
 from farebook.llm.columns import text_or_empty, with_fields, with_row_key
 from farebook.llm.recompression import window_anchors, window_names
@@ -49,8 +50,9 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     occurrences = anchors.groupBy("name").agg(
         F.count("*").alias("n"), F.min("row").alias(key), F.min("span").alias("span")
     )
-    single = occurrences.where(F.col("n") == 1).groupBy(key)
-    screened = keyed.join(single.agg(F.collect_list("span").alias(unique)), key, "left")
+    single = occurrences.where("n = 1").groupBy(key).agg(F.collect_list("span").alias(unique))
+    # Both uses of this join read the same columns, so Spark shuffles the texts only once.
+    screened = keyed.select(key, "text").join(single, key, "left")
 
     windows = _map_texts(
         screened.select(row, text, F.col(unique).alias("spans")),
@@ -63,8 +65,10 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     verified = firsts.groupBy(key).agg(F.collect_list(F.col("start") * window_words).alias(first))
 
     new_spans = F.flatten(F.array_compact(F.array(unique, first)))
-    result = with_fields(screened.join(verified, key, "left"), _trimmer(window_words)(text, new_spans))
-    return result.withColumn("kept_text", F.col("kept_text").cast("string")).drop(key, unique, first)
+    rows = screened.join(verified, key, "left").join(keyed.drop("text"), key, "left")
+    rows = rows.select(*map(quoted, docs.columns), new_spans.alias(first))
+    result = with_fields(rows, _trimmer(window_words)(text, first)).drop(first)
+    return result.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def _map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
