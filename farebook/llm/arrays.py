@@ -37,7 +37,9 @@ def per_text(
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Equally long arrays as one array of structs."""
-    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+    return pa.StructArray.from_arrays(
+        [pa.array(values) for values in fields.values()], list(fields)
+    )
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -62,7 +62,9 @@ class Vocabulary:
             return self._encode_normalized(texts)
         # White space is dropped, so each distinct word needs normalising only once.
         words = pc.ascii_split_whitespace(texts)
-        ids = on_distinct(lambda distinct: self._encode_normalized(_lowered(distinct)), words.values)
+        ids = on_distinct(
+            lambda distinct: self._encode_normalized(_lowered(distinct)), words.values
+        )
         return join_lists(ids, words.offsets.to_numpy())
 
     def _encode_normalized(self, texts: pa.Array) -> pa.LargeListArray:
@@ -143,7 +145,9 @@ def _is_understood(declared: dict) -> bool:
         byte_level.get("use_regex", True),
         normalizer.get("normalizers", [normalizer]),
     )
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = [
+        model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")
+    ]
     for token in declared["added_tokens"]:
         options += [token["single_word"], token["lstrip"], token["rstrip"]]
         options.append(normalizer and token["normalized"])

@@ -49,7 +49,7 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows of ``docs`` that ``choose`` keeps, unchanged even where it adds a column they have."""
+    """The rows that ``choose`` keeps of ``docs``, unchanged whatever columns it adds."""
     aside = {name: unique_name("aside") for name in docs.columns if name not in _DOCUMENT_COLUMNS}
     held = [aside.get(name, name) for name in docs.columns]
     return choose(docs.toDF(*held)).select(*held).toDF(*docs.columns)
@@ -59,7 +59,8 @@ def with_row_key(df: DataFrame, id_column: str, *content: str) -> tuple[DataFram
     """``df`` with a new column of unique longs that rise with the id, and that column's name.
 
     Unique integer ids serve as they are. If ids repeat, are null or are of another type, the rows
-    are numbered and stored once: null ids first, and equal ids by a hash of the ``content`` columns.
+    are numbered and stored once: null ids first, and equal ids by a hash of the ``content``
+    columns.
     """
     key = unique_name("row")
     if isinstance(df.select(id_column).schema[0].dataType, IntegralType):

@@ -1,8 +1,8 @@
 """Restoring words that were disguised by leetspeak, spacing or repeated letters.
 
 A disguise is treated as a noisy channel. Each written character has a few readings, each at a cost:
-itself, a letter that it resembles, or nothing. These form a lattice, and the Viterbi algorithm finds
-the path with the least cost of channel and character model together.
+itself, a letter that it resembles, or nothing. These form a lattice, and the Viterbi algorithm
+finds the path with the least cost of channel and character model together.
 """
 
 import numpy as np
@@ -111,7 +111,7 @@ def viterbi(spans: pa.Array, model: CharacterModel) -> pa.Array:
     arc_symbol = np.array([symbol_of(text) if text else _DROPPED for text, _ in arcs], np.int64)
     arc_cost = np.array([round(cost * COST_UNIT) for _, cost in arcs], np.int64)
 
-    # The live paths: the place that each reads next, its state, its cost and its entry in the trail.
+    # Each live path has the place that it reads next, a state, a cost and an entry in the trail.
     place = offsets[:-1]
     state = cost = entry = np.zeros(len(place), np.int64)
     trail = []
@@ -141,7 +141,7 @@ def viterbi(spans: pa.Array, model: CharacterModel) -> pa.Array:
 
 
 def _best_per_state(place: np.ndarray, state: np.ndarray, cost: np.ndarray) -> tuple:
-    """The cheapest path into each state at each place, and all costs less the best at that place."""
+    """The cheapest path into each state and place, and all costs less the best at their place."""
     firsts = np.flatnonzero(run_starts(place))
     behind = cost - np.repeat(np.minimum.reduceat(cost, firsts), np.diff(firsts, append=len(cost)))
     limit = int(_BEAM * COST_UNIT)

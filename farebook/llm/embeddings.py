@@ -35,15 +35,16 @@ _STRIP_ROWS = 128
 def mark_similar_vectors(
     embeddings: DataFrame, min_cosine: float = 0.93, block_size: int = 8, cell_rows: int = 2048
 ) -> DataFrame:
-    """Add ``n_links``, ``component_id`` and ``kept`` to rows of ``vec_id``, ``embedding``, ``label``.
+    """Add ``n_links``, ``component_id`` and ``kept``.
 
-    Two rows link if their labels are equal and their cosine, in double precision, is at least
-    ``min_cosine``; no link is missed. ``component_id`` is the smallest ``vec_id`` that links reach,
-    and that row is kept. Identical vectors are joined as one, and tasks return counts and spanning
-    trees, never pairs. Grid cells hold about ``cell_rows`` vectors; fuller ones are split into tiles.
+    Rows need a ``vec_id``, an ``embedding`` and a ``label``. Two rows link if their labels are
+    equal and their cosine, in double precision, is at least ``min_cosine``; no link is missed.
+    ``component_id`` is the smallest ``vec_id`` that links reach, and that row is kept. Identical
+    vectors are joined as one, and tasks return counts and spanning trees, never pairs. Grid cells
+    hold about ``cell_rows`` vectors; fuller ones are split into tiles.
 
-    A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null
-    or non-finite number. Vectors of different lengths don't link. Repeated rows link with each
+    A row links with nothing if its label is null, or its vector is null, empty, zero or holds a
+    null or non-finite number. Vectors of different lengths don't link. Repeated rows link with each
     other, and exactly one row of each component is kept. A null id counts as the smallest. An empty
     table stays empty.
     """
@@ -51,7 +52,7 @@ def mark_similar_vectors(
         raise ValueError("min_cosine must be from -1 to 1, and block_size positive")
     keyed, key = with_row_key(embeddings, "vec_id", "label", "embedding")
     digest, result = unique_name("digest"), unique_name("result")
-    is_sound = F.forall("embedding", lambda x: is_finite(x)) & F.exists("embedding", lambda x: x != 0)
+    is_sound = F.forall("embedding", is_finite) & F.exists("embedding", lambda x: x != 0)
     content = F.sha2(F.to_json(F.struct("label", "embedding")), 256)
     rows = keyed.withColumn(digest, F.when(F.col("label").isNotNull() & is_sound, content))
     nodes = stash(
@@ -77,7 +78,8 @@ def mark_similar_vectors(
         F.when(is_kept, F.col("vec_id")).otherwise(own["component_id"]).alias("component_id"),
         is_kept.alias("kept"),
     )
-    return with_fields(join_summary(rows, linked, [digest], "left"), fields).drop(key, digest, result)
+    marked = join_summary(rows, linked, [digest], "left")
+    return with_fields(marked, fields).drop(key, digest, result)
 
 
 class Subspaces:
@@ -92,7 +94,7 @@ class Subspaces:
         self._signs = np.random.default_rng(0).choice([-1.0, 1.0], (2, length))
 
     def points(self, units: np.ndarray) -> np.ndarray:
-        """The vectors rotated, by random signs and the Hartley transform twice over, and rounded."""
+        """The vectors rotated, by random signs and two Hartley transforms, and rounded."""
         for signs in self._signs:
             spectrum = np.fft.fft(units * signs, norm="ortho")
             units = spectrum.real - spectrum.imag
@@ -100,7 +102,7 @@ class Subspaces:
 
 
 def _links(nodes: DataFrame, subspaces: partial, cell_rows: int) -> DataFrame:
-    """For each linked node of each tile: its ``n_links`` there, and the ``least`` node they reach."""
+    """Per tile and linked node: its ``n_links`` there, and the ``least`` node they reach."""
     vectors = nodes.select("node", "n", "label", "embedding", F.size("embedding").alias("length"))
     depth = F.greatest(F.floor(F.log2(F.col("count") / cell_rows)), F.lit(0)).alias("depth")
     groups = vectors.groupBy("label", "length").count().where(F.col("count") > 1)
@@ -187,7 +189,8 @@ def _join_tile(tile: pa.Table, spaces: Subspaces) -> pa.Table:
 def _within(points: np.ndarray, budget: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each pair of a left and a right point, whether their squared distance is in budget."""
     ours, theirs = points[left], points[right]
-    return (theirs**2).sum(axis=1) - (2 * ours) @ theirs.T <= budget - (ours**2).sum(axis=1)[:, None]
+    room = budget - (ours**2).sum(axis=1, keepdims=True)
+    return (theirs**2).sum(axis=1) - (2 * ours) @ theirs.T <= room
 
 
 def _without_idle(left: np.ndarray, right: np.ndarray, is_open: np.ndarray) -> tuple:

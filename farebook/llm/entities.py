@@ -17,9 +17,10 @@ GIVEN_NAMES = {
         "Maria Marie Mary Monika Nathalie Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan"
     ),
     ("latin", "male"): (
-        "Ahmed Alejandro Andreas Andrew Antoine Antonio Carlos Charles Daniel David François George "
-        "Hans Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel "
-        "Mohammed Nicolas Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas William"
+        "Ahmed Alejandro Andreas Andrew Antoine Antonio Carlos Charles Daniel David François "
+        "George Hans Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Matthew "
+        "Michael Miguel Mohammed Nicolas Paul Peter Pierre Rahul Richard Robert Stefan Steven "
+        "Thomas William"
     ),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",

@@ -90,9 +90,10 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the language with the highest pooled probability, and that ``score``.
 
-    Only ``text`` is read, all of it however long. Nothing is shuffled. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if the model knows no language. A tie goes to
-    the language that sorts first. Repeated rows get the same result, and an empty table stays empty.
+    Only ``text`` is read, all of it however long. Nothing is shuffled. A text that is null or has
+    no letter is ``und`` with score 0, as is every text if the model knows no language. A tie goes
+    to the language that sorts first. Repeated rows get the same result, and an empty table stays
+    empty.
     """
     names = pa.array([UNDETERMINED, *model.languages])
 
@@ -107,7 +108,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _excerpt() -> Column:
-    """A stretch of the text at a place that its hash picks, since beginnings are often boilerplate."""
+    """A stretch of the text that its hash picks, since beginnings are often boilerplate."""
     n_places = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1
     place = F.pmod(F.hash("text"), n_places) + 1
     return F.substring(valid_text(), place, F.lit(_EXCERPT_CHARACTERS))

@@ -34,7 +34,7 @@ Target = Mapping[str, float] | Tempered
 
 
 class Mixture(NamedTuple):
-    """One ``rate`` of drawing for each of the ``cells`` that the dimensions span, with its ``tokens``."""
+    """The ``tokens`` and the ``rate`` of drawing in each cell that the dimensions span."""
 
     dimensions: Sequence[str]
     cells: Sequence[tuple[str, ...]]
@@ -52,11 +52,11 @@ def fit_mixture(
 ) -> Mixture:
     """Rake rates of drawing so that ``share`` of the corpus's ``tokens`` meets all ``targets``.
 
-    ``targets`` gives for each column either weights by value, or :class:`Tempered`. Nulls and values
-    without a weight count as ``OTHER``, which is drawn only if it has a weight itself. No document is
-    drawn more than ``max_epochs`` times on average: a value with too few tokens gives all that it
-    has, and the others make up for it. If the targets still contradict each other, a warning says by
-    how much, and the last one is met best.
+    ``targets`` gives for each column either weights by value, or :class:`Tempered`. Nulls and
+    values without a weight count as ``OTHER``, which is drawn only if it has a weight itself. No
+    document is drawn more than ``max_epochs`` times on average: a value with too few tokens gives
+    all that it has, and the others make up for it. If the targets still contradict each other, a
+    warning says by how much, and the last one is met best.
 
     All documents are summed in one pass. Only the cells of values that have a target are collected,
     so their number is bounded by the targets. Null and negative token counts are 0.
@@ -67,7 +67,9 @@ def fit_mixture(
     n_tokens = F.sum(F.greatest(F.col(tokens), F.lit(0))).alias("tokens")
     values = [F.col(name).cast("string").alias(axis) for name, axis in zip(targets, axes)]
     fine = stash(docs.groupBy(*values).agg(n_tokens))
-    pooled = [_pooled(axis, _named(fine, axis, target)) for axis, target in zip(axes, targets.values())]
+    pooled = [
+        _pooled(axis, _named(fine, axis, target)) for axis, target in zip(axes, targets.values())
+    ]
     found = sorted(fine.groupBy(*pooled).agg(F.sum("tokens")).collect())
     release(fine)
 
@@ -87,8 +89,8 @@ def fit_mixture(
 def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add each document's ``sampling_rate``, and ``n_copies``: how often the sample holds it.
 
-    Up to 1 the rate is a probability. The draw is a hash of ``seed``, ``doc_id`` and ``text``, so it
-    is the same in every layout and after any retry, and repeated rows are drawn alike. Documents
+    Up to 1 the rate is a probability. The draw is a hash of ``seed``, ``doc_id`` and ``text``, so
+    it is the same in every layout and after any retry, and repeated rows are drawn alike. Documents
     without tokens are drawn at the rate of their cell, and those of an unknown cell never. An empty
     table stays empty.
     """
@@ -109,7 +111,7 @@ def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFram
 def rake(
     tokens: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]], start: float, cap: float
 ) -> np.ndarray:
-    """Iterative proportional fitting (Deming and Stephan, 1940) of one rate per cell, up to ``cap``.
+    """One rate per cell, up to ``cap``, by iterative proportional fitting.
 
     Each margin gives the cells' codes and the tokens wanted for each code. The rates of each code
     are scaled to its target, one margin after the other, until a sweep changes nothing.
@@ -125,7 +127,9 @@ def rake(
         if misplaced < _TOLERANCE:
             break
     else:
-        warnings.warn(f"the targets conflict: {misplaced:.4%} of the tokens miss them", stacklevel=3)
+        warnings.warn(
+            f"the targets conflict: {misplaced:.4%} of the tokens miss them", stacklevel=3
+        )
     return np.minimum(uncapped, cap)
 
 

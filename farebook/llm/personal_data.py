@@ -15,12 +15,12 @@ _MOST_ATTEMPTS = 64
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Replace the personal data in ``text``, and list the ``surrogates`` (``kind``, ``text``) put in.
+    """Replace the personal data in ``text``, and add the list of ``surrogates`` put in.
 
     Names, mail and network addresses, telephone, card, bank account and social security numbers and
     secrets are replaced by look-alikes of the same kind, format, script and gender. One entity gets
-    one surrogate in all documents, however it is written. Different entities get different ones, and
-    apart from given names, none gets the value of an entity that the corpus really has.
+    one surrogate in all documents, however it is written. Different entities get different ones,
+    and apart from given names, none gets the value of an entity that the corpus really has.
 
     Whoever knows ``key`` can test guesses about the originals, and it appears in query plans, so
     treat plans and event logs as secret too.
@@ -29,21 +29,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     collided are joined to the texts, so a value in a third of all documents costs no hot join.
 
     A text without personal data, null or empty included, is unchanged and has no surrogates. Long
-    texts are read whole. Ids aren't read, repeated rows get the same result, and of entities that tie
-    for a surrogate the smaller gets it. An empty table stays empty.
+    texts are read whole. Ids aren't read, repeated rows get the same result, and of entities that
+    tie for a surrogate the smaller gets it. An empty table stays empty.
     """
     if not key:
         raise ValueError("the key must not be empty")
     text, text_hash, retries = F.col("text"), unique_name("text_hash"), unique_name("retries")
     mentions = F.array_distinct(F.regexp_extract_all(text, mention_pattern(text), 0))
-    found = docs.select(F.xxhash64(text).alias(text_hash), F.explode_outer(mentions).alias("mention"))
+    hashed = docs.withColumn(text_hash, F.xxhash64(text))
+    found = hashed.select(text_hash, F.explode_outer(mentions).alias("mention"))
     found = stash(found.dropna().select(text_hash, entity_of(F.col("mention")).alias("entity")))
 
     attempt_of = F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias(retries)
     contests = _settle_collisions(found.select("entity"), key)
     winners = reduce(DataFrame.union, contests).where(F.col("has_won") & (F.col("attempt") > 0))
     retried = join_summary(found, winners, ["entity"]).groupBy(text_hash).agg(attempt_of)
-    hashed = join_summary(docs.withColumn(text_hash, F.xxhash64(text)), retried, [text_hash], "left")
+    hashed = join_summary(hashed, retried, [text_hash], "left")
     release(found, *contests)
 
     rewritten = let(mention_pattern(text), lambda own: _rewrite(text, own, F.col(retries), key))
@@ -51,7 +52,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 
 def _settle_collisions(entities: DataFrame, key: str) -> list[DataFrame]:
-    """One stored table per ``attempt``: the ``claim`` of each open ``entity``, and if it ``has_won``.
+    """A stored table per ``attempt``: each open ``entity``, its ``claim``, and ``has_won``.
 
     A claim fails if it is a real value, was won before, or is also that of a smaller entity. Given
     names take no part, as their surrogates are a permutation.
@@ -61,7 +62,8 @@ def _settle_collisions(entities: DataFrame, key: str) -> list[DataFrame]:
     listed = F.explode(F.split(F.lit(" ".join(GIVEN_NAMES.values())), " ")).alias("value")
     given_names = entities.sparkSession.range(1).select(F.lit(OTHER_NAME).alias("kind"), listed)
     taken = real.toDF("claim").union(given_names.select(F.struct("kind", "value")))
-    is_first = F.row_number().over(Window.partitionBy("claim").orderBy(entity.asc_nulls_first())) == 1
+    # Taken values have no entity, and so sort before all claims.
+    is_first = F.row_number().over(Window.partitionBy("claim").orderBy(entity)) == 1
     contests = []
     for attempt in range(_MOST_ATTEMPTS):
         claim = entity.withField("value", invent(entity, F.lit(attempt), key))

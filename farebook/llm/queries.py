@@ -81,7 +81,7 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with its personal data replaced, under the key in ``spark.farebook.surrogateSecret``."""
+    """Each text with its personal data replaced, under the key that the session sets."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
     if key == _TRIAL_KEY:
         warnings.warn(f"set {SURROGATE_KEY_SETTING}: the default key is public", stacklevel=2)

@@ -107,7 +107,7 @@ def _name_runs(symbols: Symbols, words: np.ndarray) -> tuple[Symbols, Symbols]:
 
 
 def _name_pairs(symbols: Symbols, round_number: int) -> tuple[Symbols, Symbols]:
-    """The sequence with each left symbol joined to a right one after it, and the new symbols alone."""
+    """The sequence with each left and right pair as one symbol, and the new symbols alone."""
     name, begin, end, low, high = symbols
     is_left = name & np.uint64(1 << 63 - round_number) != 0
     # A left symbol looks at the next one and a right symbol at the one before, paired or not.
@@ -127,7 +127,8 @@ def _greatest_covering(
 ) -> np.ndarray:
     """For each place, the greatest value among the ranges that cover it, or 0.
 
-    Each range is entered as two spans of a power of two, and spans are halved down to single places.
+    Each range is entered as two spans of a power of two, and spans are halved down to single
+    places.
     """
     greatest = np.zeros(size, np.uint64)
     levels = np.frexp(stops - starts)[1] - 1

@@ -60,7 +60,9 @@ def mark_near_duplicates(
     distinct = rows.groupBy("fingerprint").agg(*first, F.count("*").alias("n_rows"))
     nodes, seen = stash_and_measure(distinct, n_nodes=F.count("*"))
 
-    clustered = with_components(nodes, _spanning_links(nodes, seen["n_nodes"], max_bits, shard_rows))
+    clustered = with_components(
+        nodes, _spanning_links(nodes, seen["n_nodes"], max_bits, shard_rows)
+    )
     followers = clustered.where((F.col("n_rows") > 1) | (F.col("component") != F.col("node")))
     followers = followers.select("fingerprint", "component", "component_id")
     is_kept = F.coalesce(F.col("component") == F.col(key), F.lit(True))
@@ -97,7 +99,9 @@ def _spanning_links(nodes: DataFrame, n_nodes: int, max_bits: int, shard_rows: i
     tiled = tiled.select("node", "fingerprint", F.xxhash64("cell", "low", "high").alias("tile"))
 
     def link_batch(batch: pa.Table) -> pa.Table:
-        node, fingerprint, tile = (batch[name].to_numpy() for name in ("node", "fingerprint", "tile"))
+        node, fingerprint, tile = (
+            batch[name].to_numpy() for name in ("node", "fingerprint", "tile")
+        )
         forest = Forest(node)
         for left, right in _close_pairs(fingerprint.view(np.uint64), tile, pivots, max_bits):
             forest.link(left, right)
@@ -113,14 +117,18 @@ def _spanning_links(nodes: DataFrame, n_nodes: int, max_bits: int, shard_rows: i
 def _band_pivots(n_bands: int) -> np.ndarray:
     """Random fingerprints as (band, pivot), each with bits only in its own band."""
     masks = [sum(1 << bit for bit in range(band, 64, n_bands)) for band in range(n_bands)]
-    drawn = np.random.default_rng(0).integers(2**64, size=(n_bands, _PIVOTS_PER_BAND), dtype=np.uint64)
+    drawn = np.random.default_rng(0).integers(
+        2**64, size=(n_bands, _PIVOTS_PER_BAND), dtype=np.uint64
+    )
     return drawn & np.array(masks, np.uint64)[:, None]
 
 
 def _band_coordinates(pivots: np.ndarray) -> Column:
     """A digest of the distances to one band's pivots, each less the distance to zero."""
     signed = pivots.view(np.int64).tolist()
-    offsets = ", ".join(f"bit_count(fingerprint ^ {pivot}L) - bit_count(fingerprint)" for pivot in signed)
+    offsets = ", ".join(
+        f"bit_count(fingerprint ^ {pivot}L) - bit_count(fingerprint)" for pivot in signed
+    )
     return F.expr(f"xxhash64({signed[0]}L, {offsets})")
 
 

@@ -35,9 +35,9 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     other words, joined by single blanks. No repeat is missed; windows count as equal if their
     96-bit names are.
 
-    A null text has no words, and a text shorter than a window loses none. Long texts are read whole.
-    Each row is a document: of rows with one id, a hash of the text says which is earlier, and a
-    repeated row is a later copy. Null ids come first. An empty table stays empty.
+    A null text has no words, and a text shorter than a window loses none. Long texts are read
+    whole. Each row is a document: of rows with one id, a hash of the text says which is earlier,
+    and a repeated row is a later copy. Null ids come first. An empty table stays empty.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
@@ -92,7 +92,9 @@ def _anchors(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     firsts = np.flatnonzero(run_starts(occurrences[places]))
     spans = starts[firsts] * width + np.diff(firsts, append=len(places)) - 1
     rows = batch["row"].take(owners[firsts])
-    return pa.record_batch({"name": names[places[firsts]].view(np.int64), "row": rows, "span": spans})
+    return pa.record_batch(
+        {"name": names[places[firsts]].view(np.int64), "row": rows, "span": spans}
+    )
 
 
 def _doubtful_windows(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -105,10 +107,11 @@ def _doubtful_windows(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
         places.append(len(words) + np.cumsum(is_needed)[starts[-1]] - 1)
         words += compress(own, is_needed.tobytes())
     rows = np.repeat(batch["row"].to_numpy(), [len(own) for own in starts])
-    name, check = (window_names(_word_names(words, seed), width)[np.concatenate(places)] for seed in (1, 2))
+    starts, places = np.concatenate(starts).astype(np.int32), np.concatenate(places)
+    name, check = (window_names(_word_names(words, seed), width)[places] for seed in (1, 2))
     found = {"name": name.view(np.int64), "check": (check >> 32).astype(np.int32), "row": rows}
     is_first = ~pd.DataFrame(found).duplicated().to_numpy()
-    return pa.record_batch(found | {"start": np.concatenate(starts).astype(np.int32)}).filter(is_first)
+    return pa.record_batch(found | {"start": starts}).filter(is_first)
 
 
 def _trimmer(width: int) -> Callable[..., Column]:

@@ -1,4 +1,4 @@
-"""Inventing a look-alike for an entity from a secret key, and writing it as a mention was written."""
+"""Inventing a look-alike for an entity from a secret key, and writing it like its mention."""
 
 import hmac
 import string
@@ -59,8 +59,9 @@ def as_written(mention: Column, kind: Column, surrogate: Column) -> Column:
     figures = F.regexp_replace(mention, "[^0-9A-Z]", "")
     full = F.concat(F.left(figures, F.length(figures) - F.length(surrogate)), surrogate)
     is_upper = (mention == F.upper(mention)) & (mention != F.lower(mention))
+    separators = F.split(mention, "[0-9A-Z]")
     cases = {
-        ("card", "iban", "phone", "ssn"): interleave(F.split(mention, "[0-9A-Z]"), F.split(full, "")),
+        ("card", "iban", "phone", "ssn"): interleave(separators, F.split(full, "")),
         ("email", "ipv6"): F.when(is_upper, F.upper(surrogate)).otherwise(surrogate),
         ("secret",): F.concat(F.regexp_extract(mention, f"^{SECRET_LEAD}", 0), surrogate),
     }
@@ -99,7 +100,9 @@ def _scramble(value: Column, seed: Column) -> Column:
             point = first + _draw(seed, place, last - first + 1)
             return F.decode(F.unhex(F.lpad(F.hex(point), 4, "0")), "UTF-16BE")
 
-        own = F.filter(allowed, lambda r: character.between(F.left(r, F.lit(1)), F.right(r, F.lit(1))))
+        own = F.filter(
+            allowed, lambda r: character.between(F.left(r, F.lit(1)), F.right(r, F.lit(1)))
+        )
         unlisted_letter = F.when(character.rlike(r"[\p{L}\p{N}]"), "az")
         return F.coalesce(let(F.coalesce(F.get(own, 0), unlisted_letter), within), character)
 
@@ -117,11 +120,14 @@ def _stem(name: Column) -> Column:
 
 
 def _surname(name: Column, seed: Column, slack: Column) -> Column:
-    by_script = [F.when(name.rlike(rf"^\p{{Is{s}}}"), F.lit(list(own))) for s, own in SOUNDS.items()]
+    by_script = [
+        F.when(name.rlike(rf"^\p{{Is{s}}}"), F.lit(list(own))) for s, own in SOUNDS.items()
+    ]
     sounds = F.coalesce(*by_script, F.lit(list(SOUNDS["Latin"])))
 
     def letter(place: Column) -> Column:
-        return let(sounds[place % 2], lambda own: own.substr(_draw(seed, place, F.length(own)) + 1, F.lit(1)))
+        choices = sounds[place % 2]
+        return choices.substr(_draw(seed, place, F.length(choices)) + 1, F.lit(1))
 
     places = F.sequence(F.lit(0), F.greatest(F.length(_stem(name)), F.lit(4)) + slack - 1)
     stem = F.initcap(F.array_join(F.transform(places, letter), ""))

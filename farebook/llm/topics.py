@@ -20,16 +20,21 @@ TOPIC_KEYWORDS = {
 }
 
 
-def with_topic_and_words(docs: DataFrame, keywords: Mapping[str, str] = TOPIC_KEYWORDS) -> DataFrame:
+def with_topic_and_words(
+    docs: DataFrame, keywords: Mapping[str, str] = TOPIC_KEYWORDS
+) -> DataFrame:
     """Add ``n_words``, and the ``topic`` of which the whole text has the most distinct keywords.
 
-    A tie goes to the topic that sorts first. A text without keywords, null included, is ``general``.
+    A tie goes to the topic that sorts first. A text without keywords, null included, is
+    ``general``.
     """
     by_topic = {topic: F.split(F.lit(words), " ") for topic, words in keywords.items()}
 
     def topic_of(found: Column) -> Column:
         ranking = [
-            F.struct((-F.size(F.array_intersect(found, words))).alias("rank"), F.lit(topic).alias("name"))
+            F.struct(
+                (-F.size(F.array_intersect(found, words))).alias("rank"), F.lit(topic).alias("name")
+            )
             for topic, words in by_topic.items()
         ]
         return F.when(F.size(found) > 0, F.array_min(F.array(*ranking))["name"]).otherwise(GENERAL)

@@ -33,7 +33,7 @@ from farebook.sources.scratch import release, stash_and_measure
 
 _STEM_LENGTHS = range(4, 9)
 
-# Density counts as if every text were this many words longer, so one word doesn't damn a short text.
+# Density counts as if every text were this many words longer, so short texts don't stand out.
 _EXTRA_WORDS = 100
 
 # A term is considered if this many toxic documents hold it, at this many times the clean rate.
@@ -56,14 +56,15 @@ class ToxicityModel(NamedTuple):
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_terms: int = 2000
 ) -> ToxicityModel:
-    """Learn spelling from all ``docs``, and toxic terms from those in ``labels`` (``doc_id``, ``toxic``).
+    """Learn spelling from all ``docs``, and toxic terms from the labelled ones.
 
-    At most ``max_documents`` labelled documents are used, half of them toxic if there are enough;
-    weights restore the true share. Null labels are skipped, a document with conflicting labels is
-    toxic, and copies count once. Without any label, every text scores near 0.
+    ``labels`` has ``doc_id`` and ``toxic``. At most ``max_documents`` labelled documents are used,
+    half of them toxic if there are enough; weights restore the true share. Null labels are skipped,
+    a document with conflicting labels is toxic, and copies count once. Without any label, every
+    text scores near 0.
     """
     spelling = fit_character_model(docs)
-    known = labels.select("doc_id", "toxic").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = labels.select("doc_id", "toxic").dropna().join(docs, "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
     counts = label_counts(known)
     if counts:
@@ -78,7 +79,9 @@ def fit_toxicity_model(
     )
     terms = _candidate_terms(sample, max(seen["n_toxic"], 1), max(seen["n_clean"], 1), max_terms)
 
-    describe = per_text(lambda texts: _densities(texts, terms), "term array<long>, density array<double>")
+    describe = per_text(
+        lambda texts: _densities(texts, terms), "term array<long>, density array<double>"
+    )
     table = with_fields(sample, describe("text")).withColumn("text", F.xxhash64("text")).toArrow()
     release(sample)
     table = table.sort_by([("text", "ascending"), ("label", "ascending")])
@@ -88,9 +91,9 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the whole restored text is toxic.
 
-    Only ``text`` is read, and nothing is shuffled. Null and empty texts get the lowest score, that of
-    a text without toxic terms. Long texts are scored whole, by density. Repeated rows get the same
-    score, and an empty table stays empty.
+    Only ``text`` is read, and nothing is shuffled. Null and empty texts get the lowest score, that
+    of a text without toxic terms. Long texts are scored whole, by density. Repeated rows get the
+    same score, and an empty table stays empty.
     """
 
     def score(texts: pa.Array) -> pa.Array:
@@ -141,16 +144,22 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             terms = _terms(pc.ascii_split_whitespace(texts).values.unique()).values.unique()
             held = _densities(texts, terms).field("term")
             is_toxic, numbers = labels[pc.list_parent_indices(held)], held.values.to_numpy()
-            toxic, clean = (np.bincount(numbers[own], None, len(terms)) for own in (is_toxic, ~is_toxic))
+            toxic, clean = (
+                np.bincount(numbers[own], None, len(terms)) for own in (is_toxic, ~is_toxic)
+            )
             yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
 
 
 def _candidate_terms(sample: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> pa.Array:
     """The terms whose presence says most for toxicity."""
     counts = sample.mapInArrow(_count_documents, "term string, toxic long, clean long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = counts.groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    )
     ratio = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
-    telling = counts.where((F.col("toxic") >= _FEWEST_TOXIC_DOCUMENTS) & (ratio >= _LEAST_RATE_RATIO))
+    telling = counts.where(
+        (F.col("toxic") >= _FEWEST_TOXIC_DOCUMENTS) & (ratio >= _LEAST_RATE_RATIO)
+    )
     best = telling.orderBy(F.desc(F.col("toxic") * F.log(ratio)), "term").take(max_terms)
     return pa.array([row.term for row in best], pa.string())
 
@@ -160,7 +169,8 @@ def _fit_weights(table: pa.Table, n_terms: int, counts: dict) -> tuple[np.ndarra
     is_toxic = table["label"].to_numpy()
     term, density = (pc.list_flatten(table[name]).to_numpy() for name in ("term", "density"))
     owners = np.repeat(np.arange(len(table)), pc.list_value_length(table["term"]).to_numpy())
-    true_shares = np.array([counts.get(False, 0), counts.get(True, 0)]) / max(sum(counts.values()), 1)
+    n_labelled = np.array([counts.get(False, 0), counts.get(True, 0)])
+    true_shares = n_labelled / max(n_labelled.sum(), 1)
     n_sampled = np.maximum(np.bincount(is_toxic, minlength=2), 1)
     emphasis = (len(table) * true_shares / n_sampled)[is_toxic.astype(int)]
 

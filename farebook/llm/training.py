@@ -22,11 +22,14 @@ def label_counts(rows: DataFrame) -> dict:
 def balanced_sample(rows: DataFrame, counts: dict, draw: Column, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct rows, shared equally among the labels that have enough.
 
-    ``counts`` is from :func:`label_counts`. Rows are chosen by a hash of ``draw``, so the sample and
-    its order don't depend on the layout of the files. Rows are thinned out before they are shuffled.
+    ``counts`` is from :func:`label_counts`. Rows are chosen by a hash of ``draw``, so the sample
+    and its order don't depend on the layout of the files. Rows are thinned out before they are
+    shuffled.
     """
     quota = max_rows / len(counts)
-    shares = F.create_map(*[F.lit(part) for label, n in counts.items() for part in (label, quota / n)])
+    shares = F.create_map(
+        *[F.lit(part) for label, n in counts.items() for part in (label, quota / n)]
+    )
     turn = (uniform_hash(draw) / shares[F.col("label")]).alias("turn")
     drawn = rows.select("*", turn).where(F.col("turn") < 1).distinct()
     return drawn.orderBy("turn", *rows.columns).limit(max_rows).drop("turn")

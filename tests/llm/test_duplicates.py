@@ -4,7 +4,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from farebook.llm import exact_duplicates, queries
@@ -102,6 +101,8 @@ def test_the_pivot_join_misses_no_link_when_cells_are_tiled(spark, max_bits):
 
 def test_the_sample_has_the_components_that_all_pairs_give(spark, sample_dir):
     records = rows(queries.documents(spark, sample_dir), "doc_id", "text")
-    expected = [(n, f"{own:016x}", least) for n, own, least in components_by_brute_force(records, 2)]
+    expected = [
+        (n, f"{own:016x}", least) for n, own, least in components_by_brute_force(records, 2)
+    ]
     found = queries.near_duplicates(spark, sample_dir)
-    assert rows(found.where(F.col("kept") == (F.col("doc_id") == F.col("component_id"))).drop("kept")) == expected
+    assert rows(found) == [(n, own, least, n == least) for n, own, least in expected]

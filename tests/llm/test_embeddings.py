@@ -31,9 +31,13 @@ def test_links_near_the_threshold_are_each_counted_once(spark, length, block_siz
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
     least = least_reachable(ids, lambda a, b: linked[a, b])
-    expected = [(n, links - 1, root, n == root) for n, links, root in zip(ids, linked.sum(1), least)]
+    expected = [
+        (n, links - 1, root, n == root) for n, links, root in zip(ids, linked.sum(1), least)
+    ]
     embeddings = table(spark, zip(ids, vectors, labels))
-    assert rows(mark_similar_vectors(embeddings, 0.93, block_size, cell_rows), *RESULT) == sorted(expected)
+    assert rows(
+        mark_similar_vectors(embeddings, 0.93, block_size, cell_rows), *RESULT
+    ) == sorted(expected)
 
 
 def test_unsound_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):

@@ -45,8 +45,10 @@ def test_awkward_rows_are_identified_from_their_whole_text(spark):
     model = fit_language_model(with_clashing_columns(corpus(spark, TRAINING + useless)))
     expected = {None: "und", "": "und", "12 + 3 🙂": "und"}
     expected |= {prose(99, 8, own): lang for lang, own in SYLLABLES.items()}
-    expected[f"{prose(1, 2000, SYLLABLES['ab'])} {prose(1, 50_000, SYLLABLES['ba']).upper()}"] = "ba"
-    docs = with_clashing_columns(corpus(spark, [(None, text, "xx") for text in expected] * 2), "score")
+    expected[prose(1, 2000, SYLLABLES["ab"]) + prose(1, 50_000, SYLLABLES["ba"]).upper()] = "ba"
+    docs = with_clashing_columns(
+        corpus(spark, [(None, text, "xx") for text in expected] * 2), "score"
+    )
     found = identify_language(docs, model).collect()
     assert model.languages == sorted(SYLLABLES) and len(found) == 2 * len(expected)
     assert all(row.lang_pred == expected[row.text] for row in found)
@@ -67,6 +69,8 @@ def test_without_examples_every_language_is_undetermined(spark):
 
 
 def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir):
-    found = queries.languages(spark, sample_dir).join(queries.documents(spark, sample_dir), "doc_id")
+    found = queries.languages(spark, sample_dir).join(
+        queries.documents(spark, sample_dir), "doc_id"
+    )
     pairs = rows(found.where("held_out"), "lang", "lang_pred")
     assert np.mean([lang == predicted for lang, predicted in pairs]) > 0.98

@@ -30,7 +30,10 @@ def shares(tokens):
 
 def test_raking_keeps_the_odds_ratio_and_meets_both_margins():
     tokens = np.array([10.0, 20, 30, 40])
-    margins = [(np.array([0, 0, 1, 1]), np.array([20.0, 20])), (np.array([0, 1, 0, 1]), np.array([10.0, 30]))]
+    margins = [
+        (np.array([0, 0, 1, 1]), np.array([20.0, 20])),
+        (np.array([0, 1, 0, 1]), np.array([10.0, 30])),
+    ]
     a, b, c, d = tokens * rake(tokens, margins, 0.4, cap=10)
     assert (a + b, a + c, a * d / (b * c)) == pytest.approx((20, 10, 400 / 600))
 
@@ -47,19 +50,25 @@ def test_the_sample_meets_three_marginals_in_any_layout(docs, share, max_epochs)
     assert mixture.rate.max() == max_epochs
     for dimension, wanted in targets.items():
         assert shares(mixture.expected_tokens(dimension)) == pytest.approx(wanted)
-        drawn = dict(sampled.groupBy(dimension).agg(F.sum(F.expr("n * n_copies"))).fillna(OTHER).collect())
+        drawn = dict(
+            sampled.groupBy(dimension).agg(F.sum(F.expr("n * n_copies"))).fillna(OTHER).collect()
+        )
         assert shares(drawn) == pytest.approx(wanted, abs=0.01)
         assert sum(drawn.values()) == pytest.approx(share * mixture.tokens.sum(), rel=0.02)
     assert sampled.exceptAll(sample_mixture(docs.repartition(7), mixture)).isEmpty()
 
 
 def test_a_scarce_value_gives_all_it_has_and_an_unlisted_one_nothing(docs):
-    drawn = fit_mixture(docs, {"source": {"books": 9, "web": 1}}, "n", 0.5).expected_tokens("source")
+    drawn = fit_mixture(
+        docs, {"source": {"books": 9, "web": 1}}, "n", 0.5
+    ).expected_tokens("source")
     assert shares(drawn) == pytest.approx({"books": 1 / 3, "web": 2 / 3, OTHER: 0}, abs=0.001)
 
 
 def test_small_values_share_one_tempered_target(docs):
-    drawn = fit_mixture(docs, {"source": Tempered(0, most_values=1)}, "n", 0.1).expected_tokens("source")
+    drawn = fit_mixture(
+        docs, {"source": Tempered(0, most_values=1)}, "n", 0.1
+    ).expected_tokens("source")
     assert shares(drawn) == pytest.approx({"web": 0.5, OTHER: 0.5})
 
 
@@ -71,14 +80,20 @@ def test_conflicting_targets_are_reported(docs):
 
 def test_topics_come_from_the_whole_text_and_ties_go_to_the_first(spark):
     texts = [None, "", "Court, PRICE!", "price price court rights", prose(1, 50_000) + "\ttheorem."]
-    found = rows(with_topic_and_words(corpus(spark, enumerate(texts))), "doc_id", "topic", "n_words")
+    found = rows(
+        with_topic_and_words(corpus(spark, enumerate(texts))), "doc_id", "topic", "n_words"
+    )
     expected = [("general", 0), ("general", 0), ("commerce", 2), ("law", 4), ("science", 50_001)]
     assert [row[1:] for row in found] == expected
 
 
 def test_awkward_rows_all_get_a_rate(spark):
-    records = [(None, None, None, None), (1, "", "en", "a"), (2, "x y", None, "a"), (2, "x y", None, "a")]
-    found = queries.training_mix(with_clashing_columns(corpus(spark, records), "topic", "n_copies")).collect()
+    records = [
+        (None, None, None, None), (1, "", "en", "a"), (2, "x y", None, "a"), (2, "x y", None, "a")
+    ]
+    found = queries.training_mix(
+        with_clashing_columns(corpus(spark, records), "topic", "n_copies")
+    ).collect()
     assert [row.sampling_rate for row in found] == [0.5] * 4
     assert len({row.n_copies for row in found if row.doc_id == 2}) == 1
     assert_extra_columns_survive(found)

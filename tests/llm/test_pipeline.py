@@ -12,20 +12,31 @@ from tests.support import rows
 def test_every_stage_takes_effect_and_leaves_the_columns_alone(spark, sample_dir, tmp_path):
     sample = documents(spark, sample_dir).drop("n_chars")
     long = " ".join(text for (text,) in rows(sample.where("lang = 'de'"), "text"))
-    odd = [(-1, None), (-2, ""), (-3, "12 34"), (None, "?"), (-4, long), (-4, long), (-5, f"{long} und")]
+    odd = [
+        (-1, None),
+        (-2, ""),
+        (-3, "12 34"),
+        (None, "?"),
+        (-4, long),
+        (-4, long),
+        (-5, f"{long} und"),
+    ]
     docs = with_clashing_columns(sample.union(corpus(spark, odd)), "kept", "score", "topic")
     left = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = store(stage(spark, docs, sample_dir), str(tmp_path / name))
-        assert kept.dtypes == docs.dtypes and rows(kept.select("kept", "score").distinct()) == [("mine",) * 2]
+        assert kept.dtypes == docs.dtypes
+        assert rows(kept.select("kept", "score").distinct()) == [("mine",) * 2]
         docs, left[name] = kept, [doc_id for (doc_id,) in rows(kept, "doc_id")]
 
-    assert left["language_id"][:4] == [-5, -4, -4, 0] and len(left["language_id"]) > 995
-    assert left["exact_dedup"][:3] == [-5, -4, 0] and len(left["exact_dedup"]) < 950
-    assert left["simhash_near_dedup"][:2] == [-5, 0]
+    planted = [[doc_id for doc_id in ids if doc_id < 0] for ids in left.values()]
+    assert planted[:3] == [[-5, -4, -4], [-5, -4], [-5]]
+    assert len(left["language_id"]) > 995 and len(left["exact_dedup"]) < 950
     assert 0.3 < len(left["source_mixing"]) / len(left["simhash_near_dedup"]) < 0.7
     pieces = corpus_pipeline.pack_sequences(spark, docs, sample_dir)
-    assert [doc_id for (doc_id,) in rows(pieces.where("start = 0"), "doc_id")] == left["source_mixing"]
+    assert [
+        doc_id for (doc_id,) in rows(pieces.where("start = 0"), "doc_id")
+    ] == left["source_mixing"]
 
 
 @pytest.mark.parametrize("n_rows", [0, 40])

@@ -31,9 +31,13 @@ def by_brute_force(records, width):
 def test_equal_windows_have_equal_anchors_whatever_surrounds_them(n_letters, width):
     draw = np.random.default_rng(width)
     letters = draw.integers(2**64, size=n_letters, dtype=np.uint64)
-    periodic = [np.tile(draw.choice(letters, draw.integers(1, 6)), draw.integers(1, 5)) for _ in range(60)]
+    periodic = [
+        np.tile(draw.choice(letters, draw.integers(1, 6)), draw.integers(1, 5)) for _ in range(60)
+    ]
     source = np.concatenate(periodic)
-    words = np.concatenate([source[at : at + width + 3] for at in draw.integers(len(source), size=900)])
+    words = np.concatenate(
+        [source[at : at + width + 3] for at in draw.integers(len(source), size=900)]
+    )
     anchors, anchor_of = window_anchors(words, width)[0], {}
     for start, anchor in enumerate(anchors):
         assert anchor_of.setdefault(words[start : start + width].tobytes(), anchor) == anchor
@@ -48,7 +52,9 @@ def test_fresh_text_has_few_anchors_and_they_are_unique():
 @pytest.mark.parametrize("width", [1, 20])
 def test_awkward_texts_lose_what_brute_force_removes(spark, width):
     draw, passage = random.Random(1), prose(0, 300).split()
-    texts = [None, "", " \t\n", "a", "x " * 500, "x y z " * 90, prose(1, 30_000), "é\xa0b\x1cc\x00 " * 25]
+    texts = [
+        None, "", " \t\n", "a", "x " * 500, "x y z " * 90, prose(1, 30_000), "é\xa0b\x1cc\x00 " * 25
+    ]
     for n in range(120):
         start = draw.randrange(260)
         shared = "\r\n".join(passage[start : start + draw.choice([19, 20, 21, 40])])

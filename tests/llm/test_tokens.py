@@ -1,4 +1,4 @@
-"""Token counts and packing agree with the tokenizer library, and sequences are full and balanced."""
+"""Token counts and packing agree with the tokenizer library; sequences are full and even."""
 
 import json
 import zlib
@@ -72,7 +72,9 @@ def test_awkward_rows_are_counted_without_a_shuffle(spark, sample_dir):
 
 def test_the_sample_is_counted_as_the_library_counts(spark, sample_dir):
     texts = rows(queries.documents(spark, sample_dir), "doc_id", "text")
-    sizes = [(n, len(text.encode()), len(library_ids(COUNTING_TOKENIZER, text))) for n, text in texts]
+    sizes = [
+        (n, len(text.encode()), len(library_ids(COUNTING_TOKENIZER, text))) for n, text in texts
+    ]
     assert rows(queries.token_counts(spark, sample_dir)) == [(*row, row[2] > 1024) for row in sizes]
 
 

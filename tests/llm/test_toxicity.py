@@ -53,7 +53,9 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, spans):
             state = (state * N_SYMBOLS + symbol) % N_STATES if symbol else 0
         return total
 
-    for span, found in zip(spans, viterbi(pa.array(spans, pa.string()), model.spelling), strict=True):
+    for span, found in zip(
+        spans, viterbi(pa.array(spans, pa.string()), model.spelling), strict=True
+    ):
         paths = list(itertools.product(*[readings(character, 0) for character in span]))
         own = [path for path in paths if "".join(text for text, _ in path) == found.as_py()]
         assert min(map(cost, own)) == min(map(cost, paths))
@@ -70,7 +72,8 @@ def test_awkward_rows_are_scored_and_disguises_do_not_help(spark, model):
     found = score_toxicity(with_clashing_columns(corpus(spark, records), "score"), model).collect()
     scores = {row.text: row.score for row in found}
     assert len(found) == len(records) and scores[toxic[0]] == scores[toxic[1]]
-    assert all(0 <= scores[text] < 0.1 for text in clean) and all(scores[text] > 0.5 for text in toxic)
+    assert all(0 <= scores[text] < 0.1 for text in clean)
+    assert all(scores[text] > 0.5 for text in toxic)
     assert_extra_columns_survive(found)
 
 
