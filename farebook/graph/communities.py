@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farebook.operators.components import connected_components
 from farebook.operators.zones import route_counts, zone_lookup
 from farebook.schema import DESTINATION, ORIGIN
-from farebook.sources.scratch import stash, stash_and_measure
+from farebook.sources.scratch import release, stash, stash_and_measure
 
 # Gains in modularity below this are rounding noise.
 _NOISE = 1e-12
@@ -131,11 +131,13 @@ class _Search:
         while current.open_gain > self.tolerance:
             everyone = F.col("gain") > 0
             downward = everyone & (F.col("target") < F.col("community"))
+            trials = [current]
             for movers in (everyone, downward, F.col("node") == current.best_mover):
-                trial = self.assess(links, _after_moving(current.division, movers))
-                if trial.modularity > current.modularity + _NOISE:
+                trials.append(self.assess(links, _after_moving(current.division, movers)))
+                if trials[-1].modularity > current.modularity + _NOISE:
                     break
-            current = trial
+            current = trials.pop()
+            release(*[superseded.division for superseded in trials])
         return current
 
     def assess(self, links: DataFrame, division: DataFrame) -> _Assessment:

@@ -8,7 +8,7 @@ from farebook.functions.trips import duration_seconds, has_plausible_duration
 from farebook.operators.running import exact_quantiles
 from farebook.schema import DESTINATION, ORIGIN, ROUTE
 from farebook.session import task_count
-from farebook.sources.scratch import stash_and_measure
+from farebook.sources.scratch import release, stash_and_measure
 
 # A chain costs this much per second plus 1 per leg, so one minimum settles time and then legs.
 _COST_PER_SECOND = 1 << 24
@@ -32,9 +32,11 @@ def shortest_times(legs: DataFrame) -> DataFrame:
     """
     n_legs = F.col("cost") % _COST_PER_SECOND
     cost = F.col("seconds") * _COST_PER_SECOND + 1
-    best, reach = legs.select("from_zone", "to_zone", cost.alias("cost")), 1
+    best, reach, superseded = legs.select("from_zone", "to_zone", cost.alias("cost")), 1, []
     while True:
         best, found = stash_and_measure(best, n_longest=F.count_if(n_legs == reach))
+        release(*superseded)
+        superseded = [best]
         if not found["n_longest"]:
             break
         # Few chains yield many longer ones, so their size says little about the tasks they need.

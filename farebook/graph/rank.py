@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farebook.operators.zones import route_counts
 from farebook.schema import DESTINATION, ORIGIN
-from farebook.sources.scratch import stash, stash_and_measure
+from farebook.sources.scratch import release, stash, stash_and_measure
 
 # Steps of the walk that run as one Spark job between two checks for convergence.
 _STEPS_PER_CHECK = 12
@@ -37,6 +37,7 @@ def zone_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-6) -
     moves = stash(_moves(routes, zones, n_zones, follow))
     visits = zones.select("locationid", F.lit(1 / n_zones).alias("share"))
     share, in_hub = F.col("share"), F.col("locationid").isNull()
+    superseded = []
     while True:
         visits, walk = stash_and_measure(
             _walk(visits, moves, _STEPS_PER_CHECK),
@@ -44,6 +45,8 @@ def zone_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-6) -
             hub=F.sum(F.when(in_hub, share)),
             zones=F.sum(F.when(~in_hub, share)),
         )
+        release(*superseded)
+        superseded = [visits]
         # The last change, over what each zone gets by jumps, bounds every zone's relative error.
         by_jumps = walk["hub"] * (1 - _LINGER) / n_zones
         if 2 * walk["change"] <= tolerance * by_jumps:

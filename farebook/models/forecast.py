@@ -20,11 +20,11 @@ _CHANCE_ERRORS = 2
 def forecast_pickups(history: DataFrame, start: date, days: int = 14) -> DataFrame:
     """``forecast_trips`` for each zone of ``history`` on the ``days`` dates from ``start``.
 
-    ``history`` has ``n_trips`` per zone and ``pickup_date``; dates without a row count as zero. Three
-    estimates refine each other: the zone's level times the city's weekly pattern, the zone's own
-    trimmed mean on that weekday, and its median there in recent weeks. Each overrules the one before
-    only as far as their difference is too large to be chance. So a quiet zone borrows the city's
-    pattern, a stadium keeps its Saturdays, and a single burst moves nothing.
+    ``history`` has ``n_trips`` per zone and ``pickup_date``; dates without a row count as zero.
+    Three estimates refine each other: the zone's level times the city's weekly pattern, the zone's
+    own trimmed mean on that weekday, and its median there in recent weeks. Each overrules the one
+    before only as far as their difference is too large to be chance. So a quiet zone borrows the
+    city's pattern, a stadium keeps its Saturdays, and a single burst moves nothing.
     """
     days_back = F.datediff(F.lit(start), "pickup_date")
     n_days = min(max(history.agg(F.max(days_back)).first()[0] or 0, 7), 7 * _USUAL_WEEKS)
@@ -81,14 +81,14 @@ def backtest_forecast(trips: DataFrame, start: date, days: int = 14) -> DataFram
 
 
 def _trimmed_mean(values: Column, n_trimmed: int) -> Column:
-    """The mean without the ``n_trimmed`` lowest and highest values, or the median if none is left."""
+    """The mean without the ``n_trimmed`` lowest and highest values, or else the median."""
     cut = F.least(F.lit(n_trimmed), F.floor((F.size(values) - 1) / 2)).cast("int")
     middle = F.slice(F.sort_array(values), cut + 1, F.size(values) - 2 * cut)
     return F.aggregate(middle, F.lit(0.0), lambda total, value: total + value) / F.size(middle)
 
 
 def _refined(coarse: str, fine: str, n_days: float) -> Column:
-    """``coarse`` moved toward ``fine``, an average of ``n_days`` counts, by what chance can't explain."""
+    """``coarse`` moved toward ``fine``, a mean of ``n_days`` counts, as far as it isn't chance."""
     gap = F.col(fine) - F.col(coarse)
     chance = _CHANCE_ERRORS**2 * F.greatest(coarse, fine) / n_days
     return F.col(coarse) + F.when(gap * gap > chance, gap - chance / gap).otherwise(0)

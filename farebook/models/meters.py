@@ -7,7 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebook.functions.trips import LONGEST_RIDE, SHORTEST_RIDE, duration_seconds, has_plausible_duration
+from farebook.functions.trips import (
+    LONGEST_RIDE,
+    SHORTEST_RIDE,
+    duration_seconds,
+    has_plausible_duration,
+)
 from farebook.functions.wallclock import HOUR, MINUTE
 from farebook.models.tariff import METERED, fit_tariffs
 from farebook.models.training import fit_to_convergence
@@ -26,7 +31,7 @@ _PRIOR_TRIPS = 20
 def rate_meters(
     meter_log: DataFrame, trips: DataFrame, inspections: DataFrame, cutoff: date
 ) -> DataFrame:
-    """Every logged meter with its ``n_records``, ``segment``, whether it ``failed``, and its ``risk``.
+    """Every logged meter with its ``n_records``, ``segment``, ``failed`` and ``risk``.
 
     A logistic model learns from the meters inspected before ``cutoff``, the segment ``train``, how
     the rates of overcharges, zero distances and impossible durations and speeds bear on failing.
@@ -38,8 +43,9 @@ def rate_meters(
         F.coalesce(F.bool_or(F.when(is_early, has_failed)), F.bool_or(has_failed)).alias("failed"),
     )
     is_training = F.col("segment") == "train"
+    described = _fault_rates(meter_log, trips).join(outcomes, METER, "left")
     meters, seen = stash_and_measure(
-        _fault_rates(meter_log, trips).join(outcomes, METER, "left").fillna("uninspected", "segment"),
+        described.fillna("uninspected", "segment"),
         n_training=F.count_if(is_training),
         n_failed=F.count_if(is_training & F.col("failed")),
     )
@@ -51,7 +57,7 @@ def rate_meters(
 
 
 def _fault_rates(meter_log: DataFrame, trips: DataFrame) -> DataFrame:
-    """Each meter's ``rates``: the share of its trips with each fault, however often each was sent."""
+    """Each meter's ``rates``: the share of its distinct trips that have each fault."""
     miles, seconds = F.col("trip_distance"), duration_seconds()
     due = F.col("base_fare") + F.col("per_mile") * miles + F.col("per_minute") * seconds / MINUTE
     is_metered = (F.col("ratecodeid") == METERED) & (miles > 0) & has_plausible_duration()
@@ -65,7 +71,10 @@ def _fault_rates(meter_log: DataFrame, trips: DataFrame) -> DataFrame:
     by_trip = (
         join_summary(trips, fit_tariffs(trips), [MONTH], "left")
         .groupBy(*TRIP_KEY)
-        .agg(F.count("*").alias("n_records"), *[F.bool_or(own).alias(name) for name, own in faults.items()])
+        .agg(
+            F.count("*").alias("n_records"),
+            *[F.bool_or(own).alias(name) for name, own in faults.items()],
+        )
     )
     rates = [F.count_if(name) / (F.count("n_records") + _PRIOR_TRIPS) for name in faults]
     return (
@@ -73,7 +82,10 @@ def _fault_rates(meter_log: DataFrame, trips: DataFrame) -> DataFrame:
         .distinct()
         .join(by_trip, list(TRIP_KEY), "left")
         .groupBy(METER)
-        .agg(F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_records"), F.array(*rates).alias("rates"))
+        .agg(
+            F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_records"),
+            F.array(*rates).alias("rates"),
+        )
     )
 
 
@@ -81,5 +93,7 @@ def _learned_risk(training: DataFrame) -> Column:
     label = F.col("failed").cast("double").alias("label")
     examples = training.select(array_to_vector(F.col("rates")).alias("features"), label)
     model = fit_to_convergence(LogisticRegression(family="binomial", regParam=0.01), examples)
-    terms = [F.col("rates")[place] * float(weight) for place, weight in enumerate(model.coefficients)]
+    terms = [
+        F.col("rates")[place] * float(weight) for place, weight in enumerate(model.coefficients)
+    ]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -130,5 +130,6 @@ def _with_salt(
         hashable = [quoted(name) for name, kind in df.dtypes if not re.search("map<|variant", kind)]
         df = df.sortWithinPartitions(F.when(is_dealt, row_hash(hashable)))
     own_salt = F.array(F.pmod(F.hash(salt), salt_count(key, dealt)))
-    salts = F.when(is_dealt, own_salt).otherwise(F.sequence(F.lit(0), salt_count(key, repeated) - 1))
+    all_salts = F.sequence(F.lit(0), salt_count(key, repeated) - 1)
+    salts = F.when(is_dealt, own_salt).otherwise(all_salts)
     return df.withColumn(salt, F.monotonically_increasing_id()).withColumn(salt, F.explode(salts))

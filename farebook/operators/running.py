@@ -53,7 +53,8 @@ def with_run_start(spans: DataFrame, group: Sequence[str], max_pause: int) -> Da
     in_order = Window.partitionBy(*group).orderBy("first", "last")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("first") - reached <= max_pause, None).otherwise(F.col("first"))
-    return spans.withColumn("run_start", opens).withColumn("run_start", F.max("run_start").over(in_order))
+    opened = spans.withColumn("run_start", opens)
+    return opened.withColumn("run_start", F.max("run_start").over(in_order))
 
 
 def value_at(value: str, position: Column) -> Column:

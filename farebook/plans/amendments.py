@@ -1,8 +1,8 @@
 """Applying vendors' corrections and voids to stored trips.
 
-The amended table is always worked out from the trips as published and a log of all amendments, never
-from its own earlier content. So it doesn't matter how amendments are split over merges, nor in which
-order they come, and a merge that stopped midway only needs to be run again.
+The amended table is always worked out from the trips as published and a log of all amendments,
+never from its own earlier content. So it doesn't matter how amendments are split over merges, nor
+in which order they come, and a merge that stopped midway only needs to be run again.
 """
 
 import json
@@ -90,7 +90,9 @@ def _stored_schema(spark: SparkSession, source: str) -> StructType:
 
 def _latest(logged: DataFrame, arrived: DataFrame) -> DataFrame:
     """Each trip's latest ``change``, and whether it ``is_new`` rather than already in the log."""
-    both = logged.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True)))
+    both = logged.withColumn("is_new", F.lit(False)).union(
+        arrived.withColumn("is_new", F.lit(True))
+    )
     precedence = F.struct("amended_at", "amendment_id", ~F.col("is_new"))
     winner = F.max_by(F.struct(F.struct(*_CHANGE).alias("change"), "is_new"), precedence)
     return both.groupBy(*TRIP_KEY).agg(winner.alias("winner")).select(*TRIP_KEY, "winner.*")
@@ -105,7 +107,9 @@ def _amended(rows: DataFrame, schema: StructType) -> DataFrame:
         return F.coalesce(f"change.{name}", own) if is_amendable else own
 
     kept = rows.where(~F.col("change.change_kind").eqNullSafe("void"))
-    return kept.select([value(field.name).cast(field.dataType).alias(field.name) for field in schema])
+    return kept.select(
+        [value(field.name).cast(field.dataType).alias(field.name) for field in schema]
+    )
 
 
 def _insert_unknown(latest: DataFrame, table: str, schema: StructType) -> None:

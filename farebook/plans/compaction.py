@@ -47,7 +47,7 @@ def compact_months(
 
 
 def describe_files(stored: DataFrame) -> DataFrame:
-    """Per month of a table as read from its files: their number and size, its trips, times and amount."""
+    """Per month of a stored table: the number and size of files, its trips, times and amount."""
     return _files(stored, MONTH).groupBy(MONTH).agg(
         F.count("*").alias("n_files"),
         F.max("n_rows").alias("max_file_rows"),

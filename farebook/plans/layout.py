@@ -59,7 +59,7 @@ def trip_facts(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def load_trip_facts(trips: DataFrame, zones: DataFrame, table: WarehouseTable) -> int:
-    """Replace ``table`` by the facts of ``trips``, but only if there is exactly one row per trip."""
+    """Replace ``table`` by the facts of ``trips``, but only if there is one row per trip."""
     n_trips = trips.count()
 
     def has_every_trip(staged: DataFrame) -> None:

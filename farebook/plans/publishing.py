@@ -20,11 +20,13 @@ log = logging.getLogger(__name__)
 
 LOADED, WITHDRAWN, MISLABELLED, SHORT = "loaded", "withdrawn", "mislabelled", "short"
 
-_VERDICT = {MONTH: "string", ISSUE: "int", "n_trips": "bigint", "outcome": "string", "live_issue": "int"}
+_VERDICT = {
+    MONTH: "string", ISSUE: "int", "n_trips": "bigint", "outcome": "string", "live_issue": "int"
+}
 
 
 def read_audit_log(spark: SparkSession, audit_log: str) -> DataFrame:
-    """One row per offered issue: its outcome, and what the warehouse held for the month afterwards."""
+    """Per offered issue: its outcome, and what the warehouse held for the month afterwards."""
     return read_as(spark, audit_log, ddl(_VERDICT | {"n_days": "bigint", "amount": "double"}))
 
 
@@ -33,15 +35,17 @@ def publish_issues(issues: Issues, table: WarehouseTable, audit_log: str) -> Dat
 
     An issue without trips withdraws its month. One with fewer than half of its pickups in its month
     is mislabelled, and one with fewer than half the trips of the live issue is short; these change
-    nothing. Any other replaces the month's daily totals, once the staged rows have been compared with
-    the computed ones. Issues up to the last one that the log has of a month aren't offered again.
+    nothing. Any other replaces the month's daily totals, once the staged rows have been compared
+    with the computed ones. Issues up to the last one that the log has of a month aren't offered
+    again.
     """
     spark = issues.listing.sparkSession
     table.create_if_missing(empty_table(spark, ddl(DAILY_TOTAL)))
     # The log and the listing have one row per published file.
     logged = sorted(read_audit_log(spark, audit_log).collect())
     offered = {entry[MONTH]: entry[ISSUE] for entry in logged}
-    live = {entry[MONTH]: (entry[ISSUE], entry.n_trips) for entry in logged if entry.live_issue == entry[ISSUE]}
+    accepted = [entry for entry in logged if entry.live_issue == entry[ISSUE]]
+    live = {entry[MONTH]: (entry[ISSUE], entry.n_trips) for entry in accepted}
     listed = sorted(issues.listing.select(ISSUE, MONTH).collect())
     pending = [(number, month) for number, month in listed if number > offered.get(month, 0)]
     # Months are independent, so all issues with the same number share one load.
@@ -52,9 +56,12 @@ def publish_issues(issues: Issues, table: WarehouseTable, audit_log: str) -> Dat
 
 
 def _offer(
-    offers: Mapping[str, int], issues: Issues, table: WarehouseTable, live: dict[str, tuple[int, int]]
+    offers: Mapping[str, int],
+    issues: Issues,
+    table: WarehouseTable,
+    live: dict[str, tuple[int, int]],
 ) -> DataFrame:
-    """Load the acceptable ones of one issue per month, note them in ``live``, and describe them all."""
+    """Judge one issue per month, load those that pass and note them in ``live``."""
     days = stash(
         issues.trips_of(offers)
         .groupBy(MONTH, F.dayofmonth(PICKUP).alias("day"))
@@ -86,8 +93,12 @@ def _offer(
     table.replace_months(totals, accepted, equals_totals)
     release(days)
     stored = table.read().where(in_months(offers)).groupBy(MONTH)
-    held = stored.agg(F.count("*").alias("n_days"), sum_dollars("sum_amount_by_day").alias("amount"))
-    entries = [F.struct(*map(F.lit, verdict)).cast(f"struct<{ddl(_VERDICT)}>") for verdict in verdicts]
+    held = stored.agg(
+        F.count("*").alias("n_days"), sum_dollars("sum_amount_by_day").alias("amount")
+    )
+    entries = [
+        F.struct(*map(F.lit, verdict)).cast(f"struct<{ddl(_VERDICT)}>") for verdict in verdicts
+    ]
     judged = days.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
     return judged.join(held, MONTH, "left").fillna(0, "n_days")
 

@@ -20,8 +20,9 @@ LONGEST_BREAK = 4 * HOUR
 def shifts(meter_log: DataFrame, trips: DataFrame, longest_break: int = LONGEST_BREAK) -> DataFrame:
     """Each meter's working shifts, with their trips, hired and idle seconds, and takings.
 
-    A shift ends when the cab stays empty for more than ``longest_break`` seconds. Time in which trips
-    overlap is hired once. The takings are those of all ``trips`` records that a logged trip names.
+    A shift ends when the cab stays empty for more than ``longest_break`` seconds. Time in which
+    trips overlap is hired once. The takings are those of all ``trips`` records that a logged trip
+    names.
     """
     takings = trips.groupBy(*TRIP_KEY).agg(sum_cents(TOTAL).alias("cents"))
     rides = _timed(_rides(meter_log).join(takings, list(TRIP_KEY), "left"))
@@ -39,16 +40,21 @@ def shifts(meter_log: DataFrame, trips: DataFrame, longest_break: int = LONGEST_
 
 
 def empty_moves(meter_log: DataFrame, longest_break: int = LONGEST_BREAK) -> DataFrame:
-    """Per pair of zones: how often and how long cabs drove empty from a drop-off to their next pickup.
+    """Per pair of zones: how often and how long cabs were empty between drop-off and pickup.
 
-    Two consecutive trips of a meter make a move unless they overlap or ``longest_break`` is exceeded.
+    Two consecutive trips of a meter make a move unless they overlap or ``longest_break`` is
+    exceeded.
     """
     ride = F.struct("first", "last", ORIGIN, DESTINATION, VENDOR).alias("ride")
     rides = _timed(_rides(meter_log)).select(METER, "hour", ride)
     before = F.lag("ride").over(Window.partitionBy(METER, "hour").orderBy("ride"))
     within_hours = rides.select(before.alias("before"), "ride")
-    hours = rides.groupBy(METER, "hour").agg(F.min("ride").alias("ride"), F.max("ride").alias("end"))
-    across_hours = hours.select(F.lag("end").over(Window.partitionBy(METER).orderBy("hour")), "ride")
+    hours = rides.groupBy(METER, "hour").agg(
+        F.min("ride").alias("ride"), F.max("ride").alias("end")
+    )
+    across_hours = hours.select(
+        F.lag("end").over(Window.partitionBy(METER).orderBy("hour")), "ride"
+    )
 
     moves = within_hours.union(across_hours).select(
         F.col("before")[DESTINATION].alias("from_zone"),
@@ -75,7 +81,9 @@ def _rides(meter_log: DataFrame) -> DataFrame:
 
 def _timed(rides: DataFrame) -> DataFrame:
     first = to_seconds(PICKUP)
-    return rides.withColumns({"first": first, "last": to_seconds(DROPOFF), "hour": floor_div(first, HOUR)})
+    return rides.withColumns(
+        {"first": first, "last": to_seconds(DROPOFF), "hour": floor_div(first, HOUR)}
+    )
 
 
 def _united(spans: DataFrame, group: list[str], max_pause: int) -> DataFrame:

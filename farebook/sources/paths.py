@@ -41,7 +41,9 @@ def move_data(spark: SparkSession, source: str, target: str) -> None:
     file_system, folder = resolve(spark, target)
     for entry in file_system.listStatus(resolve(spark, source)[1]):
         name = entry.getPath().getName()
-        if not name.startswith("_") and not file_system.rename(entry.getPath(), folder.suffix(f"/{name}")):
+        if name.startswith("_"):
+            continue
+        if not file_system.rename(entry.getPath(), folder.suffix(f"/{name}")):
             raise OSError(f"could not move {name} from {source} to {target}")
 
 
@@ -58,7 +60,9 @@ def partition_entries(
         parts = [folder.getPath().getName().partition("=") for folder in folders]
         values = [value for name, _, value in parts if name == column]
     places = {value: root.suffix(f"/{column}={value}") for value in values}
-    return {value: file_system.listStatus(at) for value, at in places.items() if file_system.exists(at)}
+    return {
+        value: file_system.listStatus(at) for value, at in places.items() if file_system.exists(at)
+    }
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:

@@ -25,7 +25,8 @@ class WarehouseTable(ABC):
     """A table that batches are loaded into. Each load creates it if it is missing.
 
     Columns match by name, in any case and order. A batch with other columns or types is rejected
-    before anything is written. A load that fails, or whose ``check`` does, leaves the table as it was.
+    before anything is written. A load that fails, or whose ``check`` does, leaves the table as it
+    was.
     """
 
     name: str
@@ -120,7 +121,7 @@ class CatalogTable(WarehouseTable):
             self._run(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}")
 
     def _stage(self, batch: DataFrame, check: Check | None) -> tuple[DataFrame, str]:
-        """Write ``batch`` to a new folder beside the table's and check it. Returns rows and folder."""
+        """``batch`` as written and checked in a new folder beside the table's, and that folder."""
         staging = f"{self._location().rpartition('/')[0]}/{unique_name('staging')}"
         try:
             staged = store(batch, staging, *{MONTH}.intersection(batch.columns))

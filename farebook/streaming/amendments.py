@@ -58,8 +58,9 @@ def keep_current_amendments(amendments: DataFrame, table: str, checkpoint: str)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrived, dates = take_in(spark, batch, f"{checkpoint}/incoming")
+        logged = log.before(batch_id, dates)
         current = (
-            balanced_join(log.before(batch_id, dates), arrived.select(*TRIP_KEY), TRIP_KEY, "left_semi")
+            balanced_join(logged, arrived.select(*TRIP_KEY), TRIP_KEY, "left_semi")
             .unionByName(arrived)
             .groupBy(*TRIP_KEY, TRIP_DATE)
             .agg(
@@ -93,7 +94,9 @@ def pair_amendments(
     """
     spark = trips.sparkSession
     claim_folder(spark, checkpoint, root)
-    trip_log, message_log = (History(spark, f"{root}/{feed}", own) for feed, own in _WAITING.items())
+    trip_log, message_log = (
+        History(spark, f"{root}/{feed}", own) for feed, own in _WAITING.items()
+    )
     is_timely = (to_seconds("received_at") - to_seconds(DROPOFF)).between(0, within)
 
     def as_change(messages: DataFrame) -> DataFrame:
@@ -109,7 +112,8 @@ def pair_amendments(
         old_messages = message_log.before(batch_id, dates)
         unseen = _unseen(messages.select(old_messages.columns), old_messages)
         new_messages, amended_dates = take_in(spark, unseen, f"{checkpoint}/unseen")
-        all_trips = as_original(trip_log.before(batch_id, amended_dates)).union(as_original(new_trips))
+        old_trips = trip_log.before(batch_id, amended_dates)
+        all_trips = as_original(old_trips).union(as_original(new_trips))
 
         pairs = balanced_join(all_trips, as_change(new_messages), TRIP_KEY).unionByName(
             balanced_join(as_change(old_messages), as_original(new_trips), TRIP_KEY)

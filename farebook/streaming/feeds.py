@@ -33,7 +33,9 @@ def trip_stream(
     A file without a ``file_month`` column takes the month from its path. If that names none either,
     a job that needs the month fails instead of misfiling the trips.
     """
-    stored = with_common_times(_file_stream(spark, landing, schema or ddl(RAW_TRIP), max_bytes), fleet)
+    stored = with_common_times(
+        _file_stream(spark, landing, schema or ddl(RAW_TRIP), max_bytes), fleet
+    )
     find_columns(stored, REQUIRED_COLUMNS)
     missing = RAW_TRIP.keys() - map(str.lower, stored.columns)
     filled = stored.withColumns({name: F.lit(None).cast(RAW_TRIP[name]) for name in missing})

@@ -46,7 +46,9 @@ def clean_fleets(fleets: Mapping[str, DataFrame], zone: str, checkpoint: str) ->
     The checkpoint belongs to this set of fleets, in whatever order they are given.
     """
     cleaned = [
-        clean_trips(fleets[name], [MONTH]).withColumn("fleet", F.lit(name)) for name in sorted(fleets)
+        clean_trips(
+            fleets[name], [MONTH]
+        ).withColumn("fleet", F.lit(name)) for name in sorted(fleets)
     ]
     return _append_files(reduce(DataFrame.union, cleaned), zone, checkpoint, "fleet", MONTH)
 
@@ -67,7 +69,8 @@ def dedupe_bills(trips: DataFrame, table: str, checkpoint: str) -> DataStreamWri
 
     The table is its own memory. Copies share their pickup time, so a batch reads only the stored
     bills of its pickup dates, and keeps only those of its own trips. One aggregation then compares
-    them; unlike a join, it treats nulls as equal and folds a burst of one record before the shuffle.
+    them; unlike a join, it treats nulls as equal and folds a burst of one record before the
+    shuffle.
     """
     spark = trips.sparkSession
     claim_folder(spark, checkpoint, table)

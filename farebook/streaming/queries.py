@@ -39,7 +39,10 @@ def stream_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mixed_schema_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trip table, filled from two fleets whose arriving files differ in names and types."""
     root = new_folder(spark, "stream")
-    tables = {"yellow": dataset.yellow_trips(spark, data_dir), "green": dataset.green_trips(spark, data_dir)}
+    tables = {
+        "yellow": dataset.yellow_trips(spark, data_dir),
+        "green": dataset.green_trips(spark, data_dir),
+    }
 
     def job() -> DataStreamWriter:
         fleets = {

@@ -44,7 +44,7 @@ def claim_folder(spark: SparkSession, checkpoint: str, output: str) -> None:
 
 
 def claim_table(spark: SparkSession, checkpoint: str, table: WarehouseTable) -> None:
-    """As :func:`claim_folder`. A database has no place for the owner, so the checkpoint keeps it."""
+    """As :func:`claim_folder`. A database has no place for the claim; the checkpoint keeps it."""
     if read_text(spark, f"{checkpoint}/table") != table.name:
         if not table.read().isEmpty():
             raise ValueError(f"{table.name} is not the output of the stream at {checkpoint}")
@@ -133,9 +133,9 @@ class History:
 class MergingSink:
     """Merges each batch into the partitions of a table that it touches, exactly once.
 
-    ``combine`` gives the new content of those partitions from their stored rows and the batch. It is
-    staged in the checkpoint folder before any partition is replaced. A batch that is repeated after
-    a crash publishes the staged rows again instead of merging a second time.
+    ``combine`` gives the new content of those partitions from their stored rows and the batch. It
+    is staged in the checkpoint folder before any partition is replaced. A batch that is repeated
+    after a crash publishes the staged rows again instead of merging a second time.
     """
 
     spark: SparkSession

@@ -79,7 +79,10 @@ def write_awkward_tables(folder, seed=0):
         chance.shuffle(records)
         write_file(folder / f"{name}.parquet", records, COLUMNS[name])
     # Meter 0 stands for the factory id that many meters share.
-    logged = [record | {"meter_id": chance.choice([0] * 20 + [*range(40)])} for record in yellow + yellow[::3]]
+    logged = [
+        record | {"meter_id": chance.choice([0] * 20 + [*range(40)])}
+        for record in yellow + yellow[::3]
+    ]
     write_file(folder / "meter_trips.parquet", logged, COLUMNS["meter_trips"])
     return str(folder)
 

@@ -35,13 +35,17 @@ def issues(*later):
         {"file_month": "2024-01", "issue_no": n, "published_at": at(f"2024-02-0{n}")}
         for n in range(1, len(later) + 2)
     ]
-    reissued = [record | {"issue_no": n} for n, records in enumerate(later, 2) for record in records]
+    reissued = [
+        record | {"issue_no": n} for n, records in enumerate(later, 2) for record in records
+    ]
     return {"trip_files": listing, "yellow_reissues": reissued}
 
 
 def test_the_cube_tells_a_null_vendor_from_all_vendors(run):
     trips = [trip(vendorid=None), trip(total_amount=4.0, route=(2, 2)), trip(total_amount=NAN)]
-    cube = run("revenue_cube", trips).where("coalesce(length(file_month), vendorid, payment_type) IS NULL")
+    cube = run("revenue_cube", trips).where(
+        "coalesce(length(file_month), vendorid, payment_type) IS NULL"
+    )
     found = rows(cube, "rollup_level", "n_trips", "avg_amount", "n_zones")
     assert found == [(5, 1, 10.0, 1), (7, 3, 7.0, 2)]
 
@@ -85,7 +89,9 @@ def test_missing_unlisted_and_unnamed_origins_are_one_borough(run):
 
 def test_top_routes_break_ties_by_id_and_share_with_those_left_out(run):
     trips = on_routes((1, 9), (1, 9), (1, 3), (1, 2), (1, 1), (1, None))
-    found = rows(run("top_routes_per_zone", trips), "place", "dolocationid", "dropoff_zone", "share_of_zone")
+    found = rows(
+        run("top_routes_per_zone", trips), "place", "dolocationid", "dropoff_zone", "share_of_zone"
+    )
     assert found == [(1, 9, None, 0.4), (2, 1, "Mill", 0.2), (3, 2, "Mill", 0.2)]
 
 
@@ -140,6 +146,10 @@ def test_a_day_that_vanishes_and_returns_starts_a_new_version(run):
 
 
 def test_facts_keep_wall_clock_durations_and_know_only_true_airports(run):
-    trips = [trip("2024-03-10 01:30", 7200, (None, 2)), trip(seconds=-5, route=(3, 99)), trip(None, route=(1, None))]
+    trips = [
+        trip("2024-03-10 01:30", 7200, (None, 2)),
+        trip(seconds=-5, route=(3, 99)),
+        trip(None, route=(1, None)),
+    ]
     found = rows(run("trip_fact_load", trips), "duration_seconds", "pickup_zone", "is_airport")
     assert found == [(None, "Mill", False), (-5.0, "", False), (7200.0, None, True)]

@@ -23,7 +23,9 @@ def table(spark, tmp_path):
 
 
 def test_a_compacted_month_has_few_ordered_files_and_is_then_left_alone(spark, table):
-    before, february = spark.read.parquet(table).collect(), data_files(f"{table}/file_month=2024-02")
+    before, february = spark.read.parquet(table).collect(), data_files(
+        f"{table}/file_month=2024-02"
+    )
     assert compaction.compact_months(spark, table, ["2023-12", "2024-01"], 50) == ["2024-01"]
     assert_same_rows(spark.read.parquet(table).collect(), before)
 
@@ -53,9 +55,13 @@ def test_a_compaction_that_stops_is_finished_by_the_next_run(spark, table, monke
 
 
 def test_bad_issues_leave_the_live_one_in_a_database_across_runs(spark, tmp_path):
-    later = {2: [trip()], 3: [trip(), trip(None), trip("2024-02-01")], 4: [trip(), trip(None)], 5: []}
+    later = {
+        2: [trip()], 3: [trip(), trip(None), trip("2024-02-01")], 4: [trip(), trip(None)], 5: []
+    }
     reissued = [record | {"issue_no": n} for n, records in later.items() for record in records]
-    table = JdbcTable(spark, f"accounts.{unique_name('totals')}", "jdbc:derby:memory:warehouse;create=true")
+    table = JdbcTable(
+        spark, f"accounts.{unique_name('totals')}", "jdbc:derby:memory:warehouse;create=true"
+    )
     for n_issues in (1, 5):
         listing = [{"file_month": "2024-01", "issue_no": n + 1} for n in range(n_issues)]
         issues = Issues(

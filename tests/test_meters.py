@@ -41,8 +41,12 @@ def test_only_early_inspections_teach_the_risk(spark, early):
     log = meter_log(spark, [record | {"meter_id": n} for n, record in enumerate(records, 1)] * 2)
     results = [(n, at("2024-04-30 23:59"), passed) for n, passed in (early | {4: None}).items()]
     results += [(2, at("2024-05-01"), False), (3, at("2024-05-01"), True)]
-    inspections = spark.createDataFrame(results, "meter_id long, inspected_at timestamp_ntz, passed boolean")
-    rated = rows(rate_meters(log, frame(spark, records[:3] * 2), inspections, queries.INSPECTION_CUTOFF))
+    inspections = spark.createDataFrame(
+        results, "meter_id long, inspected_at timestamp_ntz, passed boolean"
+    )
+    rated = rows(
+        rate_meters(log, frame(spark, records[:3] * 2), inspections, queries.INSPECTION_CUTOFF)
+    )
     assert [row[:4] for row in rated[2:]] == [(3, 2, "test", False), (4, 0, "uninspected", None)]
     risks = [row[4] for row in rated]
     if len(early) < 2:

@@ -154,7 +154,9 @@ def test_a_database_load_is_staged_in_the_schema_of_its_table(spark):
     listing = """(SELECT schemaname FROM sys.systables NATURAL JOIN sys.sysschemas
                   WHERE tablename LIKE 'STAGING%') AS staged"""
     table = JdbcTable(spark, f"accounts.{unique_name('totals')}", url)
-    table.replace(totals(spark, JANUARY), lambda _: schemas.extend(rows(spark.read.jdbc(url, listing))))
+    table.replace(
+        totals(spark, JANUARY), lambda _: schemas.extend(rows(spark.read.jdbc(url, listing)))
+    )
     assert schemas == [("ACCOUNTS",)] and rows(table.read(), *DAILY_TOTAL) == JANUARY
 
 

@@ -145,11 +145,16 @@ def test_either_half_of_a_pair_may_come_first(spark, trips, changes, output, che
     assert run() == [(1, True), (2, True)]
 
 
-def test_files_are_read_in_their_declared_types_and_then_converted(spark, trips, output, checkpoint):
+def test_files_are_read_in_their_declared_types_and_then_converted(
+    spark, trips, output, checkpoint
+):
     stored = {name: RAW_TRIP[name] for name in REQUIRED_COLUMNS} | {"passenger_count": "bigint"}
     write_file(f"{trips.path}/2024-02.parquet", [trip(passenger_count=3)], stored)
-    drain(intake.clean_continuously(trip_stream(spark, trips.path, None, ddl(stored)), output, checkpoint))
-    assert rows(intake.read_cleaned(spark, output), "passenger_count", "file_month") == [(3, "2024-02")]
+    stream = trip_stream(spark, trips.path, schema=ddl(stored))
+    drain(intake.clean_continuously(stream, output, checkpoint))
+    assert rows(
+        intake.read_cleaned(spark, output), "passenger_count", "file_month"
+    ) == [(3, "2024-02")]
     with pytest.raises(ValueError, match="missing required columns: mta_tax"):
         trip_stream(spark, trips.path, None, ddl(stored).replace("mta_tax", "other"))
 
@@ -158,7 +163,9 @@ def test_files_are_read_in_their_declared_types_and_then_converted(spark, trips,
 def jobs(spark, awkward_dir, trips, changes, output):
     """Each job as a function of its checkpoint. It takes one file of each feed per batch."""
     rides, messages = trip_stream(spark, trips.path, 1), amendment_stream(spark, changes.path, 1)
-    table, zones = CatalogTable(spark, unique_name("totals"), output), taxi_zones(spark, awkward_dir)
+    table, zones = CatalogTable(
+        spark, unique_name("totals"), output
+    ), taxi_zones(spark, awkward_dir)
     return {
         "clean": partial(intake.clean_continuously, rides, output),
         "dedupe": partial(intake.dedupe_bills, rides, output),
@@ -172,7 +179,9 @@ def jobs(spark, awkward_dir, trips, changes, output):
 
 
 @pytest.mark.parametrize("name", "clean dedupe route totals windows spells current pairs".split())
-def test_a_second_stream_may_not_write_to_a_used_output(jobs, trips, changes, output, checkpoint, name):
+def test_a_second_stream_may_not_write_to_a_used_output(
+    jobs, trips, changes, output, checkpoint, name
+):
     trips.deliver(trip())
     changes.deliver(amendment(1, trip()))
     drain(jobs[name](checkpoint))
@@ -190,7 +199,9 @@ def shuffled_rows(spark, job):
     context.listenerBus().waitUntilEmpty()
     jobs = [tracker.getJobInfo(number) for number in tracker.getJobIdsForGroup(query.runId)]
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return sum(
+        context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages
+    )
 
 
 @pytest.mark.parametrize("name", ["dedupe", "spells", "current", "pairs"])
@@ -198,7 +209,11 @@ def test_a_batch_shuffles_no_more_after_twenty_days_than_after_two(
     spark, jobs, trips, changes, checkpoint, name
 ):
     def run(days, zones):
-        rides = {100 * day + zone: trip(f"2024-01-{day:02}", route=(zone, 1)) for day in days for zone in zones}
+        rides = {
+            100 * day + zone: trip(f"2024-01-{day:02}", route=(zone, 1))
+            for day in days
+            for zone in zones
+        }
         trips.deliver(*rides.values())
         changes.deliver(*[amendment(number, ride) for number, ride in rides.items()])
         return shuffled_rows(spark, jobs[name](checkpoint))
@@ -212,7 +227,9 @@ def test_a_batch_shuffles_no_more_after_twenty_days_than_after_two(
 def test_a_crowded_date_is_compacted_even_if_that_stops_midway(spark, output, monkeypatch):
     history = state.History(spark, output, {"id": "bigint"})
     for batch_id in range(4):
-        history.append(spark.range(batch_id, batch_id + 1).selectExpr("*", "7 AS trip_date"), batch_id)
+        history.append(
+            spark.range(batch_id, batch_id + 1).selectExpr("*", "7 AS trip_date"), batch_id
+        )
 
     def stop_after_clearing(df, path, *folders):
         write_table(df.limit(0) if folders else df, path, *folders)
