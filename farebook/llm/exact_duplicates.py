@@ -33,22 +33,24 @@ def mark_exact_duplicates(
     blocks; all later levels shuffle only names, and halve their number. Blocks that many documents
     share are sorted in many tasks, so a huge group of copies never meets in one.
 
-    Null and empty texts are equal. A long text just takes more levels. Exactly one row of each group
-    is kept, also among repeated rows, and a null id counts as the smallest. An empty table stays
-    empty.
+    Null and empty texts are equal. A long text just takes more levels. Exactly one row of each
+    group is kept, also among repeated rows, and a null id counts as the smallest. An empty table
+    stays empty.
     """
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
     keyed, key = with_row_key(docs, "doc_id", "text")
     content = normalized_text() if content is None else F.coalesce(content, F.lit(""))
-    texts = keyed.select(F.col(key).alias("row"), "doc_id", _blocks(content, block_bytes))
-    identities = _identities(texts)
+    blocks = _blocks(content, block_bytes)
+    hot = hot_keys(keyed, F.explode(F.transform(blocks, lambda block: F.xxhash64(block))))
+    texts = keyed.select(F.col(key).alias("row"), "doc_id", blocks.alias("blocks"))
+    identities = _identities(texts, hot)
 
     keeper = F.max("row").alias("keep_row"), F.max("doc_id").alias("keep_id")
     groups = identities.groupBy("level", "name").agg(*keeper, F.count("*").alias("size"))
     copies = join_summary(identities, groups.where(F.col("size") > 1), ["level", "name"])
     group = unique_name("group")
-    copies = copies.select(F.col("row").alias(key), F.struct("keep_row", "keep_id", "size").alias(group))
+    copies = copies.select("row", F.struct("keep_row", "keep_id", "size")).toDF(key, group)
     results = {
         "keep_id": F.coalesce(F.col(group)["keep_id"], "doc_id"),
         "group_size": F.coalesce(F.col(group)["size"], F.lit(1)),
@@ -64,12 +66,11 @@ def _blocks(content: Column, block_bytes: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(block_bytes))
         return F.transform(starts, lambda start: F.substring(data, start, F.lit(block_bytes)))
 
-    return let(content.cast("binary"), cut).alias("blocks")
+    return let(content.cast("binary"), cut)
 
 
-def _identities(texts: DataFrame) -> DataFrame:
+def _identities(texts: DataFrame, hot: dict[int, int]) -> DataFrame:
     """For each row, the ``level`` at which one ``name`` was left of its blocks."""
-    hot = hot_keys(texts, F.explode(F.transform("blocks", lambda block: F.xxhash64(block))))
     parts = texts.select("*", F.size("blocks").alias("n_parts")).select(
         "row", "doc_id", "n_parts", F.posexplode_outer("blocks").alias("place", "value")
     )
