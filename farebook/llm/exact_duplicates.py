@@ -103,8 +103,9 @@ def _name_values(parts: DataFrame) -> tuple[DataFrame, int]:
         ranked.drop("bucket"), most_parts=F.max("n_parts"), n_witnesses=F.count("value")
     )
     if seen["n_witnesses"]:
-        least = F.min("name").over(Window.partitionBy("value")).alias("least")
-        aliases = named.where(F.col("value").isNotNull()).select("name", least)
+        witnesses = named.where(F.col("value").isNotNull()).groupBy("value")
+        aliases = witnesses.agg(F.collect_list("name").alias("name"), F.min("name").alias("least"))
+        aliases = aliases.select(F.explode("name").alias("name"), "least")
         named = join_summary(named, aliases, ["name"], "left")
         named = named.withColumn("name", F.coalesce("least", "name"))
     return named.drop("value", "least"), seen["most_parts"] or 0
