@@ -42,13 +42,14 @@ SECRET_LEAD = (
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 
-# The written forms of each kind of entity. Where two match, the earlier one counts.
+# The written forms of each kind of entity. Where two match, the earlier one counts. A plain word,
+# as in "password: required", is no secret.
 FORMS = {
     "email": (
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@"
         r"[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,8}\.\p{L}{2,24}"
     ),
-    "secret": SECRET_LEAD + r"(?=[\w+/-]{0,64}?[A-Za-z0-9]{4})[\w+/-]{8,}+",
+    "secret": SECRET_LEAD + r"(?![A-Z]?[a-z]++(?![\w+/-]))(?=[A-Za-z0-9])[\w+/-]{8,}+",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
     "iban": r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",

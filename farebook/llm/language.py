@@ -103,10 +103,15 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             pooled[:, 1:] = model.probabilities(texts)
         return struct_of(lang_pred=names.take(pooled.argmax(axis=1)), score=pooled.max(axis=1))
 
-    readable = F.when(F.col("text").rlike(r"\p{L}"), valid_text()).otherwise("")
+    readable = F.when(has_letter(), valid_text()).otherwise("")
     return with_fields(docs, per_text(predict, "lang_pred string, score double")(readable))
 
 
+def has_letter() -> Column:
+    """Whether ``text`` can be in any language at all."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _excerpt() -> Column:
     """A stretch of the text that its hash picks, since beginnings are often boilerplate."""
     n_places = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1

@@ -38,6 +38,11 @@ def invent(entity: Column, attempt: Column, key: str) -> Column:
     kind, value = entity["kind"], entity["value"]
     slack = F.greatest(attempt - (_ATTEMPTS_AT_SAME_LENGTH - 1), F.lit(0))
     swaps = F.str_to_map(F.lit(",".join(map(":".join, _given_name_swaps(key).items()))))
+    roomier = {
+        ("secret",): F.concat(value, F.repeat(F.lit("0"), slack)),
+        ("ipv6",): F.regexp_replace(value, "[^:]+", "0a0a"),
+    }
+    model = F.when(slack == 0, value).otherwise(by_kind(kind, roomier, value))
 
     def from_seed(seed: Column) -> Column:
         cases = {
@@ -46,7 +51,7 @@ def invent(entity: Column, attempt: Column, key: str) -> Column:
             ("email",): _email(value, seed, slack, key),
             ("ipv4",): _ipv4(value, seed, slack),
         }
-        checked = let(_scramble(value, seed), lambda drawn: _with_checksum(kind, value, drawn))
+        checked = let(_scramble(model, seed), lambda drawn: _with_checksum(kind, value, drawn))
         return by_kind(kind, cases, checked)
 
     # Without its ending a surname is the same for a whole family, and so is its surrogate.

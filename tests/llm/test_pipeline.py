@@ -44,3 +44,8 @@ def test_the_pipeline_runs_from_a_folder(spark, sample_dir, tmp_path, n_rows):
     documents(spark, sample_dir).limit(n_rows).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert bool(pieces) == bool(n_rows) and all(len(row.ids) == 4 * row.length for row in pieces)
+
+
+def test_without_any_known_language_only_texts_without_letters_go(spark):
+    docs = corpus(spark, [(1, "word"), (2, "42"), (3, None)])
+    assert rows(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(1,)]
