@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from farebook.llm.columns import keep_rows
 from farebook.llm.exact_duplicates import mark_exact_duplicates
-from farebook.llm.language import UNDETERMINED, fit_language_model, identify_language
-from farebook.llm.queries import documents, is_held_out, training_mix, training_pieces
+from farebook.llm.language import UNDETERMINED, fit_language_model, has_letter, identify_language
+from farebook.llm.queries import documents, training_mix, training_pieces
 from farebook.llm.simhash import mark_near_duplicates
 from farebook.sources.scratch import release, stash
 
@@ -20,9 +20,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those in which no language reaches half of the probability.
 
-    The languages are learned from the ``lang`` column, so nothing stays if all of it is null.
+    The languages are learned from the ``lang`` column. If all of it is null there is nothing to
+    judge by, and only the texts without letters go.
     """
-    model = fit_language_model(docs.where(~is_held_out()))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter())
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return keep_rows(docs, lambda own: identify_language(own, model).where(is_known))
 
