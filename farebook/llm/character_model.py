@@ -40,8 +40,8 @@ class CharacterModel(NamedTuple):
 
     def worst_costs(self, words: pa.Array) -> np.ndarray:
         """For each word, the cost of its least likely character or of its end."""
-        grams, offsets = _grams(words)
-        return np.maximum.reduceat(self.costs[grams], offsets[:-1])
+        codes, alphabet, offsets = characters(words)
+        return np.maximum.reduceat(self.costs[grams_of(codes, alphabet)], offsets[:-1])
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:
@@ -82,16 +82,15 @@ def characters(strings: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     return codes, list(map(chr, points)), offsets_of(pc.utf8_length(ended).to_numpy())
 
 
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The index into the cost table of every character and word end, and the words' offsets."""
-    codes, alphabet, offsets = characters(words)
+def grams_of(codes: np.ndarray, alphabet: list[str]) -> np.ndarray:
+    """For each of the :func:`characters` as written, its index into the table of costs."""
     symbols = np.array([symbol_of(character) for character in alphabet], np.int32)[codes]
     grams, in_word = symbols.copy(), True
     for back in range(1, _HISTORY + 1):
         earlier = np.roll(symbols, back) * in_word
         grams += earlier * N_SYMBOLS**back
         in_word = earlier != BREAK
-    return grams, offsets
+    return grams
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +99,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch["text"], 4 * MIB):
             words = pc.utf8_split_whitespace(pc.utf8_lower(batch["text"][part])).values
             distinct, n_times = pc.value_counts(words).flatten()
-            grams, offsets = _grams(distinct)
-            np.add.at(counts, grams, np.repeat(n_times.to_numpy(), np.diff(offsets)))
+            codes, alphabet, offsets = characters(distinct)
+            weights = np.repeat(n_times.to_numpy(), np.diff(offsets))
+            np.add.at(counts, grams_of(codes, alphabet), weights)
     # A break after a break says nothing about spelling.
     counts[BREAK] = 0
     seen = np.flatnonzero(counts)

@@ -18,6 +18,7 @@ from farebook.llm.character_model import (
     N_SYMBOLS,
     CharacterModel,
     characters,
+    grams_of,
     symbol_of,
 )
 
@@ -98,8 +99,13 @@ def readings(character: str, repeat: int) -> list[tuple[str, float]]:
 
 
 def viterbi(spans: pa.Array, model: CharacterModel) -> pa.Array:
-    """The cheapest reading of each span. All spans advance together, one character per step."""
-    codes, alphabet, offsets = characters(spans)
+    """The cheapest reading of each span.
+
+    All paths meet in one state at the end of a span, and after three characters that have only one
+    reading. The doubtful stretches between such places are independent, so they all advance
+    together, one character per step, and a very long word takes no more steps than a short one.
+    """
+    codes, alphabet, _ = characters(spans)
     is_repeat = ~run_starts(codes)
     is_long_run = is_repeat & (np.roll(is_repeat, 1) | np.roll(is_repeat, -1))
     nodes = 3 * codes + is_repeat + is_long_run
@@ -111,9 +117,13 @@ def viterbi(spans: pa.Array, model: CharacterModel) -> pa.Array:
     arc_symbol = np.array([symbol_of(text) if text else _DROPPED for text, _ in arcs], np.int64)
     arc_cost = np.array([round(cost * COST_UNIT) for _, cost in arcs], np.int64)
 
+    is_end, is_plain = np.array([own == END for own in alphabet], bool)[codes], n_arcs[nodes] == 1
+    is_settled = is_end | is_plain & np.roll(is_end | is_plain & np.roll(is_plain, 1), 1)
+
     # Each live path has the place that it reads next, a state, a cost and an entry in the trail.
-    place = offsets[:-1]
-    state = cost = entry = np.zeros(len(place), np.int64)
+    place = np.flatnonzero(~is_plain & np.roll(is_settled, 1))
+    state = grams_of(codes, alphabet)[place] // N_SYMBOLS
+    cost = entry = np.zeros(len(place), np.int64)
     trail = []
     while len(place):
         node = nodes[place]
@@ -127,13 +137,13 @@ def viterbi(spans: pa.Array, model: CharacterModel) -> pa.Array:
         best, cost = _best_per_state(place, state, cost)
         point = arc_point[arc[best]]
         trail.append((place[best].astype(np.int32), point, entry[parent[best]].astype(np.int32)))
-        entry = np.flatnonzero(point != ord(END))
+        entry = np.flatnonzero(~is_settled[place[best]])
         live = best[entry]
         place, state, cost = place[live] + 1, state[live], cost[live]
 
-    restored = np.zeros(len(codes), "<i4")
+    restored = np.array([ord(character) for character in alphabet], "<i4")[codes]
     for place, point, earlier in reversed(trail):
-        entry = np.concatenate([entry, np.flatnonzero(point == ord(END))])
+        entry = np.concatenate([entry, np.flatnonzero(is_settled[place])])
         restored[place[entry]] = point[entry]
         entry = earlier[entry]
     joined = restored[restored != _DROPPED].tobytes().decode("utf-32-le")

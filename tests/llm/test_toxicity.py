@@ -44,7 +44,9 @@ def test_disguises_are_undone_and_plain_text_is_left(model, written, restored):
 
 
 @settings(deadline=None, database=None)
-@given(spans=st.lists(st.lists(st.sampled_from("aid1$ .*é"), max_size=5, unique=True).map("".join)))
+@given(
+    spans=st.lists(st.lists(st.sampled_from("aidots1$ .*é"), max_size=9, unique=True).map("".join))
+)
 def test_viterbi_finds_the_cheapest_of_all_paths(model, spans):
     def cost(path):
         state, total = 0, sum(round(charge * COST_UNIT) for _, charge in path)
@@ -62,7 +64,16 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, spans):
 
 
 def test_awkward_rows_are_scored_and_disguises_do_not_help(spark, model):
-    clean = [None, "", " \n", "\x00🙂", prose(1, 50_000), "x" * 3000, prose(2, 30), prose(2, 30)]
+    clean = [
+        None,
+        "",
+        " \n",
+        "\x00🙂",
+        prose(1, 50_000),
+        "x" * 3000 + "ka" * 500_000,
+        prose(2, 30),
+        prose(2, 30),
+    ]
     toxic = [
         f"{prose(2, 30)} idiot stupid loser",
         f"{prose(2, 30)} 1D10T s t u p i d looooser",
