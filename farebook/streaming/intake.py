@@ -46,9 +46,8 @@ def clean_fleets(fleets: Mapping[str, DataFrame], zone: str, checkpoint: str) ->
     The checkpoint belongs to this set of fleets, in whatever order they are given.
     """
     cleaned = [
-        clean_trips(
-            fleets[name], [MONTH]
-        ).withColumn("fleet", F.lit(name)) for name in sorted(fleets)
+        clean_trips(fleets[name], [MONTH]).withColumn("fleet", F.lit(name))
+        for name in sorted(fleets)
     ]
     return _append_files(reduce(DataFrame.union, cleaned), zone, checkpoint, "fleet", MONTH)
 
