@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farebook.llm.columns import let, with_fields
 from farebook.llm.entities import GIVEN_NAME, GIVEN_NAMES, OTHER_NAME, entity_of, mention_pattern
 from farebook.llm.surrogates import as_written, interleave, invent
-from farebook.operators.joins import join_summary
+from farebook.operators.joins import balanced_join, join_summary
 from farebook.sources.scratch import release, stash, stash_and_measure, unique_name
 
 _MOST_ATTEMPTS = 64
@@ -55,10 +55,11 @@ def _settle_collisions(entities: DataFrame, key: str) -> list[DataFrame]:
     """A stored table per ``attempt``: each open ``entity``, its ``claim``, and ``has_won``.
 
     A claim fails if it is a real value, was won before, or is also that of a smaller entity. Given
-    names take no part, as their surrogates are a permutation.
+    names take no part, as their surrogates are a permutation. Only the first attempt shuffles all
+    values; the few claims of a later one are looked up among them.
     """
     entity = F.col("entity")
-    pending = real = entities.where(entity["kind"] != GIVEN_NAME).distinct()
+    pending = real = stash(entities.where(entity["kind"] != GIVEN_NAME).distinct())
     listed = F.explode(F.split(F.lit(" ".join(GIVEN_NAMES.values())), " ")).alias("value")
     given_names = entities.sparkSession.range(1).select(F.lit(OTHER_NAME).alias("kind"), listed)
     taken = real.toDF("claim").union(given_names.select(F.struct("kind", "value")))
@@ -68,12 +69,15 @@ def _settle_collisions(entities: DataFrame, key: str) -> list[DataFrame]:
     for attempt in range(_MOST_ATTEMPTS):
         claim = entity.withField("value", invent(entity, F.lit(attempt), key))
         claims = pending.withColumns({"claim": claim, "attempt": F.lit(attempt)})
-        judged = claims.unionByName(taken, allowMissingColumns=True).withColumn("has_won", is_first)
+        rivals = balanced_join(taken, claims, ["claim"], "left_semi") if attempt else taken
+        judged = claims.unionByName(rivals, allowMissingColumns=True)
         contest, seen = stash_and_measure(
-            judged.where(entity.isNotNull()), n_lost=F.count_if(~F.col("has_won"))
+            judged.withColumn("has_won", is_first).where(entity.isNotNull()),
+            n_lost=F.count_if(~F.col("has_won")),
         )
         contests.append(contest)
         if not seen["n_lost"]:
+            release(real)
             return contests
         pending = contest.where(~F.col("has_won")).select("entity")
         taken = taken.union(contest.where("has_won").select("claim"))
