@@ -75,9 +75,10 @@ def training_mix(docs: DataFrame) -> DataFrame:
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    """``docs`` packed with the production tokenizer and sequence length."""
+    """``docs`` packed with the production tokenizer and sequence length, with checksums."""
     tokenizer = tokenizer_path(TRAINING_TOKENIZER)
-    return pack_documents(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
+    pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +131,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum."""
     pieces = training_pieces(documents(spark, data_dir))
-    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
