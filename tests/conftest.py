@@ -5,6 +5,8 @@ import pytest
 from farebook.session import open_session
 from tests.awkward import write_awkward_tables, write_empty_tables
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        # Jobs this small never repay the optimizing compiler, nor listing folders in tasks.
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_COMPILER}",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # These two let the many tiny jobs reuse each other's generated code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "4000",
