@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farebook.llm.arrays import MIB, text_slices
 from farebook.llm.bpe import Vocabulary
 from farebook.llm.columns import text_or_empty, valid_text, with_row_key
+from farebook.session import task_count
 
 # Each pool numbers its sequences in a range of this size.
 _IDS_PER_POOL = 2**32
@@ -82,8 +83,10 @@ def pack_documents(
         f"doc_id {dict(keyed.dtypes)['doc_id']}, start long, length long, doc_tokens long, "
         "sequence_id long, offset long, ids binary"
     )
-    pooled = keyed.select(pool.alias("pool"), key, "doc_id", valid_text().alias("text"))
-    return pooled.groupBy("pool").applyInArrow(pack_pool, schema)
+    pooled = keyed.select(pool.cast("int").alias("pool"), key, "doc_id", valid_text().alias("text"))
+    # Pools are few and equal, so dealing them out in turn is more even than hashing them.
+    dealt = pooled.repartitionById(task_count(docs), F.col("pool"))
+    return dealt.groupBy("pool").applyInArrow(pack_pool, schema)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
