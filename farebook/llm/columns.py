@@ -9,7 +9,8 @@ from pyspark.sql.types import IntegralType
 
 from farebook.sources.scratch import stash, unique_name
 
-_DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source")
+# The columns that the document operators read.
+_INPUTS = ("doc_id", "text", "lang", "source")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -50,8 +51,7 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``choose`` keeps of ``docs``, unchanged whatever columns it adds."""
-    aside = {name: unique_name("aside") for name in docs.columns if name not in _DOCUMENT_COLUMNS}
-    held = [aside.get(name, name) for name in docs.columns]
+    held = [name if name.lower() in _INPUTS else unique_name("aside") for name in docs.columns]
     return choose(docs.toDF(*held)).select(*held).toDF(*docs.columns)
 
 
