@@ -1,9 +1,13 @@
 """Removing passages that have occurred earlier in the corpus, found by recompression.
 
-The first shuffle carries one high-level symbol for every few windows. A symbol that occurs once
-proves its windows new. The windows of shared symbols are named in full, and a second shuffle finds
-the first occurrence of each. Both are aggregations that report only what is new, so a passage in a
-third of all documents is combined within each task, and never joined with its occurrences.
+Consecutive windows with the same high-level symbol, their anchor, form a span, and the first
+shuffle brings together the spans of each anchor. A span with the words of an earlier one is a
+repeat as a whole. If only one span of an anchor is left, its windows are new. Only where an anchor
+stands in different surroundings, as at the edge of a copied passage, are the windows named one by
+one, and a second shuffle finds the first occurrence of each.
+
+Both steps report only what may be new, so further copies of a passage add nothing after the first
+shuffle. There a hot anchor is spread over many tasks, which leave their survivors to the second.
 
 A span of n consecutive windows travels as one number, ``start * width + n - 1``.
 """
@@ -15,15 +19,20 @@ from itertools import compress, repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from farebook.functions.numbers import quoted
 from farebook.llm.arrays import MIB, offsets_of, ranges, run_starts, struct_of, text_slices
 from farebook.llm.columns import text_or_empty, with_fields, with_row_key
-from farebook.llm.recompression import window_anchors, window_names
-from farebook.sources.scratch import unique_name
+from farebook.llm.recompression import pair_name, window_anchors, window_names
+from farebook.operators.joins import hot_keys, salt_count
+from farebook.session import task_count
+from farebook.sources.scratch import release, stash, unique_name
+
+# Hot anchors are looked for in a sample of this many documents for each task.
+_SAMPLED_PER_TASK = 50
 
 
 def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
@@ -32,8 +41,8 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     Words are split at ASCII white space and compared unchanged. A word is removed if it lies in a
     window of ``window_words`` words that also starts earlier: in a document with a smaller
     ``doc_id``, or further up in the same one. Windows are judged on the input. ``kept_text`` is the
-    other words, joined by single blanks. No repeat is missed; windows count as equal if their
-    96-bit names are.
+    other words, joined by single blanks. No repeat is missed. Windows count as equal if their
+    96-bit names are, and spans of one anchor if their 64-bit names are.
 
     A null text has no words, and a text shorter than a window loses none. Long texts are read
     whole. Each row is a document: of rows with one id, a hash of the text says which is earlier,
@@ -42,20 +51,17 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     if window_words < 1:
         raise ValueError("window_words must be positive")
     keyed, key = with_row_key(docs, "doc_id", "text")
-    unique, first = unique_name("unique_spans"), unique_name("first_spans")
+    open_spans, first = unique_name("open_spans"), unique_name("first_spans")
     row, text = F.col(key).alias("row"), text_or_empty().cast("binary").alias("text")
 
-    find_anchors = partial(_anchors, width=window_words)
-    anchors = _map_texts(keyed.select(row, text), find_anchors, "name long, row long, span long")
-    occurrences = anchors.groupBy("name").agg(
-        F.count("*").alias("n"), F.min("row").alias(key), F.min("span").alias("span")
-    )
-    single = occurrences.where("n = 1").groupBy(key).agg(F.collect_list("span").alias(unique))
+    unrepeated = _unrepeated_spans(keyed.select(row, text), window_words).toDF(key, open_spans)
     # Both uses of this join read the same columns, so Spark shuffles the texts only once.
-    screened = keyed.select(key, "text").join(single, key, "left")
+    screened = keyed.select(key, "text").join(unrepeated, key, "left")
+    unique = F.filter(open_spans, lambda span: span["is_alone"])["span"]
+    doubtful = F.filter(open_spans, lambda span: ~span["is_alone"])["span"]
 
     windows = _map_texts(
-        screened.select(row, text, F.col(unique).alias("spans")),
+        screened.select(row, text, doubtful.alias("spans")),
         partial(_doubtful_windows, width=window_words),
         "name long, check int, row long, start int",
     )
@@ -71,6 +77,40 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     return result.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
+def _unrepeated_spans(texts: DataFrame, width: int) -> DataFrame:
+    """Per ``row``, each ``span`` that repeats no earlier one, and whether its anchor ``is_alone``.
+
+    A task sees only a part of a hot anchor's spans, so none of those counts as alone.
+    """
+    n_salts = salt_count(F.col("anchor"), _hot_anchors(texts, width))
+    salt = F.when(n_salts > 1, F.pmod(F.hash("row", "span"), n_salts))
+    in_order = Window.partitionBy("anchor", "salt").orderBy("name", "row", "span")
+    before, after = F.lag("name").over(in_order), F.lead("name").over(in_order)
+    return (
+        _spans(texts, width)
+        .withColumn("salt", salt)
+        .withColumn("is_repeat", F.col("name").eqNullSafe(before))
+        .where(~F.col("is_repeat"))
+        .withColumn("is_alone", F.coalesce(before, after, "salt").isNull())
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("span", "is_alone")))
+    )
+
+
+def _hot_anchors(texts: DataFrame, width: int) -> dict[int, int]:
+    """The anchors that would overload a task. They decide how work is shared, never the result."""
+    share = min(_SAMPLED_PER_TASK * task_count(texts) / max(texts.count(), 1), 1.0)
+    sampled = stash(_spans(texts.sample(share, seed=1), width).select("anchor"))
+    hot = hot_keys(sampled, F.col("anchor"))
+    release(sampled)
+    return hot
+
+
+def _spans(texts: DataFrame, width: int) -> DataFrame:
+    schema = "anchor long, name long, row long, span long"
+    return _map_texts(texts, partial(_anchored_spans, width=width), schema)
+
+
 def _map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,30 +119,37 @@ def _map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
     return texts.mapInArrow(apply, schema)
 
 
-def _anchors(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _anchored_spans(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """One row for each span of consecutive windows that have the same occurrence as anchor."""
-    words = [_word_names(text.split()) for text in batch["text"].to_pylist()]
-    lengths = np.array([len(own) for own in words])
-    names, occurrences = window_anchors(np.concatenate(words), width)
+    texts = [_word_names(text.split()) for text in batch["text"].to_pylist()]
+    words, lengths = np.concatenate(texts), np.array([len(own) for own in texts])
+    anchors, occurrences = window_anchors(words, width)
 
     n_windows = np.maximum(lengths - width + 1, 0)
-    owners = np.repeat(np.arange(len(words)), n_windows)
+    owners = np.repeat(np.arange(len(texts)), n_windows)
     starts = ranges(np.zeros_like(n_windows), n_windows)
     places = offsets_of(lengths)[owners] + starts
     firsts = np.flatnonzero(run_starts(occurrences[places]))
-    spans = starts[firsts] * width + np.diff(firsts, append=len(places)) - 1
-    rows = batch["row"].take(owners[firsts])
+    at, n_more = places[firsts], np.diff(firsts, append=len(places)) - 1
+    # All windows of a span hold its anchor, so the first and the last cover all its words.
+    windows = window_names(words, width)
+    names = pair_name(pair_name(windows[at], windows[at + n_more]), n_more.astype(np.uint64))
     return pa.record_batch(
-        {"name": names[places[firsts]].view(np.int64), "row": rows, "span": spans}
+        {
+            "anchor": anchors[at].view(np.int64),
+            "name": names.view(np.int64),
+            "row": batch["row"].take(owners[firsts]),
+            "span": starts[firsts] * width + n_more,
+        }
     )
 
 
 def _doubtful_windows(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """The full names of the windows outside the unique spans, each once per document."""
+    """The full names of the windows in the doubtful spans, each once per document."""
     words, starts, places = [], [], []
     for text, spans in zip(batch["text"].to_pylist(), batch["spans"]):
-        own = text.split()
-        starts.append(_starts_outside(spans, len(own), width))
+        starts.append(_starts_within(spans, width))
+        own = text.split() if len(starts[-1]) else []
         is_needed = _is_covered(starts[-1], len(own), width)
         places.append(len(words) + np.cumsum(is_needed)[starts[-1]] - 1)
         words += compress(own, is_needed.tobytes())
@@ -133,11 +180,15 @@ def _word_names(words: list[bytes], seed: int = 0) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words, repeat(seed)), np.uint64, len(words))
 
 
+def _starts_within(spans: pa.ListScalar, width: int) -> np.ndarray:
+    numbers = np.sort(spans.values.to_numpy()) if spans.is_valid else np.zeros(0, np.int64)
+    starts, n_more = np.divmod(numbers, width)
+    return ranges(starts, n_more + 1)
+
+
 def _starts_outside(spans: pa.ListScalar, n_words: int, width: int) -> np.ndarray:
     is_outside = np.ones(max(n_words - width + 1, 0), bool)
-    if spans.is_valid:
-        starts, n_more = np.divmod(spans.values.to_numpy(), width)
-        is_outside[ranges(starts, n_more + 1)] = False
+    is_outside[_starts_within(spans, width)] = False
     return np.flatnonzero(is_outside)
 
 

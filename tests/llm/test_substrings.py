@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from farebook.llm import queries
+from farebook.llm import queries, substrings
 from farebook.llm.recompression import window_anchors
 from farebook.llm.substrings import remove_repeats
 from tests.llm.support import assert_extra_columns_survive, corpus, prose, with_clashing_columns
@@ -65,6 +65,22 @@ def test_awkward_texts_lose_what_brute_force_removes(spark, width):
     assert rows(found, "doc_id", "n_words", "n_removed", "kept_text") == expected
 
 
+def test_a_passage_in_most_documents_is_spread_over_tasks_and_stays_once(spark):
+    passage = prose(0, 20)
+    texts = [f"{prose(n, n % 2)} {passage}" for n in range(3000)] + [prose(1, 40)]
+    records = list(zip(random.Random(2).sample(range(10_000), len(texts)), texts))
+    docs = corpus(spark, records)
+    assert substrings._hot_anchors(docs.selectExpr("doc_id AS row", "binary(text) AS text"), 20)
+    found = rows(remove_repeats(docs), "doc_id", "n_words", "n_removed", "kept_text")
+    assert found == list(by_brute_force(records, 20))
+
+
+def test_whole_copies_are_settled_without_naming_their_windows(spark):
+    docs = corpus(spark, [(n, prose(0, 400)) for n in range(5, 50)])
+    texts = docs.selectExpr("doc_id AS row", "binary(text) AS text")
+    assert rows(substrings._unrepeated_spans(texts, 20), "row") == [(5,)]
+
+
 def test_a_repeated_row_is_a_later_copy_and_a_null_id_comes_first(spark):
     first, second = prose(1, 25), prose(2, 30)
     docs = corpus(spark, [(5, first), (5, first), (None, second), (1, second)])
