@@ -86,13 +86,20 @@ def fit_mixture(
     return Mixture(list(targets), cells, held, rake(held, margins, share, max_epochs))
 
 
-def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+def document_draw(seed: int = 0) -> Column:
+    """A number in [0, 1) that is a hash of ``seed``, ``doc_id`` and ``text``.
+
+    It is the same in every layout and after any retry, and repeated rows are drawn alike.
+    """
+    return uniform_hash(F.lit(seed), F.col("doc_id"), F.col("text"))
+
+
+def sample_mixture(docs: DataFrame, mixture: Mixture, draw: Column | None = None) -> DataFrame:
     """Add each document's ``sampling_rate``, and ``n_copies``: how often the sample holds it.
 
-    Up to 1 the rate is a probability. The draw is a hash of ``seed``, ``doc_id`` and ``text``, so
-    it is the same in every layout and after any retry, and repeated rows are drawn alike. Documents
-    without tokens are drawn at the rate of their cell, and those of an unknown cell never. An empty
-    table stays empty.
+    Up to 1 the rate is a probability. ``draw`` rounds it up or down, and is :func:`document_draw`
+    by default. Documents without tokens are drawn at the rate of their cell, and those of an
+    unknown cell never. An empty table stays empty.
     """
     axes, rate = [unique_name("axis") for _ in mixture.dimensions], unique_name("rate")
     values = [[cell[number] for cell in mixture.cells] for number in range(len(axes))]
@@ -104,7 +111,7 @@ def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFram
     }
     rated = balanced_join(docs.withColumns(cell), rates, axes, "left")
     own_rate = F.coalesce(rate, F.lit(0.0))
-    n_copies = F.floor(own_rate + uniform_hash(F.lit(seed), F.col("doc_id"), F.col("text")))
+    n_copies = F.floor(own_rate + (document_draw() if draw is None else draw))
     return rated.withColumns({"sampling_rate": own_rate, "n_copies": n_copies}).drop(rate, *axes)
 
 

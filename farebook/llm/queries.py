@@ -10,16 +10,17 @@ from farebook.llm.columns import text_or_empty
 from farebook.llm.embeddings import mark_similar_vectors
 from farebook.llm.exact_duplicates import mark_exact_duplicates, normalized_text
 from farebook.llm.language import fit_language_model, identify_language
-from farebook.llm.mixing import Tempered, fit_mixture, sample_mixture
+from farebook.llm.mixing import Tempered, document_draw, fit_mixture, sample_mixture
 from farebook.llm.packing import pack_documents
 from farebook.llm.personal_data import replace_personal_data
 from farebook.llm.simhash import mark_near_duplicates
 from farebook.llm.substrings import remove_repeats
 from farebook.llm.token_counts import count_tokens
-from farebook.llm.topics import with_topic_and_words
+from farebook.llm.topics import with_topic
 from farebook.llm.toxicity import fit_toxicity_model, score_toxicity
 from farebook.sources.dataset import table_path
 from farebook.sources.parquet import read_table
+from farebook.sources.scratch import stash
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
@@ -69,9 +70,17 @@ def is_held_out() -> Column:
 
 
 def training_mix(docs: DataFrame) -> DataFrame:
-    """``docs`` with their draws for the production mix, in which a word weighs one token."""
-    described = with_topic_and_words(docs)
-    return sample_mixture(described, fit_mixture(described, MIX_TARGETS, "n_words", MIX_SHARE))
+    """``docs`` with their draws for the production mix, weighed in the tokens that get packed."""
+    return _mixed(_with_topic_and_tokens(docs), document_draw())
+
+
+def _with_topic_and_tokens(docs: DataFrame) -> DataFrame:
+    return count_tokens(with_topic(docs), tokenizer_path(TRAINING_TOKENIZER))
+
+
+def _mixed(described: DataFrame, draw: Column) -> DataFrame:
+    mixture = fit_mixture(described, MIX_TARGETS, "n_tokens", MIX_SHARE)
+    return sample_mixture(described, mixture, draw)
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
@@ -123,9 +132,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated probability in the training mix, and whether it was drawn."""
-    mixed = training_mix(documents(spark, data_dir))
+    described = _with_topic_and_tokens(documents(spark, data_dir))
+    columns = ["doc_id", *MIX_TARGETS, "n_tokens"]
+    # Stored without the texts, so that fitting and drawing don't both tokenize them.
+    weighed = stash(described.select(*columns, document_draw().alias("draw")))
     kept = (F.col("n_copies") > 0).alias("kept")
-    return mixed.select("doc_id", *MIX_TARGETS, "n_words", "sampling_rate", kept)
+    return _mixed(weighed, F.col("draw")).select(*columns, "sampling_rate", kept)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""A rough topic and a word count for corpora that come without them, as inputs to mixing."""
+"""A rough topic for corpora that come without one, as an input to mixing."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebook.llm.columns import let, text_or_empty, with_fields
+from farebook.llm.columns import let, text_or_empty
 
 GENERAL = "general"
 
@@ -20,10 +20,8 @@ TOPIC_KEYWORDS = {
 }
 
 
-def with_topic_and_words(
-    docs: DataFrame, keywords: Mapping[str, str] = TOPIC_KEYWORDS
-) -> DataFrame:
-    """Add ``n_words``, and the ``topic`` of which the whole text has the most distinct keywords.
+def with_topic(docs: DataFrame, keywords: Mapping[str, str] = TOPIC_KEYWORDS) -> DataFrame:
+    """Add the ``topic`` of which the whole text has the most distinct keywords.
 
     A tie goes to the topic that sorts first. A text without keywords, null included, is
     ``general``.
@@ -39,9 +37,6 @@ def with_topic_and_words(
         ]
         return F.when(F.size(found) > 0, F.array_min(F.array(*ranking))["name"]).otherwise(GENERAL)
 
-    def describe(words: Column) -> Column:
-        topic = let(F.array_intersect(words, F.concat(*by_topic.values())), topic_of)
-        return F.struct(topic.alias("topic"), F.size(words).cast("long").alias("n_words"))
-
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[^\s.,;:!?()\"]+"), 0)
-    return with_fields(docs, let(words, describe))
+    found = F.array_intersect(words, F.concat(*by_topic.values()))
+    return docs.withColumn("topic", let(found, topic_of))

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from farebook.llm import queries
 from farebook.llm.mixing import OTHER, Tempered, fit_mixture, rake, sample_mixture
-from farebook.llm.topics import with_topic_and_words
+from farebook.llm.topics import with_topic
 from tests.llm.support import assert_extra_columns_survive, corpus, prose, with_clashing_columns
 from tests.support import rows
 
@@ -50,25 +51,22 @@ def test_the_sample_meets_three_marginals_in_any_layout(docs, share, max_epochs)
     assert mixture.rate.max() == max_epochs
     for dimension, wanted in targets.items():
         assert shares(mixture.expected_tokens(dimension)) == pytest.approx(wanted)
-        drawn = dict(
-            sampled.groupBy(dimension).agg(F.sum(F.expr("n * n_copies"))).fillna(OTHER).collect()
-        )
+        totals = sampled.groupBy(dimension).agg(F.sum(F.expr("n * n_copies")))
+        drawn = dict(totals.fillna(OTHER).collect())
         assert shares(drawn) == pytest.approx(wanted, abs=0.01)
         assert sum(drawn.values()) == pytest.approx(share * mixture.tokens.sum(), rel=0.02)
     assert sampled.exceptAll(sample_mixture(docs.repartition(7), mixture)).isEmpty()
 
 
 def test_a_scarce_value_gives_all_it_has_and_an_unlisted_one_nothing(docs):
-    drawn = fit_mixture(
-        docs, {"source": {"books": 9, "web": 1}}, "n", 0.5
-    ).expected_tokens("source")
+    targets = {"source": {"books": 9, "web": 1}}
+    drawn = fit_mixture(docs, targets, "n", 0.5).expected_tokens("source")
     assert shares(drawn) == pytest.approx({"books": 1 / 3, "web": 2 / 3, OTHER: 0}, abs=0.001)
 
 
 def test_small_values_share_one_tempered_target(docs):
-    drawn = fit_mixture(
-        docs, {"source": Tempered(0, most_values=1)}, "n", 0.1
-    ).expected_tokens("source")
+    targets = {"source": Tempered(0, most_values=1)}
+    drawn = fit_mixture(docs, targets, "n", 0.1).expected_tokens("source")
     assert shares(drawn) == pytest.approx({"web": 0.5, OTHER: 0.5})
 
 
@@ -80,11 +78,27 @@ def test_conflicting_targets_are_reported(docs):
 
 def test_topics_come_from_the_whole_text_and_ties_go_to_the_first(spark):
     texts = [None, "", "Court, PRICE!", "price price court rights", prose(1, 50_000) + "\ttheorem."]
-    found = rows(
-        with_topic_and_words(corpus(spark, enumerate(texts))), "doc_id", "topic", "n_words"
-    )
-    expected = [("general", 0), ("general", 0), ("commerce", 2), ("law", 4), ("science", 50_001)]
-    assert [row[1:] for row in found] == expected
+    found = rows(with_topic(corpus(spark, enumerate(texts))), "doc_id", "topic")
+    assert found == list(enumerate(["general", "general", "commerce", "law", "science"]))
+
+
+def test_the_production_mix_meets_its_targets_in_the_tokenizers_own_tokens(spark, sample_dir):
+    docs = queries.documents(spark, sample_dir)
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path(queries.TRAINING_TOKENIZER))
+    texts = [text or "" for _, text in rows(docs, "doc_id", "text")]
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
+    mixed = queries.source_mixture(spark, sample_dir).orderBy("doc_id").toPandas()
+    assert mixed.n_tokens.tolist() == [len(own) for own in encoded]
+
+    expected = mixed.n_tokens * mixed.sampling_rate
+    assert expected.sum() == pytest.approx(queries.MIX_SHARE * mixed.n_tokens.sum())
+    wanted = mixed.groupby("lang").n_tokens.sum() ** queries.MIX_TARGETS["lang"].exponent
+    assert shares(dict(expected.groupby(mixed.lang).sum())) == pytest.approx(shares(dict(wanted)))
+
+    drawn = queries.training_mix(docs).where("n_copies > 0").select("doc_id")
+    assert [doc_id for (doc_id,) in rows(drawn)] == mixed.doc_id[mixed.kept].tolist()
+    # Only the fit tokenizes; drawing whole rows needs no Python.
+    assert "Python" not in drawn._jdf.queryExecution().executedPlan().toString()
 
 
 def test_awkward_rows_all_get_a_rate(spark):
