@@ -1,17 +1,25 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last
-return rows of their input with its columns unchanged.
+return rows of their input with its columns unchanged. To run it as a job::
+
+    spark-submit corpus_pipeline.py --data corpus --output sequences
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.llm.columns import keep_rows
 from farebook.llm.exact_duplicates import mark_exact_duplicates
 from farebook.llm.language import UNDETERMINED, fit_language_model, has_letter, identify_language
-from farebook.llm.queries import documents, training_mix, training_pieces
+from farebook.llm.packing import assemble_sequences
+from farebook.llm.queries import SEQUENCE_TOKENS, documents, training_mix, training_pieces
 from farebook.llm.simhash import mark_near_duplicates
+from farebook.session import open_session
+from farebook.sources.paths import exists
 from farebook.sources.scratch import release, stash
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -73,3 +81,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number:
             release(previous)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write a corpus's padded training sequences. An existing output is refused before any work."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    args = parser.parse_args(arguments)
+    spark = open_session("corpus-pipeline")
+    if exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    assemble_sequences(run(spark, args.data), SEQUENCE_TOKENS).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

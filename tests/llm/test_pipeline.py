@@ -34,9 +34,8 @@ def test_every_stage_takes_effect_and_leaves_the_columns_alone(spark, sample_dir
     assert len(left["language_id"]) > 995 and len(left["exact_dedup"]) < 950
     assert 0.3 < len(left["source_mixing"]) / len(left["simhash_near_dedup"]) < 0.7
     pieces = corpus_pipeline.pack_sequences(spark, docs, sample_dir)
-    assert [
-        doc_id for (doc_id,) in rows(pieces.where("start = 0"), "doc_id")
-    ] == left["source_mixing"]
+    packed = [doc_id for (doc_id,) in rows(pieces.where("start = 0"), "doc_id")]
+    assert packed == left["source_mixing"]
 
 
 @pytest.mark.parametrize("n_rows", [0, 40])
@@ -46,6 +45,18 @@ def test_the_pipeline_runs_from_a_folder(spark, sample_dir, tmp_path, n_rows):
     assert bool(pieces) == bool(n_rows) and all(len(row.ids) == 4 * row.length for row in pieces)
 
 
+def test_the_job_writes_full_sequences_and_never_replaces_them(spark, sample_dir, tmp_path):
+    documents(spark, sample_dir).limit(200).write.parquet(str(tmp_path / "documents.parquet"))
+    output = str(tmp_path / "sequences")
+    arguments = ["--data", str(tmp_path), "--output", output]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    sequences = spark.read.parquet(output).collect()
+    assert len(sequences) > 1 and sum(4096 - row.n_tokens for row in sequences) < 4096
+    assert all(sum(row.piece_lengths) == row.n_tokens for row in sequences)
+
+
 def test_without_any_known_language_only_texts_without_letters_go(spark):
     docs = corpus(spark, [(1, "word"), (2, "42"), (3, None)])
     assert rows(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(1,)]
