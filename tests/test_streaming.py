@@ -152,9 +152,8 @@ def test_files_are_read_in_their_declared_types_and_then_converted(
     write_file(f"{trips.path}/2024-02.parquet", [trip(passenger_count=3)], stored)
     stream = trip_stream(spark, trips.path, schema=ddl(stored))
     drain(intake.clean_continuously(stream, output, checkpoint))
-    assert rows(
-        intake.read_cleaned(spark, output), "passenger_count", "file_month"
-    ) == [(3, "2024-02")]
+    cleaned = intake.read_cleaned(spark, output)
+    assert rows(cleaned, "passenger_count", "file_month") == [(3, "2024-02")]
     with pytest.raises(ValueError, match="missing required columns: mta_tax"):
         trip_stream(spark, trips.path, None, ddl(stored).replace("mta_tax", "other"))
 
@@ -163,9 +162,8 @@ def test_files_are_read_in_their_declared_types_and_then_converted(
 def jobs(spark, awkward_dir, trips, changes, output):
     """Each job as a function of its checkpoint. It takes one file of each feed per batch."""
     rides, messages = trip_stream(spark, trips.path, 1), amendment_stream(spark, changes.path, 1)
-    table, zones = CatalogTable(
-        spark, unique_name("totals"), output
-    ), taxi_zones(spark, awkward_dir)
+    table = CatalogTable(spark, unique_name("totals"), output)
+    zones = taxi_zones(spark, awkward_dir)
     return {
         "clean": partial(intake.clean_continuously, rides, output),
         "dedupe": partial(intake.dedupe_bills, rides, output),
@@ -205,23 +203,24 @@ def shuffled_rows(spark, job):
 
 
 @pytest.mark.parametrize("name", ["dedupe", "spells", "current", "pairs"])
-def test_a_batch_shuffles_no_more_after_twenty_days_than_after_two(
+def test_a_batch_shuffles_no_more_after_twenty_batches_than_after_two(
     spark, jobs, trips, changes, checkpoint, name
 ):
-    def run(days, zones):
-        rides = {
-            100 * day + zone: trip(f"2024-01-{day:02}", route=(zone, 1))
-            for day in days
-            for zone in zones
-        }
+    def deliver(day, zones):
+        rides = {100 * day + zone: trip(f"2024-01-{day:02}", route=(zone, 1)) for zone in zones}
         trips.deliver(*rides.values())
         changes.deliver(*[amendment(number, ride) for number, ride in rides.items()])
+
+    def cost_after(days):
+        for day in days:
+            deliver(day, range(30))
+        drain(jobs[name](checkpoint))
+        deliver(days[-1], [29, 30])
         return shuffled_rows(spark, jobs[name](checkpoint))
 
-    run([1, 2], range(30))
-    early = run([2], [29, 30])
-    run(range(3, 21), range(30))
-    assert 0 < run([20], [29, 30]) <= early < 150
+    early, late = cost_after([1, 2]), cost_after(range(3, 21))
+    assert Path(checkpoint, "commits", "21").exists()
+    assert 0 < late <= early < 150
 
 
 def test_a_crowded_date_is_compacted_even_if_that_stops_midway(spark, output, monkeypatch):
