@@ -3,8 +3,15 @@
 A disguise is treated as a noisy channel. Each written character has a few readings, each at a cost:
 itself, a letter that it resembles, or nothing. These form a lattice, and the Viterbi algorithm
 finds the path with the least cost of channel and character model together.
+
+Whoever disguises a word tends to do so throughout. The channel therefore charges less for undoing
+a disguise where the characters around it show one: a digit among letters, a gap in a row of single
+letters, or a doubled letter among other doubled ones.
 """
 
+import unicodedata
+from itertools import product, starmap
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,10 +51,16 @@ LOOKALIKES = {
     "€": "e",
 }
 
+# Cyrillic and Greek letters, and the Latin letters that they look like.
+HOMOGLYPHS = dict(zip("аеікорсухѕјαικνορυ", "aeikopcyxsjaikvopu", strict=True))
+
 # What the channel charges, in nats.
 _LOOKALIKE_COST = 3.0
 _PLAIN_DIGIT_COST = 2.0
 _SEPARATOR_COST = 3.5
+# For taking at face value a digit or homoglyph among letters, and a gap in a spaced-out word.
+_SUSPECT_GLYPH_COST = 6.0
+_SUSPECT_GAP_COST = 3.0
 # For dropping a letter that repeats the one before it: in a run of two, and in a longer run.
 _REPEAT_COSTS = {1: 6.0, 2: 0.25}
 
@@ -57,7 +70,12 @@ _FRAGMENT_COST = 7.0
 # A path this far behind the best one at the same place is given up.
 _BEAM = 20.0
 
+# From this many gaps or doubled letters in a row on, they are taken for a disguise.
+_SERIES = 3
+
 _DROPPED = -1
+_END, _GLYPH, _GAP = range(3)
+_CLOSING_MARKS = "\"'),.:;?!"
 
 
 def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
@@ -67,35 +85,86 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     distinct span once. A blank stays inside a span, where it may be dropped, if it stands between
     single characters or beside a word that the model finds unlikely.
     """
-    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
+    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
     encoded = words.values.dictionary_encode()
+    spellings = _plain_forms(encoded.dictionary)
     codes, offsets = encoded.indices.to_numpy(), words.offsets.to_numpy()
-    is_single = (pc.utf8_length(encoded.dictionary).to_numpy() == 1)[codes]
-    is_odd = (model.worst_costs(encoded.dictionary) > _FRAGMENT_COST * COST_UNIT)[codes]
+    is_single = (pc.utf8_length(pc.utf8_trim(spellings, _CLOSING_MARKS)).to_numpy() <= 1)[codes]
+    is_odd = (model.worst_costs(spellings) > _FRAGMENT_COST * COST_UNIT)[codes]
     is_cut = np.ones(len(codes) + 1, bool)
     is_cut[1:-1] = ~(is_single[:-1] & is_single[1:] | is_odd[:-1] | is_odd[1:])
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
 
-    spans = pc.binary_join(lists_of(words.values.cast(pa.string()), cuts), " ")
+    spans = pc.binary_join(lists_of(spellings.take(codes), cuts), " ")
     decoded = on_distinct(lambda distinct: viterbi(distinct, model), spans)
     return pc.binary_join(lists_of(decoded, np.searchsorted(cuts, offsets)), " ")
 
 
-def readings(character: str, repeat: int) -> list[tuple[str, float]]:
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """The words in lower case, without invisible characters and with styled letters made plain."""
+    visible = pc.replace_substring_regex(words.cast(pa.string()), r"\p{Cf}", "")
+    plain = [unicodedata.normalize("NFKC", word) for word in visible.to_pylist()]
+    return pc.utf8_lower(pa.array(plain, pa.string()))
+
+
+def readings(character: str, repeat: int, is_suspect: bool) -> list[tuple[str, float]]:
     """What a written character may stand for, with the channel's cost of each reading.
 
-    ``repeat`` is 1 for the second character of a run of two, and 2 for all but the first of more.
+    ``repeat`` and ``is_suspect`` are what :func:`surroundings` says about its place.
     """
     if character == END:
         return [(END, 0.0)]
+    resembled = LOOKALIKES.get(character, HOMOGLYPHS.get(character, "") if is_suspect else "")
+    letters = [(letter, _LOOKALIKE_COST) for letter in resembled]
     if character.isalpha():
-        return [(character, 0.0), ("", _REPEAT_COSTS[repeat])] if repeat else [(character, 0.0)]
-    letters = [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(character, "")]
-    if not character.isdigit():
-        return [(character, 0.0), *letters, ("", _SEPARATOR_COST)]
-    dropped = [("", _SEPARATOR_COST)] if repeat else []
-    return [(character, _PLAIN_DIGIT_COST), *letters, *dropped]
+        dropped = [("", _REPEAT_COSTS[repeat])] if repeat else []
+        return [(character, _SUSPECT_GLYPH_COST if letters else 0.0), *letters, *dropped]
+    if character.isdigit():
+        dropped = [("", _SEPARATOR_COST)] if repeat else []
+        own_cost = _SUSPECT_GLYPH_COST if is_suspect else _PLAIN_DIGIT_COST
+        return [(character, own_cost), *letters, *dropped]
+    if is_suspect and not letters:
+        return [(character, _SUSPECT_GAP_COST), ("", 0.0)]
+    return [(character, 0.0), *letters, ("", _SEPARATOR_COST)]
+
+
+def surroundings(codes: np.ndarray, alphabet: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the spans' characters, its kind of repeat and whether it is suspect.
+
+    The repeat is 1 for the second character of a run of two, and 2 for all but the first of a
+    longer run or of one in a series of doubled characters. A gap is suspect in a series of gaps
+    between single characters. Any other character is suspect if its word, read across such gaps,
+    has one of the letters a to z.
+    """
+    roles = np.array([_role(character) for character in alphabet], np.int8)[codes]
+    is_repeat = ~run_starts(codes) & (roles != _END)
+    is_long_run = is_repeat & (np.roll(is_repeat, 1) | np.roll(is_repeat, -1))
+    repeat = is_repeat.astype(np.int8) + (is_long_run | _in_series(is_repeat))
+
+    firsts = np.flatnonzero(run_starts(roles))
+    lengths = np.diff(firsts, append=len(roles))
+    is_single = (roles[firsts] == _GLYPH) & (lengths == 1)
+    is_between = (roles[firsts] == _GAP) & np.roll(is_single, 1) & np.roll(is_single, -1)
+    is_spacing = np.repeat(_in_series(is_between), lengths)
+
+    word = np.cumsum((roles != _GLYPH) & ~is_spacing)
+    has_latin = np.zeros(len(codes) + 1, bool)
+    has_latin[word[np.array(["a" <= own <= "z" for own in alphabet], bool)[codes]]] = True
+    return repeat, is_spacing | (roles == _GLYPH) & has_latin[word]
+
+
+def _role(character: str) -> int:
+    if character == END:
+        return _END
+    return _GLYPH if character.isalnum() or character in LOOKALIKES else _GAP
+
+
+def _in_series(is_marked: np.ndarray) -> np.ndarray:
+    """The marks that are among at least ``_SERIES`` marks at every other place."""
+    steps = range(0, 2 * _SERIES, 2)
+    is_first = np.logical_and.reduce([np.roll(is_marked, -step) for step in steps])
+    return np.logical_or.reduce([np.roll(is_first, step) for step in steps])
 
 
 def viterbi(spans: pa.Array, model: CharacterModel) -> pa.Array:
@@ -106,10 +175,9 @@ def viterbi(spans: pa.Array, model: CharacterModel) -> pa.Array:
     together, one character per step, and a very long word takes no more steps than a short one.
     """
     codes, alphabet, _ = characters(spans)
-    is_repeat = ~run_starts(codes)
-    is_long_run = is_repeat & (np.roll(is_repeat, 1) | np.roll(is_repeat, -1))
-    nodes = 3 * codes + is_repeat + is_long_run
-    options = [readings(character, repeat) for character in alphabet for repeat in range(3)]
+    repeat, is_suspect = surroundings(codes, alphabet)
+    nodes = 2 * (3 * codes + repeat) + is_suspect
+    options = list(starmap(readings, product(alphabet, range(3), (False, True))))
     n_arcs = np.array([len(own) for own in options], np.int64)
     first_arc = offsets_of(n_arcs)
     arcs = [arc for own in options for arc in own]

@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farebook.llm import queries
-from farebook.llm.character_model import COST_UNIT, N_STATES, N_SYMBOLS, symbol_of
-from farebook.llm.deobfuscation import readings, restore, viterbi
+from farebook.llm.character_model import COST_UNIT, N_STATES, N_SYMBOLS, characters, symbol_of
+from farebook.llm.deobfuscation import readings, restore, surroundings, viterbi
 from farebook.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.support import assert_extra_columns_survive, corpus, prose, with_clashing_columns
 from tests.support import rows
@@ -35,6 +35,10 @@ def model(spark):
         ("i.d.i.o.t st*pid", "idiot stupid"),
         ("stu pid worth less", "stupid worthless"),
         ("stuuuupid iddiot worthlesssss goooood", "stupid idiot worthless good"),
+        ("s - t - u - p - i - d l 0 5 3 r,", "stupid loser,"),
+        ("lloosseerr worthle55", "loser worthless"),
+        ("ＩＤＩＯＴ stu\u200bpid l\u043es\u0435r", "idiot stupid loser"),
+        ("сорока 1 2 3", "сорока 1 2 3"),
         ("A good\ncook, 2024!!", "a good cook, 2024!!"),
         ("", ""),
     ],
@@ -43,6 +47,13 @@ def test_disguises_are_undone_and_plain_text_is_left(model, written, restored):
     assert restore(pa.array([written]), model.spelling).to_pylist() == [restored]
 
 
+@pytest.mark.parametrize("gap", [" ", ".", "_", " - "])
+def test_a_spaced_out_word_is_not_cut_into_shorter_words(model, gap):
+    words = ["kalomi", "nerusa", "tivoka"]
+    written = pa.array([f"good {gap.join(word)} cook" for word in words])
+    assert restore(written, model.spelling).to_pylist() == [f"good {word} cook" for word in words]
+
+
 @settings(deadline=None, database=None)
 @given(
     spans=st.lists(st.lists(st.sampled_from("aidots1$ .*é"), max_size=9, unique=True).map("".join))
@@ -58,7 +69,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, spans):
     for span, found in zip(
         spans, viterbi(pa.array(spans, pa.string()), model.spelling), strict=True
     ):
-        paths = list(itertools.product(*[readings(character, 0) for character in span]))
+        codes, alphabet, _ = characters(pa.array([span]))
+        paths = list(itertools.product(*map(readings, span, *surroundings(codes, alphabet))))
         own = [path for path in paths if "".join(text for text, _ in path) == found.as_py()]
         assert min(map(cost, own)) == min(map(cost, paths))
 
