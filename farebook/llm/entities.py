@@ -31,57 +31,108 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
 
+# Words that may stand between the parts of a name.
+PARTICLES = "al bin da de del della den der di dos du la le van von zu"
+
+# Words for a kind of street, by where they stand: after its name, before it, or joined to its end.
+STREET_WORDS = {
+    "after": "Ave Avenue Blvd Boulevard Court Drive Lane Rd Road Street Terrace",
+    "before": "Avenida Avenue Boulevard Calle Plaza Rue avenue boulevard rue",
+    "joined": "allee gasse strasse straße",
+}
+
 GIVEN_NAME, OTHER_NAME = "given_name", "name"
 
-# What stands before a secret and is kept: an assignment to a telling word, or an issuer's prefix.
-SECRET_LEAD = (
-    r"""(?:(?i:api[_-]?key|passwd|password|secret|token)["']? ?[:=] ?["']?"""
-    r"|(?:AKIA|gh[opsu]_|sk-|xox[bp]-)(?=[\w-]{16}))"
+
+def _any_of(words: str) -> str:
+    return f"(?:{'|'.join(words.split())})"
+
+
+# Thai, Japanese, Chinese and Korean letters. They may touch a mention without a blank between.
+_UNSPACED = r"฀-๿぀-鿿가-힯"
+_ALNUM = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_START, _END = f"(?<!{_ALNUM})", f"(?!{_ALNUM})"
+
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_LINK = rf"(?:\p{{Lu}}\. ?|{_any_of(PARTICLES)} ){{0,3}}"
+
+# What stands before a secret and is kept: an assignment to a telling word, an issuer's prefix, or
+# the first line of a private key.
+_ASSIGNMENT = (
+    r"""(?:(?i:(?:access|api|private|secret)[_-]?key|passwd|password|secret|token)"""
+    r"""["']? ?[:=] ?["']?|Bearer (?=[\w+/-]{16}))"""
 )
+_ISSUER = r"(?:AKIA|eyJ|gh[opsu]_|sk-|xox[bp]-)(?=[\w-]{16})"
+_KEY_HEADER = r"BEGIN (?:[A-Z]++ )?PRIVATE KEY-----\s++"
+SECRET_LEAD = f"(?:{_ASSIGNMENT}(?:{_ISSUER})?|{_ISSUER}|{_KEY_HEADER})"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+_HOUSE = r"\d{1,5}[A-Za-z]?"
+_STREET_NAME = rf"{_NAME}(?: {_NAME}){{0,2}}"
+
+# The parts of a street address that tell which one it is: the number and the names.
+STREET_PART = (
+    rf"\d++|{_START}(?!{_any_of(' '.join(STREET_WORDS.values()))}{_END})"
+    rf"(?:\p{{Lu}}\p{{Ll}}+?(?={_any_of(STREET_WORDS['joined'])} )|{_NAME})"
+)
 
 # The written forms of each kind of entity. Where two match, the earlier one counts. A plain word,
 # as in "password: required", is no secret.
 FORMS = {
     "email": (
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@"
-        r"[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,8}\.\p{L}{2,24}"
+        rf"(?:{_ALNUM}[{_ALNUM}._%+-]{{0,127}}+|[{_UNSPACED}]{{1,4}})@"
+        r"[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,8}"
+        rf"\.(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|[{_UNSPACED}]{{2}})"
+    ),
+    "secret": (
+        rf"{_KEY_HEADER}[A-Za-z0-9+/=\s]{{16,}}[A-Za-z0-9+/=]"
+        rf"|{SECRET_LEAD}(?![A-Z]?[a-z]++[!*]*+(?![\w+/@#$%-]))"
+        r"[A-Za-z0-9][\w+/@!#$%*-]{6,}[\w+/-](?:\.[\w-]{16,}+){0,4}"
     ),
-    "secret": SECRET_LEAD + r"(?![A-Z]?[a-z]++(?![\w+/-]))(?=[A-Za-z0-9])[\w+/-]{8,}+",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
+    "ipv6": (
+        rf"(?:{_HEXTET}:){{7}}{_HEXTET}"
+        rf"|(?:(?:{_HEXTET}:){{2,6}}|(?i:f[cde][0-9a-f]{{2}}):)(?::{_HEXTET}){{1,5}}"
+    ),
+    "mac": r"[0-9A-Fa-f]{2}(?:(?::[0-9A-Fa-f]{2}){5}|(?:-[0-9A-Fa-f]{2}){5})",
     "iban": r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "card": r"(?<!\d\.)(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{15,16})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d(?:[ .()-]{0,2}\d){9,13}"
+        r"|(?iu:fax|mobile?|phone|t[eé]l(?:[eé](?:f|ph)on[eo]?)?)\.?:? ?"
+        r"\(?0(?:[ ./()-]{0,2}\d){7,11}"
+    ),
+    "street": (
+        rf"{_HOUSE} {_STREET_NAME} {_any_of(STREET_WORDS['after'])}"
+        rf"|{_HOUSE},? {_any_of(STREET_WORDS['before'])} {_LINK}{_STREET_NAME}"
+        rf"|{_any_of(STREET_WORDS['before'])} {_LINK}{_STREET_NAME},? {_HOUSE}(?![.-]\d)"
+        rf"|\p{{Lu}}\p{{Ll}}{{2,30}}{_any_of(STREET_WORDS['joined'])} {_HOUSE}(?![.-]\d)"
     ),
 }
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _ANY_FORM = "|".join(FORMS.values())
 
 # Every form holds one of these, which a text is searched for much faster than for the forms.
 _SIGN_OF_FORM = r"[\d@:=_-]|AKIA"
 
-_ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
-_TITLE = "(?:" + TITLES.replace(" ", "|") + r")\.? "
+_ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values())
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
-    rf"(?:(?:{_TITLE}){{1,3}}|(?=(?:{'|'.join(_ALL_GIVEN_NAMES)}) {_NAME}{_END}))"
-    rf"({_NAME}(?: {_NAME}){{0,2}}){_END}"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_LINK}\p{{Lu}}){_START}"
+    rf"(?:(?:{_any_of(TITLES)}\.? ){{1,3}}{_LINK}"
+    rf"|(?={_any_of(_ALL_GIVEN_NAMES)} {_LINK}{_NAME}{_END}))"
+    rf"({_NAME}(?: {_LINK}{_NAME}){{0,2}}){_END}"
 )
 
 
 def mention_pattern(text: Column) -> Column:
     """A regular expression for all mentions in this text, or null if it can have none.
 
-    A person is recognised by a title, or by a known given name before another name. The parts of
-    that name then count wherever the same text has them, so a later bare surname is found too.
+    A person is recognised by a title, or by a known given name before another name; initials and
+    particles may stand between. The parts of that name then count wherever the same text has them,
+    also in capitals, so a later bare surname is found too.
     """
 
     def pattern(names: Column) -> Column:
@@ -90,17 +141,21 @@ def mention_pattern(text: Column) -> Column:
         return F.when(is_possible, F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}")))
 
     people = F.regexp_extract_all(text, F.lit(_PERSON), 1)
-    parts = F.flatten(F.transform(people, lambda name: F.split(name, " ")))
-    return let(F.array_distinct(parts), pattern)
+    parts = F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME), 0)
+    spellings = F.flatten(F.transform(parts, lambda part: F.array(part, F.upper(part))))
+    return let(F.array_distinct(spellings), pattern)
 
 
 def entity_of(mention: Column) -> Column:
     """The ``kind`` and ``value`` of the entity that a mention refers to."""
     by_form = [F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in FORMS.items()]
-    name_kind = F.when(mention.isin(_ALL_GIVEN_NAMES), GIVEN_NAME).otherwise(OTHER_NAME)
+    name = F.initcap(mention)
+    name_kind = F.when(name.isin(_ALL_GIVEN_NAMES.split()), GIVEN_NAME).otherwise(OTHER_NAME)
     national_number = F.regexp_replace(mention, r"^\+\d{1,3}[ .(-]|\D", "")
     values = {
+        (GIVEN_NAME, OTHER_NAME): name,
         ("email", "ipv6"): F.lower(mention),
+        ("mac",): F.translate(F.lower(mention), "-", ":"),
         ("secret",): F.regexp_replace(mention, f"^{SECRET_LEAD}", ""),
         ("iban", "card", "ssn"): F.translate(mention, " -", ""),
         ("phone",): F.right(national_number, F.lit(10)),

@@ -17,10 +17,11 @@ _MOST_ATTEMPTS = 64
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text``, and add the list of ``surrogates`` put in.
 
-    Names, mail and network addresses, telephone, card, bank account and social security numbers and
-    secrets are replaced by look-alikes of the same kind, format, script and gender. One entity gets
-    one surrogate in all documents, however it is written. Different entities get different ones,
-    and apart from given names, none gets the value of an entity that the corpus really has.
+    Names, street, mail and network addresses, telephone, card, bank account and social security
+    numbers and secrets are replaced by look-alikes of the same kind, format, script and gender. One
+    entity gets one surrogate in all documents, however it is written. Different entities get
+    different ones, and apart from given names, none gets the value of an entity that the corpus
+    really has.
 
     Whoever knows ``key`` can test guesses about the originals, and it appears in query plans, so
     treat plans and event logs as secret too.

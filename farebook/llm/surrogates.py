@@ -7,7 +7,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farebook.llm.columns import let
-from farebook.llm.entities import GIVEN_NAME, GIVEN_NAMES, OTHER_NAME, SECRET_LEAD, by_kind
+from farebook.llm.entities import (
+    GIVEN_NAME,
+    GIVEN_NAMES,
+    OTHER_NAME,
+    SECRET_LEAD,
+    STREET_PART,
+    by_kind,
+)
 
 # The consonants and vowels that invented names alternate, by script. Latin serves all others.
 SOUNDS = {
@@ -16,8 +23,11 @@ SOUNDS = {
     "Latin": ("bdfghklmnprstvz", "aeiou"),
 }
 
-# Endings of Slavic and Greek surnames that show the bearer's gender, and so are kept.
-GENDERED_ENDING = "(?:ová|ska|ski|ева?|ина?|ова?|ская|ский|ας|ης|ος|ου|άς|ής|ός)$"
+# Endings that show the bearer's gender, and so are kept: those of Slavic and Greek surnames, then
+# those of given names.
+GENDERED_ENDING = (
+    "(?:ová|ska|ski|ева?|ина?|ова?|ская|ский|ας|ης|ος|ου|άς|ής|ός|a|elle|ette|ine|o|us|а|я)$"
+)
 
 # The first and last character of each range within which a character is replaced.
 CHARACTER_RANGES = ("09", "AZ", "az", "àö", "ΑΡ", "αρ", "σω", "АЯ", "ая", "את", "اغ", "ぁん", "一龥")
@@ -50,6 +60,7 @@ def invent(entity: Column, attempt: Column, key: str) -> Column:
             (OTHER_NAME,): _surname(value, seed, slack),
             ("email",): _email(value, seed, slack, key),
             ("ipv4",): _ipv4(value, seed, slack),
+            ("street",): _street(value, seed, slack),
         }
         checked = let(_scramble(model, seed), lambda drawn: _with_checksum(kind, value, drawn))
         return by_kind(kind, cases, checked)
@@ -64,10 +75,12 @@ def as_written(mention: Column, kind: Column, surrogate: Column) -> Column:
     figures = F.regexp_replace(mention, "[^0-9A-Z]", "")
     full = F.concat(F.left(figures, F.length(figures) - F.length(surrogate)), surrogate)
     is_upper = (mention == F.upper(mention)) & (mention != F.lower(mention))
+    in_case = F.when(is_upper, F.upper(surrogate)).otherwise(surrogate)
     separators = F.split(mention, "[0-9A-Z]")
     cases = {
         ("card", "iban", "phone", "ssn"): interleave(separators, F.split(full, "")),
-        ("email", "ipv6"): F.when(is_upper, F.upper(surrogate)).otherwise(surrogate),
+        (GIVEN_NAME, OTHER_NAME, "email", "ipv6"): in_case,
+        ("mac",): F.replace(in_case, F.lit(":"), mention.substr(3, 1)),
         ("secret",): F.concat(F.regexp_extract(mention, f"^{SECRET_LEAD}", 0), surrogate),
     }
     return by_kind(kind, cases, surrogate)
@@ -139,6 +152,18 @@ def _surname(name: Column, seed: Column, slack: Column) -> Column:
     return F.concat(stem, F.regexp_extract(name, GENDERED_ENDING, 0))
 
 
+def _street(address: Column, seed: Column, slack: Column) -> Column:
+    """Another house in an invented street of the same kind."""
+
+    def replace(part: Column, place: Column) -> Column:
+        own_seed, least = F.concat(seed, place.cast("string")), F.pow(10, F.length(part) - 1)
+        number = (least + _draw(seed, place, (9 * least).cast("int"))).cast("int").cast("string")
+        return F.when(part.rlike(r"^\d"), number).otherwise(_surname(part, own_seed, slack))
+
+    parts = F.regexp_extract_all(address, F.lit(STREET_PART), 0)
+    return interleave(F.split(address, STREET_PART), F.transform(parts, replace))
+
+
 def _email(address: Column, seed: Column, slack: Column, key: str) -> Column:
     """Addresses of one domain share an invented host."""
     mailbox = F.concat(F.substring_index(address, "@", 1), F.repeat(F.lit("0"), slack))
