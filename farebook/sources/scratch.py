@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -13,6 +15,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _stashed_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The folders stashed so far within the innermost call of :func:`stash_outcome`.
+_on_the_way: ContextVar[list[str]] = ContextVar("on_the_way")
+
 
 def unique_name(label: str) -> str:
     """A name for a folder or table that no other run will choose."""
@@ -37,6 +42,7 @@ def stash(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_folder(spark, "stash")
+    _on_the_way.get([]).append(folder)
     df.write.mode("append").parquet(folder)
     table = spark.read.schema(df.schema).parquet(folder)
     _stashed_in[table] = folder
@@ -50,12 +56,31 @@ def stash_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict
     return stash(df.observe(observation, *named)), observation.get
 
 
+def stash_outcome(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`stash` what ``step`` returns, and free all that it stashed, also if it fails."""
+    folders: list[str] = []
+    outer = _on_the_way.set(folders)
+    try:
+        outcome = stash(step())
+        own_folder = folders.pop()
+    finally:
+        _on_the_way.reset(outer)
+        for folder in folders:
+            _remove(spark, folder)
+    _on_the_way.get([]).append(own_folder)
+    return outcome
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that :func:`stash` returned. No plan may read them afterwards."""
     for table in tables:
-        file_system, location = resolve(table.sparkSession, _stashed_in.pop(table))
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        _remove(table.sparkSession, _stashed_in.pop(table))
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = resolve(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def _shared_folder(spark: SparkSession) -> str:
