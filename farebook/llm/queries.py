@@ -50,6 +50,47 @@ FROM normalized
 WINDOW equal_texts AS (PARTITION BY text)
 """
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT doc_id,
+           row_number() OVER (ORDER BY doc_id NULLS FIRST) AS turn,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+words AS (
+    SELECT turn, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM texts
+),
+windows AS (
+    SELECT *,
+           string_agg(word, ' ') OVER (
+               PARTITION BY turn ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING
+           ) AS passage
+    FROM words
+),
+repeats AS (
+    SELECT turn, place, word,
+           place + 20 <= n_words
+               AND row_number() OVER (PARTITION BY passage ORDER BY turn, place) > 1 AS is_repeat
+    FROM windows
+),
+kept AS (
+    SELECT turn, place, word
+    FROM repeats
+    QUALIFY NOT bool_or(is_repeat) OVER (PARTITION BY turn ORDER BY place ROWS 19 PRECEDING)
+),
+trimmed AS (
+    SELECT turn, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
+    FROM kept
+    GROUP BY turn
+)
+SELECT doc_id,
+       len(words) AS n_words,
+       len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(kept_text, '')) AS kept_sha256
+FROM texts LEFT JOIN trimmed USING (turn)
+"""
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""

@@ -10,7 +10,7 @@ from farebook.llm import queries, substrings
 from farebook.llm.recompression import window_anchors
 from farebook.llm.substrings import remove_repeats
 from tests.llm.support import assert_extra_columns_survive, corpus, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import assert_equals_sql, rows
 
 
 def by_brute_force(records, width):
@@ -98,3 +98,8 @@ def test_the_sample_loses_what_brute_force_removes(spark, sample_dir):
     expected = by_brute_force(rows(queries.documents(spark, sample_dir), "doc_id", "text"), 20)
     digests = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in expected]
     assert rows(queries.repeated_passages(spark, sample_dir)) == digests
+
+
+def test_the_sample_loses_the_passages_that_sql_finds(spark, sample_dir):
+    found = queries.repeated_passages(spark, sample_dir)
+    assert_equals_sql(found, queries.REPEATED_PASSAGES_SQL, sample_dir)
