@@ -87,7 +87,8 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     """
     words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
     encoded = words.values.dictionary_encode()
-    spellings = _plain_forms(encoded.dictionary)
+    plain = [_plain_form(word) for word in encoded.dictionary.to_numpy(zero_copy_only=False)]
+    spellings = pc.utf8_lower(pa.array(plain, pa.string()))
     codes, offsets = encoded.indices.to_numpy(), words.offsets.to_numpy()
     is_single = (pc.utf8_length(pc.utf8_trim(spellings, _CLOSING_MARKS)).to_numpy() <= 1)[codes]
     is_odd = (model.worst_costs(spellings) > _FRAGMENT_COST * COST_UNIT)[codes]
@@ -101,11 +102,11 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     return pc.binary_join(lists_of(decoded, np.searchsorted(cuts, offsets)), " ")
 
 
-def _plain_forms(words: pa.Array) -> pa.Array:
-    """The words in lower case, without invisible characters and with styled letters made plain."""
-    visible = pc.replace_substring_regex(words.cast(pa.string()), r"\p{Cf}", "")
-    plain = [unicodedata.normalize("NFKC", word) for word in visible.to_pylist()]
-    return pc.utf8_lower(pa.array(plain, pa.string()))
+def _plain_form(word: str) -> str:
+    """The word without invisible characters, and with wide or styled letters made plain."""
+    if not word.isprintable():
+        word = "".join(own for own in word if unicodedata.category(own) != "Cf")
+    return unicodedata.normalize("NFKC", word)
 
 
 def readings(character: str, repeat: int, is_suspect: bool) -> list[tuple[str, float]]:
