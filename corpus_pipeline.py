@@ -8,6 +8,7 @@ return rows of their input with its columns unchanged. To run it as a job::
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from farebook.llm.queries import SEQUENCE_TOKENS, documents, training_mix, train
 from farebook.llm.simhash import mark_near_duplicates
 from farebook.session import open_session
 from farebook.sources.paths import exists
-from farebook.sources.scratch import release, stash
+from farebook.sources.scratch import release, stash_outcome
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -73,11 +74,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; an empty table gives no pieces.
 
     Each result is written as Parquet to the shared checkpoint folder and read back for the next
-    stage, so a lost executor never costs more than part of one stage.
+    stage, so a lost executor never costs more than part of one stage. A stage's input and working
+    tables are freed as soon as its result is written.
     """
     docs = documents(spark, sf_dir)
     for number, (_, stage) in enumerate(STAGES):
-        previous, docs = docs, stash(stage(spark, docs, sf_dir))
+        previous, docs = docs, stash_outcome(spark, partial(stage, spark, docs, sf_dir))
         if number:
             release(previous)
     return docs

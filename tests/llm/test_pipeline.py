@@ -1,10 +1,14 @@
 """Each stage's decisions reach the next, and what is left is packed whole."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
 from farebook.llm.queries import documents
 from farebook.sources.parquet import store
+from farebook.sources.scratch import new_folder
 from tests.llm.support import corpus, with_clashing_columns
 from tests.support import rows
 
@@ -41,7 +45,10 @@ def test_every_stage_takes_effect_and_leaves_the_columns_alone(spark, sample_dir
 @pytest.mark.parametrize("n_rows", [0, 40])
 def test_the_pipeline_runs_from_a_folder(spark, sample_dir, tmp_path, n_rows):
     documents(spark, sample_dir).limit(n_rows).write.parquet(str(tmp_path / "documents.parquet"))
+    shared = Path(urlparse(new_folder(spark, "marker")).path).parent
+    before = set(shared.iterdir())
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(set(shared.iterdir()) - before) == 1
     assert bool(pieces) == bool(n_rows) and all(len(row.ids) == 4 * row.length for row in pieces)
 
 
