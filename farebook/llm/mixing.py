@@ -11,40 +11,53 @@ from pyspark.sql import functions as F
 
 from farebook.llm.columns import uniform_hash
 from farebook.operators.joins import balanced_join
-from farebook.sources.scratch import release, stash, unique_name
+from farebook.sources.scratch import release, stash, stash_and_measure, unique_name
 
-# The value that stands for null, and for all values that have no target of their own.
+# The value that stands for null, and for all values that a target's weights leave out.
 OTHER = "(other)"
 
 _TOLERANCE = 1e-9
 _MOST_SWEEPS = 5000
 
+# Up to so many cells are raked as arrays. More are raked as a table, to the same rates.
+_CELLS_IN_MEMORY = 250_000
+
 
 class Tempered(NamedTuple):
     """Shares in proportion to ``tokens ** exponent``: 1 keeps the mix as it is, 0 levels it.
 
-    The ``most_values`` largest values get a target each, and all smaller ones share one.
+    Every value gets a target of its own, however many there are, and so does null.
     """
 
     exponent: float
-    most_values: int = 100
 
 
 Target = Mapping[str, float] | Tempered
 
 
 class Mixture(NamedTuple):
-    """The ``tokens`` and the ``rate`` of drawing in each cell that the dimensions span."""
+    """The ``tokens`` and the ``rate`` of drawing in each cell that the targets' dimensions span.
+
+    ``cells`` has a column for each dimension, in the order of ``targets``, and then these two.
+    """
+
+    targets: Mapping[str, Target]
+    cells: DataFrame
 
-    dimensions: Sequence[str]
-    cells: Sequence[tuple[str, ...]]
-    tokens: np.ndarray
-    rate: np.ndarray
+    @property
+    def tokens(self) -> np.ndarray:
+        """The tokens of all cells, collected in the order of their values."""
+        return np.array([row.tokens for row in sorted(self.cells.collect())])
+
+    @property
+    def rate(self) -> np.ndarray:
+        """The rates of all cells, collected in the order of their values."""
+        return np.array([row.rate for row in sorted(self.cells.collect())])
 
     def expected_tokens(self, dimension: str) -> dict[str, float]:
         """The tokens that a sample is expected to hold for each value of ``dimension``."""
-        values, codes = _encode(self.cells, self.dimensions.index(dimension))
-        return dict(zip(values, np.bincount(codes, self.tokens * self.rate).tolist()))
+        axis = self.cells.columns[list(self.targets).index(dimension)]
+        return dict(self.cells.groupBy(axis).agg(F.sum(F.col("tokens") * F.col("rate"))).collect())
 
 
 def fit_mixture(
@@ -58,32 +71,19 @@ def fit_mixture(
     all that it has, and the others make up for it. If the targets still contradict each other, a
     warning says by how much, and the last one is met best.
 
-    All documents are summed in one pass. Only the cells of values that have a target are collected,
-    so their number is bounded by the targets. Null and negative token counts are 0.
+    All documents are summed in one pass, and every cell is raked: in memory if the cells are few,
+    and otherwise in Spark, without collecting any. Null and negative token counts are 0.
     """
     if not targets or not 0 < share <= max_epochs:
         raise ValueError("give at least one target, and a share above 0 and up to max_epochs")
-    axes = [f"axis_{number}" for number in range(len(targets))]
-    n_tokens = F.sum(F.greatest(F.col(tokens), F.lit(0))).alias("tokens")
-    values = [F.col(name).cast("string").alias(axis) for name, axis in zip(targets, axes)]
-    fine = stash(docs.groupBy(*values).agg(n_tokens))
-    pooled = [
-        _pooled(axis, _named(fine, axis, target)) for axis, target in zip(axes, targets.values())
-    ]
-    found = sorted(fine.groupBy(*pooled).agg(F.sum("tokens")).collect())
-    release(fine)
-
-    cells, held = [row[:-1] for row in found], np.array([row[-1] for row in found], float)
-    margins = []
-    for axis, target in enumerate(targets.values()):
-        names, codes = _encode(cells, axis)
-        available = np.bincount(codes, held)
-        if isinstance(target, Tempered):
-            weights = available**target.exponent
-        else:
-            weights = np.array([target.get(name, 0.0) for name in names], float)
-        margins.append((codes, _share_out(share * held.sum(), weights, max_epochs * available)))
-    return Mixture(list(targets), cells, held, rake(held, margins, share, max_epochs))
+    by_axis = {f"axis_{number}": target for number, target in enumerate(targets.values())}
+    n_tokens = F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double").alias("tokens")
+    values = [_value(name, targets[name]).alias(axis) for name, axis in zip(targets, by_axis)]
+    cells, seen = stash_and_measure(docs.groupBy(*values).agg(n_tokens), n_cells=F.count("*"))
+    fit = _fit_in_memory if seen["n_cells"] <= _CELLS_IN_MEMORY else _fit_in_spark
+    rated = fit(cells, by_axis, share, max_epochs)
+    release(cells)
+    return Mixture(dict(targets), rated)
 
 
 def document_draw(seed: int = 0) -> Column:
@@ -101,14 +101,9 @@ def sample_mixture(docs: DataFrame, mixture: Mixture, draw: Column | None = None
     by default. Documents without tokens are drawn at the rate of their cell, and those of an
     unknown cell never. An empty table stays empty.
     """
-    axes, rate = [unique_name("axis") for _ in mixture.dimensions], unique_name("rate")
-    values = [[cell[number] for cell in mixture.cells] for number in range(len(axes))]
-    table = {axis: pa.array(own, pa.string()) for axis, own in zip(axes, values)}
-    rates = docs.sparkSession.createDataFrame(pa.table(table | {rate: mixture.rate}))
-    cell = {
-        axis: _pooled(name, sorted(set(own)))
-        for axis, name, own in zip(axes, mixture.dimensions, values)
-    }
+    cell = {unique_name("axis"): _value(name, target) for name, target in mixture.targets.items()}
+    axes, rate = list(cell), unique_name("rate")
+    rates = mixture.cells.drop("tokens").toDF(*axes, rate)
     rated = balanced_join(docs.withColumns(cell), rates, axes, "left")
     own_rate = F.coalesce(rate, F.lit(0.0))
     n_copies = F.floor(own_rate + (document_draw() if draw is None else draw))
@@ -121,7 +116,8 @@ def rake(
     """One rate per cell, up to ``cap``, by iterative proportional fitting.
 
     Each margin gives the cells' codes and the tokens wanted for each code. The rates of each code
-    are scaled to its target, one margin after the other, until a sweep changes nothing.
+    are scaled to its target, one margin after the other, until a sweep changes nothing. What a
+    code lacks is asked of its cells below ``cap`` alone, or a long tail takes thousands of sweeps.
     """
     uncapped = np.full(len(tokens), float(start))
     for _ in range(_MOST_SWEEPS):
@@ -130,16 +126,84 @@ def rake(
             drawn = np.bincount(codes, tokens * np.minimum(uncapped, cap))
             misplaced = max(misplaced, np.abs(drawn - wanted).sum() / max(wanted.sum(), 1))
             factors = np.divide(wanted, drawn, out=np.ones(len(wanted)), where=drawn > 0)
+            free = np.bincount(codes, tokens * uncapped * (uncapped < cap))
+            lacks = (drawn < wanted) & (free > _TOLERANCE * wanted)
+            factors[lacks] = 1 + (wanted - drawn)[lacks] / free[lacks]
             uncapped = np.minimum(uncapped * factors[codes], cap / _TOLERANCE)
         if misplaced < _TOLERANCE:
             break
     else:
-        warnings.warn(
-            f"the targets conflict: {misplaced:.4%} of the tokens miss them", stacklevel=3
-        )
+        _warn_of_conflict(misplaced)
     return np.minimum(uncapped, cap)
 
 
+def _fit_in_memory(
+    cells: DataFrame, targets: Mapping[str, Target], share: float, cap: float
+) -> DataFrame:
+    """``cells`` with the ``rate`` that meets the target of each of their axes."""
+    found = sorted(cells.collect())
+    held = np.array([row.tokens for row in found], float)
+    margins = []
+    for axis, target in enumerate(targets.values()):
+        names, codes = _encode(found, axis)
+        available = np.bincount(codes, held)
+        if isinstance(target, Tempered):
+            weights = available**target.exponent
+        else:
+            weights = np.array([target.get(name, 0.0) for name in names], float)
+        margins.append((codes, _share_out(share * held.sum(), weights, cap * available)))
+    table = {axis: pa.array([row[axis] for row in found], pa.string()) for axis in targets}
+    table |= {"tokens": held, "rate": rake(held, margins, share, cap)}
+    return cells.sparkSession.createDataFrame(pa.table(table))
+
+
+def _fit_in_spark(
+    cells: DataFrame, targets: Mapping[str, Target], share: float, cap: float
+) -> DataFrame:
+    """:func:`_fit_in_memory` for any number of cells: a sum and a join per margin and sweep."""
+    state = stash(cells.withColumn("uncapped", F.lit(float(share))))
+    for axis, target in targets.items():
+        sums = stash(cells.groupBy(axis).agg(F.sum("tokens").alias("tokens")))
+        margin = sums.select(axis, _wanted(sums, axis, target, share, cap).alias(f"{axis}_wanted"))
+        previous, state = state, stash(balanced_join(state, margin, [axis]))
+        release(previous, sums)
+
+    tokens, uncapped, drawn, free, wanted = map(F.col, "tokens uncapped drawn free wanted".split())
+    rate = F.least(uncapped, F.lit(cap))
+    lacks = (drawn < wanted) & (free > _TOLERANCE * wanted)
+    factor = F.when(lacks, 1 + (wanted - drawn) / free).when(drawn > 0, wanted / drawn)
+    scaled = F.least(uncapped * factor.otherwise(1.0), F.lit(cap / _TOLERANCE))
+    for _ in range(_MOST_SWEEPS):
+        misplaced = 0.0
+        for axis in targets:
+            margin = state.groupBy(axis).agg(
+                F.sum(tokens * rate).alias("drawn"),
+                F.sum(F.when(uncapped < cap, tokens * uncapped).otherwise(0.0)).alias("free"),
+                F.max(f"{axis}_wanted").alias("wanted"),
+            )
+            margin, seen = stash_and_measure(
+                margin, gap=F.sum(F.abs(drawn - wanted)), total=F.sum(wanted)
+            )
+            misplaced = max(misplaced, seen["gap"] / max(seen["total"], 1))
+            swept = balanced_join(state, margin, [axis]).withColumn("uncapped", scaled)
+            previous, state = state, stash(swept.drop("drawn", "free", "wanted"))
+            release(previous, margin)
+        if misplaced < _TOLERANCE:
+            break
+    else:
+        _warn_of_conflict(misplaced)
+    rated = stash(state.select(*cells.columns, rate.alias("rate")))
+    release(state)
+    return rated
+
+
+def _warn_of_conflict(misplaced: float) -> None:
+    warnings.warn(
+        f"the targets conflict: {misplaced:.4%} of the tokens miss them",
+        skip_file_prefixes=(__file__.removesuffix(".py"),),
+    )
+
+
 def _share_out(total: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """``total`` in proportion to ``weights``; what exceeds a limit goes to the others."""
     shares, is_open = np.zeros(len(weights)), weights > 0
@@ -153,17 +217,32 @@ def _share_out(total: float, weights: np.ndarray, limits: np.ndarray) -> np.ndar
     return shares
 
 
-def _named(cells: DataFrame, axis: str, target: Target) -> list[str]:
-    """The values that have a target of their own."""
-    if not isinstance(target, Tempered):
-        return list(target)
-    sizes = cells.where(F.col(axis).isNotNull()).groupBy(axis).agg(F.sum("tokens").alias("tokens"))
-    return [row[axis] for row in sizes.orderBy(F.desc("tokens"), axis).take(target.most_values)]
-
-
-def _pooled(column: str, named: list[str]) -> Column:
+def _wanted(sums: DataFrame, axis: str, target: Target, share: float, cap: float) -> Column:
+    """:func:`_share_out` as a column of ``sums``, which holds the ``tokens`` of each value."""
+    if isinstance(target, Tempered):
+        weight = F.pow("tokens", F.lit(target.exponent))
+    else:
+        pairs = [F.lit(part) for name, own in target.items() for part in (name, float(own))]
+        weight = F.coalesce(F.create_map(*pairs)[F.col(axis)], F.lit(0.0))
+    limit, level, n_open = cap * F.col("tokens"), 0.0, None
+    while True:
+        wanted = F.when(weight > 0, F.least(level * weight, limit)).otherwise(0.0)
+        is_open = (weight > 0) & (wanted < limit)
+        rest, open_weight, still_open = sums.agg(
+            share * F.sum("tokens") - F.sum(F.when(is_open, 0.0).otherwise(wanted)),
+            F.sum(F.when(is_open, weight)),
+            F.count_if(is_open),
+        ).first()
+        if still_open in (0, n_open):
+            return wanted
+        level, n_open = max(level, rest / open_weight), still_open
+
+
+def _value(column: str, target: Target) -> Column:
+    """The value under which a document counts toward ``target``."""
     value = F.col(column).cast("string")
-    return F.when(value.isin(named), value).otherwise(OTHER)
+    has_target = value.isNotNull() if isinstance(target, Tempered) else value.isin(list(target))
+    return F.when(has_target, value).otherwise(OTHER)
 
 
 def _encode(cells: Sequence[tuple[str, ...]], axis: int) -> tuple[list[str], np.ndarray]:

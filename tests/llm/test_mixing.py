@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farebook.llm import queries
+from farebook.llm import mixing, queries
 from farebook.llm.mixing import OTHER, Tempered, fit_mixture, rake, sample_mixture
 from farebook.llm.topics import with_topic
 from tests.llm.support import assert_extra_columns_survive, corpus, prose, with_clashing_columns
@@ -64,10 +64,39 @@ def test_a_scarce_value_gives_all_it_has_and_an_unlisted_one_nothing(docs):
     assert shares(drawn) == pytest.approx({"books": 1 / 3, "web": 2 / 3, OTHER: 0}, abs=0.001)
 
 
-def test_small_values_share_one_tempered_target(docs):
-    targets = {"source": Tempered(0, most_values=1)}
-    drawn = fit_mixture(docs, targets, "n", 0.1).expected_tokens("source")
-    assert shares(drawn) == pytest.approx({"web": 0.5, OTHER: 0.5})
+@pytest.mark.parametrize("dimension", ["source", "lang"])
+def test_each_of_hundreds_of_small_values_gets_its_own_tempered_target(spark, dimension):
+    held = {"hot": 40_000, None: 50} | {f"small {n}": 100 + n for n in range(300)}
+    docs = spark.createDataFrame(list(held.items()), f"{dimension} string, n long")
+    target = queries.MIX_TARGETS[dimension]
+    mixture = fit_mixture(docs, {dimension: target}, "n", 0.25)
+    sampled = sample_mixture(docs, mixture, F.lit(0.0)).collect()
+    drawn = {row[dimension]: row.n * row.sampling_rate for row in sampled}
+    wanted = shares({value: n**target.exponent for value, n in held.items()})
+    assert shares(drawn)["hot"] == pytest.approx(wanted["hot"])
+    assert shares(drawn) == pytest.approx(wanted)
+    assert sum(drawn.values()) == pytest.approx(0.25 * sum(held.values()))
+
+
+def test_cells_too_many_to_collect_get_the_same_rates(spark, monkeypatch):
+    held = {"hot": 40_000, "empty": 0, None: 1} | {f"small {n}": 100 + n for n in range(300)}
+    records = [
+        (source, lang, n + (2_000 if (source, lang) == ("hot", "en") else 0))
+        for source, n in held.items()
+        for lang in (["en", "fr"] if source else ["en"])
+    ]
+    docs = spark.createDataFrame(records, "source string, lang string, n long")
+    targets = {"source": Tempered(0.5), "lang": {"en": 3, OTHER: 2}}
+
+    def rates():
+        sampled = sample_mixture(docs, fit_mixture(docs, targets, "n", 0.25), F.lit(0.0))
+        return {(row.source, row.lang): row.sampling_rate for row in sampled.collect()}
+
+    in_memory = rates()
+    assert in_memory[None, "en"] == pytest.approx(1)
+    monkeypatch.setattr(mixing, "_CELLS_IN_MEMORY", 0)
+    monkeypatch.delattr(mixing, "rake")
+    assert rates() == pytest.approx(in_memory, rel=1e-8)
 
 
 def test_conflicting_targets_are_reported(docs):
