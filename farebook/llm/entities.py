@@ -116,7 +116,7 @@ FORMS = {
 _ANY_FORM = "|".join(FORMS.values())
 
 # Every form holds one of these, which a text is searched for much faster than for the forms.
-_SIGN_OF_FORM = r"[\d@:=_-]|AKIA"
+_SIGN_OF_FORM = r"[\d@:=_-]|AKIA|Bearer |eyJ"
 
 _ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values())
 _PERSON = (
