@@ -1,5 +1,7 @@
 """Plain Parquet tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +11,11 @@ from pyspark.sql.types import StructType
 from farebook.functions.numbers import quoted
 from farebook.sources.paths import exists
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Enough for a year of months. Each open file buffers at most one compressed row group.
+MOST_OPEN_FILES = 16
+
 
 class Shape(NamedTuple):
     """How much a step read or wrote."""
@@ -56,5 +63,23 @@ def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     writer.partitionBy(*partition_by).parquet(path)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, partitioned writes pass each row straight to the file of its folder.
+
+    By default a task first sorts all its rows by folder, uncompressed and in memory. Here it sorts
+    only what is left once it has met :data:`MOST_OPEN_FILES` folders. A session that has set its
+    own limit keeps it.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, MOST_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def _parsed(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

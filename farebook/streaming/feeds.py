@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from farebook.operators.clean import cast_columns, find_columns, project, with_common_times
 from farebook.schema import AMENDMENT, MONTH, RAW_TRIP, REQUIRED_COLUMNS, ddl
+from farebook.sources.parquet import unsorted_writes
 from farebook.sources.paths import resolve
 from farebook.sources.scratch import new_folder
 
@@ -73,7 +74,8 @@ def replay(
     for landing, rows in feeds.items():
         waiting[landing] = new_folder(spark, "deliveries")
         dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-        dealt.write.mode("append").partitionBy("delivery").parquet(waiting[landing])
+        with unsorted_writes(rows.sparkSession):
+            dealt.write.mode("append").partitionBy("delivery").parquet(waiting[landing])
     for delivery in range(deliveries):
         for landing, folder in waiting.items():
             _deliver(spark, f"{folder}/delivery={delivery}", f"{landing}/delivery_{delivery}")

@@ -13,7 +13,7 @@ from farebook.functions.wallclock import month_start
 from farebook.operators.clean import clean_trips
 from farebook.operators.joins import balanced_join
 from farebook.schema import CLEAN_TRIP, MONTH, PICKUP, RAW_TRIP, TOTAL, TRIP_KEY, ddl
-from farebook.sources.parquet import read_as, replace_partitions
+from farebook.sources.parquet import read_as, replace_partitions, unsorted_writes
 from farebook.streaming.state import (
     BATCH,
     TRIP_DATE,
@@ -108,7 +108,8 @@ def route_by_lateness(trips: DataFrame, root: str, checkpoint: str) -> DataStrea
     output = F.when(driven == filed, ON_TIME).when(driven < filed, LATE).otherwise(QUARANTINED)
 
     def append(routed: DataFrame, batch_id: int) -> None:
-        replace_partitions(routed.withColumn(BATCH, F.lit(batch_id)), root, "output", BATCH)
+        with unsorted_writes(routed.sparkSession):
+            replace_partitions(routed.withColumn(BATCH, F.lit(batch_id)), root, "output", BATCH)
 
     return for_each_batch(trips.withColumn("output", output), checkpoint, append)
 

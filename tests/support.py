@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 from farebook.operators.joins import BROADCAST_LIMIT_SETTING
 from farebook.schema import AMENDMENT, DROPOFF, PICKUP, RAW_TRIP, ddl
@@ -96,6 +97,22 @@ def physical_plan(df):
     return printed.getvalue()
 
 
+def stages_of(spark, action):
+    """Call ``action``, and return Spark's figures for each stage that it ran."""
+    context = spark.sparkContext
+
+    def new_stage_id():
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+    first = new_stage_id() + 1
+    action()
+    numbers = range(first, new_stage_id())
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    store, tracker = context._jsc.sc().statusStore(), context.statusTracker()
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 def duck(data_dir):
     """A DuckDB connection with every table of ``data_dir`` as a view."""
     connection = duckdb.connect()

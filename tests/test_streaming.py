@@ -10,12 +10,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farebook.schema import AMENDMENT, RAW_TRIP, REQUIRED_COLUMNS, ddl
 from farebook.sources.dataset import taxi_zones
-from farebook.sources.parquet import write_table
+from farebook.sources.parquet import OPEN_FILES_SETTING, unsorted_writes, write_table
 from farebook.sources.scratch import unique_name
 from farebook.sources.warehouse import CatalogTable
 from farebook.streaming import amendments, feeds, intake, queries, rollups, state
 from farebook.streaming.feeds import amendment_stream, drain, trip_stream
-from tests.support import NAN, amendment, assert_equals_sql, data_files, rows, trip, write_file
+from tests.support import (
+    NAN,
+    amendment,
+    assert_equals_sql,
+    data_files,
+    frame,
+    rows,
+    settings,
+    stages_of,
+    trip,
+    write_file,
+)
 
 
 class Landing:
@@ -223,6 +234,29 @@ def test_a_batch_shuffles_no_more_after_twenty_batches_than_after_two(
     assert 0 < late <= early < 150
 
 
+def test_trips_are_delivered_and_routed_without_being_held_in_memory(
+    spark, trips, output, checkpoint
+):
+    def job():
+        return intake.route_by_lateness(trip_stream(spark, trips.path), output, checkpoint)
+
+    table = frame(spark, [trip(), trip("2023-12-31"), trip(None)] * 20)
+    stages = stages_of(spark, lambda: feeds.replay(spark, {trips.path: table}, job))
+    assert {stage.peakExecutionMemory() for stage in stages} == {0}
+    for name in (intake.ON_TIME, intake.LATE, intake.QUARANTINED):
+        assert intake.read_routed(spark, output, name).count() == 20
+
+
+def test_unsorted_writes_leave_the_session_as_it_was(spark):
+    with pytest.raises(OSError), unsorted_writes(spark):
+        raise OSError("power cut")
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    with settings(spark, {OPEN_FILES_SETTING: "2"}):
+        with unsorted_writes(spark):
+            assert spark.conf.get(OPEN_FILES_SETTING) == "2"
+        assert spark.conf.get(OPEN_FILES_SETTING) == "2"
+
+
 def test_a_crowded_date_is_compacted_even_if_that_stops_midway(spark, output, monkeypatch):
     history = state.History(spark, output, {"id": "bigint"})
     for batch_id in range(4):
