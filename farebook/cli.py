@@ -309,4 +309,4 @@ def _follow(args: Arguments, job: DataStreamWriter) -> None:
     if args.every is None:
         feeds.drain(job)
     else:
-        job.trigger(processingTime=args.every).start().awaitTermination()
+        feeds.follow(job, args.every)

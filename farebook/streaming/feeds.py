@@ -56,7 +56,12 @@ def amendment_stream(spark: SparkSession, landing: str, max_bytes: int | None =
 
 def drain(job: DataStreamWriter) -> None:
     """Run ``job`` on everything that has landed since it last ran, then stop it."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    _run(job.trigger(availableNow=True))
+
+
+def follow(job: DataStreamWriter, every: str) -> None:
+    """Run ``job`` until it is stopped, looking for new files at the interval ``every``."""
+    _run(job.trigger(processingTime=every))
 
 
 def replay(
@@ -82,6 +87,12 @@ def replay(
         drain(make_job())
 
 
+def _run(job: DataStreamWriter) -> None:
+    # Spark's file sink consults the job's session for each batch, so the block spans the whole run.
+    with unsorted_writes(job._spark):
+        job.start().awaitTermination()
+
+
 def _file_stream(
     spark: SparkSession, landing: str, schema: StructType | str, max_bytes: int | None
 ) -> DataFrame:

@@ -10,7 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farebook.schema import AMENDMENT, RAW_TRIP, REQUIRED_COLUMNS, ddl
 from farebook.sources.dataset import taxi_zones
-from farebook.sources.parquet import OPEN_FILES_SETTING, unsorted_writes, write_table
+from farebook.sources.parquet import (
+    MOST_OPEN_FILES,
+    OPEN_FILES_SETTING,
+    unsorted_writes,
+    write_table,
+)
 from farebook.sources.scratch import unique_name
 from farebook.sources.warehouse import CatalogTable
 from farebook.streaming import amendments, feeds, intake, queries, rollups, state
@@ -247,6 +252,23 @@ def test_trips_are_delivered_and_routed_without_being_held_in_memory(
         assert intake.read_routed(spark, output, name).count() == 20
 
 
+def test_fleets_are_cleaned_without_being_held_in_memory(spark, trips, output, checkpoint):
+    months = ["2024-01", "2024-02", "2024-01"]
+    trips.deliver(*[trip(file_month=month) for month in months])
+    fleets = {fleet: trip_stream(spark, trips.path) for fleet in ("green", "yellow")}
+    stages = stages_of(spark, lambda: drain(intake.clean_fleets(fleets, output, checkpoint)))
+    assert {stage.peakExecutionMemory() for stage in stages} == {0}
+    stored = rows(intake.read_fleets(spark, output), "fleet", "file_month")
+    assert stored == sorted((fleet, month) for fleet in fleets for month in months)
+
+
+def test_a_file_of_more_months_than_open_files_loses_no_row(spark, trips, output, checkpoint):
+    months = [(f"{2000 + n}-01",) for n in range(2 * MOST_OPEN_FILES)] * 2
+    trips.deliver(*[trip(file_month=month) for (month,) in months])
+    drain(intake.clean_continuously(trip_stream(spark, trips.path), output, checkpoint))
+    assert rows(intake.read_cleaned(spark, output), "file_month") == sorted(months)
+
+
 def test_unsorted_writes_leave_the_session_as_it_was(spark):
     with pytest.raises(OSError), unsorted_writes(spark):
         raise OSError("power cut")
