@@ -2,20 +2,30 @@
 
 After a reset, meters send a factory id that has far more trips than any cab. So trips are first put
 in order within each meter's hours, and only what is left of an hour is ordered by meter alone.
+
+Nearly every row is a group of its own, and takes many times its shuffled size in a task's sorts and
+hash tables. So rows are dealt out before they are grouped, to a number of tasks that follows their
+count. The inputs are counted and sampled first, so pass tables or projections of them.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebook.functions.money import dollars, sum_cents
+from farebook.functions.money import cents, dollars
 from farebook.functions.numbers import all_present, floor_div
 from farebook.functions.trips import LONGEST_RIDE, duration_seconds
 from farebook.functions.wallclock import HOUR, from_seconds, to_seconds
+from farebook.operators.joins import hot_keys
 from farebook.operators.running import exact_quantiles, with_run_start
 from farebook.schema import DESTINATION, DROPOFF, METER, ORIGIN, PICKUP, TOTAL, TRIP_KEY, VENDOR
 
 LONGEST_BREAK = 4 * HOUR
 
+ROWS_PER_TASK = 500_000
+
 
 def shifts(meter_log: DataFrame, trips: DataFrame, longest_break: int = LONGEST_BREAK) -> DataFrame:
     """Each meter's working shifts, with their trips, hired and idle seconds, and takings.
@@ -24,10 +34,14 @@ def shifts(meter_log: DataFrame, trips: DataFrame, longest_break: int = LONGEST_
     trips overlap is hired once. The takings are those of all ``trips`` records that a logged trip
     names.
     """
-    takings = trips.groupBy(*TRIP_KEY).agg(sum_cents(TOTAL).alias("cents"))
-    rides = _timed(_rides(meter_log).join(takings, list(TRIP_KEY), "left"))
+    n_tasks = _tasks_for(meter_log, trips)
+    bills = _fold_bursts(trips.select(*TRIP_KEY, cents(TOTAL).alias("cents")), _takings)
+    takings = _takings(_sound(bills).repartition(n_tasks, *TRIP_KEY))
+    logged = _logged(meter_log).repartition(n_tasks, *TRIP_KEY).distinct()
+    rides = _timed(logged.join(takings, list(TRIP_KEY), "left")).repartition(n_tasks, METER, "hour")
     hourly = _united(rides.withColumn("n_trips", F.lit(1)), [METER, "hour"], 0)
-    worked = _united(_united(hourly, [METER], 0), [METER], longest_break)
+    hired = _united(hourly.repartition(n_tasks, METER), [METER], 0)
+    worked = _united(hired, [METER], longest_break)
     return worked.select(
         METER,
         from_seconds("first").alias("shift_start"),
@@ -46,13 +60,15 @@ def empty_moves(meter_log: DataFrame, longest_break: int = LONGEST_BREAK) -> Dat
     exceeded.
     """
     ride = F.struct("first", "last", ORIGIN, DESTINATION, VENDOR).alias("ride")
-    rides = _timed(_rides(meter_log)).select(METER, "hour", ride)
+    n_tasks = _tasks_for(meter_log)
+    logged = _timed(_logged(meter_log)).repartition(n_tasks, METER, "hour").distinct()
+    rides = logged.select(METER, "hour", ride)
     before = F.lag("ride").over(Window.partitionBy(METER, "hour").orderBy("ride"))
     within_hours = rides.select(before.alias("before"), "ride")
     hours = rides.groupBy(METER, "hour").agg(
         F.min("ride").alias("ride"), F.max("ride").alias("end")
     )
-    across_hours = hours.select(
+    across_hours = hours.repartition(n_tasks, METER).select(
         F.lag("end").over(Window.partitionBy(METER).orderBy("hour")), "ride"
     )
 
@@ -73,10 +89,35 @@ def empty_moves(meter_log: DataFrame, longest_break: int = LONGEST_BREAK) -> Dat
     )
 
 
-def _rides(meter_log: DataFrame) -> DataFrame:
-    """Each completely logged trip of a possible length, once."""
-    is_sound = all_present([METER, *TRIP_KEY]) & duration_seconds().between(1, LONGEST_RIDE)
-    return meter_log.where(is_sound).select(METER, *TRIP_KEY).distinct()
+def _tasks_for(*tables: DataFrame) -> int:
+    """Enough tasks to use every core, and to give each at most about :data:`ROWS_PER_TASK`."""
+    n_cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(n_cores, math.ceil(sum(table.count() for table in tables) / ROWS_PER_TASK))
+
+
+def _fold_bursts(records: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``fold`` the records of each trip that has too many for one task, and pass the others on."""
+    trip = F.xxhash64(*TRIP_KEY)
+    hot = hot_keys(records, trip)
+    if not hot:
+        return records
+    is_hot = trip.isin(list(hot))
+    return records.where(~is_hot).unionByName(fold(records.where(is_hot)))
+
+
+def _takings(bills: DataFrame) -> DataFrame:
+    return bills.groupBy(*TRIP_KEY).agg(F.sum("cents").alias("cents"))
+
+
+def _sound(trips: DataFrame) -> DataFrame:
+    """The records that name a whole trip of a possible length."""
+    return trips.where(all_present(TRIP_KEY) & duration_seconds().between(1, LONGEST_RIDE))
+
+
+def _logged(meter_log: DataFrame) -> DataFrame:
+    """The sound trips that have a meter. Copies may remain, but no bursts of them."""
+    records = _fold_bursts(meter_log.select(METER, *TRIP_KEY), lambda burst: burst.distinct())
+    return _sound(records).where(F.col(METER).isNotNull())
 
 
 def _timed(rides: DataFrame) -> DataFrame:

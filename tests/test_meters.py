@@ -1,12 +1,14 @@
 """Shifts, empty moves and failure risks of single meters."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebook.models import queries
 from farebook.models.meters import rate_meters
+from farebook.reports import cabs
 from farebook.reports.cabs import empty_moves, shifts
 from tests.awkward import COLUMNS
-from tests.support import at, frame, rows, trip
+from tests.support import at, frame, rows, stages_of, trip
 
 
 def meter_log(spark, records):
@@ -29,6 +31,37 @@ def test_moves_link_consecutive_trips_within_and_across_hours(spark):
     assert rows(empty_moves(log)) == [(2, 1, 3, 1.0, 100.0 + 2700 + 14_400, 2700.0)]
 
 
+@pytest.mark.parametrize("report", ["shifts", "moves"])
+def test_a_long_log_gets_more_tasks_and_not_larger_ones(spark, monkeypatch, report):
+    monkeypatch.setattr(cabs, "ROWS_PER_TASK", 1000)
+    n_cabs = 1000 * spark.sparkContext.defaultParallelism
+    day = frame(spark, [trip(hour * 3600) for hour in range(3)])
+    trips = day.withColumn("vendorid", F.explode(F.sequence(F.lit(1), F.lit(n_cabs))))
+    log = trips.withColumn("meter_id", F.col("vendorid"))
+
+    def run():
+        if report == "shifts":
+            assert rows(shifts(log, trips), "n_trips", "amount") == [(3, 30.0)] * n_cabs
+        else:
+            assert rows(empty_moves(log), "n_moves") == [(2 * n_cabs,)]
+
+    loads = [stage.shuffleReadRecords() / stage.numTasks() for stage in stages_of(spark, run)]
+    assert 0 < max(loads) <= 1000
+
+
+def test_a_burst_of_one_trip_is_folded_before_it_is_shuffled(spark):
+    n_copies = F.when(F.col("vendorid") == 1, 20_000).otherwise(1)
+    records = frame(spark, [trip(), trip(3600, vendorid=2)])
+    trips = records.withColumn("copy", F.explode(F.sequence(F.lit(1), n_copies)))
+    log = trips.withColumn("meter_id", F.lit(1))
+
+    def run():
+        assert rows(shifts(log, trips), "n_trips", "amount") == [(2, 200_010.0)]
+        assert rows(empty_moves(log), "n_moves", "idle_seconds") == [(1, 3000.0)]
+
+    assert max(stage.shuffleWriteRecords() for stage in stages_of(spark, run)) < 1000
+
+
 def test_risks_rank_the_inspected_meters_of_the_sample(spark, sample_dir):
     rated = queries.meter_failure_risk(spark, sample_dir).where("segment = 'test'")
     failed, sound = (rows(rated.where(side), "risk") for side in ("failed", "NOT failed"))
