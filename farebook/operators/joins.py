@@ -9,6 +9,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,16 +37,40 @@ _SALTS_PER_HOT_SHARE = 32
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
+class Stats(NamedTuple):
+    """What is known of one side of a join. It steers the plan, and never changes the result."""
+
+    n_rows: int | None = None
+    n_bytes: int | None = None
+    unique_keys: bool = False
+
+
+_UNKNOWN = Stats()
+
+
 def balanced_join(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    row_stats: Stats = _UNKNOWN,
+    stored_stats: Stats = _UNKNOWN,
 ) -> DataFrame:
     """The same result as ``rows.join(stored, keys, how)``, without gathering a key in one task.
 
     ``stored`` is measured, and broadcast if it is within ``spark.farebook.maxBroadcastBytes``.
     Beyond that both sides are shuffled, with their hot keys salted. Either side may be read more
     than once, so pass tables or projections of them. ``how`` is inner or a kind of left join.
+
+    Neither side is read to find out what its stats already say. An inner join broadcasts ``rows``
+    instead if they are known to be within the limit.
     """
-    return _join(rows, stored, keys, how, stored.agg(_total_bytes(stored)).first()[0])
+    if how == "inner" and _fits_broadcast(rows, row_stats):
+        return F.broadcast(rows).join(stored, list(keys))
+    if stored_stats.n_bytes is None:
+        stored_stats = stored_stats._replace(**stored.agg(*size_metrics(stored)).first().asDict())
+    return _join(rows, stored, keys, how, row_stats, stored_stats)
 
 
 def join_summary(
@@ -53,16 +78,24 @@ def join_summary(
 ) -> DataFrame:
     """:func:`balanced_join` with a result that is costly to compute, which is stored first."""
     stored, measured = stash_and_measure(summary, n_bytes=_total_bytes(summary))
-    return _join(rows, stored, keys, how, measured["n_bytes"])
+    return _join(rows, stored, keys, how, _UNKNOWN, Stats(**measured))
 
 
-def hot_keys(df: DataFrame, key: Column) -> dict[int, int]:
+def size_metrics(df: DataFrame, where: Column | bool = True) -> tuple[Column, Column]:
+    """Aggregates for the sizes in :class:`Stats`, which a write of the rows can observe."""
+    return F.count_if(F.lit(where)).alias("n_rows"), _total_bytes(df, where).alias("n_bytes")
+
+
+def hot_keys(df: DataFrame, key: Column, stats: Stats = _UNKNOWN) -> dict[int, int]:
     """The values of the 64-bit ``key`` that would overload a task, each with the salts it needs.
 
     A key is hot if it holds half of the rows that a task should get, so there are at most about
     twice as many hot keys as tasks. They are found in a sample of some dozen rows per task.
     """
-    hot_rows = max(_HOT_SHARE_OF_TASK * df.count() / task_count(df), _FEWEST_HOT_ROWS)
+    if stats.unique_keys:
+        return {}
+    n_rows = df.count() if stats.n_rows is None else stats.n_rows
+    hot_rows = max(_HOT_SHARE_OF_TASK * n_rows / task_count(df), _FEWEST_HOT_ROWS)
     sampled = df.sample(_HOT_IN_SAMPLE / hot_rows, seed=0).select(key.alias("key"))
     counts = sampled.groupBy("key").count().where(F.col("count") >= _HOT_IN_SAMPLE)
     return {
@@ -79,7 +112,7 @@ def salt_count(key: Column, hot: Mapping[int, int]) -> Column:
     return F.coalesce(*[F.when(key.isin(values), n) for n, values in by_count.items()], F.lit(1))
 
 
-def _total_bytes(df: DataFrame) -> Column:
+def _total_bytes(df: DataFrame, where: Column | bool = True) -> Column:
     """Aggregate: about the size of the rows in memory, which compressed files understate."""
     lengths = [
         F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0))
@@ -87,29 +120,45 @@ def _total_bytes(df: DataFrame) -> Column:
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
     slots = F.lit(8 * (1 + len(df.columns)))
-    return F.coalesce(F.sum(sum(lengths, slots)), F.lit(0))
+    return F.coalesce(F.sum(F.when(F.lit(where), sum(lengths, slots))), F.lit(0))
+
+
+def _fits_broadcast(df: DataFrame, stats: Stats) -> bool:
+    limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return stats.n_bytes is not None and stats.n_bytes <= int(limit)
 
 
 def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, right_bytes: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    left_stats: Stats,
+    right_stats: Stats,
 ) -> DataFrame:
     if how not in _JOIN_TYPES:
         raise ValueError(f"the join type must be one of {', '.join(_JOIN_TYPES)}, not {how}")
-    limit = right.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    if right_bytes <= int(limit):
+    if _fits_broadcast(right, right_stats):
         return left.join(F.broadcast(right), list(keys), how)
-    return _salted_join(left, right, keys, how)
+    return _salted_join(left, right, keys, how, left_stats, right_stats)
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    left_stats: Stats,
+    right_stats: Stats,
+) -> DataFrame:
     """Deal the rows of each hot key out to many tasks, and send their partners to all of them."""
     # Equal keys must hash alike, also where one side stores them in a narrower type.
     common = left.select(*keys).union(right.select(*keys)).schema
     key = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common])
 
-    hot_left = hot_keys(left, key)
+    hot_left = hot_keys(left, key, left_stats)
     # Only an inner join can repeat its left rows without changing the result.
-    hot_right = hot_keys(right, key) if how == "inner" else {}
+    hot_right = hot_keys(right, key, right_stats) if how == "inner" else {}
     hot_right = {value: n for value, n in hot_right.items() if n > hot_left.get(value, 0)}
     hot_left = {value: n for value, n in hot_left.items() if value not in hot_right}
 

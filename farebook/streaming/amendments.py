@@ -1,12 +1,12 @@
 """Streams over the vendors' amendments, which come at least once and in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farebook.functions.numbers import all_present
 from farebook.functions.wallclock import DAY, to_seconds
-from farebook.operators.joins import balanced_join
+from farebook.operators.joins import Stats, balanced_join, size_metrics
 from farebook.plans.amendments import latest_of
 from farebook.schema import AMENDMENT, DROPOFF, MONTH, PICKUP, RAW_TRIP, TOTAL, TRIP_KEY, ddl
 from farebook.sources.parquet import read_as, write_table
@@ -91,6 +91,7 @@ def pair_amendments(
     Without a watermark, a stream-to-stream join would hold every trip in the state store, with all
     copies of one in a single task. Waiting rows are kept in Parquet below ``root`` instead. A batch
     reads only its own drop-off dates, and is one side of each join, so old rows never meet again.
+    Each trip enters only one of the joins, and new rows are measured while they are stored.
     """
     spark = trips.sparkSession
     claim_folder(spark, checkpoint, root)
@@ -98,6 +99,7 @@ def pair_amendments(
         History(spark, f"{root}/{feed}", own) for feed, own in _WAITING.items()
     )
     is_timely = (to_seconds("received_at") - to_seconds(DROPOFF)).between(0, within)
+    is_trip = F.col("feed") == "trips"
 
     def as_change(messages: DataFrame) -> DataFrame:
         new_total = F.col(TOTAL).alias("new_total")
@@ -107,17 +109,31 @@ def pair_amendments(
         return rides.select(*TRIP_KEY, MONTH, F.col(TOTAL).alias("old_total"))
 
     def pair(batch: DataFrame, batch_id: int) -> None:
+        trip_size, id_size, change_size = Observation(), Observation(), Observation()
+        batch = batch.observe(trip_size, *size_metrics(as_original(batch), where=is_trip))
+        batch = batch.observe(id_size, *size_metrics(batch.select("amendment_id"), where=~is_trip))
         arrived, dates = take_in(spark, batch, f"{checkpoint}/incoming")
         new_trips, messages = (arrived.where(F.col("feed") == feed) for feed in _WAITING)
+
         old_messages = message_log.before(batch_id, dates)
-        unseen = _unseen(messages.select(old_messages.columns), old_messages)
+        unseen = _unseen(messages.select(old_messages.columns), old_messages, Stats(**id_size.get))
+        unseen = unseen.observe(change_size, *size_metrics(as_change(unseen), where=is_timely))
         new_messages, amended_dates = take_in(spark, unseen, f"{checkpoint}/unseen")
         old_trips = trip_log.before(batch_id, amended_dates)
-        all_trips = as_original(old_trips).union(as_original(new_trips))
 
-        pairs = balanced_join(all_trips, as_change(new_messages), TRIP_KEY).unionByName(
-            balanced_join(as_change(old_messages), as_original(new_trips), TRIP_KEY)
+        trip_stats, change_stats = Stats(**trip_size.get), Stats(**change_size.get)
+        of_old_trips = balanced_join(
+            as_original(old_trips), as_change(new_messages), TRIP_KEY, stored_stats=change_stats
+        )
+        of_new_trips = balanced_join(
+            as_change(old_messages.unionByName(new_messages)),
+            as_original(new_trips),
+            TRIP_KEY,
+            # The size of all messages is known only if these dates have no old ones.
+            row_stats=Stats() if old_messages.inputFiles() else change_stats,
+            stored_stats=trip_stats,
         )
+        pairs = of_old_trips.unionByName(of_new_trips)
         matched = pairs.drop(*TRIP_KEY).withColumn("matched", F.lit(True))
         write_table(matched, f"{root}/pairs/{BATCH}={batch_id}")
         trip_log.append(new_trips, batch_id)
@@ -145,8 +161,15 @@ def _as_feed(rows: DataFrame, feed: str) -> DataFrame:
     return rows.select(*_WAITING[feed], F.lit(feed).alias("feed"))
 
 
-def _unseen(messages: DataFrame, old_messages: DataFrame) -> DataFrame:
-    """Each of ``messages`` once, unless it has come before."""
+def _unseen(messages: DataFrame, old_messages: DataFrame, id_stats: Stats) -> DataFrame:
+    """Each of ``messages`` once, unless it has come before. ``id_stats`` describe their ids."""
     key = ["amendment_id"]
-    repeated = balanced_join(old_messages.select(key), messages.select(key), key, "left_semi")
+    repeated = balanced_join(
+        old_messages.select(key),
+        messages.select(key),
+        key,
+        "left_semi",
+        row_stats=Stats(unique_keys=True),
+        stored_stats=id_stats,
+    )
     return messages.distinct().join(repeated, key, "left_anti")

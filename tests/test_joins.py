@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from farebook.operators.joins import BROADCAST_LIMIT_SETTING, balanced_join, join_summary
-from tests.support import NO_BROADCASTS, physical_plan, rows, settings
+from farebook.operators.joins import BROADCAST_LIMIT_SETTING, Stats, balanced_join, join_summary
+from tests.support import NO_BROADCASTS, physical_plan, rows, settings, stages_of
 
 N_ROWS = 150_000
 
@@ -78,6 +78,28 @@ def test_only_a_side_measured_as_small_is_broadcast(spark, join, text_length, is
         assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
+def test_what_is_known_of_the_sides_is_not_looked_up_again(spark, shuffled):
+    left, right = spark.range(N_ROWS).toDF("key"), labels(spark)
+    known = {"row_stats": Stats(unique_keys=True), "stored_stats": Stats(n_bytes=10**6)}
+    assert not stages_of(spark, lambda: balanced_join(left, right, ["key"], "left_semi", **known))
+
+
+def test_a_hot_key_is_also_spread_if_the_rows_were_counted_before(spark, shuffled):
+    left, right = skewed(spark), labels(spark)
+    balanced = balanced_join(left, right, ["key"], row_stats=Stats(n_rows=N_ROWS))
+    assert_same_result(balanced, left.join(right, "key"))
+    assert largest_share(balanced) < 0.15
+
+
+@pytest.mark.parametrize(("how", "is_broadcast"), [("inner", True), ("left", False)])
+def test_an_inner_join_broadcasts_rows_that_are_known_to_be_few(spark, shuffled, how, is_broadcast):
+    left, right = spark.range(-5, 5).toDF("key"), skewed(spark)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        joined = balanced_join(left, right, ["key"], how, row_stats=Stats(10, 160))
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+    assert_same_result(joined, left.join(right, "key", how))
+
+
 def test_joins_that_salting_would_change_are_refused(spark):
     with pytest.raises(ValueError, match="join type"):
         balanced_join(skewed(spark), labels(spark), ["key"], "full")

@@ -22,6 +22,7 @@ from farebook.streaming import amendments, feeds, intake, queries, rollups, stat
 from farebook.streaming.feeds import amendment_stream, drain, trip_stream
 from tests.support import (
     NAN,
+    NO_BROADCASTS,
     amendment,
     assert_equals_sql,
     data_files,
@@ -161,6 +162,59 @@ def test_either_half_of_a_pair_may_come_first(spark, trips, changes, output, che
     assert run() == [(1, True), (2, True)]
 
 
+def rows_read(spark, job):
+    """Run ``job``, and count the rows that its tasks read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, lambda: drain(job)))
+
+
+@pytest.mark.parametrize(
+    ("limits", "passes"), [({}, 3), (NO_BROADCASTS, 4)], ids=["broadcast", "shuffled"]
+)
+def test_new_trips_are_read_to_be_stored_paired_and_logged_but_not_to_be_measured(
+    spark, trips, changes, output, checkpoint, limits, passes
+):
+    def job():
+        streams = trip_stream(spark, trips.path), amendment_stream(spark, changes.path)
+        return amendments.pair_amendments(*streams, output, checkpoint)
+
+    changes.deliver(amendment(1, trip(1)))
+    drain(job())
+    trips.deliver(*[trip(second) for second in range(1000)])
+    changes.deliver(amendment(2, trip(2)))
+    with settings(spark, limits):
+        # A join that shuffles also samples the trips for hot keys.
+        assert rows_read(spark, job()) // 1000 == passes
+    pairs = amendments.read_amendment_pairs(spark, output)
+    assert rows(pairs, "amendment_id", "matched") == [(1, True), (2, True)]
+
+
+@pytest.mark.parametrize("limits", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_pairing_copes_with_nulls_repeats_and_empty_files(
+    spark, trips, changes, output, checkpoint, limits
+):
+    ride, keyless = trip(), trip(vendorid=None)
+    first, twin = amendment(1, ride, total_amount=1.0), amendment(1, ride, total_amount=2.0)
+    deliveries = [
+        ([ride, keyless], [first, first, twin, amendment(2, keyless), amendment(3, trip(None))]),
+        ([], []),
+        ([ride, trip(None)], [first, amendment(4, ride, change_kind=None)]),
+    ]
+    for rides, messages in deliveries:
+        trips.deliver(*rides)
+        changes.deliver(*messages)
+        streams = trip_stream(spark, trips.path), amendment_stream(spark, changes.path)
+        with settings(spark, limits):
+            drain(amendments.pair_amendments(*streams, output, checkpoint))
+    pairs = amendments.read_amendment_pairs(spark, output)
+    assert rows(pairs, "amendment_id", "matched", "old_total", "new_total") == [
+        *[(1, True, 10.0, 1.0)] * 2,
+        *[(1, True, 10.0, 2.0)] * 2,
+        (2, False, None, None),
+        (3, False, None, None),
+        *[(4, True, 10.0, None)] * 2,
+    ]
+
+
 def test_files_are_read_in_their_declared_types_and_then_converted(
     spark, trips, output, checkpoint
 ):
