@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +11,7 @@ from farebook.functions.money import dollars_or_zero, sum_cents
 from farebook.functions.trips import pickup_date, pickup_month
 from farebook.functions.wallclock import month_start
 from farebook.operators.clean import clean_trips
-from farebook.operators.joins import balanced_join
+from farebook.operators.joins import Stats, balanced_join, size_metrics
 from farebook.schema import CLEAN_TRIP, MONTH, PICKUP, RAW_TRIP, TOTAL, TRIP_KEY, ddl
 from farebook.sources.parquet import read_as, replace_partitions, unsorted_writes
 from farebook.streaming.state import (
@@ -67,23 +67,32 @@ def dedupe_bills(trips: DataFrame, table: str, checkpoint: str) -> DataStreamWri
     """Append each bill to ``table`` when it is first seen, however long before its next copy.
 
     The table is its own memory. Copies share their pickup time, so a batch reads only the stored
-    bills of its pickup dates, and keeps only those of its own trips. One aggregation then compares
-    them; unlike a join, it treats nulls as equal and folds a burst of one record before the
-    shuffle.
+    bills of its pickup dates, once, and keeps only those that hash like one of its own. One
+    aggregation then compares them; unlike a join, it treats nulls as equal and folds a burst of one
+    record before the shuffle.
     """
     spark = trips.sparkSession
     claim_folder(spark, checkpoint, table)
     passed_on = History(spark, table, BILL)
-    trip_hash = F.xxhash64(*TRIP_KEY).alias("trip_hash")
+    # A trip may have any number of bills, but each bill is stored once, so no stored hash is hot.
+    bill_hash = F.xxhash64(*BILL).alias("bill_hash")
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        hash_size = Observation()
+        batch = batch.observe(hash_size, *size_metrics(batch.select(bill_hash)))
         arrived, dates = take_in(spark, batch, f"{checkpoint}/incoming")
-        stored = passed_on.before(batch_id, dates).select("*", trip_hash)
+        alike = balanced_join(
+            passed_on.before(batch_id, dates).select("*", bill_hash),
+            arrived.select(bill_hash),
+            ["bill_hash"],
+            "left_semi",
+            row_stats=Stats(unique_keys=True),
+            stored_stats=Stats(**hash_size.get),
+        )
         unseen = (
-            balanced_join(stored, arrived.select(trip_hash), ["trip_hash"], "left_semi")
-            .unionByName(arrived, allowMissingColumns=True)
+            alike.unionByName(arrived, allowMissingColumns=True)
             .groupBy(*BILL, TRIP_DATE)
-            .agg(F.count("trip_hash").alias("n_stored"))
+            .agg(F.count("bill_hash").alias("n_stored"))
             .where(F.col("n_stored") == 0)
         )
         passed_on.append(unseen, batch_id)

@@ -215,6 +215,36 @@ def test_pairing_copes_with_nulls_repeats_and_empty_files(
     ]
 
 
+@pytest.mark.parametrize("limits", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_stored_bills_are_read_once_and_a_batch_is_not_read_to_be_measured(
+    spark, trips, output, checkpoint, limits
+):
+    def job():
+        return intake.dedupe_bills(trip_stream(spark, trips.path), output, checkpoint)
+
+    trips.deliver(*[trip(second) for second in range(1000)])
+    drain(job())
+    trips.deliver(*[trip(second) for second in range(995, 1005)])
+    with settings(spark, limits):
+        # The new rows are stored, hashed and compared.
+        assert rows_read(spark, job()) == 1000 + 3 * 10
+    assert intake.read_bills(spark, output).count() == 1005
+
+
+@pytest.mark.parametrize("limits", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_odd_bills_are_told_apart_and_known_again(spark, trips, output, checkpoint, limits):
+    blank = trip(**dict.fromkeys(intake.BILL))
+    first = [blank, trip(route=(1, None)), trip(total_amount=-0.0), trip(total_amount=NAN)]
+    copies = [*first, trip(total_amount=0.0), trip(total_amount=-NAN)]
+    # Hashing skips nulls, so this route hashes like the one above.
+    others = [trip(route=(None, 1)), trip(total_amount=None), trip(payment_type=None)]
+    for records, n_bills in [(first * 2, 4), ([], 4), (copies + others * 2, 7)]:
+        trips.deliver(*records)
+        with settings(spark, limits):
+            drain(intake.dedupe_bills(trip_stream(spark, trips.path), output, checkpoint))
+        assert intake.read_bills(spark, output).count() == n_bills
+
+
 def test_files_are_read_in_their_declared_types_and_then_converted(
     spark, trips, output, checkpoint
 ):
