next_pickup_wait: shuffle pickups and drop-offs once

Symptom: The report shuffled 159 MB for 0.07 GB of trips.
Evidence: Counting events per zone and second hardly shrank them, so 6.4 million rows moved twice: 73 MB for the count and 84 MB for the window.
Fix: Events go straight to the window, in narrower rows. Only a zone's crowded days, found in a sample, are still counted per second first, so a burst of one record never meets in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 553 -> 212 s, shuffle 1.70 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.88 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 2265 -> 1324 s, shuffle 9.34 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 7.88 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 582 -> 355 s, shuffle 1.65 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.87 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 671 -> 470 MB.

@@ -1,7 +1,7 @@
 """Questions about trips that overlap or follow one another in time.
 
-Written as joins, these would compare all pairs in a busy zone. Instead events are counted per
-second and swept in order, one day at a time, so no window holds much more than 86,400 rows.
+Written as joins, these would compare all pairs in a busy zone. Instead events are swept in order,
+one day at a time. Counting them per second keeps even a crowded day to a row or two for each.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,15 @@ from farebook.functions.wallclock import DAY, HOUR, from_seconds, to_seconds
 from farebook.reports.demand import zone_events
 from farebook.schema import DROPOFF, ORIGIN, PICKUP, ROUTE, TRIP_KEY
 
+# Beyond a pickup and a drop-off for every second, counting per second is sure to shrink a day.
+CROWDED_DAY_EVENTS = 2 * DAY
+
+# If more days than this are crowded, all days are counted per second rather than listed.
+MOST_CROWDED_DAYS = 10_000
+
+# The sample is sized so that it shows this many events of a day that is just crowded.
+_CROWDED_IN_SAMPLE = 100
+
 
 def concurrent_peak(trips: DataFrame) -> DataFrame:
     """The most trips under way at once on each date, and the first instant with that many.
@@ -47,28 +56,30 @@ def concurrent_peak(trips: DataFrame) -> DataFrame:
 def next_pickup_wait(trips: DataFrame, patience: int = HOUR) -> DataFrame:
     """Per zone and hour: the wait from a drop-off to the zone's next pickup, strictly later.
 
-    A drop-off with no pickup within ``patience`` seconds is counted, but has no wait.
+    A drop-off with no pickup within ``patience`` seconds is counted, but has no wait. The call
+    samples ``trips`` for crowded days, so pass a table or a projection of one.
     """
-    second, is_pickup = F.col("second"), F.col("is_pickup")
+    second, is_pickup, n = F.col("second"), F.col("is_pickup"), F.col("n")
     # A pickup is also shown to the earlier days whose last drop-offs it may serve.
     days = _days_between(F.when(is_pickup, second - patience).otherwise(second), second)
-    later = Window.partitionBy("locationid", "day").orderBy(second.desc())
+    events = zone_events(trips).withColumn("day", F.explode(days))
+    # Drop-offs come before the pickups of the same second, and so don't see them.
+    later = Window.partitionBy("locationid", "day").orderBy(second.desc(), n.desc())
     later = later.rowsBetween(Window.unboundedPreceding, -1)
-    next_pickup = F.min(F.when(F.col("has_pickup"), second)).over(later)
+    next_pickup = F.min(F.when(n == 0, second)).over(later)
     wait = F.when(F.col("wait") <= patience, F.col("wait"))
-    n_matched = F.sum(F.when(wait.isNotNull(), F.col("n")).otherwise(0))
+    n_matched = F.sum(F.when(wait.isNotNull(), n).otherwise(0))
     return (
-        zone_events(trips)
-        .withColumn("day", F.explode(days))
-        .groupBy("locationid", "day", second)
-        .agg(F.count_if(~is_pickup).alias("n"), F.bool_or(is_pickup).alias("has_pickup"))
+        _fold_crowded_days(events)
+        # The window's own shuffle would carry each pickup's time twice.
+        .repartition("locationid", "day")
         .withColumn("wait", next_pickup - second)
-        .where(F.col("n") > 0)
+        .where(n > 0)
         .groupBy("locationid", F.hour(from_seconds(second)).alias("dropoff_hour"))
         .agg(
             F.sum("n").alias("n_dropoffs"),
             n_matched.alias("n_matched"),
-            F.try_divide(F.sum(wait * F.col("n")), n_matched).alias("mean_wait_seconds"),
+            F.try_divide(F.sum(wait * n), n_matched).alias("mean_wait_seconds"),
             F.max(wait).cast("double").alias("max_wait_seconds"),
         )
     )
@@ -111,5 +122,24 @@ def shareable_trips(trips: DataFrame, within: int = 300) -> DataFrame:
     )
 
 
+def _fold_crowded_days(events: DataFrame) -> DataFrame:
+    """``events`` with ``n``, the number of drop-offs that a row stands for, or 0 for pickups.
+
+    Few events of a zone share a second, so folding those that do is worth its shuffle only on the
+    zone's crowded days. There it keeps a burst of one record from meeting in a single task.
+    """
+    zone_day = F.xxhash64("locationid", "day")
+    sampled = events.sample(_CROWDED_IN_SAMPLE / CROWDED_DAY_EVENTS, seed=0)
+    counts = sampled.groupBy(zone_day).count().where(F.col("count") >= _CROWDED_IN_SAMPLE)
+    crowded = [key for key, _ in counts.take(MOST_CROWDED_DAYS + 1)]
+
+    counted = events.withColumn("n", (~F.col("is_pickup")).cast("bigint"))
+    if not crowded:
+        return counted
+    is_crowded = zone_day.isin(crowded) if len(crowded) <= MOST_CROWDED_DAYS else F.lit(True)
+    folded = counted.where(is_crowded).groupBy(*events.columns).agg(F.sum("n").alias("n"))
+    return counted.where(~is_crowded).unionByName(folded)
+
+
 def _days_between(first_second: Column, last_second: Column) -> Column:
     return F.sequence(floor_div(first_second, DAY), floor_div(last_second, DAY))

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from farebook.reports import daily, demand, fares, revenue, routes, timeline
-from tests.support import at, frame, rows, trip
+from tests.support import at, frame, rows, stages_of, trip
 
 
 def test_the_trend_fills_dates_without_trips_and_restarts_each_month(spark):
@@ -77,6 +77,41 @@ def test_a_wait_may_cross_midnight_but_not_exceed_an_hour(spark):
     assert rows(waits) == [(2, 23, 2, 1, 3600.0, 3600.0)]
 
 
+def test_waits_shuffle_each_pickup_and_dropoff_once(spark):
+    trips = frame(spark, [trip(second) for second in range(1000)])
+    stages = stages_of(spark, lambda: timeline.next_pickup_wait(trips).collect())
+    assert 2000 < sum(stage.shuffleWriteRecords() for stage in stages) < 2100
+
+
+def odd_trips(spark):
+    """Six drop-offs in zone 2, with copies, ties, nulls and a clock before 1970."""
+    arrivals = [trip(0), trip(0), trip(0, route=(None, 2)), trip(30), trip("1969-12-31 23:45")]
+    pickups = [trip(start, route=(2, None)) for start in (600, 600, 630, "1970-01-01 00:05")]
+    backward = trip("2024-01-15 18:30", seconds=-60, route=(2, 2))
+    incomplete = [trip(None, route=(2, 2)), trip(610, seconds=None, route=(None, 2))]
+    return frame(spark, [*pickups, *arrivals, backward, *incomplete])
+
+
+ODD_WAITS = [(2, 12, 4, 3, 30.0, 30.0), (2, 18, 1, 1, 60.0, 60.0), (2, 23, 1, 1, 600.0, 600.0)]
+
+
+def test_waits_count_copies_and_skip_nulls_and_pickups_of_the_same_second(spark):
+    assert rows(timeline.next_pickup_wait(odd_trips(spark))) == ODD_WAITS
+    assert rows(timeline.next_pickup_wait(frame(spark, []))) == []
+
+
+@pytest.mark.parametrize("most_listed", [0, 10])
+def test_a_burst_of_one_trip_is_folded_before_waits_are_shuffled(spark, monkeypatch, most_listed):
+    monkeypatch.setattr(timeline, "MOST_CROWDED_DAYS", most_listed)
+    n_copies = 2 * timeline.CROWDED_DAY_EVENTS
+    copied = frame(spark, [trip(0)]).hint("broadcast")
+    burst = spark.range(n_copies, numPartitions=4).crossJoin(copied).drop("id")
+    trips, waits = odd_trips(spark).union(burst), []
+    stages = stages_of(spark, lambda: waits.extend(rows(timeline.next_pickup_wait(trips))))
+    assert waits == [(2, 12, 4 + n_copies, 3 + n_copies, 30.0, 30.0), *ODD_WAITS[1:]]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
 def test_shareable_pairs_cross_midnight_and_count_once(spark):
     together = [trip("2024-01-15 23:58", vendorid=vendor) for vendor in (1, 1, 2)]
     later = [trip("2024-01-16 00:03"), trip("2024-01-16 00:08:01")]
